@@ -6,9 +6,18 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from wordprint.sources.tables import SCHEMAS, table_path
+from wordprint.operators.graph import word_sets
+from wordprint.sources.tables import SCHEMAS, small_table, table_path
+
+
+class Interrupted(Exception):
+    """Stands for a crash in the middle of a job."""
+
+
+def interrupt(*_: object) -> None:
+    raise Interrupted
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -18,7 +27,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             path = table_path(data_dir, name)
             source = f"{path}/*.parquet" if Path(path).is_dir() else path
             connection.read_parquet(source).create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -43,6 +52,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def stored_sets(spark: SparkSession, sets: dict[int, set[str]]) -> DataFrame:
+    cells = [(user, word) for user, words in sets.items() for word in words]
+    return word_sets(small_table(spark, "user_id long, word string", cells))
+
+
 def csv_lines(folder: str | Path) -> tuple[list[str], list[list[str]]]:
     """Return the header that all part files have, and their other lines in order."""
     headers, lines = set(), []

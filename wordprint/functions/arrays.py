@@ -32,8 +32,14 @@ class SparseRows(NamedTuple):
         """``self @ dense``"""
         product = np.zeros((len(self.offsets) - 1, dense.shape[1]))
         filled = np.diff(self.offsets) > 0
-        terms = dense[self.indices] * self.values[:, None]
-        product[filled] = np.add.reduceat(terms, self.offsets[:-1][filled])
+        starts = self.offsets[:-1][filled]
+        if len(self.indices) <= len(dense):
+            product[filled] = np.add.reduceat(dense[self.indices] * self.values[:, None], starts)
+            return product
+        # With many cells, one column at a time stays in the cache and needs far less memory.
+        indices = self.indices.astype(np.intp)
+        for target, column in zip(product.T, np.ascontiguousarray(dense.T)):
+            target[filled] = np.add.reduceat(column.take(indices) * self.values, starts)
         return product
 
     def transposed_times(self, dense: np.ndarray, n_features: int) -> np.ndarray:
@@ -81,6 +87,6 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def from_columns(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+def from_columns(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
     """Several numeric columns as a matrix."""
     return np.column_stack([batch[name].to_numpy() for name in names])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordprint.settings import DEFAULTS
+from wordprint.sizing import is_small
 
 
 def labeled_rows(user_tags: DataFrame, unlabeled_tag: int = DEFAULTS.unlabeled_tag) -> DataFrame:
@@ -45,13 +46,13 @@ def users_of(rows: DataFrame) -> DataFrame:
 
 
 def restrict(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """Keep the rows of the given users. A user who is listed twice multiplies nothing."""
-    return rows.join(users.select("user_id"), "user_id", "left_semi")
+    """Keep the rows whose user occurs in ``users``. Occurring twice multiplies nothing."""
+    return rows.join(_lookup(users), "user_id", "left_semi")
 
 
 def exclude(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """Drop the rows of the given users."""
-    return rows.join(users.select("user_id"), "user_id", "left_anti")
+    """Drop the rows whose user occurs in ``users``."""
+    return rows.join(_lookup(users), "user_id", "left_anti")
 
 
 def stack(column: str, tables: Mapping[str | int, DataFrame]) -> DataFrame:
@@ -65,3 +66,9 @@ def user_flags(tables: Mapping[str, DataFrame]) -> DataFrame:
     rows = stack("source", {name: rows.select("user_id") for name, rows in tables.items()})
     flags = (F.bool_or(F.col("source") == name).alias(name) for name in tables)
     return rows.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*flags)
+
+
+def _lookup(users: DataFrame) -> DataFrame:
+    """Spark cannot split the looked-up side of a join, so a large one loses its repeats first."""
+    ids = users.select("user_id")
+    return F.broadcast(ids) if is_small(ids) else ids.distinct()

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordprint.functions.expressions import jaccard_similarity, seeded_hash
+from wordprint.operators.graph import shared_words, word_usage
 from wordprint.operators.neighbours import best_neighbours
 from wordprint.operators.pairs import member_pairs, tiled_join
 from wordprint.operators.ranking import top_k
-from wordprint.operators.totals import users_per_word
-from wordprint.operators.walks import shared_words
 from wordprint.sizing import broadcast_if_small
 from wordprint.sources.scratch import materialize
 
@@ -113,9 +112,7 @@ def estimate_cuts(
     Each word deals its users into so many hands that about ``n_matches`` pairs meet in all. An edge
     has one chance per shared word, so each meeting counts as one over the edge's weight.
     """
-    n_users = F.col("n_users").cast("double")
-    (all_matches,) = users_per_word(sets).agg(F.sum(n_users * (n_users - 1) / 2)).first()
-    n_hands = max(1, ceil((all_matches or 0) / n_matches))
+    n_hands = max(1, ceil(word_usage(sets).n_matches / 2 / n_matches))
     hand = F.pmod(seeded_hash(seed, "word", "user_id"), F.lit(n_hands))
     hands = sets.select(F.struct("word", hand.alias("number")), "user_id")
     met = tiled_join(hands.toDF("hand", "src"), hands.toDF("hand", "dst"), "hand")

@@ -9,14 +9,21 @@ behind such words.
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordprint.functions.expressions import jaccard_distance, jaccard_similarity
 from wordprint.operators.cohorts import restrict
-from wordprint.operators.pairs import both_directions, member_pairs, tiled_join
-from wordprint.operators.totals import flag_words
+from wordprint.operators.pairs import (
+    TILE_ROWS,
+    both_directions,
+    member_pairs,
+    sized_join,
+    tiled_join,
+)
+from wordprint.operators.totals import flag_words, users_per_word
 from wordprint.sources.scratch import materialize
 from wordprint.sources.tables import small_table
 
@@ -36,17 +43,17 @@ def word_sets(cells: DataFrame) -> DataFrame:
     return materialize(cells.select("user_id", "word", n_words))
 
 
+def shared_words(sets: DataFrame) -> DataFrame:
+    """Keep the words that have more than one user, and add their number as ``n_users``."""
+    return sets.join(users_per_word(sets).where("n_users > 1"), "word")
+
+
 def word_matches(first: DataFrame, second: DataFrame) -> DataFrame:
     """Join two tables of word sets into ``(src, n_src, dst, n_dst)``, once per shared word.
 
     Any further column ``x`` comes back as ``x_src`` and ``x_dst``.
     """
-
-    def endpoint(sets: DataFrame, end: str) -> DataFrame:
-        names = {"word": "word", "user_id": end, "n_words": f"n_{end}"}
-        return sets.toDF(*(names.get(name, f"{name}_{end}") for name in sets.columns))
-
-    return tiled_join(endpoint(first, "src"), endpoint(second, "dst"), "word").drop("word")
+    return tiled_join(_as_end(first, "src"), _as_end(second, "dst"), "word").drop("word")
 
 
 def count_matches(matches: DataFrame) -> DataFrame:
@@ -62,13 +69,21 @@ def similarity_edges(sets: DataFrame) -> DataFrame:
     )
 
 
-def word_usage(sets: DataFrame) -> tuple[DataFrame, int, int]:
-    """Return ``(word, n_users)``, the users of the most used word, and the users in all."""
-    usage = sets.groupBy("word").agg(
-        F.count("*").alias("n_users"), F.sum(1 / F.col("n_words")).alias("user_parts")
-    )
-    most, n_users = usage.agg(F.max("n_users"), F.sum("user_parts")).first()
-    return usage.drop("user_parts"), most or 0, round(n_users or 0)
+class WordUsage(NamedTuple):
+    """``(word, n_users)``, its largest count, all users, and the ordered pairs summed over words."""
+
+    words: DataFrame
+    most_users: int
+    n_users: int
+    n_matches: float
+
+
+def word_usage(sets: DataFrame) -> WordUsage:
+    words = sets.groupBy("word").agg(F.expr("count(*) n_users"), F.expr("sum(1 / n_words) parts"))
+    most, n_users, n_matches = words.selectExpr(
+        "max(n_users)", "round(sum(parts))", "sum(n_users * (n_users - 1D))"
+    ).first()
+    return WordUsage(words.drop("parts"), most or 0, int(n_users or 0), n_matches or 0.0)
 
 
 @dataclass(frozen=True)
@@ -85,26 +100,30 @@ class UserGraph:
             ``sim``, and the ``group_weight`` and ``group_sim`` (or 0) that these override.
         members: ``(user_id, group)`` for the users who have a common word.
         group_links: ``(src, dst, weight, sim)`` for groups ``src <= dst`` that share a word.
-        has_groups: Whether any word is common. If not, the last two tables are empty, and the
-            optimizer drops the parts of a plan that use them.
+        n_groups: The number of groups. If no word is common, the last two tables are empty,
+            and the optimizer drops the parts of a plan that use them.
+        is_stored: Whether the links have been computed; the other two tables always are.
     """
 
     links: DataFrame
     members: DataFrame
     group_links: DataFrame
-    has_groups: bool
+    n_groups: int
+    is_stored: bool = False
 
     def stored(self) -> "UserGraph":
         """Compute the links once, for a graph that is going to be read several times."""
-        return replace(self, links=materialize(self.links))
+        if self.is_stored:
+            return self
+        return replace(self, links=materialize(self.links), is_stored=True)
 
     def similar(self, is_enough: Callable[[Column], Column]) -> "UserGraph":
         """Keep the edges whose similarity passes a test that no higher similarity fails."""
-        grouped = is_enough(F.col("group_sim"))
-        links = self.links.where(is_enough(F.col("sim"))).withColumns(
-            {name: F.when(grouped, F.col(name)).otherwise(0) for name in ("group_weight", "group_sim")}
-        )
-        return replace(self, links=links, group_links=self.group_links.where(is_enough(F.col("sim"))))
+        passes, grouped = is_enough(F.col("sim")), is_enough(F.col("group_sim"))
+        links = self.links.where(passes)
+        for name in ("group_weight", "group_sim"):
+            links = links.withColumn(name, F.when(grouped, F.col(name)).otherwise(0))
+        return replace(self, links=links, group_links=self.group_links.where(passes))
 
     def among(self, users: DataFrame) -> "UserGraph":
         """Keep the edges between the given users."""
@@ -116,7 +135,7 @@ class UserGraph:
     def edges(self) -> DataFrame:
         """List ``(src, dst, weight, sim)`` for every edge."""
         listed = self.links.select("src", "dst", "weight", "sim")
-        if not self.has_groups:
+        if not self.n_groups:
             return listed
         overridden = self.links.where("group_weight > 0")
         grouped = member_pairs(self.group_links, self.members)
@@ -225,21 +244,25 @@ def user_graph(
 ) -> UserGraph:
     """Build the graph of ``word_sets``. The two limits change its cost, never its edges."""
     spark = sets.sparkSession
-    usage, most, n_users = word_usage(sets)
-    limit = max(common_users, common_share * n_users)
-    if most <= limit:
+    usage = word_usage(sets)
+    limit = max(common_users, common_share * usage.n_users)
+    if usage.most_users <= limit:
+        if usage.most_users <= TILE_ROWS:
+            ends = _as_end(sets, "src"), _as_end(sets, "dst")
+            matches = sized_join(*ends, ["word"], usage.n_matches)
+        else:
+            matches = word_matches(sets, sets)
         return UserGraph(
-            links=_links(word_matches(sets, sets), group_weight=F.lit(0)),
+            links=_links(matches, group_weight=F.lit(0)),
             members=small_table(spark, "user_id long, group long"),
             group_links=small_table(spark, "src long, dst long, weight long, sim double"),
-            has_groups=False,
+            n_groups=0,
         )
 
-    sets = flag_words(sets, materialize(usage.where(F.col("n_users") > limit)), "is_common")
+    sets = flag_words(sets, materialize(usage.words.where(F.col("n_users") > limit)), "is_common")
     members = materialize(_group_members(sets.where("is_common")))
-    group_sets = members.where("user_id = group").select(
-        "user_id", "n_words", F.explode("common").alias("word")
-    )
+    groups = members.where("user_id = group")
+    group_sets = groups.select("user_id", "n_words", F.explode("common").alias("word"))
     group_links = count_matches(word_matches(group_sets, group_sets).where("src <= dst"))
     rare_sets = (
         sets.where("NOT is_common")
@@ -251,10 +274,15 @@ def user_graph(
         links=_links(word_matches(rare_sets, rare_sets), F.coalesce(common_to_both, F.lit(0))),
         members=members.select("user_id", "group"),
         group_links=materialize(group_links.select("src", "dst", "weight", "sim")),
-        has_groups=True,
+        n_groups=groups.count(),
     )
 
 
+def _as_end(sets: DataFrame, end: str) -> DataFrame:
+    names = {"word": "word", "user_id": end, "n_words": f"n_{end}"}
+    return sets.toDF(*(names.get(name, f"{name}_{end}") for name in sets.columns))
+
+
 def _group_members(common_sets: DataFrame) -> DataFrame:
     """Return ``(user_id, n_words, common, group)``; a group is named after its smallest user."""
     users = common_sets.groupBy("user_id", "n_words").agg(

@@ -22,9 +22,9 @@ from wordprint.operators.reduction import tree_reduce
 log = logging.getLogger(__name__)
 
 # A class is done when its objective is within this share of the minimum.
-TOLERANCE = 2e-3
+TOLERANCE = 5e-3
 MAX_PASSES = 300
-MEMORY = 10
+MEMORY = 15
 
 
 def fit_logistic(
@@ -69,7 +69,11 @@ def fit_logistic(
 def _evaluate(
     examples: DataFrame, n_examples: int, classes: Sequence[int], point: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the objective, its gradient and the diagonal of its Hessian."""
+    """Return the objective, its gradient, and a cautious estimate of its Hessian's diagonal.
+
+    The estimate weighs an example by its error instead of the sigmoid's slope, which vanishes just
+    where a large count has pushed a score far to the wrong side.
+    """
     n_features = len(point) - 1
     shared = examples.sparkSession.sparkContext.broadcast(point)
 
@@ -77,15 +81,15 @@ def _evaluate(
         for chunk in bounded_chunks(batches):
             rows, labels = SparseRows.of(chunk), from_lists(chunk["labels"])[:, classes]
             logits = rows.times(shared.value[:-1]) + shared.value[-1]
-            scores = sigmoid(logits)
-            errors, slopes = scores - labels, scores * (1 - scores)
+            errors = sigmoid(logits) - labels
+            squares = rows._replace(values=rows.values**2)
             yield np.vstack(
                 [
                     (np.logaddexp(0, logits) - labels * logits).sum(axis=0),
                     rows.transposed_times(errors, n_features),
                     errors.sum(axis=0),
-                    rows._replace(values=rows.values**2).transposed_times(slopes, n_features),
-                    slopes.sum(axis=0),
+                    squares.transposed_times(np.abs(errors), n_features),
+                    np.abs(errors).sum(axis=0),
                 ]
             )
 

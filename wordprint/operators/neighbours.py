@@ -11,8 +11,8 @@ from wordprint.operators.graph import UserGraph
 from wordprint.operators.labels import fit_tags, label_vectors, per_class
 from wordprint.operators.pairs import both_directions
 from wordprint.operators.ranking import top_k
+from wordprint.operators.tiles import Vectors
 from wordprint.operators.walks import graph_walk
-from wordprint.sources.scratch import materialize
 from wordprint.sources.tables import small_table
 
 # Propagation stores its values after this many steps, which bounds the work that a failure loses.
@@ -40,7 +40,7 @@ def nearest_neighbours(graph: UserGraph, k: int, candidates: DataFrame | None =
         eligible = eligible.join(allowed, "neighbour_id", "left_semi")
     nearest = best_neighbours(listed, k)
 
-    if graph.has_groups:
+    if graph.n_groups:
         # One more than k, because a user may find themselves among them.
         put_forward = top_k(eligible, ["dst"], ["neighbour_id"], k + 1)
         offers = both_directions(graph.group_links).join(put_forward, "dst")
@@ -77,24 +77,21 @@ def propagate_tags(graph: UserGraph, user_tags: DataFrame, n_steps: int) -> Data
     Tagged users hold 1 for their tags throughout. At each step all others, who start at 0, take
     the similarity-weighted mean of their neighbours (Zhu and Ghahramani, 2002).
     """
-    walk = graph_walk(graph, "sim")
+    tagged = users_of(user_tags)
+    walk = graph_walk(graph, "sim", fixed=tagged)
     user_tags = restrict(user_tags, walk.users)
     tags = fit_tags(user_tags)
     if not tags:
         return small_table(user_tags.sparkSession, "user_id long, tag_id long, score double")
-    columns = [f"x{index}" for index in range(len(tags))]
-    given = materialize(
-        label_vectors(user_tags, tags).selectExpr(
-            "user_id", *(f"double(labels[{index}]) AS {x}" for index, x in enumerate(columns))
-        )
-    )
-    walk = walk.only_for(exclude(walk.users, given))
-    spread = given.limit(0)
+    columns = (F.col("labels")[index].alias(f"x{index}") for index in range(len(tags)))
+    labels = label_vectors(user_tags, tags).select("user_id", *columns)
+    given = values = Vectors.from_rows(labels, walk.n_users).stored()
     for step in range(1, n_steps + 1):
-        spread = walk.step(given.union(spread))
+        values = walk.step(values, plus=[given])
         if step % STEPS_PER_TABLE == 0:
-            spread = materialize(spread)
-    scores = spread.select("user_id", F.array(*columns).alias("scores"))
+            values = values.stored()
+    rows = exclude(values.to_rows(), tagged)
+    scores = rows.select("user_id", F.array(*rows.columns[1:]).alias("scores"))
     return per_class(scores, tags, score="scores").where("score > 0").drop("tag_index")
 
 

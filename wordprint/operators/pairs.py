@@ -11,7 +11,9 @@ PAIRS_PER_TASK = 8_000_000
 _GRID_ROW_BYTES = 64
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Join on ``key`` such that no task produces much more than its share of the output.
 
     Adaptive execution sizes tasks by their input and cannot see that a key's output grows with the
@@ -27,19 +29,23 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
     is_large = F.greatest("left", "right") > tile_rows
     rows_in_and_out = (F.col("left") + 1.0) * (F.col("right") + 1.0) - 1
     work, n_large = sizes.agg(F.sum(rows_in_and_out), F.count_if(is_large)).first()
-
-    tile = []
-    if n_large:
-        tile = ["left_tile", "right_tile"]
-        counts = (F.ceil(F.col(side) / tile_rows).alias(f"{side}_tiles") for side in ("left", "right"))
-        grids = sizes.where(is_large).select(key, *counts)
-        grids = broadcast_if_small(grids, n_large * _GRID_ROW_BYTES)
-        left = _spread(left, grids, key, own="left", other="right")
-        right = _spread(right, grids, key, own="right", other="left")
-
-    n_tasks = task_count(left.sparkSession, work or 0, PAIRS_PER_TASK)
-    left, right = (side.repartition(n_tasks, key, *tile) for side in (left, right))
-    return left.join(right.hint("merge"), [key, *tile]).drop(*tile)
+    if not n_large:
+        return sized_join(left, right, [key], work or 0)
+
+    counts = (F.ceil(F.col(side) / tile_rows).alias(f"{side}_tiles") for side in ("left", "right"))
+    grids = sizes.where(is_large).select(key, *counts)
+    grids = broadcast_if_small(grids, n_large * _GRID_ROW_BYTES)
+    left = _spread(left, grids, key, own="left", other="right")
+    right = _spread(right, grids, key, own="right", other="left")
+    tile = ["left_tile", "right_tile"]
+    return sized_join(left, right, [key, *tile], work).drop(*tile)
+
+
+def sized_join(left: DataFrame, right: DataFrame, keys: list[str], n_pairs: float) -> DataFrame:
+    """Join on keys that are known to be small, in as many tasks as ``n_pairs`` call for."""
+    n_tasks = task_count(left.sparkSession, n_pairs, PAIRS_PER_TASK)
+    left, right = (side.repartition(n_tasks, *keys) for side in (left, right))
+    return left.join(right.hint("merge"), keys)
 
 
 def member_pairs(group_pairs: DataFrame, members: DataFrame) -> DataFrame:

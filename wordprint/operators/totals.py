@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordprint.functions.expressions import fold_word
+from wordprint.operators.cohorts import restrict
 from wordprint.settings import DEFAULTS
-from wordprint.sizing import broadcast_if_small
+from wordprint.sizing import broadcast_if_small, is_small
 
 
 def complete_rows(word_counts: DataFrame) -> DataFrame:
@@ -15,12 +16,17 @@ def complete_rows(word_counts: DataFrame) -> DataFrame:
     )
 
 
-def word_totals(word_counts: DataFrame) -> DataFrame:
-    """Add up the counts of each user and word.
+def word_totals(word_counts: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
+    """Add up the counts of each user and word, for everyone or for the users in ``cohort``.
 
     The shuffle is on both columns and follows a partial sum, so neither a busy user nor a common
-    word weighs on any one task.
+    word weighs on any one task. A cohort that can be broadcast filters the raw rows; a larger one
+    is joined after the sum, when a busy user's rows have shrunk.
     """
+    if cohort is not None:
+        if is_small(cohort.select("user_id")):
+            return word_totals(restrict(word_counts, cohort))
+        return restrict(word_totals(word_counts), cohort)
     return word_counts.groupBy("user_id", "word").agg(F.sum("message_count").alias("message_count"))
 
 
@@ -41,9 +47,11 @@ def min_count_filter(totals: DataFrame, min_count: int = DEFAULTS.min_count) ->
     return totals.where(F.col("message_count") >= min_count)
 
 
-def keyword_totals(word_counts: DataFrame, keywords: DataFrame) -> DataFrame:
+def keyword_totals(
+    word_counts: DataFrame, keywords: DataFrame, cohort: DataFrame | None = None
+) -> DataFrame:
     """Total the listed words, dropping all others before the shuffle."""
-    return word_totals(keyword_filter(complete_rows(word_counts), keywords))
+    return word_totals(keyword_filter(complete_rows(word_counts), keywords), cohort)
 
 
 def users_per_word(cells: DataFrame, *also_by: str) -> DataFrame:

@@ -1,22 +1,24 @@
 """Averaging values over each user's neighbours, the step that iterative graph methods repeat."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordprint.operators.cohorts import exclude
 from wordprint.operators.graph import UserGraph
 from wordprint.operators.pairs import both_directions
+from wordprint.operators.tiles import TiledMatrix, Vectors, add_up
 from wordprint.operators.totals import users_per_word
-from wordprint.sizing import broadcast_if_small, task_count
-from wordprint.sources.scratch import materialize
+from wordprint.session import side_by_side
+from wordprint.sources.scratch import materialize_and_count
 
 # What an edge weighs, in terms of its count (1 or 0) and its similarity. Both enter linearly, so
 # the same formula turns a user's degree and summed similarity into their strength.
-AFFINITIES = {"binary": "double({count})", "sim": "{sim}", "dis": "{count} - {sim}"}
+AFFINITIES = {"binary": "double({count})", "sim": "{sim}", "dis": "({count} - {sim})"}
 
-ENTRIES_PER_TASK = 4_000_000
 # The smallest strength that is more than a rounding error.
 _TINY = 1e-9
 
@@ -28,82 +30,58 @@ class RandomWalk:
     Attributes:
         users: ``(user_id, strength)`` and any other totals, for each user with an edge.
         n_users: Their number.
-        entries: The sparse matrix as ``(src, dst, value)``, with one diagonal entry per user.
-        factors: More such tables, applied first to last; they lead from users through groups or
-            words back to users, and stand for the edges that are never listed.
+        direct: The listed edges, and the diagonal.
+        factors: Applied first to last, they lead from users through groups or words back to
+            users. They stand for the edges that are never listed.
     """
 
     users: DataFrame
     n_users: int
-    entries: DataFrame
-    factors: Sequence[DataFrame]
-
-    def step(self, vectors: DataFrame, shift: float = 0.0) -> DataFrame:
-        """Give each user their neighbours' weighted mean, less ``shift`` times their own value.
-
-        ``vectors`` has ``user_id`` and any number of double columns; a missing user has zeros.
-        """
-        columns = [name for name in vectors.columns if name != "user_id"]
-        n_bytes = self.n_users * 8 * len(vectors.columns)
-
-        def products(matrix: DataFrame, values: DataFrame) -> DataFrame:
-            pairs = matrix.join(values.withColumnRenamed("user_id", "dst"), "dst")
-            return pairs.selectExpr("src AS user_id", *(f"value * {x} AS {x}" for x in columns))
-
-        def total(terms: DataFrame) -> DataFrame:
-            return terms.groupBy("user_id").sum(*columns).toDF("user_id", *columns)
-
-        if self.factors:
-            # The vectors are read twice, which would double the plan with every step.
-            vectors = materialize(vectors)
-        vectors = broadcast_if_small(vectors, n_bytes)
-        # Inside an array the shift is data, so all steps share one piece of generated code.
-        shifted = F.expr(f"value - array(0D, {float(shift)}D)[int(src = dst)]")
-        terms = products(self.entries.withColumn("value", shifted), vectors)
-        if self.factors:
-            for factor in self.factors[:-1]:
-                vectors = total(products(factor, vectors))
-            terms = terms.union(products(self.factors[-1], vectors))
-        return total(terms)
-
-    def only_for(self, users: DataFrame) -> "RandomWalk":
-        """Compute new values for these users alone, still from all their neighbours."""
-        targets = users.select(F.col("user_id").alias("src"))
-        last = [factor.join(targets, "src", "left_semi") for factor in self.factors[-1:]]
-        return replace(
-            self,
-            entries=materialize(self.entries.join(targets, "src", "left_semi")),
-            factors=[*self.factors[:-1], *map(materialize, last)],
-        )
-
-
-def graph_walk(graph: UserGraph, affinity: str) -> RandomWalk:
-    """The walk on a graph whose edges weigh 1 ('binary'), their 'sim' or their 'dis'."""
+    direct: TiledMatrix
+    factors: Sequence[TiledMatrix]
+
+    def step(self, vectors: Vectors, shift: float = 0.0, plus: Sequence[Vectors] = ()) -> Vectors:
+        """Give each user their neighbours' weighted mean, less ``shift`` times their own value."""
+        if not self.factors:
+            return add_up([self.direct.terms(vectors, shift), *plus], self.n_users)
+        # The vectors are read twice, which would otherwise double the plan with every step.
+        vectors = through = vectors.stored()
+        *inner, last = self.factors
+        for factor in inner:
+            through = add_up([factor.terms(through)], through.n_ids)
+        terms = [self.direct.terms(vectors, shift), last.terms(through), *plus]
+        return add_up(terms, max(self.n_users, through.n_ids))
+
+
+def graph_walk(graph: UserGraph, affinity: str, fixed: DataFrame | None = None) -> RandomWalk:
+    """The walk on a graph whose edges weigh 1 ('binary'), their 'sim' or their 'dis'.
+
+    The users in ``fixed`` pass their values on, but a step leaves them with zeros.
+    """
     formula = AFFINITIES[affinity]
-
-    def value(weight: str, sim: str) -> str:
-        return f"({formula.format(count=f'int({weight} > 0)', sim=sim)})"
+    value = formula.format(count="1", sim="sim")
+    overridden = formula.format(count="int(group_weight > 0)", sim="group_sim")
 
     graph = graph.stored()
     strength = F.expr(formula.format(count="degree", sim="sim_sum"))
     users = graph.neighbour_totals().withColumn("strength", strength)
-    entries = both_directions(graph.links).selectExpr(
-        "src", "dst", f"{value('weight', 'sim')} - {value('group_weight', 'group_sim')} AS value"
-    )
-    factors = []
-    if graph.has_groups:
-        between_groups = both_directions(graph.group_links)
-        factors = [
-            graph.members.selectExpr("group AS src", "user_id AS dst", "1D AS value"),
-            between_groups.selectExpr("src", "dst", f"{value('weight', 'sim')} AS value"),
-            graph.members.selectExpr("user_id AS src", "group AS dst", "1D AS value"),
-        ]
-    users = materialize(users.where(F.col("strength") > _TINY))
+    users, n_users = materialize_and_count(users.where(F.col("strength") > _TINY))
+    by_strength = partial(_divide_rows, users if fixed is None else exclude(users, fixed))
+
+    listed = both_directions(graph.links).selectExpr("src", "dst", f"{value} - {overridden} value")
     diagonal = users.join(graph.false_loops(), "user_id", "left").selectExpr(
-        "user_id AS src", "user_id AS dst", f"coalesce(-{value('weight', 'sim')}, 0D) AS value"
+        "user_id AS src", "user_id AS dst", f"if(sim IS NULL, 0D, -{value})"
     )
-    n_entries = 2 * graph.links.count()
-    return _normalize(users, entries.where("value <> 0").union(diagonal), n_entries, factors)
+    matrices = [(by_strength(listed.where("value <> 0").union(diagonal)), n_users, n_users)]
+    if graph.n_groups:
+        into_groups = graph.members.selectExpr("group AS src", "user_id AS dst", "1D AS value")
+        between = both_directions(graph.group_links).selectExpr("src", "dst", f"{value} AS value")
+        matrices += [
+            (into_groups, graph.n_groups, n_users),
+            (between, graph.n_groups, graph.n_groups),
+            (by_strength(into_groups.toDF("dst", "src", "value")), n_users, graph.n_groups),
+        ]
+    return _walk(users, n_users, matrices)
 
 
 def keyword_walk(sets: DataFrame) -> RandomWalk:
@@ -112,36 +90,30 @@ def keyword_walk(sets: DataFrame) -> RandomWalk:
     That matrix is the user-by-word matrix times its transpose, less the diagonal. A step therefore
     passes through the words and costs as much as the word sets, however many edges there are.
     """
-    shared = shared_words(sets)
-    users = materialize(
+    words = users_per_word(sets).where("n_users > 1")
+    words, n_words = materialize_and_count(words.withColumn("id", F.monotonically_increasing_id()))
+    shared = sets.join(words, "word")
+    users, n_users = materialize_and_count(
         shared.groupBy("user_id").agg(
             F.sum(F.col("n_users") - 1).alias("strength"), F.count("*").alias("n_shared")
         )
     )
-    diagonal = users.selectExpr("user_id AS src", "user_id AS dst", "double(-n_shared) AS value")
-    factors = [
-        sets.selectExpr("word AS src", "user_id AS dst", "1D AS value"),
-        shared.selectExpr("user_id AS src", "word AS dst", "1D AS value"),
+    diagonal = users.selectExpr("user_id AS src", "user_id AS dst", "-n_shared AS value")
+    into_words = shared.selectExpr("id AS src", "user_id AS dst", "1D AS value")
+    matrices = [
+        (_divide_rows(users, diagonal), n_users, n_users),
+        (into_words, n_words, n_users),
+        (_divide_rows(users, into_words.toDF("dst", "src", "value")), n_users, n_words),
     ]
-    return _normalize(users, diagonal, 0, factors)
-
-
-def shared_words(sets: DataFrame) -> DataFrame:
-    """Keep the words that have more than one user, and add their number as ``n_users``."""
-    return sets.join(users_per_word(sets).where("n_users > 1"), "word")
+    return _walk(users, n_users, matrices)
 
 
-def _normalize(
-    users: DataFrame, entries: DataFrame, n_entries: int, factors: Sequence[DataFrame]
-) -> RandomWalk:
+def _divide_rows(users: DataFrame, entries: DataFrame) -> DataFrame:
     strengths = users.select(F.col("user_id").alias("src"), "strength")
+    return entries.join(strengths, "src").selectExpr("src", "dst", "value / strength AS value")
 
-    def by_strength(matrix: DataFrame) -> DataFrame:
-        return matrix.join(strengths, "src").selectExpr("src", "dst", "value / strength AS value")
 
-    n_users = users.count()
-    n_tasks = task_count(users.sparkSession, n_entries + n_users, ENTRIES_PER_TASK)
-    # In ranges of (src, dst), a user's terms add up inside one task, yet a hub spans several.
-    entries = materialize(by_strength(entries).repartitionByRange(n_tasks, "src", "dst"))
-    last = [materialize(by_strength(factor)) for factor in factors[-1:]]
-    return RandomWalk(users, n_users, entries, [*factors[:-1], *last])
+def _walk(users: DataFrame, n_users: int, matrices: list[tuple[DataFrame, int, int]]) -> RandomWalk:
+    packing = (partial(TiledMatrix.from_entries, *matrix) for matrix in matrices)
+    direct, *factors = side_by_side(users.sparkSession, packing)
+    return RandomWalk(users, n_users, direct, factors)

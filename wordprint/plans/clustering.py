@@ -146,7 +146,7 @@ def cluster_tag_profile(
     clusters = materialize(_clusters(walk, settings))
     scores = per_class(inputs.model_scores(clusters), inputs.model.tags, score="scores")
     sources = {
-        "given": inputs.labeled_rows,
+        "given": inputs.labeled,
         "predicted": scores.where(is_predicted(F.col("score"), settings.label_threshold)),
         "camp": inputs.member_rows,
     }

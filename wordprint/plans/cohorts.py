@@ -6,14 +6,13 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordprint.operators.cohorts import stack, user_flags
-from wordprint.operators.totals import flag_words
+from wordprint.operators.cohorts import stack, user_flags, users_of
+from wordprint.operators.totals import complete_rows, flag_words, word_totals
 from wordprint.plans.definitions import with_definitions
 from wordprint.plans.inputs import Inputs
 from wordprint.settings import DEFAULTS, Settings
 from wordprint.sources.tables import small_table
 
-COHORTS = ("labeled", "unlabeled", "engaged")
 # The tables about users, each with the condition for a value that cannot be right.
 OUT_OF_RANGE = {
     "user_word_raw": "message_count < 0",
@@ -25,7 +24,7 @@ OUT_OF_RANGE = {
 
 def labeled_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the rows of tags given by hand, repeats included."""
-    return Inputs(spark, data_dir, settings).labeled_rows
+    return Inputs(spark, data_dir, settings).labeled
 
 
 LABELED_USERS_SQL = "SELECT user_id, tag_id FROM user_tags WHERE tag_id <> 10120000"
@@ -33,7 +32,7 @@ LABELED_USERS_SQL = "SELECT user_id, tag_id FROM user_tags WHERE tag_id <> 10120
 
 def unlabeled_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the tag rows that mark a user as still to be labeled."""
-    return Inputs(spark, data_dir, settings).unlabeled_rows
+    return Inputs(spark, data_dir, settings).unlabeled
 
 
 UNLABELED_USERS_SQL = "SELECT user_id, tag_id FROM user_tags WHERE tag_id = 10120000"
@@ -43,7 +42,7 @@ def unlabeled_user_ids(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List just the user of each unlabeled mark, as a cohort to filter other tables by."""
-    return Inputs(spark, data_dir, settings).unlabeled_rows.select("user_id")
+    return Inputs(spark, data_dir, settings).unlabeled.select("user_id")
 
 
 UNLABELED_USER_IDS_SQL = "SELECT user_id FROM user_tags WHERE tag_id = 10120000"
@@ -80,7 +79,7 @@ MEMBER_USERS_SQL = with_definitions("FROM camp_members")
 
 def active_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List each engaged user once per camp that they are close to."""
-    return Inputs(spark, data_dir, settings).engaged_rows.select("user_id", "tag_id").distinct()
+    return Inputs(spark, data_dir, settings).engaged.select("user_id", "tag_id").distinct()
 
 
 ACTIVE_MEMBERS_SQL = with_definitions(
@@ -90,7 +89,7 @@ ACTIVE_MEMBERS_SQL = with_definitions(
 
 def engaged_cohort(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the engaged users: active ones who are close to a camp. They form the user graph."""
-    return Inputs(spark, data_dir, settings).engaged
+    return users_of(Inputs(spark, data_dir, settings).engaged)
 
 
 ENGAGED_COHORT_SQL = with_definitions("FROM engaged")
@@ -99,9 +98,8 @@ ENGAGED_COHORT_SQL = with_definitions("FROM engaged")
 def cohort_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count all known users by their cohorts, which shows who is both trained on and scored."""
     inputs = Inputs(spark, data_dir, settings)
-    cohorts = dict(zip(COHORTS, [inputs.labeled_rows, inputs.unlabeled_rows, inputs.engaged_rows]))
-    users = user_flags(cohorts | {name: inputs.table(name) for name in OUT_OF_RANGE})
-    return users.groupBy(*COHORTS).agg(F.count("*").alias("n_users"))
+    users = user_flags(inputs.cohort_rows | {name: inputs.table(name) for name in OUT_OF_RANGE})
+    return users.groupBy(*inputs.cohort_rows).agg(F.count("*").alias("n_users"))
 
 
 COHORT_OVERLAP_SQL = with_definitions("""
@@ -116,7 +114,7 @@ COHORT_OVERLAP_SQL = with_definitions("""
 def cohort_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each cohort's users who survive each filter on the way to a label, score or cluster."""
     inputs = Inputs(spark, data_dir, settings)
-    totals = flag_words(inputs.totals, inputs.keywords, "listed")
+    totals = flag_words(word_totals(complete_rows(inputs.word_counts)), inputs.keywords, "listed")
     totals = flag_words(totals, inputs.model_keywords, "known")
     enough = F.col("message_count") >= settings.min_count
     filters = {
@@ -129,11 +127,12 @@ def cohort_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
         *(F.bool_or(passes).alias(name) for name, passes in filters.items())
     )
     counts = (
-        inputs.cohort_users.join(passed, "user_id", "left")
+        inputs.cohort_users(*inputs.cohort_rows)
+        .join(passed, "user_id", "left")
         .groupBy("cohort")
         .agg(F.count("*").alias("n_users"), *(F.count_if(name).alias(name) for name in filters))
     )
-    names = small_table(spark, "cohort string", zip(COHORTS))
+    names = small_table(spark, "cohort string", zip(inputs.cohort_rows))
     return names.join(counts, "cohort", "left").fillna(0)
 
 

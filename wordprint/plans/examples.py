@@ -34,7 +34,7 @@ class Examples:
 
     @classmethod
     def from_sources(cls, inputs: Inputs) -> "Examples":
-        return cls.from_cells(materialize(inputs.training_cells), inputs.labeled_rows)
+        return cls.from_cells(materialize(inputs.training_cells), inputs.labeled)
 
     @classmethod
     def from_cells(cls, cells: DataFrame, tag_rows: DataFrame) -> "Examples":
@@ -261,7 +261,7 @@ def tag_cooccurrence(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show how often each two tags are given to the same user."""
-    return tag_overlap(Inputs(spark, data_dir, settings).labeled_rows)
+    return tag_overlap(Inputs(spark, data_dir, settings).labeled)
 
 
 TAG_COOCCURRENCE_SQL = with_definitions("""
@@ -280,7 +280,7 @@ def _training_vectors(inputs: Inputs) -> tuple[DataFrame, list[str]]:
 
 
 def _save_tag_rows(run: Run, inputs: Inputs) -> str:
-    return run.stage("tag_rows", lambda path: TAG_ROWS.write(inputs.labeled_rows, path))
+    return run.stage("tag_rows", lambda path: TAG_ROWS.write(inputs.labeled, path))
 
 
 def _trial_split(users: DataFrame, settings: Settings) -> DataFrame:

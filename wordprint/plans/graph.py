@@ -160,9 +160,9 @@ def rare_keyword_graph(
 ) -> DataFrame:
     """Build a sparser graph from only those keywords that are rare enough to tell users apart."""
     sets = Inputs(spark, data_dir, settings).engaged_sets
-    usage, _, n_users = word_usage(sets)
-    limit = max(RARE_WORD_USERS, n_users * RARE_WORD_PERCENT // 100)
-    rare_sets = word_sets(keyword_filter(sets, usage.where(F.col("n_users") <= limit)))
+    usage = word_usage(sets)
+    limit = max(RARE_WORD_USERS, usage.n_users * RARE_WORD_PERCENT // 100)
+    rare_sets = word_sets(keyword_filter(sets, usage.words.where(F.col("n_users") <= limit)))
     return similarity_edges(rare_sets).select("src", "dst", "weight", "sim")
 
 

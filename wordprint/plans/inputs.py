@@ -61,11 +61,13 @@ class Inputs:
         return read_table(self.spark, self.model.folder, "model_keywords")
 
     @cached_property
-    def labeled_rows(self) -> DataFrame:
+    def labeled(self) -> DataFrame:
+        """The rows of tags given by hand."""
         return cohorts.labeled_rows(self.table("user_tags"), self.settings.unlabeled_tag)
 
     @cached_property
-    def unlabeled_rows(self) -> DataFrame:
+    def unlabeled(self) -> DataFrame:
+        """The rows of the unlabeled mark."""
         return cohorts.unlabeled_rows(self.table("user_tags"), self.settings.unlabeled_tag)
 
     @cached_property
@@ -78,52 +80,34 @@ class Inputs:
         return cohorts.member_rows(self.table("user_memberships"), self.settings.membership_cuts)
 
     @cached_property
-    def engaged_rows(self) -> DataFrame:
+    def engaged(self) -> DataFrame:
         """The passing camp memberships of active users."""
         return cohorts.restrict(self.member_rows, cohorts.users_of(self.active_rows))
 
     @cached_property
     def real_tags(self) -> DataFrame:
         """Distinct ``(user_id, tag_id)`` of the tags given by hand."""
-        return self.labeled_rows.where("user_id IS NOT NULL").distinct()
-
-    @cached_property
-    def labeled(self) -> DataFrame:
-        return cohorts.users_of(self.labeled_rows)
-
-    @cached_property
-    def unlabeled(self) -> DataFrame:
-        return cohorts.users_of(self.unlabeled_rows)
-
-    @cached_property
-    def engaged(self) -> DataFrame:
-        return cohorts.users_of(self.engaged_rows)
+        return self.labeled.where("user_id IS NOT NULL").distinct()
 
     @cached_property
-    def cohort_users(self) -> DataFrame:
-        """``(cohort, user_id)`` for all three cohorts."""
-        members = {"labeled": self.labeled, "unlabeled": self.unlabeled, "engaged": self.engaged}
-        return cohorts.stack("cohort", members)
+    def cohort_rows(self) -> dict[str, DataFrame]:
+        """By cohort, the rows that put users in it."""
+        return {"labeled": self.labeled, "unlabeled": self.unlabeled, "engaged": self.engaged}
 
-    @cached_property
-    def totals(self) -> DataFrame:
-        """Every user's total for every word."""
-        return word_totals(complete_rows(self.word_counts))
+    def cohort_users(self, *names: str) -> DataFrame:
+        """Distinct ``(cohort, user_id)`` for the named cohorts."""
+        users = {name: self.cohort_rows[name].select("user_id") for name in names}
+        return cohorts.stack("cohort", users).where("user_id IS NOT NULL").distinct()
 
-    @cached_property
-    def used_words(self) -> DataFrame:
+    def used_words(self, cohort: DataFrame | None = None) -> DataFrame:
         """The totals that reach the minimum, whether the word is listed or not."""
-        return min_count_filter(self.totals, self.settings.min_count)
+        totals = word_totals(complete_rows(self.word_counts), cohort)
+        return min_count_filter(totals, self.settings.min_count)
 
     def cells(self, keywords: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
-        """The totals of listed words that reach the minimum.
-
-        The cohort is joined last, when no user has more rows than there are keywords. If it is
-        small enough to broadcast, the optimizer moves the join before the sum by itself.
-        """
-        totals = keyword_totals(self.word_counts, keywords)
-        cells = min_count_filter(totals, self.settings.min_count)
-        return cells if cohort is None else cohorts.restrict(cells, cohort)
+        """The totals of listed words that reach the minimum, for a cohort or for everyone."""
+        totals = keyword_totals(self.word_counts, keywords, cohort)
+        return min_count_filter(totals, self.settings.min_count)
 
     @cached_property
     def training_cells(self) -> DataFrame:
@@ -132,7 +116,7 @@ class Inputs:
     @cached_property
     def example_tag_rows(self) -> DataFrame:
         """The rows of real tags, repeats included, of the users who have a keyword."""
-        return cohorts.restrict(self.labeled_rows, self.training_cells)
+        return cohorts.restrict(self.labeled, self.training_cells)
 
     def model_vectors(self, cohort: DataFrame) -> DataFrame:
         """A cohort's sparse inputs for the saved model. Users without a known word have none."""

@@ -20,7 +20,7 @@ MIN_CANDIDATE_USERS = 3
 def vocabulary_diff(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the unlabeled users' words that the model lacks, and its words that they never use."""
     inputs = Inputs(spark, data_dir, settings)
-    return compare_vocabulary(restrict(inputs.used_words, inputs.unlabeled), inputs.model_keywords)
+    return compare_vocabulary(inputs.used_words(inputs.unlabeled), inputs.model_keywords)
 
 
 VOCABULARY_DIFF_SQL = with_definitions("""
@@ -37,7 +37,7 @@ def keyword_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     A ratio far from 1 marks an input that looks different in scoring than it did in training.
     """
     inputs = Inputs(spark, data_dir, settings)
-    cohorts = {"labeled": inputs.labeled_rows, "unlabeled": inputs.unlabeled_rows}
+    cohorts = {"labeled": inputs.labeled, "unlabeled": inputs.unlabeled}
     cells = materialize(inputs.cells(inputs.model_keywords).join(user_flags(cohorts), "user_id"))
     counts = [F.count_if(cohort).alias(f"{cohort}_users") for cohort in cohorts]
     sizes = cells.select("user_id", *cohorts).distinct().agg(*counts).first()
@@ -95,7 +95,7 @@ def keyword_candidates(
 ) -> DataFrame:
     """Propose words for the keyword list: the unlisted ones that correlate most with each tag."""
     inputs = Inputs(spark, data_dir, settings)
-    used = restrict(inputs.used_words, inputs.labeled)
+    used = inputs.used_words(inputs.labeled)
     unlisted = materialize(used.join(broadcast_if_small(inputs.keywords), "word", "left_anti"))
     return correlated_words(unlisted, inputs.real_tags, WORDS_PER_TAG, MIN_CANDIDATE_USERS)
 

@@ -161,7 +161,7 @@ def _labeled_cells(inputs: Inputs) -> DataFrame:
     model = inputs.model
     # Both sides are grouped by user already, so joining before scoring needs no further shuffle.
     examples = inputs.model_vectors(inputs.labeled).join(
-        label_vectors(inputs.labeled_rows, model.tags), "user_id"
+        label_vectors(inputs.labeled, model.tags), "user_id"
     )
     scored = predict_scores(examples, model.network, keep=["labels", "tag_rows"])
     return per_class(scored, model.tags, label="labels", summed_label="tag_rows", score="scores")

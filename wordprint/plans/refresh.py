@@ -48,7 +48,7 @@ def _refresh_classifier(run: Run, inputs: Inputs) -> dict[str, DataFrame]:
     cells = run.table("training_cells", lambda: inputs.training_cells)
 
     def train(path: str) -> None:
-        examples = Examples.from_cells(cells, inputs.labeled_rows)
+        examples = Examples.from_cells(cells, inputs.labeled)
         train_and_save(examples.stored(), inputs.settings, path)
 
     trained = inputs.with_model(run.stage("model", train))

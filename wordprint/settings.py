@@ -1,9 +1,7 @@
 """Everything that can be tuned about a job, with its default."""
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -60,7 +58,9 @@ class Settings:
     # Neighbours listed per user, and voters per user.
     n_neighbours: int = 10
 
-    # The merge jobs treat rows counted from this day on as the new batch.
+    # The new batch for the merge jobs: a Parquet delivery of word counts, or else the source
+    # table's own rows from a given day on.
+    batch_path: str | None = None
     batch_start: str = "2025-06-01"
     # Micro-batches in which a stream works off the files that are waiting for it.
     stream_batches: int = 3
@@ -86,11 +86,6 @@ class Settings:
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 
-    @classmethod
-    def from_json(cls, path: str) -> "Settings":
-        """Read settings from a JSON object whose keys are the field names."""
-        return cls.from_values(json.loads(Path(path).read_text(encoding="utf-8")))
-
     @classmethod
     def from_values(cls, values: Mapping) -> "Settings":
         """Build settings from JSON values, which know neither tuples nor integer keys."""

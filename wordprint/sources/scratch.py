@@ -53,6 +53,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(spark, rows, scratch_path(spark, "table"))
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and also return the number of rows, which the file footers hold."""
+    stored = materialize(rows)
+    return stored, stored.count()
+
+
 @contextmanager
 def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but read through ``spark`` and removed when the block ends."""

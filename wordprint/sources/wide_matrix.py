@@ -69,8 +69,9 @@ def read_feature_matrix(spark: SparkSession, path: str) -> tuple[DataFrame, list
         F.replace(F.concat(line, F.lit(",1,")), F.lit(".0,"), F.lit(",")),
         F.lit("((?:0,)*+[^,]*),"),
     )
+    header_lines = F.split(F.lit(header), "[\r\n]")
     vectors = (
-        lines.where(~line.isin("", *re.split("\r\n|\r|\n", header)))
+        lines.where((line != "") & ~F.array_contains(header_lines, line))
         .select(_whole_number(user_id).alias("user_id"), runs.alias("runs"))
         .select("user_id", _run_ends(F.col("runs"), len(names), key).alias("cells"))
         .select(

@@ -156,7 +156,7 @@ def _follow_cells(
         cohort = materialize(cohort)
         # A stream cannot split a skewed join, so a large cohort has to wait until after the sum.
         if is_small(cohort):
-            rows, cohort = restrict(rows, F.broadcast(cohort)), None
+            rows, cohort = restrict(rows, cohort), None
 
     def prepare(batch: DataFrame) -> DataFrame:
         changes = updates.cell_changes(total_changes(batch), inputs.settings.min_count)
