@@ -23,8 +23,8 @@ from wordprint.sources.outputs import current_path
 from wordprint.sources.tables import small_table
 
 
-def dense_graph(data_dir: str, affinity: str, table: str = "word_sets"):
-    edges = brute_force.edges(brute_force.read_sets(data_dir, table))
+def dense_graph(data_dir: str, affinity: str):
+    edges = brute_force.edges(brute_force.read_sets(data_dir))
     return brute_force.adjacency(edges, affinity)
 
 
@@ -84,9 +84,9 @@ def test_clusters_weighted_by_similarity(spark, odd_tables):
     assert_good_clusters(rows, *dense_graph(odd_tables, "sim"))
 
 
-def test_clusters_of_all_users_weighted_by_shared_keywords(spark, small_tables):
+def test_clusters_weighted_by_shared_keywords(spark, small_tables):
     rows = rows_of(clustering.shared_keyword_clusters(spark, small_tables))
-    assert_good_clusters(rows, *dense_graph(small_tables, "weight", "keyword_cells"))
+    assert_good_clusters(rows, *dense_graph(small_tables, "weight"))
 
 
 def test_the_embedding_holds_orthonormal_eigenvectors(spark, small_tables):

@@ -109,9 +109,19 @@ class TrainingState(NamedTuple):
         """Make one Adam update from a mini-batch. The arrays are changed in place."""
         network, mean, mean_square, steps, _ = self
         steps += 1
-        gradient = network.gradient(rows, labels)
-        mean += (1 - BETA_1) * (gradient - mean)
-        mean_square += (1 - BETA_2) * (gradient**2 - mean_square)
-        rate = learning_rate * np.sqrt(1 - BETA_2**steps) / (1 - BETA_1**steps)
-        network.parameters[:] -= rate * mean / (np.sqrt(mean_square) + EPSILON)
+        # The gradient's array is reused throughout; fresh ones would cost more than the sums.
+        work = network.gradient(rows, labels)
+        _blend(mean, work, BETA_1)
+        _blend(mean_square, np.square(work, out=work), BETA_2)
+        np.sqrt(mean_square, out=work)
+        work += EPSILON
+        np.divide(mean, work, out=work)
+        work *= learning_rate * np.sqrt(1 - BETA_2**steps) / (1 - BETA_1**steps)
+        np.subtract(network.parameters, work, out=network.parameters)
         return self._replace(steps=steps)
+
+
+def _blend(average: np.ndarray, latest: np.ndarray, decay: float) -> None:
+    average -= latest
+    average *= decay
+    average += latest

@@ -21,8 +21,11 @@ from wordprint.operators.reduction import tree_reduce
 
 log = logging.getLogger(__name__)
 
-# A class is done when its objective is within this share of the minimum.
+# A class is done when its objective is provably within this share of the minimum. One user with
+# huge counts can keep that proof out of reach, so a long plateau ends the search as well.
 TOLERANCE = 5e-3
+PLATEAU_PASSES = 25
+PLATEAU_GAIN = 5e-4
 MAX_PASSES = 300
 MEMORY = 15
 
@@ -44,12 +47,13 @@ def fit_logistic(
     shares = np.array(n_positive)[classes] / n_examples
     point = np.vstack([np.zeros((n_features, len(classes))), np.log(shares / (1 - shares))])
     loss, gradient, curvature = _evaluate(examples, n_examples, classes, point, penalty)
-    history = deque(maxlen=MEMORY)
+    history, losses = deque(maxlen=MEMORY), deque([np.inf], maxlen=PLATEAU_PASSES)
     length = np.ones(len(classes))
     for _ in range(MAX_PASSES):
         # The penalty guarantees a least curvature, so a small gradient means a small gap.
         gap = (gradient**2 / np.minimum(curvature, 2 * penalty)).sum(axis=0) / 2
-        is_open = gap > TOLERANCE * loss
+        is_open = (gap > TOLERANCE * loss) & (losses[0] - loss > PLATEAU_GAIN * loss)
+        losses.append(loss)
         if not is_open.any():
             break
         move = -_newton_step(gradient, curvature, history) * length * is_open

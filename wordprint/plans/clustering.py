@@ -67,13 +67,12 @@ def similarity_weighted_clusters(
 def shared_keyword_clusters(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Form spectral clusters of all users, with edges that weigh their number of shared keywords.
+    """Form spectral clusters in which an edge weighs its number of shared keywords.
 
     This weighting needs no edge to be listed, so the cost is linear in the users. It is the one to
     choose once a graph has grown too large for the other spectral jobs.
     """
-    inputs = Inputs(spark, data_dir, settings)
-    walk = keyword_walk(word_sets(inputs.cells(inputs.keywords)))
+    walk = keyword_walk(Inputs(spark, data_dir, settings).engaged_sets)
     return walk.users.select("user_id", "strength").join(_clusters(walk, settings), "user_id")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordprint.operators.cohorts import stack, user_flags, users_of
-from wordprint.operators.totals import complete_rows, flag_words, word_totals
+from wordprint.operators.totals import complete_rows, flag_words
 from wordprint.plans.definitions import with_definitions
 from wordprint.plans.inputs import Inputs
 from wordprint.settings import DEFAULTS, Settings
@@ -114,8 +114,11 @@ COHORT_OVERLAP_SQL = with_definitions("""
 def cohort_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each cohort's users who survive each filter on the way to a label, score or cluster."""
     inputs = Inputs(spark, data_dir, settings)
-    totals = flag_words(word_totals(complete_rows(inputs.word_counts)), inputs.keywords, "listed")
-    totals = flag_words(totals, inputs.model_keywords, "known")
+    rows = flag_words(complete_rows(inputs.word_counts), inputs.keywords, "listed")
+    rows = flag_words(rows, inputs.model_keywords, "known")
+    # Words on neither list only show that their user has words, so they share one group.
+    totals = rows.groupBy("user_id", "listed", "known", F.expr("if(listed OR known, word, NULL)"))
+    totals = totals.agg(F.sum("message_count").alias("message_count"))
     enough = F.col("message_count") >= settings.min_count
     filters = {
         "with_words": F.lit(True),

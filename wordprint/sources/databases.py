@@ -6,17 +6,21 @@ columns differently, ``dbtable`` can be a subquery that renames them.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial, reduce
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wordprint.session import side_by_side
 from wordprint.sources.scratch import is_local
 
 # More connections than this tend to slow a database down rather than speed the read up.
 MAX_CONNECTIONS = 32
 FETCH_ROWS = 10_000
+MIN_SHARD_ROWS = 20_000
 # Derby reports a database that it has dropped as an exception with this SQL state.
 _DERBY_DROPPED = "08006"
 
@@ -41,11 +45,28 @@ def read_database(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
 
 
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[str]:
-    """Yield the URL of a Derby database that lives in this process until the block ends.
+def embedded_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Copy a table into embedded databases, and yield it as read back through SQL connections.
 
-    It lets the database path be tried out without a server. Executors of a cluster cannot see it.
+    This lets a database job be tried out without a server. Derby slows to a crawl under concurrent
+    writers, so each core loads a shard of the rows into a database of its own.
     """
+    spark = rows.sparkSession
+    n_shards = min(spark.sparkContext.defaultParallelism, 1 + rows.count() // MIN_SHARD_ROWS)
+    shard_of_row = F.pmod(F.xxhash64(*rows.columns), F.lit(n_shards))
+    with ExitStack() as databases:
+        urls = [databases.enter_context(embedded_database(spark)) for _ in range(n_shards)]
+        copying = (
+            partial(copy_to_database, rows.where(shard_of_row == shard).coalesce(1), url, "shard")
+            for shard, url in enumerate(urls)
+        )
+        shards = [_load(spark, options) for options in side_by_side(spark, copying)]
+        yield reduce(lambda upper, lower: upper.union(lower), shards)
+
+
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[str]:
+    """Yield the URL of a Derby database that only this process sees, until the block ends."""
     if not is_local(spark):
         raise ValueError("On a cluster, set words_database and tags_database")
     jvm = spark._jvm

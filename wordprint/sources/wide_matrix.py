@@ -20,6 +20,8 @@ from wordprint.sources.scratch import materialize
 
 KEY_HEADER = "UserID"
 FILE_BYTES = 512 * 2**20
+# Any number of zero cells and the cell after them. Taking zeros in strides is much faster.
+_RUN = f"((?:{'0,' * 32})*+(?:0,)*+[^,]*),"
 
 
 def write_feature_matrix(vectors: DataFrame, words: Sequence[str], path: str) -> None:
@@ -63,12 +65,9 @@ def read_feature_matrix(spark: SparkSession, path: str) -> tuple[DataFrame, list
 
     line = F.col("value")
     user_id = F.substring_index(F.substring_index(line, ",", key + 1), ",", -1)
-    # A run is any number of zero cells and the cell after them. The cell that is appended here
-    # closes the last run, and its position gives the width of the line.
-    runs = F.regexp_extract_all(
-        F.replace(F.concat(line, F.lit(",1,")), F.lit(".0,"), F.lit(",")),
-        F.lit("((?:0,)*+[^,]*),"),
-    )
+    # The cell that is appended here closes the last run, and its position is the line's width.
+    closed = F.replace(F.concat(line, F.lit(",1,")), F.lit(".0,"), F.lit(","))
+    runs = F.regexp_extract_all(closed, F.lit(_RUN))
     header_lines = F.split(F.lit(header), "[\r\n]")
     vectors = (
         lines.where((line != "") & ~F.array_contains(header_lines, line))

@@ -38,22 +38,17 @@ def stream_table(
     )
 
 
-def run_stream(
-    stream: DataFrame,
-    folder: str,
-    apply: Callable[[str, DataFrame], None],
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> None:
+def run_stream(stream: DataFrame, folder: str, apply: Callable[[str, DataFrame], None]) -> None:
     """Work off all waiting input, going on from where the last run in ``folder`` stopped.
 
-    ``prepare`` reduces each micro-batch, and ``apply`` gets its name and the stored result. A batch
-    that was cut off comes again under the same name, so keyed tables take it exactly once.
+    ``apply`` gets each micro-batch's name and rows. A batch that was cut off comes again under the
+    same name, so keyed tables take it exactly once.
     """
     spark = stream.sparkSession
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         # Storing the batch updates the stream's state once, however often it is read afterwards.
-        with temporary_table(spark, prepare(rows)) as stored:
+        with temporary_table(spark, rows) as stored:
             apply(f"batch-{batch_id}", stored)
 
     query = (

@@ -20,7 +20,7 @@ from wordprint.sources.keyed_table import KeyedTable
 from wordprint.sources.outputs import job_folder
 from wordprint.sources.scratch import materialize
 from wordprint.streaming.feeds import run_stream, stream_table
-from wordprint.streaming.totals import daily_volume, running_totals, total_changes
+from wordprint.streaming.totals import daily_volume, running_cells
 
 _CELL = "user_id long, word string, message_count long"
 _CELL_KEYS = ["user_id", "word"]
@@ -43,10 +43,13 @@ def stream_keyword_user_counts(
     """Keep the number of engaged users who have each keyword."""
     inputs = Inputs(spark, data_dir, settings)
     folder = job_folder(spark, "live_user_counts", settings)
+    cells = KeyedTable(spark, f"{folder}/cells", _CELL, _CELL_KEYS)
     counts = KeyedTable(spark, f"{folder}/counts", "word string, n_users long", ["word"])
 
     def apply(batch: str, changes: DataFrame) -> None:
-        counts.merge(batch, updates.user_count_changes(counts.read(), changes))
+        cells.merge(batch, changes)
+        words = changes.select("word").distinct()
+        counts.merge(batch, updates.user_count_changes(words, cells.read(words)))
 
     _follow_cells(inputs, folder, apply, inputs.keywords, inputs.engaged)
     return counts.read()
@@ -60,7 +63,7 @@ ENGAGED_KEYWORD_USERS_SQL = with_definitions(
 def stream_user_scores(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep the unlabeled users' scores, running the model only for those whose input changed."""
+    """Keep the unlabeled users' scores, running the model only for those with new counts."""
     inputs = Inputs(spark, data_dir, settings)
     words, tags, network = inputs.model.words, inputs.model.tags, inputs.model.network
     folder = job_folder(spark, "live_scores", settings)
@@ -91,23 +94,19 @@ def stream_training_cells(
     matrix = KeyedTable(spark, f"{folder}/matrix", f"{_CELL}, tag_ids array<long>", _CELL_KEYS)
     is_tag = F.col("tag_id").isNotNull()
 
-    def prepare(rows: DataFrame) -> DataFrame:
-        changes = updates.cell_changes(total_changes(rows.where(~is_tag)), settings.min_count)
-        new_tags = rows.where(is_tag).select("user_id", "tag_id").distinct()
-        return changes.unionByName(new_tags, allowMissingColumns=True)
-
     def apply(batch: str, rows: DataFrame) -> None:
         changes, newly_tagged = rows.where(~is_tag), users_of(rows.where(is_tag))
         cells.merge(batch, changes)
-        tags.merge(batch, rows.where(is_tag).select("user_id", "tag_id"))
+        tags.merge(batch, rows.where(is_tag).select("user_id", "tag_id").distinct())
         unchanged = cells.read(newly_tagged).join(changes, _CELL_KEYS, "left_anti")
         unchanged = unchanged.withColumn("deleted", F.lit(False))
         affected = changes.unionByName(unchanged, allowMissingColumns=True)
         matrix.merge(batch, affected.join(tag_lists(tags.read(users_of(rows))), "user_id"))
 
-    totals = running_totals(_feed(inputs, folder, "user_word_raw"), inputs.keywords)
+    word_counts = _feed(inputs, folder, "user_word_raw")
+    totals = running_cells(word_counts, inputs.keywords, settings.min_count)
     given = labeled_rows(_feed(inputs, folder, "user_tags"), settings.unlabeled_tag).dropna()
-    run_stream(totals.unionByName(given, allowMissingColumns=True), folder, apply, prepare)
+    run_stream(totals.unionByName(given, allowMissingColumns=True), folder, apply)
     return matrix.read()
 
 
@@ -158,8 +157,7 @@ def _follow_cells(
         if is_small(cohort):
             rows, cohort = restrict(rows, cohort), None
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        changes = updates.cell_changes(total_changes(batch), inputs.settings.min_count)
-        return changes if cohort is None else restrict(changes, cohort)
+    def apply_to_cohort(batch: str, changes: DataFrame) -> None:
+        apply(batch, changes if cohort is None else restrict(changes, cohort))
 
-    run_stream(running_totals(rows, keywords), folder, apply, prepare)
+    run_stream(running_cells(rows, keywords, inputs.settings.min_count), folder, apply_to_cohort)

@@ -7,25 +7,25 @@ state can be dropped. The state is keyed by user and word, which spreads a busy
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordprint.operators.totals import complete_rows, keyword_filter, word_totals
+from wordprint.operators.totals import complete_rows, keyword_filter
 
 
-def running_totals(word_counts: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Emit each listed word's new total per user, together with the rows ``added`` to it.
+def running_cells(word_counts: DataFrame, keywords: DataFrame, min_count: int) -> DataFrame:
+    """Emit ``(user_id, word, message_count, deleted)`` whenever a listed word's total is touched.
 
-    An aggregate alone does not say what a total was before. With the added rows beside it,
-    ``total_changes`` can tell without looking anything up in a stored table.
+    A total below the minimum is a delete. Most totals are that low, but one whose gains alone never
+    reached the minimum cannot have been stored, so it emits nothing.
     """
-    rows = keyword_filter(complete_rows(word_counts), keywords)
-    added = rows.selectExpr("user_id", "word", "message_count AS added")
-    return word_totals(rows).unionByName(added, allowMissingColumns=True)
-
-
-def total_changes(batch: DataFrame) -> DataFrame:
-    """Reduce a micro-batch of ``running_totals`` to each total after the batch and before it."""
-    return batch.groupBy("user_id", "word").agg(
-        F.max("message_count").alias("message_count"),
-        (F.max("message_count") - F.sum("added")).alias("previous_count"),
+    return (
+        keyword_filter(complete_rows(word_counts), keywords)
+        .groupBy("user_id", "word")
+        .agg(
+            F.sum("message_count").alias("message_count"),
+            F.sum(F.greatest("message_count", F.lit(0))).alias("gains"),
+        )
+        .where(F.col("gains") >= min_count)
+        .withColumn("deleted", F.col("message_count") < min_count)
+        .drop("gains")
     )
 
 
