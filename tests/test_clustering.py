@@ -38,7 +38,8 @@ def assert_good_clusters(rows, users, matrix):
     assert strengths == pytest.approx(matrix.sum(axis=1))
     assert_numbered_by_first_user(labels, 10)
     _, points = brute_force.spectrum(matrix, 10)
-    assert brute_force.cluster_cost(points, labels) < 1.03 * brute_force.best_kmeans_cost(points, 10)
+    best = brute_force.best_kmeans_cost(points, 10)
+    assert brute_force.cluster_cost(points, labels) < 1.03 * best
 
 
 @pytest.fixture
@@ -54,7 +55,7 @@ def known_clusters(odd_tables, monkeypatch):
 
 
 @pytest.mark.parametrize("affinity", ["binary", "dis", "weight"])
-def test_a_step_equals_the_dense_product_across_many_tiles(spark, odd_tables, monkeypatch, affinity):
+def test_a_step_over_many_tiles_equals_the_dense_one(spark, odd_tables, monkeypatch, affinity):
     monkeypatch.setattr(tiles, "MAX_BLOCK_IDS", 16)
     monkeypatch.setattr(tiles, "FAN_IN", 3)
     sets = stored_sets(spark, brute_force.read_sets(odd_tables))
@@ -135,7 +136,8 @@ def test_kmeans_finds_a_tiny_cluster_among_far_more_points_than_it_samples(spark
     table = small_table(spark, "user_id long, x double, y double", zip(range(13_002), *points.T))
     labels = [cluster for _, cluster in rows_of(kmeans(table, 4, n_init=5, seed=0))]
     assert_numbered_by_first_user(labels, 4)
-    assert brute_force.cluster_cost(points, labels) < 1.001 * brute_force.best_kmeans_cost(points, 4)
+    best = brute_force.best_kmeans_cost(points, 4)
+    assert brute_force.cluster_cost(points, labels) < 1.001 * best
 
 
 def test_concepts_are_each_clusters_most_used_words(spark, odd_tables, settings, known_clusters):
@@ -188,7 +190,8 @@ def assert_good_communities(rows, sets):
     assert_numbered_by_first_user(labels, max(labels) + 1)
     (modularity,) = set(modularities)
     assert modularity == pytest.approx(brute_force.modularity(matrix, labels))
-    assert modularity > brute_force.modularity(matrix, brute_force.sequential_louvain(matrix)) - 0.02
+    sequential = brute_force.sequential_louvain(matrix)
+    assert modularity > brute_force.modularity(matrix, sequential) - 0.02
     component = brute_force.components(edges)
     assert len({(label, component[user]) for user, label in zip(users, labels)}) == max(labels) + 1
 

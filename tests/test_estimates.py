@@ -35,10 +35,11 @@ def test_estimated_neighbours_are_nearly_as_similar_as_the_best(spark, tables):
     exact = brute_force.neighbours(brute_force.edges(brute_force.read_sets(tables)))
     found = rows_of(graph.approx_nearest_users(spark, tables))
     chosen = {(user, other) for user, _, other, _ in found}
+    kept = {user: [n for n in near if (user, n[0]) in chosen] for user, near in exact.items()}
     assert found == [
         (user, position, other, sim)
-        for user, near in exact.items()
-        for position, (other, _, sim) in zip(range(1, 11), (n for n in near if (user, n[0]) in chosen))
+        for user, near in kept.items()
+        for position, (other, _, sim) in enumerate(near[:10], start=1)
     ]
     best = sum(sim for near in exact.values() for _, _, sim in near[:10])
     assert sum(row[3] for row in found) > 0.97 * best

@@ -131,7 +131,8 @@ def test_word_counts_and_tags_come_from_the_databases_in_the_settings(spark, set
         table = small_table(spark, "author long, word string, uses long", counts)
         words = copy_to_database(table, words_url, "counts")
         words["dbtable"] = "(SELECT author AS user_id, word, uses AS message_count FROM counts) c"
-        tags = copy_to_database(small_table(spark, "user_id long, tag_id long", marks), tags_url, "t")
+        tag_rows = small_table(spark, "user_id long, tag_id long", marks)
+        tags = copy_to_database(tag_rows, tags_url, "tags")
         assert read_database(spark, words).rdd.getNumPartitions() > 1
         assert rows_of(read_database(spark, words)) == rows_of(table)
 

@@ -93,7 +93,9 @@ def test_tag_propagation(graph, user_tags):
         means = matrix @ values / matrix.sum(axis=1, keepdims=True)
         values = np.where(given.any(axis=1, keepdims=True), given, means)
     expected = [
-        (users[row], tag, values[row, tag]) for row, tag in np.argwhere(values) if not given[row].any()
+        (users[row], tag, values[row, tag])
+        for row, tag in np.argwhere(values)
+        if not given[row].any()
     ]
     assert_same_rows(rows_of(neighbours.propagate_tags(graph, user_tags, 2)), expected)
 

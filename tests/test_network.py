@@ -65,7 +65,8 @@ def test_the_gradient_matches_finite_differences():
         logits = Network(sizes, parameters).logits(rows)
         return (np.logaddexp(0, logits) - labels * logits).mean()
 
-    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in np.eye(len(point)) * 1e-6]
+    steps = np.eye(len(point)) * 1e-6
+    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in steps]
     assert Network(sizes, point).gradient(rows, labels) == pytest.approx(slopes, abs=1e-7)
 
 

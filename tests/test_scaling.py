@@ -100,5 +100,8 @@ def test_summaries_of_many_tasks_merge_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(reduction, "ROWS_PER_TASK", 10)
     monkeypatch.setattr(reduction, "FAN_IN", 3)
     rows = spark.range(200, numPartitions=20).where(F.col("id") >= 30)
-    ids = reduction.tree_reduce(rows, 170, lambda batches: (b["id"].to_pylist() for b in batches), add)
-    assert sorted(ids) == list(range(30, 200))
+
+    def id_lists(batches):
+        return (batch["id"].to_pylist() for batch in batches)
+
+    assert sorted(reduction.tree_reduce(rows, 170, id_lists, add)) == list(range(30, 200))

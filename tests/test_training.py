@@ -135,7 +135,8 @@ def test_cross_validation_scores_everyone_once(spark, medium_tables, settings):
 @pytest.mark.parametrize("job", [training.cross_validate_classifier, training.train_and_test_job])
 def test_held_out_users_are_never_trained_on(spark, private_words, job):
     # A model that has seen a user knows their tag by heart; any other can only guess.
-    cells = job(spark, private_words, replace(DEFAULTS, batch_size=8, learning_rate=0.02)).toPandas()
+    eager = replace(DEFAULTS, batch_size=8, learning_rate=0.02)
+    cells = job(spark, private_words, eager).toPandas()
     if "split" in cells:
         seen, cells = cells[cells.split == "train"], cells[cells.split == "test"]
         assert roc_area(seen.label, seen.score) > 0.99

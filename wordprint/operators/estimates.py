@@ -11,18 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordprint.functions.expressions import jaccard_similarity, seeded_hash
-from wordprint.operators.graph import shared_words, word_usage
+from wordprint.operators.graph import word_usage
 from wordprint.operators.neighbours import best_neighbours
 from wordprint.operators.pairs import member_pairs, tiled_join
 from wordprint.operators.ranking import top_k
-from wordprint.sizing import broadcast_if_small
-from wordprint.sources.scratch import materialize
+from wordprint.operators.totals import users_per_word
+from wordprint.sizing import broadcast_if_small, task_count
+from wordprint.sources.scratch import materialize, materialize_and_count
 
-# Sketches of 2^12 registers, whose standard error is about 1.6%.
-SKETCH_BITS = 12
+# Sketches of 2^11 registers have a standard error of 2.3%, and thousands fit in one broadcast.
+SKETCH_BITS = 11
 # Users are also matched on every two and three of this many of their most used words.
 COMBINED_WORDS = 5
-# Words in a band of the look-alike search, and the chance that it may miss a pair.
+USERS_PER_TASK = 50_000
+# Words in a band of the look-alike search, and the chance that the search may miss a pair.
 BAND_WORDS = 3
 MISS_RATE = 1e-3
 # Word matches drawn to estimate similarity ranks; the standard error is about 0.1 points.
@@ -49,38 +51,28 @@ def estimate_neighbours(sets: DataFrame, k: int) -> DataFrame:
     similar. So each word, and each small combination of words, proposes its ``k + 1`` tersest
     users to all its users. ``neighbours.nearest_neighbours`` is the exact counterpart.
     """
-    by_popularity = F.sort_array(F.collect_list(F.struct("n_users", "word")), asc=False)
-    users = materialize(
-        shared_words(sets).groupBy("user_id", "n_words").agg(by_popularity["word"].alias("words"))
-    )
-    combined = ", ".join(
-        f"if(size(words) > {places[-1]}, xxhash64({', '.join(f'words[{i}]' for i in places)}), NULL)"
-        for length in (2, 3)
-        for places in combinations(range(COMBINED_WORDS), length)
-    )
-    keys = f"concat(transform(words, word -> xxhash64(word)), array_compact(array({combined})))"
-    buckets = users.select("user_id", "n_words", F.explode(F.expr(keys)).alias("bucket"))
-    neighbours = users.toDF("neighbour_id", "neighbour_size", "neighbour_words")
-    proposals = (
-        top_k(buckets, ["bucket"], ["n_words", "user_id"], k + 1)
-        .select("bucket", F.col("user_id").alias("neighbour_id"))
+    by_popularity = F.sort_array(F.collect_list(F.struct("n_users", "word")), asc=False)["word"]
+    by_user = sets.join(users_per_word(sets), "word").groupBy("user_id", "n_words")
+    users, n_users = materialize_and_count(by_user.agg(by_popularity.alias("words")))
+    n_tasks = task_count(sets.sparkSession, n_users, USERS_PER_TASK)
+    buckets = users.repartition(n_tasks, "user_id").select(
+        "user_id", "n_words", F.explode(_word_combinations()).alias("bucket")
     )
+    proposals = top_k(buckets, ["bucket"], ["n_words", "user_id"], k + 1)
     candidates = (
-        buckets.join(proposals, "bucket")
-        .where("user_id <> neighbour_id")
-        .select("user_id", "neighbour_id")
+        buckets.selectExpr("bucket", "user_id AS src")
+        .join(proposals.selectExpr("bucket", "user_id AS dst"), "bucket")
+        .where("src <> dst")
+        .drop("bucket")
+        .repartition(n_tasks, "src")
         .distinct()
-        .join(neighbours, "neighbour_id")
-        .join(users, "user_id")
     )
-    shared = F.array_size(F.array_intersect("words", "neighbour_words"))
-    sim = jaccard_similarity(shared, F.col("n_words"), F.col("neighbour_size"))
-    nearest = best_neighbours(candidates.select("user_id", "neighbour_id", sim.alias("sim")), k)
-    return nearest.select("user_id", "position", "neighbour_id", "sim")
+    measured = _measure(candidates, users).selectExpr("src user_id", "dst neighbour_id", "sim")
+    return best_neighbours(measured, k).select("user_id", "position", "neighbour_id", "sim")
 
 
 def look_alikes(sets: DataFrame, min_sim: float, min_words: int, seed: int) -> DataFrame:
-    """Find ``(src, dst, sim)`` for users of ``min_words`` or more whose ``sim`` is ``min_sim`` or more.
+    """Find the ``(src, dst, sim)`` that reach ``min_sim``, among users of ``min_words`` or more.
 
     Copies are merged first. Two distinct sets become candidates if, under one of several hashes,
     their few smallest words are the same (Broder, 1997), so a single popular word brings nobody
@@ -88,18 +80,18 @@ def look_alikes(sets: DataFrame, min_sim: float, min_words: int, seed: int) -> D
     copies never are.
     """
     users = _word_lists(sets.where(F.col("n_words") >= min_words))
-    groups = materialize(users.groupBy("words").agg(F.min("user_id").alias("group")))
-    members = materialize(users.join(groups, "words").select("user_id", "group"))
+    groups = materialize(users.groupBy("words").agg(F.min("user_id").alias("user_id")))
+    members = materialize(users.join(groups.toDF("words", "group"), "words").drop("words"))
 
     band_words, n_bands = _bands(min_sim, min_words)
     hashes = F.transform("words", lambda word: seeded_hash(seed, "band", word))
     buckets = materialize(
         groups.withColumn("band", F.explode(F.lit(list(range(n_bands))))).select(
-            F.xxhash64(F.slice(F.sort_array(hashes), 1, band_words)).alias("bucket"), "group"
+            F.xxhash64(F.slice(F.sort_array(hashes), 1, band_words)).alias("bucket"), "user_id"
         )
     )
     candidates = tiled_join(buckets.toDF("bucket", "src"), buckets.toDF("bucket", "dst"), "bucket")
-    similar = _measure(candidates.where("src <= dst").drop("bucket").distinct(), groups, "group")
+    similar = _measure(candidates.where("src <= dst").drop("bucket").distinct(), groups)
     similar = similar.where(F.col("sim") >= min_sim).select("src", "dst", "sim")
     return member_pairs(materialize(similar), members)
 
@@ -117,16 +109,17 @@ def estimate_cuts(
     hands = sets.select(F.struct("word", hand.alias("number")), "user_id")
     met = tiled_join(hands.toDF("hand", "src"), hands.toDF("hand", "dst"), "hand")
     histogram = (
-        _measure(met.where("src < dst").drop("hand"), _word_lists(sets), "user_id")
+        _measure(met.where("src < dst").drop("hand"), _word_lists(sets))
         .groupBy("sim")
         .agg(F.sum(1 / F.col("weight")).alias("edges"))
     )
-    descending = Window.orderBy(F.desc("sim"))
+    # The keyword list bounds the number of distinct fractions that this window sorts.
+    descending = Window.partitionBy("keep_pct").orderBy(F.desc("sim"))
     everything = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     kept_pct = 100 * F.sum("edges").over(descending) / F.sum("edges").over(everything)
     return (
-        histogram.withColumn("kept_pct", kept_pct)
-        .withColumn("keep_pct", F.explode(F.lit(list(keep_percents))))
+        histogram.withColumn("keep_pct", F.explode(F.lit(list(keep_percents))))
+        .withColumn("kept_pct", kept_pct)
         .where("kept_pct >= keep_pct")
         .groupBy("keep_pct")
         .agg(F.max("sim").alias("cut"))
@@ -137,11 +130,23 @@ def _word_lists(sets: DataFrame) -> DataFrame:
     return sets.groupBy("user_id").agg(F.sort_array(F.collect_list("word")).alias("words"))
 
 
-def _measure(pairs: DataFrame, word_lists: DataFrame, key: str) -> DataFrame:
+def _word_combinations() -> Column:
+    """Hashes of each of the ``words``, and of each two and three of the first few."""
+
+    def hash_if_present(places: Sequence[int]) -> str:
+        words = ", ".join(f"words[{place}]" for place in places)
+        return f"if(size(words) > {places[-1]}, xxhash64({words}), NULL)"
+
+    places = [*combinations(range(COMBINED_WORDS), 2), *combinations(range(COMBINED_WORDS), 3)]
+    combined = F.expr(f"array_compact(array({', '.join(map(hash_if_present, places))}))")
+    return F.concat(F.transform("words", lambda word: F.xxhash64(word)), combined)
+
+
+def _measure(pairs: DataFrame, word_lists: DataFrame) -> DataFrame:
     """Add the exact ``weight`` and ``sim`` to pairs ``(src, dst)``."""
-    for end in ("src", "dst"):
-        pairs = pairs.join(word_lists.selectExpr(f"{key} AS {end}", f"words AS words_{end}"), end)
-    sizes: list[Column] = [F.array_size("words_src"), F.array_size("words_dst")]
+    for end in ("dst", "src"):
+        pairs = pairs.join(word_lists.selectExpr(f"user_id AS {end}", f"words AS words_{end}"), end)
+    sizes = F.array_size("words_src"), F.array_size("words_dst")
     return (
         pairs.withColumn("weight", F.array_size(F.array_intersect("words_src", "words_dst")))
         .withColumn("sim", jaccard_similarity(F.col("weight"), *sizes))
@@ -150,7 +155,7 @@ def _measure(pairs: DataFrame, word_lists: DataFrame, key: str) -> DataFrame:
 
 
 def _bands(min_sim: float, min_words: int) -> tuple[int, int]:
-    """Choose the words per band and the number of bands, for the hardest pair that must be found."""
+    """Choose the words per band and the number of bands, for the hardest pair to be found."""
 
     def least_shared(union: int) -> int:
         return next(shared for shared in range(1, union + 1) if shared / union >= min_sim)

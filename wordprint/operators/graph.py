@@ -70,7 +70,14 @@ def similarity_edges(sets: DataFrame) -> DataFrame:
 
 
 class WordUsage(NamedTuple):
-    """``(word, n_users)``, its largest count, all users, and the ordered pairs summed over words."""
+    """How much the words are used.
+
+    Attributes:
+        words: ``(word, n_users)``.
+        most_users: The users of the most used word.
+        n_users: The users of any word.
+        n_matches: The ordered pairs of users, counted once per word that they share.
+    """
 
     words: DataFrame
     most_users: int
@@ -79,6 +86,7 @@ class WordUsage(NamedTuple):
 
 
 def word_usage(sets: DataFrame) -> WordUsage:
+    # A user's parts add up to 1, which counts the users without a shuffle by user.
     words = sets.groupBy("word").agg(F.expr("count(*) n_users"), F.expr("sum(1 / n_words) parts"))
     most, n_users, n_matches = words.selectExpr(
         "max(n_users)", "round(sum(parts))", "sum(n_users * (n_users - 1D))"

@@ -1,7 +1,7 @@
 """One L2-penalized logistic regression per class, all fitted in the same passes over the data.
 
 MLlib would read the examples once per class and iteration. Here each pass returns every class's
-loss, gradient and diagonal curvature, and L-BFGS (Liu and Nocedal, 1989) steps all classes together.
+loss, gradient and curvature, and L-BFGS (Liu and Nocedal, 1989) steps all classes together.
 Arrays have one column per class, and one row per feature followed by one for the intercept.
 """
 

@@ -13,6 +13,11 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even if the aggregate after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream's state holds a total per user and keyword, which would not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Iterative jobs run the same small stages many times. These let them reuse generated code,
     # and skip recording the Python call site of every column expression.
     "spark.sql.codegen.cache.maxEntries": "2000",

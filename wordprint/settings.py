@@ -43,9 +43,8 @@ class Settings:
     trial_fraction: float = 0.8
     # The score from which a tag counts as predicted (inclusive).
     label_threshold: float = 0.4
-    # Examples per training task, until there are max_shards tasks; then the shards grow.
-    shard_size: int = 8192
-    max_shards: int = 4096
+    # Beyond this many examples, training is spread over several shards.
+    shard_size: int = 4096
 
     # Spectral clustering: clusters, and k-means starts.
     n_clusters: int = 10
@@ -76,7 +75,6 @@ class Settings:
             "epochs",
             "batch_size",
             "shard_size",
-            "max_shards",
             "n_clusters",
             "n_init",
             "min_samples",

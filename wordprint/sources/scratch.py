@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordprint.sources import files
 
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    # A row can be a matrix tile of several megabytes, so pages must be able to close after any row.
+    "parquet.page.size.row.check.min": 1,
+}
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -71,5 +77,5 @@ def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
