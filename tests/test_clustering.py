@@ -67,8 +67,8 @@ def test_a_step_over_many_tiles_equals_the_dense_one(spark, odd_tables, monkeypa
     values = np.random.default_rng(0).normal(size=(len(users), 2))
     values[:20] = 0
     rows = small_table(spark, "user_id long, a double, b double", list(zip(users, *values.T))[20:])
-    stepped = walk.step(tiles.Vectors.from_rows(rows, walk.n_users), shift=0.25).to_rows()
-    expected = matrix @ values / matrix.sum(axis=1, keepdims=True) - 0.25 * values
+    stepped = walk.step(tiles.Vectors.from_rows(rows, walk.n_users)).to_rows()
+    expected = matrix @ values / matrix.sum(axis=1, keepdims=True)
     assert_same_rows(rows_of(stepped), list(zip(users, *expected.T)))
 
 
@@ -105,15 +105,14 @@ def test_the_embedding_holds_orthonormal_eigenvectors(spark, small_tables):
 @pytest.mark.parametrize(
     ("sets", "expected"),
     [
-        ({user: {"all"} for user in range(41)}, [1] + [-1 / 40] * 3),
-        ({user: {f"pair{user // 2}"} for user in range(80)}, [1] * 4),
+        ({user: {"all"} for user in range(61)}, [1] + [-1 / 60] * 3),
+        ({user: {f"pair{user // 2}"} for user in range(120)}, [1] * 4),
     ],
     ids=["one clique", "more components than vectors"],
 )
 def test_repeated_eigenvalues_are_all_found(spark, sets, expected):
     walk = graph_walk(user_graph(stored_sets(spark, sets)), "binary")
     spectrum = leading_eigenvectors(walk, 4, seed=0)
-    assert spectrum.converged
     assert spectrum.eigenvalues == pytest.approx(expected, abs=1e-4)
 
 

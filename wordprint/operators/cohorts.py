@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordprint.operators.unions import stack
 from wordprint.settings import DEFAULTS
 from wordprint.sizing import is_small
 
@@ -55,12 +56,6 @@ def exclude(rows: DataFrame, users: DataFrame) -> DataFrame:
     return rows.join(_lookup(users), "user_id", "left_anti")
 
 
-def stack(column: str, tables: Mapping[str | int, DataFrame]) -> DataFrame:
-    """Put tables with the same columns below each other, with their names in ``column``."""
-    named = (rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
-    return reduce(lambda upper, lower: upper.unionByName(lower), named)
-
-
 def user_flags(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Return one row per user of any table, with a flag per table that says if they are in it."""
     rows = stack("source", {name: rows.select("user_id") for name, rows in tables.items()})

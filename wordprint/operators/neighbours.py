@@ -15,9 +15,6 @@ from wordprint.operators.tiles import Vectors
 from wordprint.operators.walks import graph_walk
 from wordprint.sources.tables import small_table
 
-# Propagation stores its values after this many steps, which bounds the work that a failure loses.
-STEPS_PER_TABLE = 5
-
 
 def best_neighbours(pairs: DataFrame, k: int, of: str = "user_id") -> DataFrame:
     """Keep the ``k`` most similar neighbours; on a tie the smaller id comes first."""
@@ -86,10 +83,8 @@ def propagate_tags(graph: UserGraph, user_tags: DataFrame, n_steps: int) -> Data
     columns = (F.col("labels")[index].alias(f"x{index}") for index in range(len(tags)))
     labels = label_vectors(user_tags, tags).select("user_id", *columns)
     given = values = Vectors.from_rows(labels, walk.n_users).stored()
-    for step in range(1, n_steps + 1):
+    for _ in range(n_steps):
         values = walk.step(values, plus=[given])
-        if step % STEPS_PER_TABLE == 0:
-            values = values.stored()
     rows = exclude(values.to_rows(), tagged)
     scores = rows.select("user_id", F.array(*rows.columns[1:]).alias("scores"))
     return per_class(scores, tags, score="scores").where("score > 0").drop("tag_index")

@@ -1,6 +1,6 @@
 """Products of a sparse matrix with many vectors at once, tile by tile.
 
-Joining every matrix entry with a row of thirty doubles is over ten times slower than handing NumPy
+Joining every matrix entry with a row of many doubles is over ten times slower than handing NumPy
 a whole tile. So ids are hashed into blocks of a few thousand, the matrix is stored as one row per
 pair of blocks that has entries, and the vectors as one row per block. A product joins the two on
 the block and adds up the results. A hub's entries spread over a whole row of tiles.
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordprint.functions.arrays import SparseRows, from_columns, sum_by
+from wordprint.operators.unions import stack, union_all
 from wordprint.sizing import broadcast_if_small
 from wordprint.sources.scratch import materialize
 
@@ -75,11 +76,6 @@ class Vectors:
     def stored(self) -> "Vectors":
         return replace(self, blocks=materialize(self.blocks))
 
-    def for_join(self, name: str) -> DataFrame:
-        """Return ``(block, <name>)``, to be broadcast if the vectors are small."""
-        blocks = self.blocks.select("block", F.col("cells").alias(name))
-        return broadcast_if_small(blocks, self.n_ids * (self.width + 1) * 8)
-
 
 @dataclass(frozen=True)
 class TiledMatrix:
@@ -96,29 +92,23 @@ class TiledMatrix:
         tiles = by_tile.applyInArrow(_pack_tile, "row_block int, block int, tile binary")
         return cls(materialize(tiles), n_rows)
 
-    def terms(self, vectors: Vectors, shift: float = 0.0) -> Vectors:
-        """Multiply each tile with its block of vectors; ``add_up`` turns that into the product.
-
-        ``shift`` is subtracted from the diagonal, which must then be stored in full.
-        """
+    def terms(self, vectors: Vectors) -> Vectors:
+        """Multiply each tile with its block of vectors; ``add_up`` turns that into the product."""
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = unpacked(batches, "row_block", "block", "tile", "cells")
             for row_block, block, (row_ids, column_ids, *tile), cells in pairs:
                 product = SparseRows(*tile).times(_values_at(column_ids, *cells))
-                if shift and row_block == block:
-                    product -= shift * _values_at(row_ids, *cells)
                 yield _block_row(row_block, block, row_ids, product)
 
-        pairs = self.tiles.join(vectors.for_join("cells"), "block")
-        return Vectors(pairs.mapInArrow(multiply, _BLOCK_SCHEMA), self.n_rows, vectors.width)
+        blocks = broadcast_if_small(vectors.blocks, 8 * vectors.n_ids * (1 + vectors.width))
+        products = self.tiles.join(blocks, "block").mapInArrow(multiply, _BLOCK_SCHEMA)
+        return Vectors(products, self.n_rows, vectors.width)
 
 
 def add_up(terms: Sequence[Vectors], n_source_ids: int) -> Vectors:
     """Add vectors and the terms of products whose inputs had at most ``n_source_ids`` ids."""
-    blocks = terms[0].blocks
-    for term in terms[1:]:
-        blocks = blocks.union(term.blocks)
+    blocks = union_all(term.blocks for term in terms)
     n_parts = _n_blocks(n_source_ids)
     while True:
         n_parts = ceil(n_parts / FAN_IN)
@@ -128,6 +118,18 @@ def add_up(terms: Sequence[Vectors], n_source_ids: int) -> Vectors:
             return replace(terms[0], blocks=blocks)
 
 
+def concatenate(parts: Sequence[Vectors]) -> Vectors:
+    """Put vectors that have the very same ids beside each other."""
+
+    def join_up(key: tuple, siblings: pa.Table) -> pa.Table:
+        ids, values = zip(*map(pickle.loads, siblings.sort_by("place")["cells"].to_pylist()))
+        return pa.table(_block_row(key[0].as_py(), 0, ids[0], np.hstack(values)))
+
+    numbered = stack("place", {place: part.blocks for place, part in enumerate(parts)})
+    blocks = numbered.groupBy("block").applyInArrow(join_up, _BLOCK_SCHEMA)
+    return Vectors(blocks, parts[0].n_ids, sum(part.width for part in parts))
+
+
 def unpacked(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list]:
     """Yield the given columns row by row, with packed ones unpickled."""
     for batch in batches:

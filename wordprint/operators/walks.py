@@ -30,7 +30,7 @@ class RandomWalk:
     Attributes:
         users: ``(user_id, strength)`` and any other totals, for each user with an edge.
         n_users: Their number.
-        direct: The listed edges, and the diagonal.
+        direct: The listed edges, and a diagonal that cancels the factors' own.
         factors: Applied first to last, they lead from users through groups or words back to
             users. They stand for the edges that are never listed.
     """
@@ -40,17 +40,14 @@ class RandomWalk:
     direct: TiledMatrix
     factors: Sequence[TiledMatrix]
 
-    def step(self, vectors: Vectors, shift: float = 0.0, plus: Sequence[Vectors] = ()) -> Vectors:
-        """Give each user their neighbours' weighted mean, less ``shift`` times their own value."""
-        if not self.factors:
-            return add_up([self.direct.terms(vectors, shift), *plus], self.n_users)
-        # The vectors are read twice, which would otherwise double the plan with every step.
-        vectors = through = vectors.stored()
-        *inner, last = self.factors
-        for factor in inner:
-            through = add_up([factor.terms(through)], through.n_ids)
-        terms = [self.direct.terms(vectors, shift), last.terms(through), *plus]
-        return add_up(terms, max(self.n_users, through.n_ids))
+    def step(self, vectors: Vectors, plus: Sequence[Vectors] = ()) -> Vectors:
+        """Give each user their neighbours' weighted mean, add ``plus``, and store the result."""
+        terms, through = [self.direct.terms(vectors), *plus], vectors
+        if self.factors:
+            for factor in self.factors[:-1]:
+                through = add_up([factor.terms(through)], through.n_ids)
+            terms.append(self.factors[-1].terms(through))
+        return add_up(terms, max(self.n_users, through.n_ids)).stored()
 
 
 def graph_walk(graph: UserGraph, affinity: str, fixed: DataFrame | None = None) -> RandomWalk:
@@ -69,10 +66,8 @@ def graph_walk(graph: UserGraph, affinity: str, fixed: DataFrame | None = None)
     by_strength = partial(_divide_rows, users if fixed is None else exclude(users, fixed))
 
     listed = both_directions(graph.links).selectExpr("src", "dst", f"{value} - {overridden} value")
-    diagonal = users.join(graph.false_loops(), "user_id", "left").selectExpr(
-        "user_id AS src", "user_id AS dst", f"if(sim IS NULL, 0D, -{value})"
-    )
-    matrices = [(by_strength(listed.where("value <> 0").union(diagonal)), n_users, n_users)]
+    diagonal = graph.false_loops().selectExpr("user_id AS src", "user_id AS dst", f"-{value}")
+    matrices = [(by_strength(listed.union(diagonal).where("value <> 0")), n_users, n_users)]
     if graph.n_groups:
         into_groups = graph.members.selectExpr("group AS src", "user_id AS dst", "1D AS value")
         between = both_directions(graph.group_links).selectExpr("src", "dst", f"{value} AS value")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wordprint.functions.expressions import is_predicted
 from wordprint.operators.agreement import compare_clusterings
-from wordprint.operators.cohorts import restrict, stack
+from wordprint.operators.cohorts import restrict
 from wordprint.operators.communities import louvain
 from wordprint.operators.components import connected_components
 from wordprint.operators.density import dbscan
@@ -18,6 +18,7 @@ from wordprint.operators.graph import user_graph, word_sets
 from wordprint.operators.keywords import cluster_sizes, nearest_clusters, typical_words
 from wordprint.operators.labels import per_class
 from wordprint.operators.spectral import leading_eigenvectors, spectral_clusters
+from wordprint.operators.unions import stack
 from wordprint.operators.walks import RandomWalk, graph_walk, keyword_walk
 from wordprint.plans.definitions import with_definitions
 from wordprint.plans.inputs import Inputs

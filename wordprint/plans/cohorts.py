@@ -6,8 +6,9 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordprint.operators.cohorts import stack, user_flags, users_of
+from wordprint.operators.cohorts import user_flags, users_of
 from wordprint.operators.totals import complete_rows, flag_words
+from wordprint.operators.unions import stack
 from wordprint.plans.definitions import with_definitions
 from wordprint.plans.inputs import Inputs
 from wordprint.settings import DEFAULTS, Settings

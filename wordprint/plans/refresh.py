@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordprint.operators.cohorts import stack
+from wordprint.operators.unions import stack
 from wordprint.plans.clustering import save_clusters
 from wordprint.plans.definitions import with_definitions
 from wordprint.plans.examples import Examples

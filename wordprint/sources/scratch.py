@@ -6,8 +6,6 @@ of any executor, and tells the planner its true size.
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,27 +53,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and return them as read back from shared storage."""
-    spark = rows.sparkSession
-    return _write_and_read(spark, rows, scratch_path(spark, "table"))
+    folder = scratch_path(rows.sparkSession, "table")
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and also return the number of rows, which the file footers hold."""
     stored = materialize(rows)
     return stored, stored.count()
-
-
-@contextmanager
-def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but read through ``spark`` and removed when the block ends."""
-    folder = scratch_path(spark, "table")
-    try:
-        yield _write_and_read(spark, rows, folder)
-    finally:
-        file_system, path = files.resolve(spark, folder)
-        file_system.delete(path, True)
-
-
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.options(**_WRITE_OPTIONS).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)

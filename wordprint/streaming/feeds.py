@@ -5,9 +5,10 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordprint.operators.cohorts import restrict
 from wordprint.sources import files
+from wordprint.sources.keyed_table import KeyedTable
 from wordprint.sources.outputs import Output
-from wordprint.sources.scratch import temporary_table
 from wordprint.sources.tables import SCHEMAS, read_table, table_path
 
 
@@ -38,23 +39,33 @@ def stream_table(
     )
 
 
-def run_stream(stream: DataFrame, folder: str, apply: Callable[[str, DataFrame], None]) -> None:
-    """Work off all waiting input, going on from where the last run in ``folder`` stopped.
+def run_stream(
+    stream: DataFrame,
+    table: KeyedTable,
+    after_batch: Callable[[str], None] | None = None,
+    cohort: DataFrame | None = None,
+) -> None:
+    """Merge all waiting input into ``table``, going on from where the last run stopped.
 
-    ``apply`` gets each micro-batch's name and rows. A batch that was cut off comes again under the
-    same name, so keyed tables take it exactly once.
+    A ``cohort`` limits the rows to its users. ``after_batch`` gets each merged batch's name, to
+    update derived tables. A batch that was cut off comes again under the same name, so every keyed
+    table takes it exactly once.
     """
-    spark = stream.sparkSession
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        # Storing the batch updates the stream's state once, however often it is read afterwards.
-        with temporary_table(spark, rows) as stored:
-            apply(f"batch-{batch_id}", stored)
+        batch = f"batch-{batch_id}"
+        if batch in table.batches():
+            # The table has this batch already, but the stream's state does not.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.merge(batch, rows if cohort is None else restrict(rows, cohort))
+        if after_batch:
+            after_batch(batch)
 
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(handle)
-        .option("checkpointLocation", f"{folder}/progress")
+        .option("checkpointLocation", f"{table.folder}/_progress")
         .trigger(availableNow=True)
         .start()
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wordprint.operators import updates
 from wordprint.operators.cohorts import labeled_rows, restrict, users_of
 from wordprint.operators.labels import per_class, tag_lists
+from wordprint.operators.unions import stack
 from wordprint.plans.definitions import with_definitions
 from wordprint.plans.inputs import Inputs
 from wordprint.settings import DEFAULTS, Settings
@@ -33,7 +34,8 @@ def stream_keyword_totals(
     inputs = Inputs(spark, data_dir, settings)
     folder = job_folder(spark, "live_keywords", settings)
     cells = KeyedTable(spark, f"{folder}/cells", _CELL, _CELL_KEYS)
-    _follow_cells(inputs, folder, cells.merge, inputs.keywords)
+    word_counts = _feed(inputs, folder, "user_word_raw")
+    run_stream(running_cells(word_counts, inputs.keywords, settings.min_count), cells)
     return cells.read()
 
 
@@ -43,15 +45,13 @@ def stream_keyword_user_counts(
     """Keep the number of engaged users who have each keyword."""
     inputs = Inputs(spark, data_dir, settings)
     folder = job_folder(spark, "live_user_counts", settings)
-    cells = KeyedTable(spark, f"{folder}/cells", _CELL, _CELL_KEYS)
     counts = KeyedTable(spark, f"{folder}/counts", "word string, n_users long", ["word"])
 
-    def apply(batch: str, changes: DataFrame) -> None:
-        cells.merge(batch, changes)
-        words = changes.select("word").distinct()
+    def recount(cells: KeyedTable, batch: str) -> None:
+        words = cells.changes(batch).select("word").distinct()
         counts.merge(batch, updates.user_count_changes(words, cells.read(words)))
 
-    _follow_cells(inputs, folder, apply, inputs.keywords, inputs.engaged)
+    _follow_cohort(inputs, folder, inputs.keywords, inputs.engaged, recount)
     return counts.read()
 
 
@@ -67,16 +67,14 @@ def stream_user_scores(
     inputs = Inputs(spark, data_dir, settings)
     words, tags, network = inputs.model.words, inputs.model.tags, inputs.model.network
     folder = job_folder(spark, "live_scores", settings)
-    cells = KeyedTable(spark, f"{folder}/cells", _CELL, _CELL_KEYS)
     schema = "user_id long, scores array<double>"
     scores = KeyedTable(spark, f"{folder}/scores", schema, ["user_id"])
 
-    def apply(batch: str, changes: DataFrame) -> None:
-        cells.merge(batch, changes)
-        users = users_of(changes)
+    def rescore(cells: KeyedTable, batch: str) -> None:
+        users = users_of(cells.changes(batch))
         scores.merge(batch, updates.score_changes(users, cells.read(users), words, network))
 
-    _follow_cells(inputs, folder, apply, inputs.model_keywords, inputs.unlabeled)
+    _follow_cohort(inputs, folder, inputs.model_keywords, inputs.unlabeled, rescore)
     return per_class(scores.read(), tags, score="scores").drop("tag_index")
 
 
@@ -85,28 +83,34 @@ def stream_training_cells(
 ) -> DataFrame:
     """Keep the labeled users' keywords with their tags, as both counts and tags arrive.
 
-    Everyone's keywords are stored, so a user's first tag brings in all that they have used before.
+    Both streams feed one table of facts about users, each of the ``kind`` 'cell' or 'tag'. It holds
+    everyone's keywords, so a user's first tag brings in all that they have used before.
     """
     inputs = Inputs(spark, data_dir, settings)
     folder = job_folder(spark, "live_training_cells", settings)
-    cells = KeyedTable(spark, f"{folder}/cells", _CELL, _CELL_KEYS)
-    tags = KeyedTable(spark, f"{folder}/tags", "user_id long, tag_id long", ["user_id", "tag_id"])
+    schema = f"{_CELL}, kind string, tag_id long"
+    facts = KeyedTable(spark, f"{folder}/facts", schema, [*_CELL_KEYS, "kind", "tag_id"])
     matrix = KeyedTable(spark, f"{folder}/matrix", f"{_CELL}, tag_ids array<long>", _CELL_KEYS)
-    is_tag = F.col("tag_id").isNotNull()
+    is_tag = F.col("kind") == "tag"
 
-    def apply(batch: str, rows: DataFrame) -> None:
-        changes, newly_tagged = rows.where(~is_tag), users_of(rows.where(is_tag))
-        cells.merge(batch, changes)
-        tags.merge(batch, rows.where(is_tag).select("user_id", "tag_id").distinct())
-        unchanged = cells.read(newly_tagged).join(changes, _CELL_KEYS, "left_anti")
-        unchanged = unchanged.withColumn("deleted", F.lit(False))
-        affected = changes.unionByName(unchanged, allowMissingColumns=True)
-        matrix.merge(batch, affected.join(tag_lists(tags.read(users_of(rows))), "user_id"))
+    def update_matrix(batch: str) -> None:
+        changes = facts.changes(batch)
+        tags = tag_lists(facts.read(users_of(changes)).where(is_tag))
+        retagged = facts.read(users_of(changes.where(is_tag))).withColumn("deleted", F.lit(False))
+        cells = changes.unionByName(retagged).where(~is_tag).distinct()
+        matrix.merge(batch, cells.join(tags, "user_id"))
 
     word_counts = _feed(inputs, folder, "user_word_raw")
-    totals = running_cells(word_counts, inputs.keywords, settings.min_count)
-    given = labeled_rows(_feed(inputs, folder, "user_tags"), settings.unlabeled_tag).dropna()
-    run_stream(totals.unionByName(given, allowMissingColumns=True), folder, apply)
+    cells = running_cells(word_counts, inputs.keywords, settings.min_count)
+    given = labeled_rows(_feed(inputs, folder, "user_tags"), settings.unlabeled_tag)
+    # A key cannot be null, so each kind fills in the one that it has no use for.
+    kinds = {
+        "cell": cells.selectExpr("*", "0L AS tag_id"),
+        "tag": given.dropna().distinct().selectExpr(
+            "*", "'' AS word", "0L AS message_count", "false AS deleted"
+        ),
+    }
+    run_stream(stack("kind", kinds), facts, update_matrix)
     return matrix.read()
 
 
@@ -125,8 +129,7 @@ def stream_daily_keyword_volume(
     folder = job_folder(spark, "live_daily_volume", settings)
     schema = "day date, word string, message_count long, n_users long"
     days = KeyedTable(spark, f"{folder}/days", schema, ["day", "word"])
-    volume = daily_volume(_feed(inputs, folder, "user_word_raw"), inputs.keywords)
-    run_stream(volume, folder, days.merge)
+    run_stream(daily_volume(_feed(inputs, folder, "user_word_raw"), inputs.keywords), days)
     return days.read()
 
 
@@ -142,22 +145,18 @@ def _feed(inputs: Inputs, folder: str, name: str) -> DataFrame:
     return stream_table(inputs.spark, inputs.data_dir, name, folder, inputs.settings.stream_batches)
 
 
-def _follow_cells(
+def _follow_cohort(
     inputs: Inputs,
     folder: str,
-    apply: Callable[[str, DataFrame], None],
     keywords: DataFrame,
-    cohort: DataFrame | None = None,
+    members: DataFrame,
+    after_batch: Callable[[KeyedTable, str], None],
 ) -> None:
-    """Stream the word counts, and hand ``apply`` each batch's changes to the cohort's cells."""
-    rows = _feed(inputs, folder, "user_word_raw")
-    if cohort is not None:
-        cohort = materialize(cohort)
-        # A stream cannot split a skewed join, so a large cohort has to wait until after the sum.
-        if is_small(cohort):
-            rows, cohort = restrict(rows, cohort), None
-
-    def apply_to_cohort(batch: str, changes: DataFrame) -> None:
-        apply(batch, changes if cohort is None else restrict(changes, cohort))
-
-    run_stream(running_cells(rows, keywords, inputs.settings.min_count), folder, apply_to_cohort)
+    """Keep a table of a cohort's cells, and call ``after_batch`` with it and each batch's name."""
+    rows, cohort = _feed(inputs, folder, "user_word_raw"), materialize(users_of(members))
+    # A stream cannot split a skewed join, so a large cohort has to wait until after the sum.
+    if is_small(cohort):
+        rows, cohort = restrict(rows, cohort), None
+    cells = KeyedTable(inputs.spark, f"{folder}/cells", _CELL, _CELL_KEYS)
+    stream = running_cells(rows, keywords, inputs.settings.min_count)
+    run_stream(stream, cells, lambda batch: after_batch(cells, batch), cohort)
