@@ -18,7 +18,8 @@ def spark():
         # Far from UTC, so that a result which depends on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }
-    session = build_session("local[*]", config)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("local[*, 2]", config)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -13,7 +13,8 @@ from wordprint.operators import neighbours
 from wordprint.operators.components import connected_components
 from wordprint.operators.density import dbscan
 from wordprint.operators.graph import user_graph
-from wordprint.operators.pairs import tiled_join
+from wordprint.operators.pairs import member_pairs, tiled_join
+from wordprint.operators.similar_sets import similar_groups
 from wordprint.sources.tables import small_table
 
 
@@ -111,7 +112,14 @@ def test_tag_cohesion(graph, user_tags):
     assert_same_rows(rows_of(neighbours.cohesion(graph, user_tags)), expected)
 
 
-def test_density_clusters(graph):
+@pytest.mark.parametrize("min_sim", [0.2, 1 / 3, 0.6, 1])
+def test_matching_on_rare_words_misses_no_similar_pair(spark, min_sim):
+    members, pairs = similar_groups(stored_sets(spark, SETS), lambda sim: sim >= min_sim)
+    expected = [(a, b, sim) for a, b, _, sim in EDGES if sim >= min_sim]
+    assert rows_of(member_pairs(pairs, members)) == expected
+
+
+def test_density_clusters(spark):
     close = {u: {u} | {v for v, _, sim in near if sim >= 0.5} for u, near in NEIGHBOURS.items()}
     core = {user for user in close if len(close[user]) >= 6}
     origins = brute_force.components((a, b) for a in core for b in close[a] & core)
@@ -122,7 +130,7 @@ def test_density_clusters(graph):
         role = "core" if user in core else "noise" if cluster < 0 else "border"
         expected.append((user, role, cluster))
     assert len({role for _, role, _ in expected}) == 3
-    assert rows_of(dbscan(graph, eps=0.5, min_samples=6)) == expected
+    assert rows_of(dbscan(stored_sets(spark, SETS), eps=0.5, min_samples=6)) == expected
 
 
 def test_a_word_that_everybody_uses_and_a_crowd_of_copies_list_no_pairs(spark):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests import made_up
 from tests.brute_force import cross_entropy, roc_area
@@ -18,6 +19,7 @@ from tests.support import (
     run_sql,
 )
 from wordprint import DEFAULTS
+from wordprint.functions.arrays import fixed_chunks
 from wordprint.functions.network import Network, sigmoid
 from wordprint.operators import training as training_operators
 from wordprint.operators.sampling import with_folds, with_split
@@ -78,6 +80,20 @@ def test_weights_do_not_depend_on_the_order_or_partitioning_of_examples(spark):
     assert not np.array_equal(first.parameters, start.parameters)
 
 
+def test_a_shard_that_is_lost_halfway_is_trained_again_alike(spark, monkeypatch):
+    def failing_once(batches, size):
+        for chunk in fixed_chunks(batches, size):
+            yield chunk
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("The task is lost")
+
+    settings, start = replace(DEFAULTS, epochs=2, shard_size=100), Network.untrained((9, 4, 3), 0)
+    undisturbed = train_classifier(bit_examples(spark, range(512)), start, settings)
+    monkeypatch.setattr(training_operators, "fixed_chunks", failing_once)
+    retried = train_classifier(bit_examples(spark, range(512)), start, settings)
+    assert np.array_equal(retried.parameters, undisturbed.parameters)
+
+
 def test_splits_are_exact_repeatable_and_blind_to_the_ids(spark):
     users = spark.range(4003).toDF("user_id")
     split = rows_of(with_split(users, 0.8, seed=1))

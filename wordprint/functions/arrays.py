@@ -67,14 +67,16 @@ def bounded_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def fixed_chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
     """Regroup batches into ones of exactly ``n_rows`` rows, and a shorter last one."""
-    rest = None
+    waiting, n_waiting = [], 0
     for batch in batches:
-        rest = batch if rest is None else pa.concat_batches([rest, batch])
-        while rest.num_rows >= n_rows:
-            yield rest.slice(0, n_rows)
-            rest = rest.slice(n_rows)
-    if rest is not None and rest.num_rows:
-        yield rest
+        while n_waiting + batch.num_rows >= n_rows:
+            n_taken = n_rows - n_waiting
+            yield pa.concat_batches([*waiting, batch.slice(0, n_taken)])
+            waiting, n_waiting, batch = [], 0, batch.slice(n_taken)
+        waiting.append(batch)
+        n_waiting += batch.num_rows
+    if n_waiting:
+        yield pa.concat_batches(waiting)
 
 
 def from_lists(column: pa.ListArray) -> np.ndarray:

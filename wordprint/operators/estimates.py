@@ -5,17 +5,17 @@ Each function takes the stored ``(user_id, word, n_words)`` of ``graph.word_sets
 
 from collections.abc import Sequence
 from itertools import combinations
-from math import ceil, comb, log
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordprint.functions.expressions import jaccard_similarity, seeded_hash
+from wordprint.functions.expressions import seeded_hash
 from wordprint.operators.graph import word_usage
 from wordprint.operators.neighbours import best_neighbours
-from wordprint.operators.pairs import member_pairs, tiled_join
+from wordprint.operators.pairs import tiled_join
 from wordprint.operators.ranking import top_k
-from wordprint.operators.totals import users_per_word
+from wordprint.operators.similar_sets import measure_pairs, word_lists, words_by_rarity
 from wordprint.sizing import broadcast_if_small, task_count
 from wordprint.sources.scratch import materialize, materialize_and_count
 
@@ -24,9 +24,6 @@ SKETCH_BITS = 11
 # Users are also matched on every two and three of this many of their most used words.
 COMBINED_WORDS = 5
 USERS_PER_TASK = 50_000
-# Words in a band of the look-alike search, and the chance that the search may miss a pair.
-BAND_WORDS = 3
-MISS_RATE = 1e-3
 # Word matches drawn to estimate similarity ranks; the standard error is about 0.1 points.
 SAMPLED_MATCHES = 300_000
 
@@ -51,12 +48,10 @@ def estimate_neighbours(sets: DataFrame, k: int) -> DataFrame:
     similar. So each word, and each small combination of words, proposes its ``k + 1`` tersest
     users to all its users. ``neighbours.nearest_neighbours`` is the exact counterpart.
     """
-    by_popularity = F.sort_array(F.collect_list(F.struct("n_users", "word")), asc=False)["word"]
-    by_user = sets.join(users_per_word(sets), "word").groupBy("user_id", "n_words")
-    users, n_users = materialize_and_count(by_user.agg(by_popularity.alias("words")))
+    users, n_users = materialize_and_count(words_by_rarity(sets))
     n_tasks = task_count(sets.sparkSession, n_users, USERS_PER_TASK)
     buckets = users.repartition(n_tasks, "user_id").select(
-        "user_id", "n_words", F.explode(_word_combinations()).alias("bucket")
+        "user_id", F.size("words").alias("n_words"), F.explode(_word_combinations()).alias("bucket")
     )
     proposals = top_k(buckets, ["bucket"], ["n_words", "user_id"], k + 1)
     candidates = (
@@ -67,33 +62,8 @@ def estimate_neighbours(sets: DataFrame, k: int) -> DataFrame:
         .repartition(n_tasks, "src")
         .distinct()
     )
-    measured = _measure(candidates, users).selectExpr("src user_id", "dst neighbour_id", "sim")
-    return best_neighbours(measured, k).select("user_id", "position", "neighbour_id", "sim")
-
-
-def look_alikes(sets: DataFrame, min_sim: float, min_words: int, seed: int) -> DataFrame:
-    """Find the ``(src, dst, sim)`` that reach ``min_sim``, among users of ``min_words`` or more.
-
-    Copies are merged first. Two distinct sets become candidates if, under one of several hashes,
-    their few smallest words are the same (Broder, 1997), so a single popular word brings nobody
-    together. Candidates are checked exactly; a true pair is missed with at most ``MISS_RATE``, and
-    copies never are.
-    """
-    users = _word_lists(sets.where(F.col("n_words") >= min_words))
-    groups = materialize(users.groupBy("words").agg(F.min("user_id").alias("user_id")))
-    members = materialize(users.join(groups.toDF("words", "group"), "words").drop("words"))
-
-    band_words, n_bands = _bands(min_sim, min_words)
-    hashes = F.transform("words", lambda word: seeded_hash(seed, "band", word))
-    buckets = materialize(
-        groups.withColumn("band", F.explode(F.lit(list(range(n_bands))))).select(
-            F.xxhash64(F.slice(F.sort_array(hashes), 1, band_words)).alias("bucket"), "user_id"
-        )
-    )
-    candidates = tiled_join(buckets.toDF("bucket", "src"), buckets.toDF("bucket", "dst"), "bucket")
-    similar = _measure(candidates.where("src <= dst").drop("bucket").distinct(), groups)
-    similar = similar.where(F.col("sim") >= min_sim).select("src", "dst", "sim")
-    return member_pairs(materialize(similar), members)
+    pairs = measure_pairs(candidates, users).selectExpr("src user_id", "dst neighbour_id", "sim")
+    return best_neighbours(pairs, k).select("user_id", "position", "neighbour_id", "sim")
 
 
 def estimate_cuts(
@@ -109,7 +79,7 @@ def estimate_cuts(
     hands = sets.select(F.struct("word", hand.alias("number")), "user_id")
     met = tiled_join(hands.toDF("hand", "src"), hands.toDF("hand", "dst"), "hand")
     histogram = (
-        _measure(met.where("src < dst").drop("hand"), _word_lists(sets))
+        measure_pairs(met.where("src < dst").drop("hand"), word_lists(sets))
         .groupBy("sim")
         .agg(F.sum(1 / F.col("weight")).alias("edges"))
     )
@@ -126,44 +96,13 @@ def estimate_cuts(
     )
 
 
-def _word_lists(sets: DataFrame) -> DataFrame:
-    return sets.groupBy("user_id").agg(F.sort_array(F.collect_list("word")).alias("words"))
-
-
 def _word_combinations() -> Column:
-    """Hashes of each of the ``words``, and of each two and three of the first few."""
+    """Hashes of each of the ``words``, and of each two and three of the last few."""
 
     def hash_if_present(places: Sequence[int]) -> str:
-        words = ", ".join(f"words[{place}]" for place in places)
+        words = ", ".join(f"element_at(words, {-1 - place})" for place in places)
         return f"if(size(words) > {places[-1]}, xxhash64({words}), NULL)"
 
     places = [*combinations(range(COMBINED_WORDS), 2), *combinations(range(COMBINED_WORDS), 3)]
     combined = F.expr(f"array_compact(array({', '.join(map(hash_if_present, places))}))")
     return F.concat(F.transform("words", lambda word: F.xxhash64(word)), combined)
-
-
-def _measure(pairs: DataFrame, word_lists: DataFrame) -> DataFrame:
-    """Add the exact ``weight`` and ``sim`` to pairs ``(src, dst)``."""
-    for end in ("dst", "src"):
-        pairs = pairs.join(word_lists.selectExpr(f"user_id AS {end}", f"words AS words_{end}"), end)
-    sizes = F.array_size("words_src"), F.array_size("words_dst")
-    return (
-        pairs.withColumn("weight", F.array_size(F.array_intersect("words_src", "words_dst")))
-        .withColumn("sim", jaccard_similarity(F.col("weight"), *sizes))
-        .drop("words_src", "words_dst")
-    )
-
-
-def _bands(min_sim: float, min_words: int) -> tuple[int, int]:
-    """Choose the words per band and the number of bands, for the hardest pair to be found."""
-
-    def least_shared(union: int) -> int:
-        return next(shared for shared in range(1, union + 1) if shared / union >= min_sim)
-
-    band_words = min(BAND_WORDS, least_shared(min_words))
-    # The chance of a band to agree is lowest for small sets and levels off for large ones.
-    chance = min(
-        comb(least_shared(union), band_words) / comb(union, band_words)
-        for union in range(min_words, min_words + 100)
-    )
-    return band_words, 1 if chance == 1 else ceil(log(MISS_RATE) / log(1 - chance))

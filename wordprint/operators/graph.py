@@ -2,11 +2,10 @@
 
 A word with ``f`` users links ``f * (f - 1) / 2`` pairs, so one popular word, or one crowd of copied
 accounts, can outweigh everything else. ``similarity_edges`` lists the edges for the jobs that
-export them. All analysis uses ``UserGraph``, which gives the same answers without listing the pairs
-behind such words.
+export them. Analysis of the whole graph uses ``UserGraph``, which gives the same answers without
+listing the pairs behind such words.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from decimal import Decimal
 from typing import NamedTuple
@@ -15,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordprint.functions.expressions import jaccard_distance, jaccard_similarity
-from wordprint.operators.cohorts import restrict
 from wordprint.operators.pairs import (
     TILE_ROWS,
     both_directions,
@@ -125,21 +123,15 @@ class UserGraph:
             return self
         return replace(self, links=materialize(self.links), is_stored=True)
 
-    def similar(self, is_enough: Callable[[Column], Column]) -> "UserGraph":
-        """Keep the edges whose similarity passes a test that no higher similarity fails."""
-        passes, grouped = is_enough(F.col("sim")), is_enough(F.col("group_sim"))
+    def at_least(self, min_sim: float) -> "UserGraph":
+        """Keep the edges whose similarity reaches ``min_sim``."""
+        passes, grouped = F.col("sim") >= min_sim, F.col("group_sim") >= min_sim
+        # A link whose groups fall below the cut has nothing left to override.
         links = self.links.where(passes)
         for name in ("group_weight", "group_sim"):
             links = links.withColumn(name, F.when(grouped, F.col(name)).otherwise(0))
         return replace(self, links=links, group_links=self.group_links.where(passes))
 
-    def among(self, users: DataFrame) -> "UserGraph":
-        """Keep the edges between the given users."""
-        links = self.links
-        for end in ("src", "dst"):
-            links = links.join(users.select(F.col("user_id").alias(end)), end, "left_semi")
-        return replace(self, links=links, members=restrict(self.members, users))
-
     def edges(self) -> DataFrame:
         """List ``(src, dst, weight, sim)`` for every edge."""
         listed = self.links.select("src", "dst", "weight", "sim")
@@ -151,18 +143,13 @@ class UserGraph:
 
     def skeleton(self) -> DataFrame:
         """List ``(src, dst)`` for few edges that connect the same users as all edges do."""
-        hubs = self.members.groupBy("group").agg(F.min("user_id").alias("hub"))
-        between_hubs = (
-            both_directions(self.group_links)
-            .join(hubs.toDF("src", "src_hub"), "src")
-            .join(hubs.toDF("dst", "dst_hub"), "dst")
-            .select(F.col("src").alias("group"), "src_hub", "dst_hub")
-        )
-        linked_hubs = hubs.join(between_hubs.select("group").distinct(), "group", "left_semi")
+        linked = both_directions(self.group_links).select(F.col("src").alias("group")).distinct()
+        # A group is named after a member, who therefore serves as its hub.
+        spokes = self.members.join(linked, "group", "left_semi")
         return (
             self.links.select("src", "dst")
-            .union(between_hubs.where("src_hub < dst_hub").select("src_hub", "dst_hub"))
-            .union(self.members.join(linked_hubs, "group").select("hub", "user_id"))
+            .union(self.group_links.select("src", "dst"))
+            .union(spokes.select("group", "user_id"))
             .where("src <> dst")
         )
 
@@ -244,7 +231,7 @@ class UserGraph:
             .agg(F.max(F.when(F.col("reached"), F.col("sim"))))
             .first()
         )
-        return self if cut is None else self.similar(lambda sim: sim >= cut)
+        return self if cut is None else self.at_least(cut)
 
 
 def user_graph(

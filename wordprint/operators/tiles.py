@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordprint.functions.arrays import SparseRows, from_columns, sum_by
+from wordprint.functions.arrays import SparseRows, fixed_chunks, from_columns, sum_by
 from wordprint.operators.unions import stack, union_all
 from wordprint.sizing import broadcast_if_small
 from wordprint.sources.scratch import materialize
@@ -27,9 +27,14 @@ MIN_BLOCK_IDS = 512
 MIN_BLOCKS = 3
 # The most partial results that are added up in one group.
 FAN_IN = 64
+CHUNK_ENTRIES = 1_000_000
 
 # ``cells`` holds a pickled pair: sorted ids, and a matrix with a row for each of them.
 _BLOCK_SCHEMA = "block int, part int, cells binary"
+# ``tile`` first holds a bundle of raw entries, and in the end a pickled sparse matrix with its ids.
+_TILE_SCHEMA = "row_block int, block int, tile binary"
+_TILE_COLUMNS = ["row_block", "block", "tile"]
+_ENTRY = np.dtype([("src", np.int64), ("dst", np.int64), ("value", np.float64)])
 
 
 @dataclass(frozen=True)
@@ -87,16 +92,31 @@ class TiledMatrix:
     @classmethod
     def from_entries(cls, entries: DataFrame, n_rows: int, n_columns: int) -> "TiledMatrix":
         """Pack ``(src, dst, value)``, where ``src`` is the id of the row."""
-        blocks = {"row_block": _block_of("src", n_rows), "block": _block_of("dst", n_columns)}
-        by_tile = entries.withColumns(blocks).groupBy(*blocks)
-        tiles = by_tile.applyInArrow(_pack_tile, "row_block int, block int, tile binary")
+        n_blocks = _n_blocks(n_columns)
+
+        # Entries are bundled before the shuffle, which spares Spark from sorting them one by one.
+        def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in fixed_chunks(batches, CHUNK_ENTRIES):
+                tiles, *columns = (column.to_numpy() for column in chunk.sort_by("tile").columns)
+                tiles, starts = np.unique(tiles, return_index=True)
+                bundles = np.split(np.asarray(np.rec.fromarrays(columns, _ENTRY)), starts[1:])
+                keys = np.int32(np.divmod(tiles, n_blocks))
+                yield pa.record_batch([*keys, [part.tobytes() for part in bundles]], _TILE_COLUMNS)
+
+        tile = _block_of("src", n_rows).cast("long") * n_blocks + _block_of("dst", n_columns)
+        tiles = (
+            entries.select(tile.alias("tile"), "src", "dst", "value")
+            .mapInArrow(bundle, _TILE_SCHEMA)
+            .groupBy("row_block", "block")
+            .applyInArrow(_pack_tile, _TILE_SCHEMA)
+        )
         return cls(materialize(tiles), n_rows)
 
     def terms(self, vectors: Vectors) -> Vectors:
         """Multiply each tile with its block of vectors; ``add_up`` turns that into the product."""
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pairs = unpacked(batches, "row_block", "block", "tile", "cells")
+            pairs = unpacked(batches, *_TILE_COLUMNS, "cells")
             for row_block, block, (row_ids, column_ids, *tile), cells in pairs:
                 product = SparseRows(*tile).times(_values_at(column_ids, *cells))
                 yield _block_row(row_block, block, row_ids, product)
@@ -151,14 +171,15 @@ def _block_row(block: int, part: int, ids: np.ndarray, values: np.ndarray) -> pa
     return pa.record_batch({"block": np.int32([block]), "part": np.int32([part]), "cells": [cells]})
 
 
-def _pack_tile(entries: pa.Table) -> pa.Table:
-    row_ids, rows = np.unique(entries["src"].to_numpy(), return_inverse=True)
-    column_ids, columns = np.unique(entries["dst"].to_numpy(), return_inverse=True)
+def _pack_tile(bundles: pa.Table) -> pa.Table:
+    entries = np.frombuffer(b"".join(bundles["tile"].to_pylist()), _ENTRY)
+    row_ids, rows = np.unique(entries["src"], return_inverse=True)
+    column_ids, columns = np.unique(entries["dst"], return_inverse=True)
     order = np.argsort(rows * len(column_ids) + columns)
     offsets = np.searchsorted(rows[order], np.arange(len(row_ids) + 1))
-    values = entries["value"].to_numpy()[order]
-    tile = pickle.dumps((row_ids, column_ids, offsets, columns[order].astype(np.int32), values))
-    return entries.select(["row_block", "block"]).slice(0, 1).append_column("tile", [[tile]])
+    sparse_rows = offsets, columns[order].astype(np.int32), entries["value"][order]
+    tile = pickle.dumps((row_ids, column_ids, *sparse_rows))
+    return bundles.drop_columns("tile").slice(0, 1).append_column("tile", [[tile]])
 
 
 def _add_siblings(key: tuple, siblings: pa.Table) -> pa.Table:

@@ -55,6 +55,8 @@ def graph_walk(graph: UserGraph, affinity: str, fixed: DataFrame | None = None)
 
     The users in ``fixed`` pass their values on, but a step leaves them with zeros.
     """
+    if affinity not in AFFINITIES:
+        raise ValueError(f"The affinity must be one of {', '.join(AFFINITIES)}")
     formula = AFFINITIES[affinity]
     value = formula.format(count="1", sim="sim")
     overridden = formula.format(count="int(group_weight > 0)", sim="group_sim")

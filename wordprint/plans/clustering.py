@@ -39,9 +39,8 @@ def save_clusters(run: Run, inputs: Inputs) -> DataFrame:
     """Write the spectral clusters as a table and as CSV; return ``(user_id, degree, cluster)``."""
 
     def compute() -> DataFrame:
-        walk = graph_walk(inputs.graph, "binary")
-        degrees = walk.users.select("user_id", "degree")
-        return degrees.join(_clusters(walk, inputs.settings), "user_id")
+        degrees = inputs.walk.users.select("user_id", "degree")
+        return degrees.join(_clusters(inputs.walk, inputs.settings), "user_id")
 
     clusters = run.table("cluster_table", compute)
     unnamed = clusters.withColumn("concept", F.lit(None).cast("string"))
@@ -81,7 +80,7 @@ def spectral_eigenvalues(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give the graph's leading eigenvalues; a gap after the n-th speaks for n clusters."""
-    walk = graph_walk(Inputs(spark, data_dir, settings).graph, "binary")
+    walk = Inputs(spark, data_dir, settings).walk
     k = min(walk.n_users, settings.n_clusters + EXTRA_EIGENVALUES)
     values = leading_eigenvectors(walk, k, settings.seed).eigenvalues if k else []
     return small_table(spark, "position int, eigenvalue double", enumerate(values, start=1))
@@ -91,7 +90,7 @@ def spectral_embedding(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each linked user the coordinates that spectral clustering works on, for reuse."""
-    walk = graph_walk(Inputs(spark, data_dir, settings).graph, "binary")
+    walk = Inputs(spark, data_dir, settings).walk
     spectrum = leading_eigenvectors(walk, settings.n_clusters, settings.seed)
     coordinates = F.posexplode(F.array(*spectrum.embedding.columns[1:]))
     rows = spectrum.embedding.select("user_id", coordinates.alias("dimension", "coordinate"))
@@ -109,7 +108,7 @@ def cluster_concepts(
     inputs = Inputs(spark, data_dir, settings)
 
     def compute() -> DataFrame:
-        clusters = materialize(_clusters(graph_walk(inputs.graph, "binary"), settings))
+        clusters = materialize(_clusters(inputs.walk, settings))
         concepts = typical_words(inputs.engaged_sets, clusters, CONCEPT_WORDS)
         return clusters.join(concepts, "cluster").select("user_id", *concepts.columns)
 
@@ -127,7 +126,7 @@ def assign_users_to_clusters(
     inputs = Inputs(spark, data_dir, settings)
     cells = materialize(inputs.cells(inputs.keywords))
     graph = user_graph(word_sets(restrict(cells, inputs.engaged)))
-    clusters = materialize(_clusters(graph_walk(graph, "binary"), settings))
+    clusters = materialize(_clusters(graph_walk(graph, settings.affinity), settings))
     origins = {"clustered": clusters, "assigned": nearest_clusters(cells, clusters)}
     return stack("origin", origins).select("user_id", "origin", "cluster")
 
@@ -142,8 +141,7 @@ def cluster_tag_profile(
     cluster against the same share among all clustered users.
     """
     inputs = Inputs(spark, data_dir, settings)
-    walk = graph_walk(inputs.graph, "binary")
-    clusters = materialize(_clusters(walk, settings))
+    clusters = materialize(_clusters(inputs.walk, settings))
     scores = per_class(inputs.model_scores(clusters), inputs.model.tags, score="scores")
     sources = {
         "given": inputs.labeled,
@@ -160,7 +158,7 @@ def cluster_tag_profile(
         .join(cluster_sizes(clusters), "cluster")
         .select("cluster", "cluster_size", "source", "tag_id", "n_users")
         .withColumn("share", F.col("n_users") / F.col("cluster_size"))
-        .withColumn("lift", F.col("share") * walk.n_users / in_all_clusters)
+        .withColumn("lift", F.col("share") * inputs.walk.n_users / in_all_clusters)
     )
 
 
@@ -173,8 +171,8 @@ def louvain_communities(
 
 def dbscan_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find dense groups of engaged users with nearly the same keywords; the others are noise."""
-    graph = Inputs(spark, data_dir, settings).graph.stored()
-    return dbscan(graph, settings.eps, settings.min_samples)
+    sets = Inputs(spark, data_dir, settings).engaged_sets
+    return dbscan(sets, settings.eps, settings.min_samples)
 
 
 DBSCAN_CLUSTERS_SQL = with_definitions("""
@@ -225,17 +223,16 @@ def cluster_method_agreement(
     Returns a row per cluster and other clustering; see ``agreement.compare_clusterings``.
     """
     inputs = Inputs(spark, data_dir, settings)
-    graph = inputs.graph.stored()
-    walk = graph_walk(graph, "binary")
+    sets = inputs.engaged_sets
 
     def communities(seed: int) -> DataFrame:
-        return louvain(inputs.engaged_sets, seed).withColumnRenamed("community", "cluster")
+        return louvain(sets, seed).withColumnRenamed("community", "cluster")
 
-    methods = {"density": partial(dbscan, graph, settings.eps, settings.min_samples)}
+    methods = {"density": partial(dbscan, sets, settings.eps, settings.min_samples)}
     for seed in range(settings.seed, settings.seed + AGREEMENT_SEEDS):
         methods[f"louvain_seed_{seed}"] = partial(communities, seed)
         methods[f"spectral_seed_{seed}"] = partial(
-            spectral_clusters, walk, settings.n_clusters, settings.n_init, seed
+            spectral_clusters, inputs.walk, settings.n_clusters, settings.n_init, seed
         )
     return compare_clusterings(dict(zip(methods, side_by_side(spark, methods.values()))))
 

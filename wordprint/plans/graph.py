@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wordprint.operators import estimates, neighbours
 from wordprint.operators.graph import NEIGHBOUR_TOTALS, similarity_edges, word_sets, word_usage
 from wordprint.operators.pairs import both_directions
+from wordprint.operators.similar_sets import look_alikes
 from wordprint.operators.totals import keyword_filter, users_per_word
 from wordprint.plans.definitions import edges_sql, with_definitions
 from wordprint.plans.inputs import Inputs
@@ -248,7 +249,7 @@ def approx_similar_pairs(
     """Find look-alike accounts among all users, whose full graph would be too large to build."""
     inputs = Inputs(spark, data_dir, settings)
     sets = word_sets(inputs.cells(inputs.keywords))
-    return estimates.look_alikes(sets, LOOK_ALIKE_SIM, LOOK_ALIKE_WORDS, settings.seed)
+    return look_alikes(sets, LOOK_ALIKE_SIM, LOOK_ALIKE_WORDS, settings.seed)
 
 
 def approx_nearest_users(

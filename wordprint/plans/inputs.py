@@ -10,6 +10,7 @@ from wordprint.operators.features import feature_vectors
 from wordprint.operators.graph import UserGraph, user_graph, word_sets
 from wordprint.operators.scoring import predict_scores
 from wordprint.operators.totals import complete_rows, keyword_totals, min_count_filter, word_totals
+from wordprint.operators.walks import RandomWalk, graph_walk
 from wordprint.settings import Settings
 from wordprint.sources.csv_files import KEYWORD_LIST
 from wordprint.sources.models import SavedModel
@@ -133,3 +134,7 @@ class Inputs:
     @cached_property
     def graph(self) -> UserGraph:
         return user_graph(self.engaged_sets)
+
+    @cached_property
+    def walk(self) -> RandomWalk:
+        return graph_walk(self.graph, self.settings.affinity)

@@ -46,7 +46,9 @@ class Settings:
     # Beyond this many examples, training is spread over several shards.
     shard_size: int = 4096
 
-    # Spectral clustering: clusters, and k-means starts.
+    # Spectral clustering: what an edge weighs ("binary", "sim" or "dis"), the number of clusters,
+    # and the number of k-means starts.
+    affinity: str = "binary"
     n_clusters: int = 10
     n_init: int = 100
     # Share of the most similar edges that pruning keeps.

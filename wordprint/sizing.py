@@ -5,7 +5,9 @@ from math import ceil
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 64 * 2**20
+# The planner knows a table by the size of its files, which is taken to grow this much in memory.
+COMPRESSION = 4
 MAX_TASKS = 200_000
 # A model's inputs and classes. Both come from hand-kept lists, so neither grows with the users.
 MAX_WORDS = 200_000
@@ -15,7 +17,7 @@ MAX_CLASSES = 1_000
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner's size for ``rows`` allows a broadcast. An unknown size is too large."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= BROADCAST_BYTES
+    return int(str(size)) * COMPRESSION <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
