@@ -15,6 +15,7 @@ def spark():
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC, so that a result which depends on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }

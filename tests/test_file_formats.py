@@ -1,6 +1,7 @@
 """CSV files, the wide matrix, saved models and databases."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -29,14 +30,14 @@ def read_matrix_text(spark, tmp_path, text: str):
 def test_words_survive_a_csv_file(spark, tmp_path):
     path = str(tmp_path / "list")
     csv_files.KEYWORD_LIST.write(small_table(spark, "word string", zip(WORDS)), path)
-    assert rows_of(csv_files.KEYWORD_LIST.read(spark, path)) == list(zip(WORDS))
+    assert rows_of(csv_files.read_keywords(spark, path)) == list(zip(WORDS))
     assert csv_lines(path) == (["Words"], [[word] for word in WORDS])
 
 
 def test_a_keyword_list_may_come_from_a_spreadsheet(spark, tmp_path):
     file = tmp_path / "list.csv"
-    file.write_bytes(b"\xef\xbb\xbfWords\r\n007\r\nnull\r\n\r\n")
-    assert rows_of(csv_files.KEYWORD_LIST.read(spark, str(file))) == [("007",), ("null",)]
+    file.write_bytes(b"\xef\xbb\xbfWords,Note\r\n007,1\r\nnull,\r\n\r\n")
+    assert rows_of(csv_files.read_keywords(spark, str(file))) == [("007",), ("null",)]
 
 
 def test_a_file_with_another_header_is_refused(spark, tmp_path):
@@ -122,6 +123,15 @@ def test_model_parts_must_fit_together(spark, tmp_path, table, message):
         assert SavedModel(spark, made_up.write_tables(tmp_path, **rows)).tags
 
 
+@pytest.mark.parametrize("days", [[], [None], [1, 1, 2, 15, 28, None]])
+def test_ranges_of_time_read_every_row_once(spark, days):
+    rows = [(number, day and datetime(2025, 2, day)) for number, day in enumerate(days)]
+    table = small_table(spark, "user_id long, counted_at timestamp_ntz", rows)
+    with embedded_database(spark) as url:
+        options = {**copy_to_database(table, url, "counts"), "partitionColumn": "counted_at"}
+        assert rows_of(read_database(spark, options).select("user_id")) == [r[:1] for r in rows]
+
+
 def test_word_counts_and_tags_come_from_the_databases_in_the_settings(spark, settings):
     big, long_word = 2**63 - 1, "\U0001f33e" * 20_000
     counts = [(big, "a", 2), (big, "a", 2), (big, "A", 1), (big, "a ", None), (big, None, 3)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, rows_of
 from wordprint import sizing
 from wordprint.operators import ranking, reduction
+from wordprint.operators.graph import with_word_users
 from wordprint.operators.totals import word_totals
 from wordprint.plans import examples, graph, quality, scoring
 
@@ -66,7 +67,7 @@ def test_every_broadcast_has_a_shuffle_to_fall_back_on(spark, odd_tables, capsys
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_a_user_with_a_third_of_all_words_is_split_over_tasks(spark, configure, capsys):
+def test_a_user_or_word_with_a_third_of_all_rows_is_split_over_tasks(spark, configure, capsys):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
@@ -77,9 +78,10 @@ def test_a_user_with_a_third_of_all_words_is_split_over_tasks(spark, configure,
     counts = spark.range(60_000).selectExpr(
         "if(id % 3 = 0, 0, id) AS user_id", "md5(string(id)) AS word", "1L AS message_count"
     )
-    totals = word_totals(counts, spark.range(60_000).toDF("user_id"))
-    assert totals.toArrow().num_rows == 60_000
-    assert "skew=true" in plan_of(totals, capsys)
+    popular_word = counts.selectExpr("word AS user_id", "user_id AS word")
+    for joined in (word_totals(counts, cohort=counts), with_word_users(popular_word)):
+        assert joined.toArrow().num_rows == 60_000
+        assert "skew=true" in plan_of(joined, capsys)
 
 
 def test_a_collect_fails_rather_than_dropping_rows(spark):

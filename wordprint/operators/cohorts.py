@@ -1,6 +1,6 @@
 """The three recurring sets of users: labeled, unlabeled and engaged."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordprint.operators.unions import stack
 from wordprint.settings import DEFAULTS
-from wordprint.sizing import is_small
+from wordprint.sizing import is_small, lookup_table
 
 
 def labeled_rows(user_tags: DataFrame, unlabeled_tag: int = DEFAULTS.unlabeled_tag) -> DataFrame:
@@ -48,12 +48,28 @@ def users_of(rows: DataFrame) -> DataFrame:
 
 def restrict(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Keep the rows whose user occurs in ``users``. Occurring twice multiplies nothing."""
-    return rows.join(_lookup(users), "user_id", "left_semi")
+    return rows.join(_user_lookup(users), "user_id", "left_semi")
 
 
 def exclude(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Drop the rows whose user occurs in ``users``."""
-    return rows.join(_lookup(users), "user_id", "left_anti")
+    return rows.join(_user_lookup(users), "user_id", "left_anti")
+
+
+def summarize_cohort(
+    rows: DataFrame, cohort: DataFrame | None, summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a per-user summary to the rows of the users in ``cohort``, or of everyone.
+
+    A cohort that can be broadcast filters the raw rows. A larger one is joined afterwards, when a
+    busy user's rows have shrunk and can no longer skew the join.
+    """
+    if cohort is None:
+        return summarize(rows)
+    users = _user_lookup(cohort)
+    if is_small(users):
+        return summarize(rows.join(users, "user_id", "left_semi"))
+    return summarize(rows).join(users, "user_id", "left_semi")
 
 
 def user_flags(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -63,7 +79,7 @@ def user_flags(tables: Mapping[str, DataFrame]) -> DataFrame:
     return rows.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*flags)
 
 
-def _lookup(users: DataFrame) -> DataFrame:
-    """Spark cannot split the looked-up side of a join, so a large one loses its repeats first."""
+def _user_lookup(users: DataFrame) -> DataFrame:
+    """Only the filtered side of a join can be split, so a large list loses its repeats first."""
     ids = users.select("user_id")
-    return F.broadcast(ids) if is_small(ids) else ids.distinct()
+    return F.broadcast(ids) if is_small(ids) else lookup_table(users_of(ids))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordprint.functions.arrays import fixed_chunks, from_columns
 from wordprint.operators.pairs import both_directions
+from wordprint.sizing import lookup_table
 from wordprint.sources.scratch import materialize
 
 CHUNK_EDGES = 1_000_000
@@ -55,7 +56,7 @@ def _roots(ends: np.ndarray, n_nodes: int) -> np.ndarray:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each user's higher neighbours over to their lowest neighbour."""
-    lowest = edges.groupBy("src").agg(F.min("dst")).toDF("dst", "lowest")
+    lowest = lookup_table(edges.groupBy("src").agg(F.min("dst")).toDF("dst", "lowest"))
     return edges.join(lowest, "dst", "left").select("src", F.coalesce("lowest", "dst").alias("dst"))
 
 

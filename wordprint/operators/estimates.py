@@ -16,7 +16,7 @@ from wordprint.operators.neighbours import best_neighbours
 from wordprint.operators.pairs import tiled_join
 from wordprint.operators.ranking import top_k
 from wordprint.operators.similar_sets import measure_pairs, word_lists, words_by_rarity
-from wordprint.sizing import broadcast_if_small, task_count
+from wordprint.sizing import broadcast_if_small, lookup_table, task_count
 from wordprint.sources.scratch import materialize, materialize_and_count
 
 # Sketches of 2^11 registers have a standard error of 2.3%, and thousands fit in one broadcast.
@@ -53,10 +53,11 @@ def estimate_neighbours(sets: DataFrame, k: int) -> DataFrame:
     buckets = users.repartition(n_tasks, "user_id").select(
         "user_id", F.size("words").alias("n_words"), F.explode(_word_combinations()).alias("bucket")
     )
-    proposals = top_k(buckets, ["bucket"], ["n_words", "user_id"], k + 1)
+    # The planner underrates exploded rows, so these are stored to learn their true size.
+    proposals = materialize(top_k(buckets, ["bucket"], ["n_words", "user_id"], k + 1))
     candidates = (
         buckets.selectExpr("bucket", "user_id AS src")
-        .join(proposals.selectExpr("bucket", "user_id AS dst"), "bucket")
+        .join(broadcast_if_small(proposals.selectExpr("bucket", "user_id AS dst")), "bucket")
         .where("src <> dst")
         .drop("bucket")
         .repartition(n_tasks, "src")
@@ -79,7 +80,7 @@ def estimate_cuts(
     hands = sets.select(F.struct("word", hand.alias("number")), "user_id")
     met = tiled_join(hands.toDF("hand", "src"), hands.toDF("hand", "dst"), "hand")
     histogram = (
-        measure_pairs(met.where("src < dst").drop("hand"), word_lists(sets))
+        measure_pairs(met.where("src < dst").drop("hand"), lookup_table(word_lists(sets)))
         .groupBy("sim")
         .agg(F.sum(1 / F.col("weight")).alias("edges"))
     )

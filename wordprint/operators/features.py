@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordprint.operators.totals import users_per_word
+from wordprint.operators.totals import complete_rows, min_count_filter, sum_counts, users_per_word
 from wordprint.sizing import MAX_WORDS, broadcast_if_small, collect_bounded
 from wordprint.sources.tables import small_table
 
@@ -29,21 +29,17 @@ def index_words(rows: DataFrame, words: Sequence[str]) -> DataFrame:
 
 
 def feature_vectors(cells: DataFrame, words: Sequence[str]) -> DataFrame:
-    """Return ``(user_id, indices, counts)`` with ascending indices.
+    """Return ``(user_id, indices, counts)`` with ascending indices."""
+    return _gather(index_words(cells, words))
 
-    A user's group is at most as long as the vocabulary, however many raw rows they had.
+
+def aligned_vectors(word_counts: DataFrame, words: Sequence[str], min_count: int) -> DataFrame:
+    """Go straight from raw counts to ``feature_vectors`` over a vocabulary that is known already.
+
+    Words turn into their indices before the sum, so no text is shuffled.
     """
-    entries = F.sort_array(F.collect_list(F.struct("feature_index", "message_count")))
-    return (
-        index_words(cells, words)
-        .groupBy("user_id")
-        .agg(entries.alias("entries"))
-        .select(
-            "user_id",
-            F.col("entries.feature_index").alias("indices"),
-            F.col("entries.message_count").alias("counts"),
-        )
-    )
+    totals = sum_counts(index_words(complete_rows(word_counts), words), "feature_index")
+    return _gather(min_count_filter(totals, min_count))
 
 
 def dense_vectors(vectors: DataFrame, n_features: int) -> DataFrame:
@@ -86,3 +82,13 @@ def compare_vocabulary(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
             F.coalesce("n_users", F.lit(0)).alias("n_users"),
         )
     )
+
+
+def _gather(cells: DataFrame) -> DataFrame:
+    """A user's group is at most as long as the vocabulary, however many raw rows they had."""
+    entries = F.sort_array(F.collect_list(F.struct("feature_index", "message_count")))
+    return (
+        cells.groupBy("user_id")
+        .agg(entries.alias("entries"))
+        .selectExpr("user_id", "entries.feature_index indices", "entries.message_count counts")
+    )

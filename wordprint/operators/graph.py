@@ -1,9 +1,8 @@
 """The graph that links users who share a keyword.
 
 A word with ``f`` users links ``f * (f - 1) / 2`` pairs, so one popular word, or one crowd of copied
-accounts, can outweigh everything else. ``similarity_edges`` lists the edges for the jobs that
-export them. Analysis of the whole graph uses ``UserGraph``, which gives the same answers without
-listing the pairs behind such words.
+accounts, can outweigh everything else. ``UserGraph`` answers questions about the graph without
+listing the pairs behind such words. They are spelled out, once each, only when edges are exported.
 """
 
 from dataclasses import dataclass, replace
@@ -22,6 +21,7 @@ from wordprint.operators.pairs import (
     tiled_join,
 )
 from wordprint.operators.totals import flag_words, users_per_word
+from wordprint.sizing import lookup_table
 from wordprint.sources.scratch import materialize
 from wordprint.sources.tables import small_table
 
@@ -41,9 +41,17 @@ def word_sets(cells: DataFrame) -> DataFrame:
     return materialize(cells.select("user_id", "word", n_words))
 
 
+def set_sizes(sets: DataFrame) -> DataFrame:
+    return sets.select("user_id", "n_words").distinct()
+
+
+def with_word_users(sets: DataFrame) -> DataFrame:
+    """Add the number of each word's users as ``n_users``."""
+    return sets.join(lookup_table(users_per_word(sets)), "word")
+
+
 def shared_words(sets: DataFrame) -> DataFrame:
-    """Keep the words that have more than one user, and add their number as ``n_users``."""
-    return sets.join(users_per_word(sets).where("n_users > 1"), "word")
+    return with_word_users(sets).where("n_users > 1")
 
 
 def word_matches(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -60,13 +68,6 @@ def count_matches(matches: DataFrame) -> DataFrame:
     return pairs.withColumn("sim", _similarity("weight"))
 
 
-def similarity_edges(sets: DataFrame) -> DataFrame:
-    """List every edge ``src < dst`` with its weight, set sizes, similarity and distance."""
-    return count_matches(word_matches(sets, sets).where("src < dst")).select(
-        "src", "dst", "weight", "n_src", "n_dst", "sim", jaccard_distance(F.col("sim")).alias("dis")
-    )
-
-
 class WordUsage(NamedTuple):
     """How much the words are used.
 
@@ -108,20 +109,16 @@ class UserGraph:
         group_links: ``(src, dst, weight, sim)`` for groups ``src <= dst`` that share a word.
         n_groups: The number of groups. If no word is common, the last two tables are empty,
             and the optimizer drops the parts of a plan that use them.
-        is_stored: Whether the links have been computed; the other two tables always are.
     """
 
     links: DataFrame
     members: DataFrame
     group_links: DataFrame
     n_groups: int
-    is_stored: bool = False
 
     def stored(self) -> "UserGraph":
         """Compute the links once, for a graph that is going to be read several times."""
-        if self.is_stored:
-            return self
-        return replace(self, links=materialize(self.links), is_stored=True)
+        return replace(self, links=materialize(self.links))
 
     def at_least(self, min_sim: float) -> "UserGraph":
         """Keep the edges whose similarity reaches ``min_sim``."""
@@ -137,15 +134,17 @@ class UserGraph:
         listed = self.links.select("src", "dst", "weight", "sim")
         if not self.n_groups:
             return listed
-        overridden = self.links.where("group_weight > 0")
         grouped = member_pairs(self.group_links, self.members)
-        return listed.unionByName(grouped.join(overridden, ["src", "dst"], "left_anti"))
+        grouped = grouped.toDF("src", "dst", "group_weight", "group_sim")
+        return listed.join(grouped, ["src", "dst"], "full").selectExpr(
+            "src", "dst", "coalesce(weight, group_weight) weight", "coalesce(sim, group_sim) sim"
+        )
 
     def skeleton(self) -> DataFrame:
         """List ``(src, dst)`` for few edges that connect the same users as all edges do."""
         linked = both_directions(self.group_links).select(F.col("src").alias("group")).distinct()
         # A group is named after a member, who therefore serves as its hub.
-        spokes = self.members.join(linked, "group", "left_semi")
+        spokes = self.members.join(lookup_table(linked), "group", "left_semi")
         return (
             self.links.select("src", "dst")
             .union(self.group_links.select("src", "dst"))
@@ -183,7 +182,7 @@ class UserGraph:
         sizes = neighbours.groupBy(F.col("group").alias("dst"), *keys).count()
         per_group = (
             both_directions(self.group_links)
-            .join(sizes, "dst")
+            .join(lookup_table(sizes), "dst")
             .groupBy(F.col("src").alias("group"), *keys)
             .agg(
                 F.expr("sum(count) AS degree"),
@@ -193,7 +192,7 @@ class UserGraph:
         )
         return (
             terms.select(F.col("src").alias("user_id"), *keys, *NEIGHBOUR_TOTALS)
-            .unionByName(self.members.join(per_group, "group").drop("group"))
+            .unionByName(self.members.join(lookup_table(per_group), "group").drop("group"))
             .groupBy("user_id", *keys)
             .agg(*(F.sum(name).alias(name) for name in NEIGHBOUR_TOTALS))
             .where("degree > 0")
@@ -202,7 +201,7 @@ class UserGraph:
     def similarity_counts(self) -> DataFrame:
         """Return ``(sim, n_edges)``. The keyword list bounds the number of distinct fractions."""
         listed = self.links.selectExpr("stack(2, sim, 1L, group_sim, -1L) AS (sim, n_edges)")
-        sizes = self.members.groupBy("group").count()
+        sizes = lookup_table(self.members.groupBy("group").count())
         grouped = (
             self.group_links.join(sizes.toDF("src", "n_src"), "src")
             .join(sizes.toDF("dst", "n_dst"), "dst")
@@ -273,6 +272,19 @@ def user_graph(
     )
 
 
+def similarity_edges(sets: DataFrame) -> DataFrame:
+    """List every edge ``src < dst`` with its weight, set sizes, similarity and distance."""
+    sizes = lookup_table(set_sizes(sets))
+    return (
+        user_graph(sets)
+        .edges()
+        .join(sizes.toDF("src", "n_src"), "src")
+        .join(sizes.toDF("dst", "n_dst"), "dst")
+        .select("src", "dst", "weight", "n_src", "n_dst", "sim")
+        .withColumn("dis", jaccard_distance(F.col("sim")))
+    )
+
+
 def _as_end(sets: DataFrame, end: str) -> DataFrame:
     names = {"word": "word", "user_id": end, "n_words": f"n_{end}"}
     return sets.toDF(*(names.get(name, f"{name}_{end}") for name in sets.columns))
@@ -284,7 +296,7 @@ def _group_members(common_sets: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("word")).alias("common")
     )
     groups = users.groupBy("n_words", "common").agg(F.min("user_id").alias("group"))
-    return users.join(groups, ["n_words", "common"])
+    return users.join(lookup_table(groups), ["n_words", "common"])
 
 
 def _links(rare_matches: DataFrame, group_weight: Column) -> DataFrame:

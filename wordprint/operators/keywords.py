@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wordprint.operators.cohorts import exclude, users_of
 from wordprint.operators.ranking import top_k
 from wordprint.operators.totals import users_per_word
+from wordprint.sizing import lookup_table
 
 
 def distinctive_words(cells: DataFrame, user_tags: DataFrame, k: int) -> DataFrame:
@@ -60,10 +61,10 @@ def nearest_clusters(cells: DataFrame, clusters: DataFrame) -> DataFrame:
     preference = F.struct(F.col("shared") / F.col("cluster_size"), -F.col("cluster"))
     return (
         exclude(cells, clusters)
-        .join(usage, "word")
+        .join(lookup_table(usage), "word")
         .groupBy("user_id", "cluster")
         .agg(F.sum("n_users").alias("shared"))
-        .join(cluster_sizes(clusters), "cluster")
+        .join(lookup_table(cluster_sizes(clusters)), "cluster")
         .groupBy("user_id")
         .agg(F.max_by("cluster", preference).alias("cluster"))
     )
@@ -80,12 +81,13 @@ def _tag_word_table(cells: DataFrame, user_tags: DataFrame) -> tuple[DataFrame,
     because it must compare exactly and can outgrow a long.
     """
     n_all = users_of(user_tags).count()
+    tag_sizes = user_tags.groupBy("tag_id").agg(F.count("*").alias("tag_users"))
     exact = "decimal(18, 0)"
     by_chance = F.col("tag_users").cast(exact) * F.col("word_users").cast(exact)
     table = (
         users_per_word(cells.join(user_tags, "user_id"), "tag_id")
         .join(users_per_word(cells).toDF("word", "word_users"), "word")
-        .join(user_tags.groupBy("tag_id").agg(F.count("*").alias("tag_users")), "tag_id")
+        .join(lookup_table(tag_sizes), "tag_id")
         .withColumn("excess", F.col("n_users").cast(exact) * F.lit(n_all).cast(exact) - by_chance)
     )
     return table, n_all

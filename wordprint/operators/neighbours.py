@@ -13,6 +13,7 @@ from wordprint.operators.pairs import both_directions
 from wordprint.operators.ranking import top_k
 from wordprint.operators.tiles import Vectors
 from wordprint.operators.walks import graph_walk
+from wordprint.sizing import lookup_table
 from wordprint.sources.tables import small_table
 
 
@@ -32,7 +33,7 @@ def nearest_neighbours(graph: UserGraph, k: int, candidates: DataFrame | None =
     )
     eligible = graph.members.selectExpr("group AS dst", "user_id AS neighbour_id")
     if candidates is not None:
-        allowed = candidates.select(F.col("user_id").alias("neighbour_id"))
+        allowed = lookup_table(candidates.select(F.col("user_id").alias("neighbour_id")))
         listed = listed.join(allowed, "neighbour_id", "left_semi")
         eligible = eligible.join(allowed, "neighbour_id", "left_semi")
     nearest = best_neighbours(listed, k)
@@ -40,11 +41,11 @@ def nearest_neighbours(graph: UserGraph, k: int, candidates: DataFrame | None =
     if graph.n_groups:
         # One more than k, because a user may find themselves among them.
         put_forward = top_k(eligible, ["dst"], ["neighbour_id"], k + 1)
-        offers = both_directions(graph.group_links).join(put_forward, "dst")
+        offers = both_directions(graph.group_links).join(lookup_table(put_forward), "dst")
         offers = best_neighbours(offers.withColumnRenamed("src", "group"), k + 1, of="group")
-        grouped = graph.members.join(offers, "group").where("user_id <> neighbour_id")
+        grouped = graph.members.join(lookup_table(offers), "group")
         nearest = best_neighbours(
-            nearest.unionByName(grouped.select(*nearest.columns))
+            nearest.unionByName(grouped.where("user_id <> neighbour_id").drop("group", "dst"))
             .groupBy("user_id", "neighbour_id")
             .agg(F.max("weight").alias("weight"), F.max("sim").alias("sim")),
             k,

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordprint.operators.cohorts import stack
-from wordprint.sizing import broadcast_if_small, task_count
+from wordprint.operators.unions import stack
+from wordprint.sizing import lookup_table, task_count
 
 TILE_ROWS = 512
 PAIRS_PER_TASK = 8_000_000
-_GRID_ROW_BYTES = 64
 
 
 def tiled_join(
@@ -33,8 +32,7 @@ def tiled_join(
         return sized_join(left, right, [key], work or 0)
 
     counts = (F.ceil(F.col(side) / tile_rows).alias(f"{side}_tiles") for side in ("left", "right"))
-    grids = sizes.where(is_large).select(key, *counts)
-    grids = broadcast_if_small(grids, n_large * _GRID_ROW_BYTES)
+    grids = lookup_table(sizes.where(is_large).select(key, *counts))
     left = _spread(left, grids, key, own="left", other="right")
     right = _spread(right, grids, key, own="right", other="left")
     tile = ["left_tile", "right_tile"]

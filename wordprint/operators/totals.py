@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordprint.functions.expressions import fold_word
-from wordprint.operators.cohorts import restrict
+from wordprint.operators.cohorts import summarize_cohort
 from wordprint.settings import DEFAULTS
-from wordprint.sizing import broadcast_if_small, is_small
+from wordprint.sizing import broadcast_if_small, lookup_table
 
 
 def complete_rows(word_counts: DataFrame) -> DataFrame:
@@ -16,18 +16,18 @@ def complete_rows(word_counts: DataFrame) -> DataFrame:
     )
 
 
-def word_totals(word_counts: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
-    """Add up the counts of each user and word, for everyone or for the users in ``cohort``.
+def sum_counts(rows: DataFrame, word_column: str = "word") -> DataFrame:
+    """Add up the counts of each user and word.
 
     The shuffle is on both columns and follows a partial sum, so neither a busy user nor a common
-    word weighs on any one task. A cohort that can be broadcast filters the raw rows; a larger one
-    is joined after the sum, when a busy user's rows have shrunk.
+    word weighs on any one task.
     """
-    if cohort is not None:
-        if is_small(cohort.select("user_id")):
-            return word_totals(restrict(word_counts, cohort))
-        return restrict(word_totals(word_counts), cohort)
-    return word_counts.groupBy("user_id", "word").agg(F.sum("message_count").alias("message_count"))
+    return rows.groupBy("user_id", word_column).agg(F.sum("message_count").alias("message_count"))
+
+
+def word_totals(word_counts: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
+    """Total all words, for everyone or for the users in ``cohort``."""
+    return summarize_cohort(word_counts, cohort, sum_counts)
 
 
 def keyword_filter(rows: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def keyword_filter(rows: DataFrame, keywords: DataFrame) -> DataFrame:
 def flag_words(rows: DataFrame, keywords: DataFrame, flag: str) -> DataFrame:
     """Add a boolean column that says whether each row's word is listed."""
     listed = keywords.select("word").distinct().withColumn(flag, F.lit(True))
-    return rows.join(broadcast_if_small(listed), "word", "left").fillna({flag: False})
+    return rows.join(lookup_table(listed), "word", "left").fillna({flag: False})
 
 
 def min_count_filter(totals: DataFrame, min_count: int = DEFAULTS.min_count) -> DataFrame:
@@ -51,7 +51,9 @@ def keyword_totals(
     word_counts: DataFrame, keywords: DataFrame, cohort: DataFrame | None = None
 ) -> DataFrame:
     """Total the listed words, dropping all others before the shuffle."""
-    return word_totals(keyword_filter(complete_rows(word_counts), keywords), cohort)
+    return summarize_cohort(
+        complete_rows(word_counts), cohort, lambda rows: sum_counts(keyword_filter(rows, keywords))
+    )
 
 
 def users_per_word(cells: DataFrame, *also_by: str) -> DataFrame:

@@ -24,6 +24,7 @@ from wordprint.plans.definitions import with_definitions
 from wordprint.plans.inputs import Inputs
 from wordprint.session import side_by_side
 from wordprint.settings import DEFAULTS, Settings
+from wordprint.sizing import lookup_table
 from wordprint.sources.csv_files import CLUSTERS
 from wordprint.sources.outputs import Run, job_run
 from wordprint.sources.scratch import materialize
@@ -109,7 +110,7 @@ def cluster_concepts(
 
     def compute() -> DataFrame:
         clusters = materialize(_clusters(inputs.walk, settings))
-        concepts = typical_words(inputs.engaged_sets, clusters, CONCEPT_WORDS)
+        concepts = lookup_table(typical_words(inputs.engaged_sets, clusters, CONCEPT_WORDS))
         return clusters.join(concepts, "cluster").select("user_id", *concepts.columns)
 
     with job_run(spark, "cluster_concepts", data_dir, settings) as run:
@@ -199,7 +200,7 @@ def pruned_graph_components(
     """Find the groups of users that hold together when only the most similar edges are kept."""
     graph = Inputs(spark, data_dir, settings).graph.stored().pruned(settings.keep_fraction)
     users = connected_components(graph.skeleton())
-    sizes = users.groupBy("component").agg(F.count("*").alias("component_size"))
+    sizes = lookup_table(users.groupBy("component").agg(F.count("*").alias("component_size")))
     return users.join(sizes, "component").select("user_id", "component", "component_size")
 
 

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordprint.operators import estimates, neighbours
-from wordprint.operators.graph import NEIGHBOUR_TOTALS, similarity_edges, word_sets, word_usage
+from wordprint.operators.graph import (
+    NEIGHBOUR_TOTALS,
+    set_sizes,
+    similarity_edges,
+    user_graph,
+    word_sets,
+    word_usage,
+)
 from wordprint.operators.pairs import both_directions
 from wordprint.operators.similar_sets import look_alikes
 from wordprint.operators.totals import keyword_filter, users_per_word
@@ -14,6 +21,7 @@ from wordprint.plans.definitions import edges_sql, with_definitions
 from wordprint.plans.inputs import Inputs
 from wordprint.session import side_by_side
 from wordprint.settings import DEFAULTS, Settings
+from wordprint.sizing import lookup_table
 from wordprint.sources.csv_files import edge_list
 from wordprint.sources.outputs import Run, job_run
 from wordprint.sources.scratch import materialize
@@ -86,7 +94,7 @@ def shared_word_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List every edge with just its number of shared keywords."""
-    return similarity_graph(spark, data_dir, settings).select("src", "dst", "weight")
+    return Inputs(spark, data_dir, settings).graph.edges().drop("sim")
 
 
 SHARED_WORD_COUNTS_SQL = with_definitions("SELECT src, dst, weight FROM edges")
@@ -109,8 +117,7 @@ def similarity_graph_job(
 def graph_vertices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each engaged user's keywords, edges, and summed edge weight and similarity."""
     inputs = Inputs(spark, data_dir, settings)
-    users = inputs.engaged_sets.select("user_id", "n_words").distinct()
-    totals = inputs.graph.neighbour_totals()
+    users, totals = set_sizes(inputs.engaged_sets), inputs.graph.neighbour_totals()
     return users.join(totals, "user_id", "left").fillna(0, list(NEIGHBOUR_TOTALS))
 
 
@@ -125,7 +132,7 @@ GRAPH_VERTICES_SQL = with_definitions("""
 def graph_adjacency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the graph as a symmetric sparse matrix, also normalized by both users' degrees."""
     graph = Inputs(spark, data_dir, settings).graph.stored()
-    degrees = graph.neighbour_totals().selectExpr("user_id", "double(degree)")
+    degrees = lookup_table(graph.neighbour_totals().selectExpr("user_id", "double(degree)"))
     return both_directions(
         graph.edges()
         .join(degrees.toDF("src", "src_degree"), "src")
@@ -164,7 +171,7 @@ def rare_keyword_graph(
     usage = word_usage(sets)
     limit = max(RARE_WORD_USERS, usage.n_users * RARE_WORD_PERCENT // 100)
     rare_sets = word_sets(keyword_filter(sets, usage.words.where(F.col("n_users") <= limit)))
-    return similarity_edges(rare_sets).select("src", "dst", "weight", "sim")
+    return user_graph(rare_sets).edges()
 
 
 RARE_SETS_SQL = """(

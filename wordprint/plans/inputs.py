@@ -1,18 +1,18 @@
 """The tables that most jobs start from."""
 
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordprint.operators import cohorts
-from wordprint.operators.features import feature_vectors
+from wordprint.operators.features import aligned_vectors
 from wordprint.operators.graph import UserGraph, user_graph, word_sets
 from wordprint.operators.scoring import predict_scores
 from wordprint.operators.totals import complete_rows, keyword_totals, min_count_filter, word_totals
 from wordprint.operators.walks import RandomWalk, graph_walk
 from wordprint.settings import Settings
-from wordprint.sources.csv_files import KEYWORD_LIST
+from wordprint.sources.csv_files import KEYWORD_LIST, read_keywords
 from wordprint.sources.models import SavedModel
 from wordprint.sources.outputs import Run, current_path
 from wordprint.sources.tables import read_table
@@ -37,7 +37,7 @@ class Inputs:
     def keywords(self) -> DataFrame:
         """The curated words, from the CSV file in the settings or else from their table."""
         if self.settings.keywords_csv:
-            return KEYWORD_LIST.read(self.spark, self.settings.keywords_csv)
+            return read_keywords(self.spark, self.settings.keywords_csv)
         return self.table("curated_keywords")
 
     def with_keyword_file(self, run: Run) -> "Inputs":
@@ -121,7 +121,8 @@ class Inputs:
 
     def model_vectors(self, cohort: DataFrame) -> DataFrame:
         """A cohort's sparse inputs for the saved model. Users without a known word have none."""
-        return feature_vectors(self.cells(self.model_keywords, cohort), self.model.words)
+        align = partial(aligned_vectors, words=self.model.words, min_count=self.settings.min_count)
+        return cohorts.summarize_cohort(self.word_counts, cohort, align)
 
     def model_scores(self, cohort: DataFrame) -> DataFrame:
         return predict_scores(self.model_vectors(cohort), self.model.network)

@@ -5,6 +5,8 @@ from math import ceil
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wordprint.sources.scratch import materialize
+
 BROADCAST_BYTES = 64 * 2**20
 # The planner knows a table by the size of its files, which is taken to grow this much in memory.
 COMPRESSION = 4
@@ -29,6 +31,16 @@ def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame
     return F.broadcast(rows) if small else rows
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Prepare the looked-up side of a join whose other side may have hot keys.
+
+    If it is small, a broadcast makes the skew harmless. If not, adaptive execution can split a hot
+    key, but only when both sides come straight from a shuffle, which an aggregate on the join key
+    does not. Storing it sees to that, and often shows it to be small after all.
+    """
+    return F.broadcast(rows) if is_small(rows) else broadcast_if_small(materialize(rows))
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that is small by design, and fail rather than cut it short if it is not."""
     collected = rows.limit(limit + 1).collect()

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from wordprint.sources.scratch import materialize
 
-# Spark reads a quoted empty cell as null unless some other text stands for null.
-_NEVER_A_WORD = uuid4().hex
+_DIALECT = {"header": True, "escape": '"'}
+_WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Spark reads a quoted empty cell as null unless some other text, here a random one, stands for it.
+_READING = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST", "nullValue": uuid4().hex}
 
 
 @dataclass(frozen=True)
@@ -25,26 +27,17 @@ class CsvLayout:
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write a folder of part files, each with the header."""
-        rows.select(*(F.col(name).alias(header) for header, name, _ in self.columns)).write.csv(
-            path,
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+        columns = (F.col(name).alias(header) for header, name, _ in self.columns)
+        rows.select(*columns).write.csv(path, **_WRITING)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a file or a folder; a wrong header or a malformed value is an error."""
         return spark.read.csv(
             path,
             schema=", ".join(f"`{header}` {kind}" for header, _, kind in self.columns),
-            header=True,
-            escape='"',
-            enforceSchema=False,
-            mode="FAILFAST",
-            nullValue=_NEVER_A_WORD,
             # Only text can hold line breaks. Files of numbers stay splittable.
             multiLine=any(kind == "string" for _, _, kind in self.columns),
+            **_READING,
         ).toDF(*(name for _, name, _ in self.columns))
 
 
@@ -68,6 +61,11 @@ def edge_list(measure: str) -> CsvLayout:
     )
 
 
+def read_keywords(spark: SparkSession, path: str, header: str = "Words") -> DataFrame:
+    """Read one column of a hand-kept list as text, whatever other columns the file has."""
+    return spark.read.csv(path, multiLine=True, **_READING).select(F.col(header).alias("word"))
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """Write a report of a few rows as one file, under its own column names."""
     CsvLayout([(name, name, kind) for name, kind in report.dtypes]).write(report.coalesce(1), path)
