@@ -9,7 +9,7 @@ import pytest
 from tests import made_up
 from tests.support import csv_lines, rows_of
 from wordprint.functions.network import Network
-from wordprint.plans.totals import database_extract_job
+from wordprint.plans.totals import database_extract_job, unlabeled_word_totals
 from wordprint.sources import csv_files, wide_matrix
 from wordprint.sources.databases import copy_to_database, embedded_database, read_database
 from wordprint.sources.models import SavedModel, save_model
@@ -146,8 +146,11 @@ def test_word_counts_and_tags_come_from_the_databases_in_the_settings(spark, set
         assert read_database(spark, words).rdd.getNumPartitions() > 1
         assert rows_of(read_database(spark, words)) == rows_of(table)
 
-        settings = replace(settings, words_database=words, tags_database=tags)
-        totals = database_extract_job(spark, "no tables here", settings)
+        connected = replace(settings, databases={"user_word_raw": words, "user_tags": tags})
+        totals = database_extract_job(spark, "no tables here", connected)
+        saved = {"user_word_raw": f"{settings.output_dir}/database_extract/word_totals"}
+        later = replace(settings, table_paths=saved, databases={"user_tags": tags})
+        assert rows_of(unlabeled_word_totals(spark, "no tables here", later)) == rows_of(totals)
     assert rows_of(totals) == [
         (-big, long_word, 5),
         (big, None, 3),

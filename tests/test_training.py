@@ -120,6 +120,16 @@ def test_training_from_the_extract_reports_what_it_returns(spark, odd_tables, se
     assert not Path(settings.output_dir, "training", "test_report").exists()
 
 
+def test_an_existing_extract_needs_no_source_tables(spark, tmp_path):
+    matrix, tags = tmp_path / "matrix.csv", tmp_path / "tags.csv"
+    matrix.write_text("A,UserID,b\n5.0,1,0.0\n0.0,2,7.0\n")
+    tags.write_text("FK_UserId,FK_TagId\n1,10010000\n2,7000000\n2,7000000\n3,8000000\n,7000000\n")
+    settings = replace(DEFAULTS, matrix_csv=str(matrix), tags_csv=str(tags), epochs=1)
+    cells = training.train_classifier_job(spark, "no tables here", settings).drop("score")
+    expected = [(1, 7000000, 0, 0), (1, 10010000, 1, 1), (2, 7000000, 0, 1), (2, 10010000, 1, 0)]
+    assert rows_of(cells) == expected
+
+
 def test_held_out_users_are_tagged_well(spark, large_tables, settings):
     cells = training.train_and_test_job(spark, large_tables, settings).toArrow().to_pandas()
     test, n_users = cells[cells.split == "test"], cells.user_id.nunique()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordprint.operators.unions import stack
 from wordprint.settings import DEFAULTS
-from wordprint.sizing import is_small, lookup_table
+from wordprint.sizing import broadcast_if_small, is_small
 
 
 def labeled_rows(user_tags: DataFrame, unlabeled_tag: int = DEFAULTS.unlabeled_tag) -> DataFrame:
@@ -48,12 +48,12 @@ def users_of(rows: DataFrame) -> DataFrame:
 
 def restrict(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Keep the rows whose user occurs in ``users``. Occurring twice multiplies nothing."""
-    return rows.join(_user_lookup(users), "user_id", "left_semi")
+    return rows.join(broadcast_if_small(_user_ids(users)), "user_id", "left_semi")
 
 
 def exclude(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Drop the rows whose user occurs in ``users``."""
-    return rows.join(_user_lookup(users), "user_id", "left_anti")
+    return rows.join(broadcast_if_small(_user_ids(users)), "user_id", "left_anti")
 
 
 def summarize_cohort(
@@ -66,9 +66,9 @@ def summarize_cohort(
     """
     if cohort is None:
         return summarize(rows)
-    users = _user_lookup(cohort)
+    users = _user_ids(cohort)
     if is_small(users):
-        return summarize(rows.join(users, "user_id", "left_semi"))
+        return summarize(rows.join(F.broadcast(users), "user_id", "left_semi"))
     return summarize(rows).join(users, "user_id", "left_semi")
 
 
@@ -79,7 +79,7 @@ def user_flags(tables: Mapping[str, DataFrame]) -> DataFrame:
     return rows.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*flags)
 
 
-def _user_lookup(users: DataFrame) -> DataFrame:
-    """Only the filtered side of a join can be split, so a large list loses its repeats first."""
+def _user_ids(users: DataFrame) -> DataFrame:
+    """The ids to look up. A list that seems large loses its repeats, and is stored and measured."""
     ids = users.select("user_id")
-    return F.broadcast(ids) if is_small(ids) else lookup_table(users_of(ids))
+    return ids if is_small(ids) else materialize(users_of(ids))

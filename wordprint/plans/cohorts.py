@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordprint.operators.cohorts import user_flags, users_of
+from wordprint.operators.cohorts import restrict, user_flags
 from wordprint.operators.totals import complete_rows, flag_words
 from wordprint.operators.unions import stack
 from wordprint.plans.definitions import with_definitions
@@ -80,7 +80,8 @@ MEMBER_USERS_SQL = with_definitions("FROM camp_members")
 
 def active_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List each engaged user once per camp that they are close to."""
-    return Inputs(spark, data_dir, settings).engaged.select("user_id", "tag_id").distinct()
+    inputs = Inputs(spark, data_dir, settings)
+    return restrict(inputs.member_rows.select("user_id", "tag_id").distinct(), inputs.active_rows)
 
 
 ACTIVE_MEMBERS_SQL = with_definitions(
@@ -90,7 +91,7 @@ ACTIVE_MEMBERS_SQL = with_definitions(
 
 def engaged_cohort(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the engaged users: active ones who are close to a camp. They form the user graph."""
-    return users_of(Inputs(spark, data_dir, settings).engaged)
+    return Inputs(spark, data_dir, settings).engaged
 
 
 ENGAGED_COHORT_SQL = with_definitions("FROM engaged")

@@ -13,20 +13,25 @@ from wordprint.operators.totals import complete_rows, keyword_totals, min_count_
 from wordprint.operators.walks import RandomWalk, graph_walk
 from wordprint.settings import Settings
 from wordprint.sources.csv_files import KEYWORD_LIST, read_keywords
+from wordprint.sources.databases import read_database
 from wordprint.sources.models import SavedModel
 from wordprint.sources.outputs import Run, current_path
-from wordprint.sources.tables import read_table
+from wordprint.sources.tables import conform, read_table
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The sources in ``data_dir``. Nothing is touched until it is asked for."""
+    """The sources in ``data_dir`` and in the settings. Nothing is touched until it is asked for."""
 
     spark: SparkSession
     data_dir: str
     settings: Settings
 
     def table(self, name: str) -> DataFrame:
+        if options := self.settings.databases.get(name):
+            return conform(read_database(self.spark, options), name)
+        if path := self.settings.table_paths.get(name):
+            return conform(self.spark.read.parquet(current_path(self.spark, path)), name)
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property
@@ -82,8 +87,9 @@ class Inputs:
 
     @cached_property
     def engaged(self) -> DataFrame:
-        """The passing camp memberships of active users."""
-        return cohorts.restrict(self.member_rows, cohorts.users_of(self.active_rows))
+        """The users who are active and close to a camp."""
+        users = cohorts.user_flags({"active": self.active_rows, "member": self.member_rows})
+        return users.where("active AND member").select("user_id")
 
     @cached_property
     def real_tags(self) -> DataFrame:

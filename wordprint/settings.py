@@ -3,6 +3,14 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+SOURCE_TABLES = (
+    "user_word_raw",
+    "user_tags",
+    "user_degrees",
+    "user_memberships",
+    "curated_keywords",
+)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -14,13 +22,16 @@ class Settings:
     model_dir: str | None = None
     # A CSV keyword list with the header "Words", used instead of the curated_keywords table.
     keywords_csv: str | None = None
+    # An existing extract to train from: the wide matrix and the tag rows. Set both or neither.
+    matrix_csv: str | None = None
+    tags_csv: str | None = None
+    # Source tables that batch jobs take from elsewhere, by name: from a Parquet path, or from a
+    # database, given as Spark's JDBC options. Those may hold logins, so they never print.
+    table_paths: Mapping[str, str] = field(default_factory=dict)
+    databases: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
     # Whether a job continues its last run, if that was interrupted and had the same settings.
     resume: bool = True
 
-    # Spark JDBC options of the two source databases. They may hold logins, so they never print.
-    words_database: Mapping[str, str] | None = field(default=None, repr=False)
-    tags_database: Mapping[str, str] | None = field(default=None, repr=False)
-
     # The tag that marks a user as not yet labeled.
     unlabeled_tag: int = 10120000
     # Messages that a user needs with a word before it counts as theirs (inclusive).
@@ -69,6 +80,10 @@ class Settings:
     seed: int = 0
 
     def __post_init__(self) -> None:
+        if bool(self.matrix_csv) != bool(self.tags_csv):
+            raise ValueError("matrix_csv and tags_csv must be set together")
+        if unknown := {*self.table_paths, *self.databases} - {*SOURCE_TABLES}:
+            raise ValueError(f"table_paths or databases names unknown tables: {sorted(unknown)}")
         for name in ("train_fraction", "trial_fraction", "keep_fraction"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must be above 0 and at most 1")

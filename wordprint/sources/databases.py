@@ -68,7 +68,7 @@ def embedded_copy(rows: DataFrame) -> Iterator[DataFrame]:
 def embedded_database(spark: SparkSession) -> Iterator[str]:
     """Yield the URL of a Derby database that only this process sees, until the block ends."""
     if not is_local(spark):
-        raise ValueError("On a cluster, set words_database and tags_database")
+        raise ValueError("On a cluster, name a real database for each table in the settings")
     jvm = spark._jvm
     jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:wordprint-{uuid4().hex}"

@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """Give rows from elsewhere the columns and types of a table. Only the time may be missing."""
+    if "counted_at" not in rows.columns:
+        rows = rows.withColumn("counted_at", F.lit(None))
+    fields = StructType.fromDDL(SCHEMAS[name])
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+
+
 def small_table(spark: SparkSession, schema: str, rows=()) -> DataFrame:
     """Turn a few Python tuples into a table of known size that needs no Python worker."""
     struct = StructType.fromDDL(schema)
