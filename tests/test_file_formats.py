@@ -65,12 +65,14 @@ def test_the_matrix_is_ordinary_csv_by_ascending_user(spark, tmp_path, monkeypat
     assert (rows_of(vectors), words) == (rows, WORDS)
 
 
-def test_a_very_wide_matrix_survives(spark, tmp_path):
+def test_a_very_wide_matrix_survives_compression(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(wide_matrix, "PLAIN_BYTES", 100_000)
     words = [f"word\n{number:05}" for number in range(30_000)]
     rows = [(1, [29_999], [5]), (2, list(range(0, 30_000, 10)), [7] * 3000)]
     write_feature_matrix(small_table(spark, VECTORS, rows), words, str(tmp_path / "matrix"))
     vectors, header = read_feature_matrix(spark, str(tmp_path / "matrix"))
     assert (rows_of(vectors), header) == (rows, words)
+    assert {part.suffix for part in tmp_path.glob("matrix/part-*")} == {".gz"}
 
 
 def test_a_matrix_may_have_decimals_and_its_key_among_the_words(spark, tmp_path):

@@ -29,10 +29,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
-    """Return the first ``n_bytes`` of a file, or all of a shorter one."""
+    """Return the first ``n_bytes`` of a file's uncompressed content, or all of a shorter one."""
     file_system, hadoop_path = resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(file_system.getConf()).getCodec(hadoop_path)
     stream = file_system.open(hadoop_path)
     try:
+        if codec is not None:
+            stream = codec.createInputStream(stream)
         return bytes(stream.readNBytes(n_bytes))
     finally:
         stream.close()

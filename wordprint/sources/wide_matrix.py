@@ -20,6 +20,8 @@ from wordprint.sources.scratch import materialize
 
 KEY_HEADER = "UserID"
 FILE_BYTES = 512 * 2**20
+# A larger matrix is written with gzip, which shrinks its zeros to next to nothing.
+PLAIN_BYTES = 2 * 2**30
 # Any number of zero cells and the cell after them. Taking zeros in strides is much faster.
 _RUN = f"((?:{'0,' * 32})*+(?:0,)*+[^,]*),"
 
@@ -36,14 +38,14 @@ def write_feature_matrix(vectors: DataFrame, words: Sequence[str], path: str) ->
         spark.range(1, numPartitions=1).select(header).write.text(path)
         return
     # Lines are about a hundred times the size of their rows, so files are sized by the lines.
-    n_files = task_count(spark, n_users * 2 * len(words), FILE_BYTES)
+    n_bytes = n_users * 2 * len(words)
     row_in_file = F.monotonically_increasing_id() % 2**33
     (
-        vectors.repartitionByRange(n_files, "user_id")
+        vectors.repartitionByRange(task_count(spark, n_bytes, FILE_BYTES), "user_id")
         .sortWithinPartitions("user_id")
         .select(F.concat_ws("\n", F.when(row_in_file == 0, header), _dense_line(len(words))))
         .write.option("maxRecordsPerFile", 0)
-        .text(path)
+        .text(path, compression="gzip" if n_bytes > PLAIN_BYTES else "none")
     )
 
 
