@@ -139,6 +139,23 @@ def test_kmeans_finds_a_tiny_cluster_among_far_more_points_than_it_samples(spark
     assert brute_force.cluster_cost(points, labels) < 1.001 * best
 
 
+def test_kmeans_merges_the_right_outliers(spark):
+    random = np.random.default_rng(1)
+    places = np.repeat(np.arange(12), [2000, *random.integers(1, 5, 11)])
+    points = np.vstack([np.zeros(6), random.normal(size=(11, 6))])[places]
+
+    def cost_after(merges) -> float:
+        joined = brute_force.components(merges)
+        labels = np.array([joined.get(place, place) for place in range(12)])
+        return brute_force.cluster_cost(points, labels[places])
+
+    best = min(map(cost_after, combinations(combinations(range(12), 2), 2)))
+    schema = ", ".join(["user_id long", *(f"x{axis} double" for axis in range(6))])
+    table = small_table(spark, schema, zip(range(len(points)), *points.T))
+    labels = [cluster for _, cluster in rows_of(kmeans(table, 10, n_init=3, seed=0))]
+    assert brute_force.cluster_cost(points, labels) == pytest.approx(best)
+
+
 def test_concepts_are_each_clusters_most_used_words(spark, odd_tables, settings, known_clusters):
     sets, expected = brute_force.read_sets(odd_tables), []
     for cluster, members in known_clusters.items():
