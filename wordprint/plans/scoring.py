@@ -57,7 +57,7 @@ SCORING_FEATURES_SQL = with_definitions("FROM scoring_vectors")
 def dense_scoring_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give the same inputs at the model's full width, with zeros even for words nobody uses."""
+    """Give each unlabeled user's input at the model's full width, zeros included."""
     inputs = Inputs(spark, data_dir, settings)
     return dense_vectors(inputs.model_vectors(inputs.unlabeled), len(inputs.model.words))
 

@@ -5,7 +5,6 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordprint.operators.cohorts import restrict
 from wordprint.sources import files
 from wordprint.sources.keyed_table import KeyedTable
 from wordprint.sources.outputs import Output
@@ -47,9 +46,9 @@ def run_stream(
 ) -> None:
     """Merge all waiting input into ``table``, going on from where the last run stopped.
 
-    A ``cohort`` limits the rows to its users. ``after_batch`` gets each merged batch's name, to
-    update derived tables. A batch that was cut off comes again under the same name, so every keyed
-    table takes it exactly once.
+    A stored ``cohort`` limits the rows to its users. ``after_batch`` gets each merged batch's name,
+    to update derived tables. A batch that was cut off comes again under the same name, so every
+    keyed table takes it exactly once.
     """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
@@ -58,7 +57,7 @@ def run_stream(
             # The table has this batch already, but the stream's state does not.
             rows.write.format("noop").mode("append").save()
         else:
-            table.merge(batch, rows if cohort is None else restrict(rows, cohort))
+            table.merge(batch, rows if cohort is None else rows.join(cohort, "user_id", "semi"))
         if after_batch:
             after_batch(batch)
 
