@@ -54,6 +54,17 @@ def sum_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
     return np.bincount(targets.ravel(), rows.ravel(), n_groups * width).reshape(n_groups, width)
 
 
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each of several lists starts if they lie end to end, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """``lengths[i]`` consecutive numbers from ``starts[i]``, for every ``i`` in turn."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
 def bounded_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches of sparse rows by their number of cells, so wordy users cannot fill memory."""
     for batch in batches:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wordprint.functions.arrays import fixed_chunks, from_columns
 from wordprint.operators.pairs import both_directions
 from wordprint.sizing import lookup_table
-from wordprint.sources.scratch import materialize
+from wordprint.sources.scratch import materialize, release
 
 CHUNK_EDGES = 1_000_000
 
@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     """
     edges = _contract(edges, chunk_edges)
     while not _is_star_forest(edges):
-        edges = _contract(_small_star(_large_star(edges)), chunk_edges)
+        previous, edges = edges, _contract(_small_star(_large_star(edges)), chunk_edges)
+        release(previous)
     roots = edges.select("dst", "dst").distinct()
     return edges.union(roots).toDF("user_id", "component")
 
@@ -37,13 +38,14 @@ def _contract(edges: DataFrame, chunk_edges: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in fixed_chunks(batches, chunk_edges):
             ids, ends = np.unique(from_columns(chunk, ["src", "dst"]), return_inverse=True)
-            roots = ids[_roots(ends.reshape(-1, 2), len(ids))]
+            roots = ids[local_roots(ends.reshape(-1, 2), len(ids))]
             yield pa.record_batch({"src": ids[roots != ids], "dst": roots[roots != ids]})
 
     return materialize(edges.select("src", "dst").mapInArrow(contract, "src long, dst long"))
 
 
-def _roots(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+def local_roots(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the smallest node that each reaches by the pairs in ``ends``."""
     parent = np.arange(n_nodes)
     while len(ends):
         np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))

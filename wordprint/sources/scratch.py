@@ -7,6 +7,7 @@ of any executor, and tells the planner its true size.
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ _WRITE_OPTIONS = {
 }
 
 _application_folders: dict[tuple[str, str], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -51,11 +53,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_application_folders[key]}/{name}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, and return them as read back from shared storage."""
     folder = scratch_path(rows.sparkSession, "table")
-    rows.write.options(**_WRITE_OPTIONS).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder, compression=compression)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _table_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone, so no source or output can be lost this way.
+    """
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            file_system, path = files.resolve(table.sparkSession, folder)
+            file_system.delete(path, True)
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
