@@ -8,7 +8,7 @@ and keeps the commonest for its later chunks. Nothing is shuffled.
 import json
 import re
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,7 +23,8 @@ from wordprint.functions.arrays import offsets_of
 from wordprint.llm import texts
 from wordprint.llm.merge_trees import Merges, merge_words
 
-CACHED_PIECES = 100_000
+CHUNK_BYTES = 6 * 2**20
+CACHED_PIECES = 400_000
 CACHED_PIECE_BYTES = 64
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
@@ -51,7 +52,7 @@ class Encoder(NamedTuple):
     def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         known_uses = np.zeros(0, np.int64)
-        for chunk in chain.from_iterable(map(texts.chunks, batches)):
+        for chunk in (part for batch in batches for part in texts.chunks(batch, CHUNK_BYTES)):
             pieces = self.pieces(chunk)
             # The known pieces come first, so they keep their codes and the new ones follow.
             coded = pa.concat_arrays([known, pieces.flatten()]).dictionary_encode()

@@ -17,7 +17,6 @@ from wordprint.llm.tables import store
 from wordprint.llm.texts import lengths_of
 from wordprint.operators.components import connected_components
 from wordprint.operators.skew import join_groups
-from wordprint.sources.scratch import release
 
 
 def tiles(members: DataFrame, block_weight: int) -> DataFrame:
@@ -89,8 +88,7 @@ def with_component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"), F.min("first_id").alias("component_id")
         )
     )
-    named = store(join_groups(linked, names, ["component"]).select("node", "component_id"))
-    release(linked, names)
+    named = join_groups(linked, names, ["component"]).select("node", "component_id")
     return nodes.join(named, "node", "left").withColumn(
         "component_id", F.coalesce("component_id", "first_id")
     )

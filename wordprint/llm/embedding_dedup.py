@@ -33,7 +33,7 @@ RECALL = 0.999
 # A cell is this many times as wide as the distance at the threshold.
 CELL_WIDTH = 4.0
 # Tables are searched this many at a time, which bounds the copies of a vector in one shuffle.
-TABLES_PER_PASS = 16
+TABLES_PER_PASS = 32
 BLOCK_VECTORS = 256
 # Vectors and directions are rounded to this grid for hashing. Their products are then exact, so
 # every task puts a vector in the same cells, whatever order it adds in.

@@ -19,11 +19,11 @@ _ROW_SIZE = 64
 _LOW_BYTES = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 
 
-def chunks(values: pa.Array) -> Iterator[pa.Array]:
+def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[pa.Array]:
     """Cut strings by their bytes, or lists by their elements. No single value is ever cut."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy() + _ROW_SIZE, dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // CHUNK_SIZE)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     for start, stop in pairwise([0, *cuts, len(values)]):
         yield values[start:stop]
 
