@@ -23,8 +23,8 @@ from wordprint.functions.arrays import offsets_of
 from wordprint.llm import texts
 from wordprint.llm.merge_trees import Merges, merge_words
 
-CHUNK_BYTES = 6 * 2**20
-CACHED_PIECES = 400_000
+CHUNK_BYTES = 3 * 2**20
+CACHED_PIECES = 250_000
 CACHED_PIECE_BYTES = 64
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
@@ -194,6 +194,21 @@ def decode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return documents.withColumn("decoded", decoded("token_ids"))
 
 
+def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode`` and then ``decode`` in one step, which needs half as many Python workers."""
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(map(tuple, tokenizer)))
+    names = ["token_ids", "decoded"]
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = shared.value
+        for ids in Encoder(*encoder).encode_batches(batches):
+            yield pa.StructArray.from_arrays([ids, Decoder(*decoder).decode(ids)], names)
+
+    result = token_ids(F.coalesce("text", F.lit("")))
+    return documents.withColumns({name: result[name] for name in names})
+
+
 def _unsupported_features(config: dict) -> list[str]:
     model, decoder = config["model"], config["decoder"]
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")

@@ -221,7 +221,7 @@ def token_round_trip(documents: DataFrame, tokenizer_dir: str | None = None) ->
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     tokenizer = bpe.load_tokenizer(Path(folder, TOKENIZER_FILE))
     ids_as_text = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(bpe.encode(documents, tokenizer), tokenizer).select(
+    return bpe.round_trip(documents, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids_as_text, 256).alias("ids_sha256"),

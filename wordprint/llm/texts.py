@@ -26,6 +26,8 @@ def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
     for start, stop in pairwise([0, *cuts, len(values)]):
         yield values[start:stop]
+    # A worker outlives its task, and would otherwise hold on to the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def row_chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
