@@ -84,8 +84,7 @@ GROUP BY place, doc_id
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that an earlier one has too."""
     cleaned = remove_repeated_passages(read_corpus(spark, data_dir, "documents"))
-    kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
-    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    digest = F.sha2(_single_spaced(F.col("text")), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest, "longest_repeat")
 
 
@@ -230,6 +229,13 @@ def token_round_trip(documents: DataFrame, tokenizer_dir: str | None = None) ->
     )
 
 
+def _single_spaced(text: Column) -> Column:
+    """A text's words joined by one space. Plain replacing is faster than a class in a pattern."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.trim(F.regexp_replace(text, "  +", " "))
+
+
 def _held_out(fold: int, n_folds: int) -> Column:
     """Whether the checksum of the id falls into the given fold. A null id is never held out."""
     remainder = F.crc32(F.col("doc_id").cast("string")) % n_folds

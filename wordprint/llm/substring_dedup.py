@@ -17,6 +17,7 @@ from math import ceil
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -60,7 +61,7 @@ def remove_repeated_passages(
 
     Null and empty texts come back empty. Repeats within a document stay, and rows with the same id
     take nothing from each other. A null id is neither smaller nor greater than any, so such a row
-    comes back whole and is compared with none. No documents give no rows. Windows are compared by
+    comes back whole and is compared with none. No documents give no rows. Passages are compared by
     64 bits within buckets of bounded size: at any scale, one in 10^13 is mistaken for another.
     """
     rows = store(
@@ -77,7 +78,7 @@ def remove_repeated_passages(
     level = _Level(min(FIRST_WORDS, passage_words), passage_words)
     while max_words is None or level.length <= max(max_words, passage_words):
         candidates = survivors.where("size(runs) > 0").drop("removed")
-        (n_bytes,) = candidates.selectExpr("sum(octet_length(array_join(runs, ' ')))").first()
+        (n_bytes,) = candidates.selectExpr("sum(octet_length(concat_ws(' ', runs)))").first()
         if not n_bytes:
             break
         previous, survivors = survivors, store(_test_level(candidates, level, n_bytes, block_bytes))
@@ -146,8 +147,8 @@ class _Block:
     """The candidate windows of some documents. Their order does not depend on that of the rows."""
 
     def __init__(self, rows: pa.Table, level: _Level) -> None:
-        self.rows, self.level = rows, level
-        runs = rows["runs"].combine_chunks()
+        self.rows, self.level = rows.sort_by("row"), level
+        runs = self.rows["runs"].combine_chunks()
         words = texts.split_words(runs.flatten())
         n_words = texts.lengths_of(words)
         n_windows = np.maximum(n_words - level.length + 1, 0)
@@ -159,26 +160,27 @@ class _Block:
         self.places = ranges(self.run_offsets[:-1], n_windows)
         self.runs = texts.owners_of(n_windows)
         hashes = texts.hash_strings(self.words)
-        self.prints, self.entries = np.unique(
-            texts.hash_windows(hashes, level.length)[self.places], return_inverse=True
-        )
-        self.examples = np.empty(len(self.prints), np.int64)
-        self.examples[self.entries] = np.arange(len(self.entries))
-
-        # An independent hash picks the bucket, so that all bits of a print tell windows apart.
-        others = texts.hash_windows(hashes.byteswap(), level.length)[self.places[self.examples]]
-        self.buckets = (others % level.n_buckets).astype(np.min_scalar_type(level.n_buckets))
-        self.sending_order = np.argsort(self.buckets, kind="stable")
+        windows = texts.hash_windows(hashes, level.length)[self.places]
+        self.entries, self.prints = pd.factorize(windows, size_hint=len(windows))
+
+        lots = self.prints >> 32
+        if level.removes:
+            # An independent hash picks the bucket, so that all bits of a print tell windows apart.
+            lots[self.entries] = texts.hash_windows(hashes.byteswap(), level.length)[self.places]
+        buckets = (lots % level.n_buckets).astype(np.min_scalar_type(level.n_buckets))
+        self.sending_order = np.argsort(buckets, kind="stable")
+        sizes = np.bincount(buckets)
+        self.buckets, self.packet_sizes = np.flatnonzero(sizes), sizes[sizes > 0]
 
     def questions(self) -> pa.Table:
         """Pack the prints by bucket, with the smallest id that has each one if that will matter."""
-        buckets, sizes = np.unique(self.buckets, return_counts=True)
+        buckets, sizes = self.buckets, self.packet_sizes
         first_ids = self._first_ids() if self.level.removes else np.empty((len(self.prints), 0))
         prints = self.prints.astype(self.level.print_type)
         return pa.table(
             {
                 "block": pa.repeat(self.rows["block"][0], len(buckets)),
-                "bucket": buckets.astype(np.int64),
+                "bucket": buckets,
                 "prints": _pack(prints[self.sending_order], sizes),
                 "first_ids": _pack(first_ids[self.sending_order], sizes),
             }
@@ -188,7 +190,9 @@ class _Block:
         """Cut the documents down to their runs of repeated windows."""
         owners = self.run_owners[self.runs]
         repeated = self._flags(answers, "elsewhere")
-        repeated[self.entries[owners != owners[self.examples][self.entries]]] = True
+        one_owner = np.empty(len(self.prints), owners.dtype)
+        one_owner[self.entries] = owners
+        repeated[self.entries[owners != one_owner[self.entries]]] = True
         repeated = repeated[self.entries]
 
         n_runs, places, starts, n_words = self._stretches(repeated, 1, self.level.next_length)
@@ -237,10 +241,9 @@ class _Block:
 
     def _flags(self, answers: pa.Table, name: str) -> np.ndarray:
         """Unpack one kind of answer into a flag per distinct window."""
-        _, sizes = np.unique(self.buckets, return_counts=True)
         packed, n_bytes = texts.flat_bytes(answers.sort_by("bucket")[name].combine_chunks())
         flags = np.empty(len(self.prints), bool)
-        used_bits = ranges(8 * offsets_of(n_bytes)[:-1], sizes)
+        used_bits = ranges(8 * offsets_of(n_bytes)[:-1], self.packet_sizes)
         flags[self.sending_order] = np.unpackbits(packed)[used_bits]
         return flags
 
@@ -249,7 +252,8 @@ def _answer(questions: pa.Table, level: _Level) -> pa.Table:
     """Flag the prints of a bucket that another block has, and that it has under a smaller id."""
     packed, n_bytes = texts.flat_bytes(questions["prints"].combine_chunks())
     prints = packed.view(level.print_type)
-    _, entries, counts = np.unique(prints, return_inverse=True, return_counts=True)
+    entries, _ = pd.factorize(prints, size_hint=len(prints))
+    counts = np.bincount(entries)
     earlier = np.zeros(len(prints), bool)
     if level.removes:
         first_ids = texts.flat_bytes(questions["first_ids"].combine_chunks())[0].view(np.int64)
