@@ -1,14 +1,15 @@
 """Joining rows to the summary of their group when one group may hold much of the table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # This many of the largest groups are split; any other holds less than that fraction of the rows.
 SPLIT_GROUPS = 5_000
 SLICE_ROWS = 100
-MAX_SLICES = 2_000
+MAX_SLICES = 4_096
 
 
 def join_groups(
@@ -19,18 +20,23 @@ def join_groups(
     The rows of a large group are dealt into slices, and its summary is copied to each of them.
     ``n_rows`` may be an estimate: it decides how even the tasks are, never what is returned.
     """
-    n_slices = F.least(F.ceil(F.col("n_rows") / SLICE_ROWS), F.lit(MAX_SLICES))
-    large = F.broadcast(
-        groups.where(F.col("n_rows") > SLICE_ROWS)
-        .orderBy(F.desc("n_rows"), *keys)
-        .limit(SPLIT_GROUPS)
-        .select(*keys, n_slices.alias("n_slices"))
-    )
-    slices = F.coalesce("n_slices", F.lit(1))
+    if rows.select(*keys).dtypes != groups.select(*keys).dtypes:
+        raise TypeError("The keys must have the same types on both sides")
+    n_slices = _slice_counts(groups, keys)
+    if n_slices is None:
+        return rows.join(groups, list(keys), how)
     # A row's partition spreads even identical rows, and stays the same when a task runs again.
-    dealt = rows.withColumn("slice", F.spark_partition_id()).join(large, list(keys), "left")
-    dealt = dealt.select(*rows.columns, (F.col("slice") % slices).alias("slice"))
-    copies = groups.join(large, list(keys), "left").select(
-        *groups.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
-    )
+    dealt = rows.withColumn("slice", F.spark_partition_id() % n_slices)
+    copies = groups.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     return dealt.join(copies, [*keys, "slice"], how).drop("slice")
+
+
+def _slice_counts(groups: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The number of slices of a row's group, a power of two; None if no group needs several."""
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    large = groups.where(F.col("n_rows") > SLICE_ROWS).selectExpr(key_hash, "n_rows")
+    by_count = defaultdict(list)
+    for value, n_rows in large.orderBy(F.desc("n_rows")).limit(SPLIT_GROUPS).collect():
+        by_count[min(2 ** (n_rows // SLICE_ROWS).bit_length(), MAX_SLICES)].append(f"{value}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(values)}) THEN {n}" for n, values in by_count.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
