@@ -15,6 +15,11 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",
+        # Many short jobs finish sooner without the optimizing compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+        ),
+        "spark.driver.memory": "4g",
         # Far from UTC, so that a result which depends on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }

@@ -5,7 +5,6 @@ loss, gradient and curvature, and L-BFGS (Liu and Nocedal, 1989) steps all class
 Arrays have one column per class, and one row per feature followed by one for the intercept.
 """
 
-import logging
 from collections import deque
 from collections.abc import Iterator, Sequence
 from operator import add
@@ -19,8 +18,6 @@ from wordprint.functions.arrays import SparseRows, bounded_chunks, from_lists
 from wordprint.functions.network import sigmoid
 from wordprint.operators.reduction import tree_reduce
 
-log = logging.getLogger(__name__)
-
 # A class is done when its objective is provably within this share of the minimum. One user with
 # huge counts can keep that proof out of reach, so a long plateau ends the search as well.
 TOLERANCE = 5e-3
@@ -66,7 +63,7 @@ def fit_logistic(
         )
         length = np.where(accepted, 1.0, length / 4)
     else:
-        log.warning("The logistic models did not converge within %d passes", MAX_PASSES)
+        raise RuntimeError(f"The logistic models did not converge within {MAX_PASSES} passes")
     return dict(zip(classes, point.T))
 
 

@@ -29,6 +29,10 @@ class Settings:
     # database, given as Spark's JDBC options. Those may hold logins, so they never print.
     table_paths: Mapping[str, str] = field(default_factory=dict)
     databases: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
+    # Where results are published for outside readers; by default in the output folder.
+    publish_dir: str | None = None
+    # A codec for the wide matrix, such as "gzip", which shrinks its zeros to next to nothing.
+    matrix_compression: str = "none"
     # Whether a job continues its last run, if that was interrupted and had the same settings.
     resume: bool = True
 
@@ -54,14 +58,16 @@ class Settings:
     trial_fraction: float = 0.8
     # The score from which a tag counts as predicted (inclusive).
     label_threshold: float = 0.4
-    # Beyond this many examples, training is spread over several shards.
-    shard_size: int = 4096
+    # The tasks that train side by side. Raise it with the number of examples.
+    n_shards: int = 4
 
     # Spectral clustering: what an edge weighs ("binary", "sim" or "dis"), the number of clusters,
     # and the number of k-means starts.
     affinity: str = "binary"
     n_clusters: int = 10
     n_init: int = 100
+    # Louvain runs from this many starts at once, and the best one counts.
+    louvain_starts: int = 4
     # Share of the most similar edges that pruning keeps.
     keep_fraction: float = 0.2
     # Density clustering: the largest distance of close users, and how many make a core user.
@@ -74,8 +80,12 @@ class Settings:
     # table's own rows from a given day on.
     batch_path: str | None = None
     batch_start: str = "2025-06-01"
-    # Micro-batches in which a stream works off the files that are waiting for it.
+    # A delivery is known by its rows. A name tells apart two deliveries that have the same rows.
+    batch_id: str | None = None
+    # Micro-batches in which a stream works off the files that are waiting for it, unless that would
+    # put more than the second number of files into one.
     stream_batches: int = 3
+    max_batch_files: int = 1000
 
     seed: int = 0
 
@@ -91,12 +101,14 @@ class Settings:
             "min_count",
             "epochs",
             "batch_size",
-            "shard_size",
+            "n_shards",
             "n_clusters",
             "n_init",
             "min_samples",
             "n_neighbours",
+            "louvain_starts",
             "stream_batches",
+            "max_batch_files",
         ):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")

@@ -28,6 +28,23 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file the given content."""
+    file_system, hadoop_path = resolve(spark, path)
+    stream = file_system.create(hadoop_path)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet."""
+    (file_system, source), (_, target) = resolve(spark, path), resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
 def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
     """Return the first ``n_bytes`` of a file's uncompressed content, or all of a shorter one."""
     file_system, hadoop_path = resolve(spark, path)

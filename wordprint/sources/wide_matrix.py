@@ -16,37 +16,40 @@ from pyspark.sql import functions as F
 
 from wordprint.sizing import task_count
 from wordprint.sources import files
-from wordprint.sources.scratch import materialize
+from wordprint.sources.scratch import materialize, release
 
 KEY_HEADER = "UserID"
 FILE_BYTES = 512 * 2**20
-# A larger matrix is written with gzip, which shrinks its zeros to next to nothing.
-PLAIN_BYTES = 2 * 2**30
 # Any number of zero cells and the cell after them. Taking zeros in strides is much faster.
 _RUN = f"((?:{'0,' * 32})*+(?:0,)*+[^,]*),"
 
 
-def write_feature_matrix(vectors: DataFrame, words: Sequence[str], path: str) -> None:
-    """Write sparse vectors as part files that each have the header, by ascending user."""
+def write_feature_matrix(
+    vectors: DataFrame, words: Sequence[str], path: str, compression: str = "none"
+) -> None:
+    """Write sparse vectors as CSV part files that each have the header, by ascending user."""
     if KEY_HEADER in words:
         raise ValueError(f"The word {KEY_HEADER!r} would collide with the matrix's key column")
     spark = vectors.sparkSession
     vectors = materialize(vectors.select("user_id", "indices", "counts"))
     n_users = vectors.count()
     header = F.lit(_header_line([KEY_HEADER, *words]))
-    if not n_users:
-        spark.range(1, numPartitions=1).select(header).write.text(path)
-        return
-    # Lines are about a hundred times the size of their rows, so files are sized by the lines.
-    n_bytes = n_users * 2 * len(words)
-    row_in_file = F.monotonically_increasing_id() % 2**33
-    (
-        vectors.repartitionByRange(task_count(spark, n_bytes, FILE_BYTES), "user_id")
-        .sortWithinPartitions("user_id")
-        .select(F.concat_ws("\n", F.when(row_in_file == 0, header), _dense_line(len(words))))
-        .write.option("maxRecordsPerFile", 0)
-        .text(path, compression="gzip" if n_bytes > PLAIN_BYTES else "none")
-    )
+    lines = spark.range(1, numPartitions=1).select(header)
+    if n_users:
+        # Lines are about a hundred times the size of their rows, so files are sized by the lines.
+        n_files = task_count(spark, n_users * 2 * len(words), FILE_BYTES)
+        row_in_file = F.monotonically_increasing_id() % 2**33
+        lines = (
+            vectors.repartitionByRange(n_files, "user_id")
+            .sortWithinPartitions("user_id")
+            .select(F.concat_ws("\n", F.when(row_in_file == 0, header), _dense_line(len(words))))
+        )
+    lines.write.option("maxRecordsPerFile", 0).text(path, compression=compression)
+    release(vectors)
+    # The text writer has no option for the names of its files.
+    for name in files.list_names(spark, path):
+        if ".txt" in name:
+            files.rename(spark, f"{path}/{name}", f"{path}/{name.replace('.txt', '.csv')}")
 
 
 def read_feature_matrix(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
