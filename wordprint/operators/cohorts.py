@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from wordprint.operators.unions import stack
 from wordprint.settings import DEFAULTS
-from wordprint.sizing import broadcast_if_small, is_small
+from wordprint.sizing import broadcast_if_small, broadcast_rows, is_small
 from wordprint.sources.scratch import materialize
 
+# A prefilter lets 1% of other users through at the first load, and about half at the second.
+USERS_PER_SLOT = 4
+MAX_USERS_PER_SLOT = 32
+
 
 def labeled_rows(user_tags: DataFrame, unlabeled_tag: int = DEFAULTS.unlabeled_tag) -> DataFrame:
     """Keep the rows with a real tag. Repeats stay, and a null tag is no tag."""
@@ -62,15 +66,33 @@ def summarize_cohort(
 ) -> DataFrame:
     """Apply a per-user summary to the rows of the users in ``cohort``, or of everyone.
 
-    A cohort that can be broadcast filters the raw rows. A larger one is joined afterwards, when a
-    busy user's rows have shrunk and can no longer skew the join.
+    A cohort that can be broadcast filters the raw rows. A larger one only thins them out, and is
+    joined afterwards, when a busy user's rows have shrunk and can no longer skew the join.
     """
     if cohort is None:
         return summarize(rows)
     users = _user_ids(cohort)
     if is_small(users):
         return summarize(rows.join(F.broadcast(users), "user_id", "left_semi"))
-    return summarize(rows).join(users, "user_id", "left_semi")
+    return summarize(prefilter(rows, users)).join(users, "user_id", "left_semi")
+
+
+def prefilter(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Drop most rows of other users than the stored ``users``, and none of theirs, with no shuffle.
+
+    This is a blocked Bloom filter (Putze et al., 2007): a user sets three of a slot's 64 bits.
+    It never outgrows a broadcast, and is left out if it would then be too full to drop much.
+    """
+    n_users = users.count()
+    n_slots = min(n_users // USERS_PER_SLOT + 1, broadcast_rows(row_bytes=16))
+    if n_slots < 1 or n_users > MAX_USERS_PER_SLOT * n_slots:
+        return rows
+    lot = "xxhash64(user_id)"
+    slot = F.expr(f"pmod(shiftright({lot}, 18), {n_slots})")
+    marks = F.expr(" | ".join(f"shiftleft(1L, int({lot} >> {at} & 63))" for at in (0, 6, 12)))
+    slots = materialize(users.groupBy(slot.alias("slot")).agg(F.bit_or(marks).alias("bits")))
+    is_marked = (F.col("slot") == slot) & (F.col("bits").bitwiseAND(marks) == marks)
+    return rows.join(F.broadcast(slots), is_marked, "left_semi")
 
 
 def user_flags(tables: Mapping[str, DataFrame]) -> DataFrame:

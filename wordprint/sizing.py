@@ -22,6 +22,11 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(size)) * COMPRESSION <= BROADCAST_BYTES
 
 
+def broadcast_rows(row_bytes: int) -> int:
+    """How many rows of the given size a broadcast may hold."""
+    return BROADCAST_BYTES // row_bytes
+
+
 def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """Ask for a broadcast join if ``rows`` is small; otherwise leave it to a shuffle join.
 

@@ -35,6 +35,14 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A name for a table's rows that depends neither on their order nor on where they lie."""
+    # As JSON, a null differs from a value that has moved to the next column.
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+    n_rows, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{n_rows}x{int(total or 0) % 2**64:016x}"
+
+
 def small_table(spark: SparkSession, schema: str, rows=()) -> DataFrame:
     """Turn a few Python tuples into a table of known size that needs no Python worker."""
     struct = StructType.fromDDL(schema)

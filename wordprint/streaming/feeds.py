@@ -5,33 +5,39 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordprint.settings import Settings
 from wordprint.sources import files
 from wordprint.sources.keyed_table import KeyedTable
 from wordprint.sources.outputs import Output
-from wordprint.sources.tables import SCHEMAS, read_table, table_path
+from wordprint.sources.tables import SCHEMAS, content_digest, read_table, table_path
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, folder: str, n_batches: int
+    spark: SparkSession, data_dir: str, name: str, folder: str, settings: Settings
 ) -> DataFrame:
-    """Read a table as a stream that takes the files now in it in about ``n_batches`` batches.
+    """Read a table as a stream that takes the files now in it in several batches of bounded size.
 
     A table that is a folder is followed in place, so a later run picks up the files added since.
     A table that is one file cannot be followed; it is cut once, row for row, into several files
-    in the job's ``folder``.
+    in the job's ``folder``, and a later run fails if the file has other rows by then.
     """
+    n_batches = settings.stream_batches
     path = table_path(data_dir, name)
     if files.is_file(spark, path):
         table = read_table(spark, data_dir, name)
         pieces = Output(spark, f"{folder}/{name}_feed")
+        content = content_digest(table)
         if not pieces.current():
             rows_per_file = ceil(table.count() / n_batches)
-            pieces.publish(name, table.write.option("maxRecordsPerFile", rows_per_file).parquet)
+            pieces.publish(content, table.write.option("maxRecordsPerFile", rows_per_file).parquet)
+        if pieces.current().label != content:
+            raise ValueError(f"{path} has changed; to stream new rows, add files to a folder")
         path = pieces.current().path
     n_files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+    files_per_batch = min(max(1, ceil(n_files / n_batches)), settings.max_batch_files)
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", max(1, ceil(n_files / n_batches)))
+        .option("maxFilesPerTrigger", files_per_batch)
         # By default a file is ignored if it is a week older than the newest one.
         .option("maxFileAge", "36500d")
         .parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordprint.operators import updates
-from wordprint.operators.cohorts import labeled_rows, restrict, users_of
+from wordprint.operators.cohorts import labeled_rows, prefilter, restrict, users_of
 from wordprint.operators.labels import per_class, tag_lists
 from wordprint.operators.unions import stack
 from wordprint.plans.definitions import with_definitions
@@ -142,7 +142,7 @@ DAILY_KEYWORD_VOLUME_SQL = with_definitions("""
 
 
 def _feed(inputs: Inputs, folder: str, name: str) -> DataFrame:
-    return stream_table(inputs.spark, inputs.data_dir, name, folder, inputs.settings.stream_batches)
+    return stream_table(inputs.spark, inputs.data_dir, name, folder, inputs.settings)
 
 
 def _follow_cohort(
@@ -154,9 +154,11 @@ def _follow_cohort(
 ) -> None:
     """Keep a table of a cohort's cells, and call ``after_batch`` with it and each batch's name."""
     rows, cohort = _feed(inputs, folder, "user_word_raw"), materialize(users_of(members))
-    # A stream cannot split a skewed join, so a large cohort has to wait until after the sum.
+    # A stream cannot split a skewed join, so a large cohort is matched exactly only after the sum.
     if is_small(cohort):
         rows, cohort = restrict(rows, cohort), None
+    else:
+        rows = prefilter(rows, cohort)
     cells = KeyedTable(inputs.spark, f"{folder}/cells", _CELL, _CELL_KEYS)
     stream = running_cells(rows, keywords, inputs.settings.min_count)
     run_stream(stream, cells, lambda batch: after_batch(cells, batch), cohort)
