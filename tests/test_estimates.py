@@ -5,7 +5,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import rows_of, run_sql, stored_sets
-from wordprint.operators.estimates import estimate_cuts, estimate_degrees
+from wordprint.operators.estimates import estimate_cuts, estimate_degrees, estimate_neighbours
 from wordprint.plans import graph, totals
 
 
@@ -45,6 +45,18 @@ def test_estimated_neighbours_are_nearly_as_similar_as_the_best(spark, tables):
     assert sum(row[3] for row in found) > 0.97 * best
 
 
+@pytest.mark.parametrize(("fewest", "most", "n_words"), [(3, 30, 60), (1, 40, 400)])
+def test_wordy_users_find_good_neighbours_too(spark, fewest, most, n_words):
+    random = np.random.default_rng(0)
+    sizes = random.integers(fewest, most, 1500, endpoint=True)
+    uses = random.random((1500, n_words)).argsort() < sizes[:, None]
+    sets = {user: set(map(str, np.flatnonzero(row))) for user, row in enumerate(uses)}
+    shared = uses.astype(float) @ uses.T
+    best = np.sort(shared / (sizes + sizes[:, None] - shared))[:, -11:-1].sum()
+    found = rows_of(estimate_neighbours(stored_sets(spark, sets), 10))
+    assert sum(row[3] for row in found) > 0.93 * best
+
+
 def test_cuts_are_exact_while_no_sampling_is_needed(spark, odd_tables):
     edges = brute_force.edges(brute_force.read_sets(odd_tables))
     assert_cuts_keep_their_share(rows_of(graph.approx_prune_cut(spark, odd_tables)), edges, 1e-6)

@@ -87,6 +87,11 @@ def test_tag_votes(graph, user_tags):
     assert_same_rows(rows_of(neighbours.vote_tags(graph, user_tags, 3)), expected)
 
 
+def test_a_graph_across_some_users_lists_no_other_pair(spark, user_tags):
+    across = user_graph(stored_sets(spark, SETS), across=user_tags)
+    assert rows_of(across.edges()) == [edge for edge in EDGES if len(TAGS.keys() & edge[:2]) == 1]
+
+
 def test_tag_propagation(graph, user_tags):
     users, matrix = brute_force.adjacency(EDGES, "sim")
     values = given = np.array([[tag in TAGS.get(user, ()) for tag in range(4)] for user in users])

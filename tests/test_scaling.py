@@ -1,5 +1,6 @@
 """The plans stay lean, and the paths meant for large inputs give the same results."""
 
+import re
 from operator import add
 
 import pytest
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, rows_of
 from wordprint import sizing
 from wordprint.operators import ranking, reduction
+from wordprint.operators.cohorts import prefilter
 from wordprint.operators.graph import with_word_users
+from wordprint.operators.skew import join_groups
 from wordprint.operators.totals import word_totals
 from wordprint.plans import examples, graph, quality, scoring
+from wordprint.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -84,6 +88,45 @@ def test_a_user_or_word_with_a_third_of_all_rows_is_split_over_tasks(spark, conf
         assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_a_cohort_too_large_to_broadcast_still_thins_the_rows_before_the_sum(
+    spark, monkeypatch, capsys
+):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 20_000)
+    counts = spark.range(50_000).selectExpr("xxhash64(id) user_id", "'a' word", "id message_count")
+    cohort = materialize(counts.where("message_count < 5000").select("user_id"))
+    assert not sizing.is_small(cohort)
+    assert 5000 <= prefilter(counts, cohort).count() < 6000
+    totals = word_totals(counts, cohort)
+    assert totals.count() == 5000
+    assert re.search(r"HashAggregate.*\n.*BroadcastHashJoin LeftSemi", plan_of(totals, capsys))
+
+
+@pytest.mark.parametrize("job", [graph.graph_vertices, graph.nearest_users])
+def test_pairs_of_users_are_reduced_before_any_shuffle(spark, large_tables, job):
+    def rows_shuffled(plan) -> list[int]:
+        if plan.nodeName().endswith("QueryStage"):
+            return rows_shuffled(plan.plan())
+        written = plan.metrics().get("shuffleRecordsWritten")
+        children = (plan.children().apply(at) for at in range(plan.children().size()))
+        own = [written.get().value()] if written.nonEmpty() else []
+        return sum(map(rows_shuffled, children), own)
+
+    result = job(spark, large_tables)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().executedPlan()
+    n_edges = graph.shared_word_counts(spark, large_tables).count()
+    assert 0 < max(rows_shuffled(plan)) < n_edges
+
+
+def test_a_hot_group_is_joined_in_slices_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(30_000, numPartitions=64).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    groups = materialize(rows.where("key <> 1").groupBy("key").agg(F.count("*").alias("n_rows")))
+    joined = join_groups(rows, groups, ["key"], "left")
+    assert rows_of(joined.groupBy("n_rows").count()) == [(None, 1), (1, 14_999), (15_000, 15_000)]
+    assert max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 7_000
+
+
 def test_a_collect_fails_rather_than_dropping_rows(spark):
     assert len(sizing.collect_bounded(spark.range(5), 5, "numbers")) == 5
     with pytest.raises(ValueError, match="at most 4 numbers"):

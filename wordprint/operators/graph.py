@@ -7,21 +7,23 @@ listing the pairs behind such words. They are spelled out, once each, only when
 
 from dataclasses import dataclass, replace
 from decimal import Decimal
+from math import ceil, sqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordprint.functions.expressions import jaccard_distance, jaccard_similarity
+from wordprint.operators.cohorts import users_of
 from wordprint.operators.pairs import (
-    TILE_ROWS,
+    PAIRS_PER_TASK,
     both_directions,
+    matches_in_tiles,
     member_pairs,
-    sized_join,
     tiled_join,
 )
 from wordprint.operators.totals import flag_words, users_per_word
-from wordprint.sizing import lookup_table
+from wordprint.sizing import lookup_table, task_count
 from wordprint.sources.scratch import materialize
 from wordprint.sources.tables import small_table
 
@@ -234,20 +236,22 @@ class UserGraph:
 
 
 def user_graph(
-    sets: DataFrame, common_users: int = COMMON_USERS, common_share: float = COMMON_SHARE
+    sets: DataFrame,
+    common_users: int = COMMON_USERS,
+    common_share: float = COMMON_SHARE,
+    across: DataFrame | None = None,
 ) -> UserGraph:
-    """Build the graph of ``word_sets``. The two limits change its cost, never its edges."""
+    """Build the graph of ``word_sets``. The two limits change its cost, never its edges.
+
+    With ``across``, only pairs of one of those users and one other user are listed as links, which
+    is enough for finding either's neighbours among the others.
+    """
     spark = sets.sparkSession
     usage = word_usage(sets)
     limit = max(common_users, common_share * usage.n_users)
     if usage.most_users <= limit:
-        if usage.most_users <= TILE_ROWS:
-            ends = _as_end(sets, "src"), _as_end(sets, "dst")
-            matches = sized_join(*ends, ["word"], usage.n_matches)
-        else:
-            matches = word_matches(sets, sets)
         return UserGraph(
-            links=_links(matches, group_weight=F.lit(0)),
+            links=_links(sets, usage.n_matches, F.lit(0), across),
             members=small_table(spark, "user_id long, group long"),
             group_links=small_table(spark, "src long, dst long, weight long, sim double"),
             n_groups=0,
@@ -263,9 +267,11 @@ def user_graph(
         .drop("is_common")
         .join(members.select("user_id", "common"), "user_id", "left")
     )
-    common_to_both = F.array_size(F.array_intersect("common_src", "common_dst"))
+    common_to_both = F.array_size(F.array_intersect("first.common", "second.common"))
+    rare_words = usage.words.where(F.col("n_users") <= limit)
+    (n_matches,) = rare_words.selectExpr("nvl(sum(n_users * (n_users - 1D)), 0)").first()
     return UserGraph(
-        links=_links(word_matches(rare_sets, rare_sets), F.coalesce(common_to_both, F.lit(0))),
+        links=_links(rare_sets, n_matches, F.coalesce(common_to_both, F.lit(0)), across),
         members=members.select("user_id", "group"),
         group_links=materialize(group_links.select("src", "dst", "weight", "sim")),
         n_groups=groups.count(),
@@ -299,10 +305,45 @@ def _group_members(common_sets: DataFrame) -> DataFrame:
     return users.join(lookup_table(groups), ["n_words", "common"])
 
 
-def _links(rare_matches: DataFrame, group_weight: Column) -> DataFrame:
+def _tile_matches(sets: DataFrame, n_matches: float, across: DataFrame | None) -> DataFrame:
+    """Return ``(tile, first, second)`` for each pair of users, once per word that they share.
+
+    Users are hashed into blocks, and a tile holds the words of two blocks. All matches of a pair
+    therefore arise in one task, which counts them and can reduce the pairs further with no shuffle.
+    """
+    n_tasks = task_count(sets.sparkSession, n_matches, PAIRS_PER_TASK)
+    n_blocks = ceil(sqrt(4 * n_tasks)) - 1
+    own, other = F.pmod(F.xxhash64("user_id"), n_blocks), F.col("other")
+    user = F.struct(*(name for name in sets.columns if name != "word"), "is_second")
+    is_first, is_second = own <= other, own >= other
+    if across is not None:
+        sets = sets.join(users_of(across).withColumn("side", F.lit(1)), "user_id", "left")
+        is_first, is_second = F.isnull("side"), F.isnotnull("side")
+    tile = F.when(is_first, own * n_blocks + other).otherwise(other * n_blocks + own)
+    entries = (
+        sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .withColumns({"tile": tile, "is_second": is_second})
+        .withColumns({"first": F.when(is_first, user), "second": F.when(is_second, user)})
+    )
+    matches = matches_in_tiles(entries, n_tasks)
+    return matches.where("NOT first.is_second OR first.user_id < second.user_id")
+
+
+def _links(
+    rare_sets: DataFrame, n_matches: float, group_weight: Column, across: DataFrame | None
+) -> DataFrame:
+    ends = "first.user_id", "second.user_id"
     return (
-        rare_matches.where("src < dst")
-        .groupBy("src", "dst", "n_src", "n_dst", group_weight.cast("long").alias("group_weight"))
+        _tile_matches(rare_sets, n_matches, across)
+        .groupBy(
+            "tile",
+            F.least(*ends).alias("src"),
+            F.greatest(*ends).alias("dst"),
+            # The similarity does not mind which size belongs to which end.
+            F.col("first.n_words").alias("n_src"),
+            F.col("second.n_words").alias("n_dst"),
+            group_weight.cast("long").alias("group_weight"),
+        )
         .count()
         .withColumn("weight", F.col("count") + F.col("group_weight"))
         .select(

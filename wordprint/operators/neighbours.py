@@ -14,6 +14,7 @@ from wordprint.operators.ranking import top_k
 from wordprint.operators.tiles import Vectors
 from wordprint.operators.walks import graph_walk
 from wordprint.sizing import lookup_table
+from wordprint.sources.scratch import release
 from wordprint.sources.tables import small_table
 
 
@@ -85,7 +86,9 @@ def propagate_tags(graph: UserGraph, user_tags: DataFrame, n_steps: int) -> Data
     labels = label_vectors(user_tags, tags).select("user_id", *columns)
     given = values = Vectors.from_rows(labels, walk.n_users).stored()
     for _ in range(n_steps):
-        values = walk.step(values, plus=[given])
+        previous, values = values, walk.step(values, plus=[given])
+        if previous is not given:
+            release(previous.blocks)
     rows = exclude(values.to_rows(), tagged)
     scores = rows.select("user_id", F.array(*rows.columns[1:]).alias("scores"))
     return per_class(scores, tags, score="scores").where("score > 0").drop("tag_index")

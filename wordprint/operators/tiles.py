@@ -6,7 +6,7 @@ pair of blocks that has entries, and the vectors as one row per block. A product
 the block and adds up the results. A hub's entries spread over a whole row of tiles.
 """
 
-import pickle
+import io
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
@@ -29,9 +29,9 @@ MIN_BLOCKS = 3
 FAN_IN = 64
 CHUNK_ENTRIES = 1_000_000
 
-# ``cells`` holds a pickled pair: sorted ids, and a matrix with a row for each of them.
+# ``cells`` holds two packed arrays: sorted ids, and a matrix with a row for each of them.
 _BLOCK_SCHEMA = "block int, part int, cells binary"
-# ``tile`` first holds a bundle of raw entries, and in the end a pickled sparse matrix with its ids.
+# ``tile`` first holds a bundle of raw entries, and in the end a packed sparse matrix with its ids.
 _TILE_SCHEMA = "row_block int, block int, tile binary"
 _TILE_COLUMNS = ["row_block", "block", "tile"]
 _ENTRY = np.dtype([("src", np.int64), ("dst", np.int64), ("value", np.float64)])
@@ -142,7 +142,7 @@ def concatenate(parts: Sequence[Vectors]) -> Vectors:
     """Put vectors that have the very same ids beside each other."""
 
     def join_up(key: tuple, siblings: pa.Table) -> pa.Table:
-        ids, values = zip(*map(pickle.loads, siblings.sort_by("place")["cells"].to_pylist()))
+        ids, values = zip(*map(_load_arrays, siblings.sort_by("place")["cells"].to_pylist()))
         return pa.table(_block_row(key[0].as_py(), 0, ids[0], np.hstack(values)))
 
     numbered = stack("place", {place: part.blocks for place, part in enumerate(parts)})
@@ -151,11 +151,26 @@ def concatenate(parts: Sequence[Vectors]) -> Vectors:
 
 
 def unpacked(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list]:
-    """Yield the given columns row by row, with packed ones unpickled."""
+    """Yield the given columns row by row, with packed ones as lists of arrays."""
     for batch in batches:
         for row in zip(*(batch[name] for name in columns)):
             values = (scalar.as_py() for scalar in row)
-            yield [pickle.loads(value) if isinstance(value, bytes) else value for value in values]
+            yield [_load_arrays(value) if isinstance(value, bytes) else value for value in values]
+
+
+def _save_arrays(*arrays: np.ndarray) -> bytes:
+    """Pack numeric arrays in NumPy's own format, which runs no code when it is read."""
+    packed = io.BytesIO()
+    for array in arrays:
+        np.save(packed, array, allow_pickle=False)
+    return packed.getvalue()
+
+
+def _load_arrays(packed: bytes) -> list[np.ndarray]:
+    stream, arrays = io.BytesIO(packed), []
+    while stream.tell() < len(packed):
+        arrays.append(np.load(stream, allow_pickle=False))
+    return arrays
 
 
 def _n_blocks(n_ids: int) -> int:
@@ -167,7 +182,7 @@ def _block_of(column: str, n_ids: int) -> Column:
 
 
 def _block_row(block: int, part: int, ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    cells = pickle.dumps((ids, values))
+    cells = _save_arrays(ids, values)
     return pa.record_batch({"block": np.int32([block]), "part": np.int32([part]), "cells": [cells]})
 
 
@@ -178,13 +193,13 @@ def _pack_tile(bundles: pa.Table) -> pa.Table:
     order = np.argsort(rows * len(column_ids) + columns)
     offsets = np.searchsorted(rows[order], np.arange(len(row_ids) + 1))
     sparse_rows = offsets, columns[order].astype(np.int32), entries["value"][order]
-    tile = pickle.dumps((row_ids, column_ids, *sparse_rows))
+    tile = _save_arrays(row_ids, column_ids, *sparse_rows)
     return bundles.drop_columns("tile").slice(0, 1).append_column("tile", [[tile]])
 
 
 def _add_siblings(key: tuple, siblings: pa.Table) -> pa.Table:
     # A fixed order makes the floating-point sum repeatable.
-    ids, values = zip(*map(pickle.loads, sorted(siblings["cells"].to_pylist())))
+    ids, values = zip(*map(_load_arrays, sorted(siblings["cells"].to_pylist())))
     ids, owners = np.unique(np.concatenate(ids), return_inverse=True)
     block, parent = (scalar.as_py() for scalar in key)
     return pa.table(_block_row(block, parent, ids, sum_by(owners, np.vstack(values), len(ids))))

@@ -200,7 +200,8 @@ def neighbour_tag_vote(
 ) -> DataFrame:
     """Suggest tags for untagged engaged users by a vote of their most similar tagged neighbours."""
     inputs = Inputs(spark, data_dir, settings)
-    return neighbours.vote_tags(inputs.graph, inputs.real_tags, settings.n_neighbours)
+    graph = user_graph(inputs.engaged_sets, across=inputs.real_tags)
+    return neighbours.vote_tags(graph, inputs.real_tags, settings.n_neighbours)
 
 
 NEIGHBOUR_TAG_VOTE_SQL = with_definitions("""
