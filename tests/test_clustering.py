@@ -2,14 +2,19 @@
 
 import json
 from collections import Counter
+from datetime import datetime
 from fractions import Fraction
-from itertools import combinations
+from functools import partial
+from itertools import combinations, pairwise, permutations
+from random import Random
 
 import numpy as np
 import pytest
 
 from tests import brute_force, made_up
 from tests.support import assert_same_rows, csv_lines, rows_of, run_sql, stored_sets
+from wordprint import Settings
+from wordprint.functions.assignment import best_assignment
 from wordprint.operators import tiles
 from wordprint.operators.agreement import compare_clusterings
 from wordprint.operators.communities import louvain
@@ -19,6 +24,7 @@ from wordprint.operators.spectral import leading_eigenvectors
 from wordprint.operators.walks import graph_walk, keyword_walk
 from wordprint.plans import clustering
 from wordprint.plans.definitions import with_definitions
+from wordprint.session import side_by_side
 from wordprint.sources.outputs import current_path
 from wordprint.sources.tables import small_table
 
@@ -129,7 +135,7 @@ def test_a_tiny_graph_has_fewer_eigenvalues_and_cannot_be_clustered(spark, tmp_p
         clustering.cluster_engaged_job(spark, data_dir)
 
 
-def test_kmeans_finds_a_tiny_cluster_among_far_more_points_than_it_samples(spark):
+def test_kmeans_finds_a_tiny_cluster_among_far_more_points_than_candidates(spark):
     centres = np.repeat([[0, 1], [1, 0], [-1, -1], [400, 400]], [9000, 3000, 1000, 2], axis=0)
     points = centres + np.random.default_rng(0).normal(scale=0.3, size=centres.shape)
     table = small_table(spark, "user_id long, x double, y double", zip(range(13_002), *points.T))
@@ -224,6 +230,79 @@ def test_communities_are_repeatable_and_see_past_a_word_that_everybody_uses(spar
     assert rows_of(louvain(stored_sets(spark, sets).repartition(5), seed=1)) == rows
 
 
+def test_communities_are_found_where_no_single_word_leads_to_them(spark):
+    def copies(word: str, count: int) -> set[str]:
+        return {f"{word}_{copy}" for copy in range(count)}
+
+    def random_graph(seed: int) -> list[set[str]]:
+        random = Random(seed)
+        words = [f"w{number}" for number in range(random.randint(4, 40))]
+        users = range(random.randint(6, 50))
+        return [{*random.choices(words, k=random.randint(1, 5))} for _ in users]
+
+    def check(graph: list[set[str]]) -> None:
+        sets = dict(enumerate(graph))
+        assert_good_communities(rows_of(louvain(stored_sets(spark, sets), seed=0)), sets)
+
+    graphs = [
+        [{f"r{user // 8}", f"c{user % 4}"} for user in range(64)],
+        [{f"r{user // 6}"} | copies(f"c{user % 6}_{user // 18}", 8) for user in range(36)],
+        [{f"t{user // 4}"} | copies(f"p{(user + 1) % 16 // 2}", 6) for user in range(16)],
+        [{"hub"} | copies(f"p{u // 2}", 20) if u < 4 else {f"q{u // 2}"} for u in range(16)],
+        *map(random_graph, range(4)),
+    ]
+    side_by_side(spark, (partial(check, graph) for graph in graphs))
+
+
+def test_every_level_of_the_hierarchy_is_settled_and_saved(spark, small_tables, settings):
+    rows = rows_of(clustering.louvain_hierarchy(spark, small_tables, settings))
+    tops = [(user, strength, own[-1], values[-1]) for user, strength, own, values in rows]
+    assert_good_communities(tops, brute_force.read_sets(small_tables))
+    _, matrix = dense_graph(small_tables, "weight")
+    levels, modularities = np.transpose([row[2] for row in rows]), rows[0][3]
+    assert levels[0].tolist() == list(range(len(rows))) and (np.diff(modularities) > 0).all()
+    assert modularities == pytest.approx([brute_force.modularity(matrix, own) for own in levels])
+
+    expected = []
+    for level, (parts, groups) in enumerate(pairwise(levels), start=1):
+        assert_numbered_by_first_user(groups.tolist(), groups.max() + 1)
+        shares = brute_force.contracted(matrix, parts) / matrix.sum()
+        ties = shares - np.outer(shares.sum(axis=1), shares.sum(axis=1))
+        np.fill_diagonal(ties, 0)
+        homes = np.eye(groups.max() + 1)[groups[np.unique(parts, return_index=True)[1]]]
+        assert 2 * ((ties @ homes).max(axis=1) - (ties @ homes * homes).sum(axis=1)).max() <= 1e-4
+        weights = brute_force.contracted(matrix, groups)
+        weights = np.triu(weights) - np.diag(np.diag(weights)) / 2
+        expected += [(level, *ends, weights[*ends]) for ends in np.argwhere(weights)]
+    saved = current_path(spark, f"{settings.output_dir}/communities/graphs")
+    assert rows_of(spark.read.parquet(saved)) == expected
+
+
+def test_the_best_assignment_is_found():
+    for gains in np.random.default_rng(0).integers(9, size=(100, 5, 5)):
+        columns = best_assignment(gains)
+        best = max(gains[range(5), order].sum() for order in permutations(range(5)))
+        assert sorted(columns) == list(range(5)) and gains[range(5), columns].sum() == best
+
+
+def test_tracked_clusters_keep_their_numbers_when_users_move_join_and_leave(spark, tmp_path):
+    june = datetime(2025, 6, 1)
+    counts = [(user, "abc"[(user - 1) // 4], 5) for user in range(1, 13)]
+    counts += [(0, "c", 5, june), (1, "a", -1, june), (1, "b", 5, june), (12, "c", -5, june)]
+    data_dir = made_up.write_tables(
+        tmp_path,
+        user_word_raw=counts,
+        curated_keywords=zip("abc"),
+        **made_up.engaged_rows(range(13)),
+    )
+    assert rows_of(clustering.track_clusters_job(spark, data_dir, Settings(n_clusters=3))) == [
+        (0, "new", None, 2),
+        (1, "both", 0, 1),
+        *((user, "both", (user - 1) // 4, (user - 1) // 4) for user in range(2, 12)),
+        (12, "old", 2, None),
+    ]
+
+
 def test_users_without_edges_form_no_community(spark):
     assert rows_of(louvain(stored_sets(spark, {1: {"a"}, 2: {"b"}}), seed=0)) == []
 

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordprint.functions.expressions import is_predicted
-from wordprint.operators.agreement import compare_clusterings
+from wordprint.operators.agreement import carry_numbers, compare_clusterings
 from wordprint.operators.cohorts import restrict
-from wordprint.operators.communities import louvain
+from wordprint.operators.communities import contracted_graphs, louvain, louvain_levels
 from wordprint.operators.components import connected_components
 from wordprint.operators.density import dbscan
 from wordprint.operators.graph import user_graph, word_sets
 from wordprint.operators.keywords import cluster_sizes, nearest_clusters, typical_words
 from wordprint.operators.labels import per_class
+from wordprint.operators.ranking import number_groups
 from wordprint.operators.spectral import leading_eigenvectors, spectral_clusters
+from wordprint.operators.totals import keyword_totals, min_count_filter
 from wordprint.operators.unions import stack
 from wordprint.operators.walks import RandomWalk, graph_walk, keyword_walk
 from wordprint.plans.definitions import with_definitions
@@ -34,6 +36,8 @@ from wordprint.sources.tables import small_table
 EXTRA_EIGENVALUES = 2
 CONCEPT_WORDS = 5
 AGREEMENT_SEEDS = 2
+# On each level of the hierarchy, no single move may be left that gains more modularity than this.
+MAX_MOVE_GAIN = 1e-4
 
 
 def save_clusters(run: Run, inputs: Inputs) -> DataFrame:
@@ -57,6 +61,37 @@ def cluster_engaged_job(
         return save_clusters(run, Inputs(spark, data_dir, settings).with_keyword_file(run))
 
 
+def track_clusters_job(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Cluster the users before ``batch_start`` and now, to show who stayed, moved, joined or left.
+
+    The new clusters take over the old numbers such that as many users as possible keep theirs.
+    """
+    inputs = Inputs(spark, data_dir, settings)
+
+    def old_clusters() -> DataFrame:
+        is_old = F.col("counted_at") < F.lit(settings.batch_start).cast("timestamp_ntz")
+        rows = inputs.word_counts.where(is_old | F.isnull("counted_at"))
+        totals = keyword_totals(rows, inputs.keywords, inputs.engaged)
+        graph = user_graph(word_sets(min_count_filter(totals, settings.min_count)))
+        return _clusters(graph_walk(graph, settings.affinity), settings)
+
+    def new_clusters() -> DataFrame:
+        fresh = materialize(_clusters(inputs.walk, settings))
+        return carry_numbers(old, fresh, settings.n_clusters)
+
+    with job_run(spark, "tracked_clusters", data_dir, settings) as run:
+        old = run.table("old_clusters", old_clusters)
+        new = run.table("new_clusters", new_clusters)
+    presence = "if(old_cluster IS NULL, 'new', if(new_cluster IS NULL, 'old', 'both')) AS presence"
+    return (
+        old.toDF("user_id", "old_cluster")
+        .join(new.toDF("user_id", "new_cluster"), "user_id", "full")
+        .selectExpr("user_id", presence, "old_cluster", "new_cluster")
+    )
+
+
 def similarity_weighted_clusters(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -167,7 +202,30 @@ def louvain_communities(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split the engaged users into as many communities as give a high modularity."""
-    return louvain(Inputs(spark, data_dir, settings).engaged_sets, settings.seed)
+    sets = Inputs(spark, data_dir, settings).engaged_sets
+    return louvain(sets, settings.seed, settings.louvain_starts)
+
+
+def louvain_hierarchy(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give each user's community at every level, from single users up; save each level's graph."""
+    inputs = Inputs(spark, data_dir, settings)
+
+    def compute() -> DataFrame:
+        levels = louvain_levels(sets, settings.seed, settings.louvain_starts, MAX_MOVE_GAIN)
+        users = materialize(levels.users)
+        columns = users.columns[2:]
+        for column in columns:
+            users = number_groups(users, column)
+        lists = {"communities": F.array(*columns), "modularities": F.lit(levels.modularities)}
+        return users.withColumns(lists).drop(*columns)
+
+    with job_run(spark, "communities", data_dir, settings) as run:
+        sets = run.table("word_sets", lambda: inputs.engaged_sets)
+        users = run.table("levels", compute)
+        run.table("graphs", partial(contracted_graphs, sets, users))
+    return users
 
 
 def dbscan_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -227,7 +285,8 @@ def cluster_method_agreement(
     sets = inputs.engaged_sets
 
     def communities(seed: int) -> DataFrame:
-        return louvain(sets, seed).withColumnRenamed("community", "cluster")
+        users = louvain(sets, seed, settings.louvain_starts)
+        return users.withColumnRenamed("community", "cluster")
 
     methods = {"density": partial(dbscan, sets, settings.eps, settings.min_samples)}
     for seed in range(settings.seed, settings.seed + AGREEMENT_SEEDS):
