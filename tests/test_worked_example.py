@@ -83,10 +83,9 @@ def test_a_score_on_the_threshold_is_predicted(spark, second_users_label, expect
 
 
 def test_ratios_are_rounded_half_to_even(spark):
-    assert spark.range(1).select(two_places(F.lit(1 / 8)), two_places(F.lit(3 / 8))).first() == (
-        0.12,
-        0.38,
-    )
+    ratios = {1 / 8: 0.12, 3 / 8: 0.38, 23 / 40: 0.58, 109 / 200: 0.54, 2 / 3: 0.67}
+    rounded = spark.range(1).select(*(two_places(F.lit(ratio)) for ratio in ratios)).first()
+    assert list(rounded) == list(ratios.values())
 
 
 def test_folding_ignores_the_locale_and_keeps_leading_spaces(spark):

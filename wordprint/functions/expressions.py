@@ -38,8 +38,8 @@ def cross_entropy(score: Column, label: Column) -> Column:
 
 
 def two_places(ratio: Column) -> Column:
-    """Round to hundredths, half to even."""
-    return F.rint(ratio * 100) / 100
+    """Round to hundredths, half to even, in decimal: 23 / 40 is a tie, though no double is."""
+    return F.bround(ratio.cast("decimal(38, 20)"), 2).cast("double")
 
 
 def fold_word(word: Column) -> Column:

@@ -73,9 +73,9 @@ PRECISION_RECALL_SQL = with_definitions("""
            count(*) FILTER (tag_rows BETWEEN 1 AND most AND score >= 0.4) AS true_positive,
            count(*) FILTER (tag_rows BETWEEN 1 AND most) AS actual_positive,
            count(*) FILTER (score >= 0.4) AS predicted_positive,
-           round_even(true_positive / nullif(predicted_positive, 0) * 100, 0) / 100
+           round_even(100 * true_positive / nullif(predicted_positive, 0), 0) / 100
                AS micro_precision,
-           round_even(true_positive / nullif(actual_positive, 0) * 100, 0) / 100 AS micro_recall
+           round_even(100 * true_positive / nullif(actual_positive, 0), 0) / 100 AS micro_recall
     FROM (VALUES ('binary', 'infinity'::DOUBLE), ('summed', 1)) modes(label_mode, most)
     LEFT JOIN labeled_scores ON true GROUP BY label_mode
 """)
