@@ -8,12 +8,14 @@ import pytest
 
 from tests import made_up
 from tests.support import Interrupted, assert_matches_sql, csv_lines, interrupt, rows_of
-from wordprint.plans import clustering, examples, graph, refresh, scoring
+from wordprint import DEFAULTS
+from wordprint.plans import clustering, examples, graph, publishing, refresh, scoring
+from wordprint.plans.definitions import with_definitions
 from wordprint.plans.inputs import Inputs
 from wordprint.sources.csv_files import edge_list
 from wordprint.sources.keyed_table import KeyedTable
 from wordprint.sources.outputs import Output, current_path, job_run
-from wordprint.sources.scratch import materialize, shared_folder
+from wordprint.sources.scratch import materialize, release, shared_folder
 from wordprint.sources.tables import small_table
 
 
@@ -35,8 +37,10 @@ def test_a_half_written_version_is_never_current(spark, tmp_path):
     with pytest.raises(Interrupted):
         output.publish("second", lambda path: interrupt(write_text("half")(path)))
     assert read_text(output.current().path) == "whole"
+    assert (tmp_path / "CURRENT").read_text() == "v000001\n"
     output.publish("with/odd label", write_text("new"))
     assert (output.current().label, read_text(output.current().path)) == ("with/odd label", "new")
+    assert (tmp_path / "CURRENT").read_text() == "v000003\n"
 
 
 @pytest.mark.parametrize(
@@ -49,6 +53,42 @@ def test_only_an_unchanged_run_is_continued(spark, settings, change, expected):
         assert read_text(run.stage("first", write_text("new"))) == expected
 
 
+# These addresses and passwords are made up.
+@pytest.mark.parametrize(
+    ("url", "expected"), [("jdbc:x://one;password=b", "old"), ("jdbc:x://two;password=a", "new")]
+)
+def test_a_run_is_continued_with_a_new_login_but_not_a_new_database(spark, settings, url, expected):
+    def reading(url: str):
+        return replace(settings, databases={"user_tags": {"url": url, "dbtable": "tags"}})
+
+    with pytest.raises(Interrupted):
+        with job_run(spark, "job", "data", reading("jdbc:x://one;password=a")) as run:
+            interrupt(run.stage("first", write_text("old")))
+    with job_run(spark, "job", "data", reading(url)) as run:
+        assert read_text(run.stage("first", write_text("new"))) == expected
+
+
+def test_published_results_are_found_by_a_pointer_and_outlast_a_stopped_run(
+    spark, odd_tables, tmp_path, monkeypatch
+):
+    settings = replace(DEFAULTS, publish_dir=str(tmp_path))
+    profiles = publishing.publish_results_job(spark, odd_tables, settings)
+    expected = with_definitions(f"""
+        SELECT user_id, len(indices) AS n_words, tag_ids, linked IS NOT NULL AS clustered
+        FROM scoring_vectors JOIN ({scoring.PREDICTED_TAGS_SQL}) USING (user_id)
+        FULL JOIN (SELECT DISTINCT user_id, 1 AS linked FROM neighbours) USING (user_id)""")
+    columns = "user_id", "n_words", "tag_ids", "cluster IS NOT NULL AS clustered"
+    assert_matches_sql(profiles.selectExpr(*columns), odd_tables, expected)
+
+    monkeypatch.setattr(publishing, "_clustering", interrupt)
+    with pytest.raises(Interrupted):
+        publishing.publish_results_job(spark, odd_tables, settings)
+    current = tmp_path / (tmp_path / "CURRENT").read_text().strip()
+    assert {(part.parent.name, part.suffix) for part in current.glob("*/part-*")} == {
+        (name, ".csv") for name in ("matrix", "scores", "vocabulary", "tag_map", "clusters")
+    }
+
+
 def test_a_rerun_replaces_the_extract_and_uses_the_keyword_file(spark, tmp_path, settings):
     data_dir = made_up.write_tables(
         tmp_path,
@@ -131,6 +171,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/source")
+    source = spark.read.parquet(f"{tmp_path}/source")
+    stored = materialize(source)
+    folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
+    release(source, stored.select("id"))
+    assert folder.exists()
+    release(stored)
+    assert not folder.exists() and source.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)

@@ -21,6 +21,7 @@ from tests.support import (
 from wordprint import DEFAULTS
 from wordprint.functions.arrays import fixed_chunks
 from wordprint.functions.network import Network, sigmoid
+from wordprint.operators import logistic
 from wordprint.operators import training as training_operators
 from wordprint.operators.sampling import with_folds, with_split
 from wordprint.operators.scoring import predict_scores
@@ -63,9 +64,9 @@ def report(spark, settings, name: str) -> list[dict[str, float]]:
     return [dict(zip(header, map(float, line))) for line in lines]
 
 
-@pytest.mark.parametrize("shard_size", [1000, 100])
-def test_a_separable_rule_is_learned_on_one_shard_or_several(spark, shard_size):
-    settings = replace(DEFAULTS, batch_size=4, learning_rate=0.01, shard_size=shard_size)
+@pytest.mark.parametrize("n_shards", [1, 3])
+def test_a_separable_rule_is_learned_on_one_shard_or_several(spark, n_shards):
+    settings = replace(DEFAULTS, batch_size=4, learning_rate=0.01, n_shards=n_shards)
     seen = bit_examples(spark, [user for user in range(512) if user % 5])
     network = train_classifier(seen, Network.untrained((9, 16, 12, 3), 0), settings)
     unseen = predict_scores(bit_examples(spark, range(0, 512, 5)), network, ["labels"]).toPandas()
@@ -73,7 +74,7 @@ def test_a_separable_rule_is_learned_on_one_shard_or_several(spark, shard_size):
 
 
 def test_weights_do_not_depend_on_the_order_or_partitioning_of_examples(spark):
-    settings, start = replace(DEFAULTS, epochs=2, shard_size=100), Network.untrained((9, 4, 3), 0)
+    settings, start = replace(DEFAULTS, epochs=2, n_shards=3), Network.untrained((9, 4, 3), 0)
     first = train_classifier(bit_examples(spark, range(512)).coalesce(1), start, settings)
     second = train_classifier(bit_examples(spark, range(511, -1, -1)), start, settings)
     assert np.array_equal(first.parameters, second.parameters)
@@ -87,7 +88,7 @@ def test_a_shard_that_is_lost_halfway_is_trained_again_alike(spark, monkeypatch)
             if TaskContext.get().attemptNumber() == 0:
                 raise OSError("The task is lost")
 
-    settings, start = replace(DEFAULTS, epochs=2, shard_size=100), Network.untrained((9, 4, 3), 0)
+    settings, start = replace(DEFAULTS, epochs=2, n_shards=3), Network.untrained((9, 4, 3), 0)
     undisturbed = train_classifier(bit_examples(spark, range(512)), start, settings)
     monkeypatch.setattr(training_operators, "fixed_chunks", failing_once)
     retried = train_classifier(bit_examples(spark, range(512)), start, settings)
@@ -191,6 +192,63 @@ def test_a_resumed_run_repeats_no_epoch_and_learns_the_same(spark, odd_tables, c
     assert (losses.loss.diff().dropna() < 0).all()
 
 
+@pytest.mark.parametrize(
+    ("job", "step"),
+    [
+        (training.train_and_test_job, "write_report"),
+        (training.resume_training, "load_training_state"),
+    ],
+    ids=["trial", "resumed"],
+)
+def test_a_restart_keeps_its_examples_when_keywords_and_users_have_changed(
+    spark, tmp_path, settings, monkeypatch, job, step
+):
+    def write_tables(users: range, words: str) -> str:
+        return made_up.write_tables(
+            tmp_path,
+            user_word_raw=[(user, "abc"[user % 3], 5) for user in users],
+            user_tags=[(user, made_up.TOPIC_TAGS[user % 3]) for user in users],
+            curated_keywords=zip(words),
+        )
+
+    data_dir, settings = write_tables(range(60), "bc"), replace(settings, epochs=2)
+    unbroken = rows_of(job(spark, data_dir, settings))
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(training, step, interrupt)
+        job(spark, data_dir, settings)
+    write_tables(range(30, 100), "ab")
+    assert_same_rows(rows_of(job(spark, data_dir, settings)), unbroken)
+
+
+@pytest.mark.parametrize(("learning_rate", "threshold", "wins"), [(0.02, 0.4, True), (0, 2, False)])
+def test_only_a_better_model_is_released(spark, tmp_path, settings, learning_rate, threshold, wins):
+    data_dir = made_up.write_tables(
+        tmp_path,
+        user_word_raw=[(user, "abc"[user % 3], 5) for user in range(90)],
+        user_tags=[(user, made_up.TOPIC_TAGS[user % 3]) for user in range(90)],
+        curated_keywords=zip("abc"),
+        **made_up.model_rows(["a", "b"]),
+    )
+    settings = replace(settings, epochs=2, batch_size=2, label_threshold=threshold)
+    settings = replace(settings, learning_rate=learning_rate)
+    result = training.promote_model_job(spark, data_dir, settings)
+    assert rows_of(result.groupBy("split", "promoted").count()) == [
+        ("test", wins, 18 * 2),
+        ("train", wins, 72 * 2),
+    ]
+    old = "SELECT user_id, tag_id, score AS old_score FROM labeled_scores WHERE tag_id <= 8000000"
+    known = result.where("user_id % 3 < 2").select("user_id", "tag_id", "old_score")
+    assert_matches_sql(known, data_dir, with_definitions(old))
+    released = SavedModel(spark, current_path(spark, f"{settings.output_dir}/promotion/release"))
+    assert released.words == list("abc" if wins else "ab")
+
+
+def test_an_unfinished_linear_fit_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        logistic.fit_logistic(bit_examples(spark, range(512)), 9, 3, penalty=0.005)
+
+
 def test_scoring_needs_only_the_saved_model(spark, odd_tables, settings, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         patch.setattr(scoring, "write_scores", interrupt)

@@ -17,6 +17,7 @@ from wordprint.plans import (
     graph,
     keywords,
     merges,
+    publishing,
     quality,
     refresh,
     scoring,
@@ -43,6 +44,7 @@ JOB_MODULES = (
     quality,
     graph,
     clustering,
+    publishing,
     merges,
     streams,
 )

@@ -1,5 +1,6 @@
 """The training examples and their parts: features, labels, splits and the saved extract."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,11 @@ from wordprint.sources.csv_files import TAG_MAP, TAG_ROWS, VOCABULARY
 from wordprint.sources.models import write_tag_map, write_vocabulary
 from wordprint.sources.outputs import Run, job_run
 from wordprint.sources.scratch import materialize
+from wordprint.sources.tables import small_table
 from wordprint.sources.wide_matrix import read_feature_matrix, write_feature_matrix
 
+_CODING = "words array<string>, tags array<long>"
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -57,6 +61,28 @@ class Examples:
         labels = label_vectors(tag_rows, tags).select("user_id", "labels")
         return cls(vectors.join(labels, "user_id"), words, tags)
 
+    @classmethod
+    def of_run(cls, run: Run, build: Callable[[], "Examples"]) -> "Examples":
+        """Save the examples with their words and tags as one stage of a run, and read them back.
+
+        A restarted run thus goes on with the examples that it began with, whatever has become of
+        its sources since.
+        """
+
+        def write(path: str) -> None:
+            examples = build()
+            examples.rows.write.parquet(f"{path}/rows")
+            coding = small_table(run.spark, _CODING, [(examples.words, examples.tags)])
+            coding.write.parquet(f"{path}/coding")
+
+        path = run.stage("examples", write)
+        (coding,) = run.spark.read.schema(_CODING).parquet(f"{path}/coding").collect()
+        return cls(run.spark.read.parquet(f"{path}/rows"), *coding)
+
+    def split(self, share: float, seed: int) -> "Examples":
+        """Add each row's ``split``, with the given share to train on."""
+        return replace(self, rows=with_split(self.rows, share, seed))
+
     def stored(self) -> "Examples":
         return replace(self, rows=materialize(self.rows))
 
@@ -64,10 +90,11 @@ class Examples:
 def save_extract(run: Run, inputs: Inputs) -> tuple[str, str]:
     """Write the labeled users' wide matrix and their tag rows; return the two paths."""
     inputs = inputs.with_keyword_file(run)
-    return (
-        run.stage("matrix", lambda path: write_feature_matrix(*_training_vectors(inputs), path)),
-        _save_tag_rows(run, inputs),
-    )
+
+    def write_matrix(path: str) -> None:
+        write_feature_matrix(*_training_vectors(inputs), path, inputs.settings.matrix_compression)
+
+    return run.stage("matrix", write_matrix), _save_tag_rows(run, inputs)
 
 
 def training_features(

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordprint.functions.expressions import is_predicted, threshold_scores
+from wordprint.operators.cohorts import summarize_cohort
 from wordprint.operators.features import dense_vectors, index_words, name_words
+from wordprint.operators.history import counted_months, monthly_vectors, tag_spells
 from wordprint.operators.labels import per_class, tag_array
 from wordprint.operators.ranking import top_k
 from wordprint.operators.scoring import predict_scores, strongest_words
@@ -177,6 +179,64 @@ PREDICTED_TAGS_SQL = with_definitions("""
 """)
 
 
+def tag_history_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Score the unlabeled users as of every month's end, and save when each held which tag.
+
+    A spell runs from its first month to the first counted month after it, or is still open.
+    """
+    inputs = Inputs(spark, data_dir, settings)
+
+    def compute() -> DataFrame:
+        model, months = inputs.model, counted_months(inputs.word_counts)
+        vectors = summarize_cohort(
+            inputs.word_counts,
+            inputs.unlabeled,
+            lambda rows: monthly_vectors(rows, model.words, months, settings.min_count),
+        )
+        scored = predict_scores(vectors, model.network, keep=["period"])
+        cells = per_class(scored, model.tags, score="scores")
+        held = cells.where(is_predicted(F.col("score"), settings.label_threshold))
+        return tag_spells(held, months)
+
+    with job_run(spark, "tag_history", data_dir, settings) as run:
+        return run.table("spells", compute)
+
+
+TAG_SPELLS_SQL = with_definitions("""
+    WITH months AS (
+        SELECT month, lead(month) OVER (ORDER BY month) AS next_month,
+               row_number() OVER (ORDER BY month) AS place
+        FROM (SELECT DISTINCT date_trunc('month', counted_at)::DATE AS month FROM user_word_raw)
+        WHERE month IS NOT NULL),
+    then_0 AS (
+        SELECT user_id, place, input, sum(message_count) AS value
+        FROM complete_rows SEMI JOIN unlabeled USING (user_id)
+        JOIN (SELECT word, row_number() OVER (ORDER BY word) - 1 AS input FROM model_keywords)
+        USING (word)
+        JOIN months ON coalesce(date_trunc('month', counted_at) <= month, true)
+        GROUP BY ALL HAVING value >= 5),
+    then_1 AS (
+        SELECT user_id, place, unit AS input, bias + sum(weight * value) AS value
+        FROM then_0 JOIN connections USING (input) WHERE layer = 1
+        GROUP BY user_id, place, unit, bias),
+    then_2 AS (
+        SELECT user_id, place, unit AS input, bias + sum(weight * greatest(value, 0)) AS value
+        FROM then_1 JOIN connections USING (input) WHERE layer = 2
+        GROUP BY user_id, place, unit, bias),
+    then_3 AS (
+        SELECT user_id, place, unit AS tag_index, bias + sum(weight * greatest(value, 0)) AS logit
+        FROM then_2 JOIN connections USING (input) WHERE layer = 3
+        GROUP BY user_id, place, unit, bias),
+    held AS (
+        SELECT *, place - row_number() OVER (PARTITION BY user_id, tag_id ORDER BY place) AS spell
+        FROM (SELECT *, 1 / (1 + exp(least(-logit, 700))) AS score FROM then_3)
+        JOIN model_tags USING (tag_index) JOIN months USING (place) WHERE score >= 0.4)
+    SELECT user_id, tag_id, min(month) AS valid_from, last(next_month ORDER BY place) AS valid_to,
+           max(score) AS peak_score
+    FROM held GROUP BY user_id, tag_id, spell
+""")
+
+
 def top_users_per_tag(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -234,6 +294,7 @@ KEYWORD_CONTRIBUTIONS_SQL = with_definitions("""
 
 def _save_matrix(run: Run, inputs: Inputs) -> str:
     def write(path: str) -> None:
-        write_feature_matrix(inputs.model_vectors(inputs.unlabeled), inputs.model.words, path)
+        vectors = inputs.model_vectors(inputs.unlabeled)
+        write_feature_matrix(vectors, inputs.model.words, path, inputs.settings.matrix_compression)
 
     return run.stage("matrix", write)

@@ -5,9 +5,10 @@ An output is a folder of numbered versions. A version counts only once its marke
     scores/v000001/part-*.csv
     scores/v000001.done-<label>
     scores/v000002/part-*.csv       still being written, or abandoned
+    scores/CURRENT                  the line "v000001", for readers without this library
 
 Readers get the newest marked version, so a rerun replaces the files in one step and a crash leaves
-the earlier ones whole. Nothing is overwritten or deleted. An output has one writer at a time.
+the earlier ones whole. No version is overwritten or deleted. An output has one writer at a time.
 """
 
 import hashlib
@@ -27,6 +28,8 @@ from wordprint.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
+POINTER = "CURRENT"
+_LOGIN = re.compile(r"(?i)\b(?:user|password|pwd)=[^;&]*|(?<=//)[^/@]*@")
 _ENTRY = re.compile(r"(?P<folder>v(?P<number>\d+))(?:\.done-(?P<label>.*))?")
 
 
@@ -57,10 +60,13 @@ class Output:
     def publish(self, label: str, write: Callable[[str], object] | None = None) -> str:
         """Have ``write`` fill a new version, make that the current one, and return its path."""
         number = max((int(entry["number"]) for entry in self._entries()), default=0) + 1
-        path = f"{self.folder}/v{number:06d}"
+        name = f"v{number:06d}"
+        path = f"{self.folder}/{name}"
         if write:
             write(path)
         files.create_marker(self.spark, f"{path}.done-{quote(label, safe='')}")
+        if write:
+            files.write_text(self.spark, f"{self.folder}/{POINTER}", f"{name}\n")
         return path
 
     def _entries(self) -> list[re.Match]:
@@ -108,7 +114,11 @@ def job_run(spark: SparkSession, job: str, data_dir: str, settings: Settings) ->
     """Continue the job's interrupted run if it had the same sources and settings, or start one."""
     folder = job_folder(spark, job, settings)
     history = Output(spark, f"{folder}/_runs")
-    identity = repr((data_dir, replace(settings, resume=True)))
+    databases = sorted(
+        (table, _LOGIN.sub("", options["url"]), options["dbtable"])
+        for table, options in settings.databases.items()
+    )
+    identity = repr((data_dir, databases, replace(settings, resume=True)))
     fingerprint = hashlib.sha256(identity.encode()).hexdigest()[:12]
     last = history.current()
     if settings.resume and last and last.label.startswith(fingerprint):
