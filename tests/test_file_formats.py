@@ -5,6 +5,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.support import csv_lines, rows_of
@@ -58,18 +59,17 @@ def test_the_matrix_is_ordinary_csv_by_ascending_user(spark, tmp_path, monkeypat
     path = tmp_path / "matrix"
     write_feature_matrix(small_table(spark, VECTORS, rows[::-1]), WORDS, str(path))
 
-    assert len(list(path.glob("part-*"))) > 1
+    assert len(list(path.glob("part-*.csv"))) > 1
     lines = [[str(user), *map(str, row)] for user, row in zip(users, dense)]
     assert csv_lines(path) == (["UserID", *WORDS], lines)
     vectors, words = read_feature_matrix(spark, str(path))
     assert (rows_of(vectors), words) == (rows, WORDS)
 
 
-def test_a_very_wide_matrix_survives_compression(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(wide_matrix, "PLAIN_BYTES", 100_000)
+def test_a_very_wide_matrix_survives_compression(spark, tmp_path):
     words = [f"word\n{number:05}" for number in range(30_000)]
     rows = [(1, [29_999], [5]), (2, list(range(0, 30_000, 10)), [7] * 3000)]
-    write_feature_matrix(small_table(spark, VECTORS, rows), words, str(tmp_path / "matrix"))
+    write_feature_matrix(small_table(spark, VECTORS, rows), words, str(tmp_path / "matrix"), "gzip")
     vectors, header = read_feature_matrix(spark, str(tmp_path / "matrix"))
     assert (rows_of(vectors), header) == (rows, words)
     assert {part.suffix for part in tmp_path.glob("matrix/part-*")} == {".gz"}
@@ -134,6 +134,20 @@ def test_ranges_of_time_read_every_row_once(spark, days):
         assert rows_of(read_database(spark, options).select("user_id")) == [r[:1] for r in rows]
 
 
+def test_connections_share_low_ids_and_a_huge_account_evenly(spark):
+    rows = spark.range(6000).selectExpr(
+        "CASE id % 6 WHEN 0 THEN id WHEN 1 THEN NULL WHEN 2 THEN -(id << 45) ELSE 77 END user_id",
+        "nullif(xxhash64(id) % 4, 0) AS message_count",
+        "timestamp_ntz '2025-01-01' + make_interval(0, 0, 0, 0, int(id * 0.7)) AS counted_at",
+    )
+    with embedded_database(spark) as url:
+        options = {**copy_to_database(rows.coalesce(1), url, "counts"), "numPartitions": "32"}
+        read = read_database(spark, options).drop("counted_at")
+        assert rows_of(read) == rows_of(rows.drop("counted_at"))
+        sizes = read.groupBy(F.spark_partition_id()).count().collect()
+    assert max(n_rows for _, n_rows in sizes) < 2 * 6000 / 32
+
+
 def test_word_counts_and_tags_come_from_the_databases_in_the_settings(spark, settings):
     big, long_word = 2**63 - 1, "\U0001f33e" * 20_000
     counts = [(big, "a", 2), (big, "a", 2), (big, "A", 1), (big, "a ", None), (big, None, 3)]

@@ -6,7 +6,7 @@ columns differently, ``dbtable`` can be a subquery that renames them.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from functools import partial, reduce
 from uuid import uuid4
 
@@ -21,19 +21,50 @@ from wordprint.sources.scratch import is_local
 MAX_CONNECTIONS = 32
 FETCH_ROWS = 10_000
 MIN_SHARD_ROWS = 20_000
+# Small enough that sums of its squares fit a 32-bit integer.
+_PRIME = 1009
 # Derby reports a database that it has dropped as an exception with this SQL state.
 _DERBY_DROPPED = "08006"
 
 
 def read_database(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-    """Read a table over several connections, each of which takes one range of a column.
+    """Read a table over several connections, which between them return every row exactly once.
 
-    The outer ranges are open and the first takes the nulls, so every row is read exactly once.
-    The column is ``user_id`` unless ``partitionColumn`` names one that spreads the rows better.
+    The database deals its rows by arithmetic on their values, so neither clustered ids nor one huge
+    account weigh on a connection. That makes each connection scan the table. If an indexed column
+    spreads the rows evenly, name it as ``partitionColumn``, and each takes one range of it instead.
     """
     n_connections = min(MAX_CONNECTIONS, spark.sparkContext.defaultParallelism)
     options = {"numPartitions": n_connections, "fetchsize": FETCH_ROWS, **options}
-    column = options.pop("partitionColumn", "user_id")
+    if "partitionColumn" in options:
+        return _read_ranges(spark, options)
+    n_connections = int(options["numPartitions"])
+    share = f"{{fn MOD({_lot(_load(spark, options))}, {n_connections})}}"
+    predicates = [f"{share} = {number}" for number in range(n_connections)]
+    properties = {name: str(value) for name, value in options.items()}
+    url, table = properties.pop("url"), properties.pop("dbtable")
+    rows = spark.read.jdbc(url, table, predicates=predicates, properties=properties)
+    return rows.toDF(*map(str.lower, rows.columns))
+
+
+def _lot(rows: DataFrame) -> str:
+    """A number that a database can compute for each row, in JDBC's portable function syntax."""
+    has_time = any(kind.startswith("timestamp") for _, kind in rows.dtypes)
+    parts = []
+    for name, kind in rows.dtypes:
+        if kind in ("int", "bigint") or kind.startswith("decimal") and kind.endswith(",0)"):
+            parts.append(f"MOD({name}, {_PRIME})")
+        elif kind.startswith("timestamp"):
+            parts += [f"HOUR({name})", f"MONTH({name})"]
+        elif kind == "string" and not has_time:
+            parts.append(f"LENGTH({name})")
+    terms = (f"{31**at % _PRIME} * COALESCE({{fn {part}}}, 0)" for at, part in enumerate(parts))
+    return f"ABS({{fn MOD({' + '.join(['0', *terms])}, {_PRIME})}})"
+
+
+def _read_ranges(spark: SparkSession, options: dict[str, object]) -> DataFrame:
+    """The outer ranges are open and the first takes the nulls, so no row is left out."""
+    column = options.pop("partitionColumn")
     if "lowerBound" not in options:
         query = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {options['dbtable']}"
         bounds = _load(spark, {**options, "dbtable": f"({query}) bounds"})
@@ -60,10 +91,26 @@ def embedded_copy(rows: DataFrame) -> Iterator[DataFrame]:
             partial(copy_to_database, rows.where(shard_of_row == shard).coalesce(1), url, "shard")
             for shard, url in enumerate(urls)
         )
-        shards = [_load(spark, options) for options in side_by_side(spark, copying)]
+        share = {"numPartitions": max(1, spark.sparkContext.defaultParallelism // n_shards)}
+        shards = [read_database(spark, options | share) for options in side_by_side(spark, copying)]
         yield reduce(lambda upper, lower: upper.union(lower), shards)
 
 
+@contextmanager
+def embedded_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame]
+) -> Iterator[dict[str, dict[str, str]]]:
+    """Copy tables into one embedded database, indexed by user, and yield the options of each."""
+    with embedded_database(spark) as url:
+        options = {
+            name: copy_to_database(rows.coalesce(1), url, name) for name, rows in tables.items()
+        }
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+            for name in tables:
+                connection.createStatement().execute(f"CREATE INDEX {name}_id ON {name} (user_id)")
+        yield options
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[str]:
     """Yield the URL of a Derby database that only this process sees, until the block ends."""
