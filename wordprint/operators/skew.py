@@ -13,16 +13,21 @@ MAX_SLICES = 4_096
 
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a stored table with one row per key, whose ``n_rows`` tells the key's size.
 
     The rows of a large group are dealt into slices, and its summary is copied to each of them.
-    ``n_rows`` may be an estimate: it decides how even the tasks are, never what is returned.
+    ``n_rows`` may be an estimate: it decides how even the tasks are, never what is returned. If
+    ``groups`` is not stored, pass a table that is, with the keys and ``n_rows``, as ``sizes``.
     """
     if rows.select(*keys).dtypes != groups.select(*keys).dtypes:
         raise TypeError("The keys must have the same types on both sides")
-    n_slices = _slice_counts(groups, keys)
+    n_slices = _slice_counts(groups if sizes is None else sizes, keys)
     if n_slices is None:
         return rows.join(groups, list(keys), how)
     # A row's partition spreads even identical rows, and stays the same when a task runs again.
