@@ -71,11 +71,6 @@ def map_tiles(
     return gathered.select("members").mapInArrow(apply, schema)
 
 
-def label_nodes(edges: DataFrame) -> DataFrame:
-    """Store ``(node, component)`` for the nodes that ``(src, dst)`` links to another."""
-    return store(connected_components(edges).toDF("node", "component"))
-
-
 def with_component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add the smallest ``first_id`` that each ``node`` reaches by the edges as ``component_id``."""
     linked = store(

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from wordprint.functions.arrays import offsets_of
 from wordprint.llm import texts
-from wordprint.llm.buckets import label_nodes, map_tiles, tiles, with_component_ids
+from wordprint.llm.buckets import map_tiles, tiles, with_component_ids
 from wordprint.llm.hyperminhash import N_BUCKETS, band_keys, estimate_jaccard, sketch_sets
 from wordprint.llm.tables import store
+from wordprint.operators.components import connected_components
 from wordprint.operators.skew import join_groups
 from wordprint.sources.scratch import release
 
@@ -110,14 +111,15 @@ def shingle_sets(documents: pa.Array, shingle_words: int) -> list[np.ndarray]:
 def _links(documents: DataFrame, nodes: DataFrame, search: "_Search", block: int) -> DataFrame:
     """Return ``(src, dst)`` for confirmed links that connect the same nodes as all links do."""
     members = _bucket_members(nodes, search)
-    wanted = store(nodes.join(members, "node", "left_semi"))
-    sketches = wanted.select("node", "n_shingles", "registers")
     key = F.struct("doc_id", "text_hash").alias("key")
-    node_texts = store(
-        join_groups(documents.select(key, "text"), wanted.select(key, "node", "n_rows"), ["key"])
-        .select("node", "text")
+    nodes = nodes.select(key, "*")
+    wanted = nodes.join(members, "node", "left_semi")
+    suspects = store(
+        join_groups(documents.select(key, "text"), wanted, ["key"], sizes=nodes)
+        .select("node", "n_shingles", "registers", "text")
         .dropDuplicates(["node"])
     )
+    sketches, node_texts = suspects.drop("text"), suspects.select("node", "text")
 
     def compare(buckets: DataFrame) -> DataFrame:
         candidates = tiles(store(buckets), block).join(sketches, "node")
@@ -135,11 +137,11 @@ def _links(documents: DataFrame, nodes: DataFrame, search: "_Search", block: int
     stars = join_groups(members, leaders, ["bucket"]).selectExpr(
         "struct(0 AS band, leader AS key) AS bucket", "node", "weight", "node = leader AS probe"
     )
-    labels = label_nodes(compare(stars.distinct()))
+    labels = connected_components(compare(stars.distinct())).toDF("node", "component")
 
-    led = store(leaders.join(labels.toDF("leader", "main"), "leader", "left"))
+    led = leaders.join(labels.toDF("leader", "main"), "leader", "left")
     rest = (
-        join_groups(members.join(labels, "node", "left"), led, ["bucket"])
+        join_groups(members.join(labels, "node", "left"), led, ["bucket"], sizes=leaders)
         .where("node <> leader AND n_rows > 2")
         .selectExpr("bucket", "node", "weight", "nvl(component <> main, true) AS probe")
     )
