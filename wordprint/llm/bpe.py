@@ -23,8 +23,7 @@ from wordprint.functions.arrays import offsets_of
 from wordprint.llm import texts
 from wordprint.llm.merge_trees import Merges, merge_words
 
-CHUNK_BYTES = 3 * 2**20
-CACHED_PIECES = 250_000
+CACHED_PIECES = 200_000
 CACHED_PIECE_BYTES = 64
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
@@ -52,12 +51,13 @@ class Encoder(NamedTuple):
     def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         known_uses = np.zeros(0, np.int64)
-        for chunk in (part for batch in batches for part in texts.chunks(batch, CHUNK_BYTES)):
+        for chunk in (part for batch in batches for part in texts.chunks(batch)):
             pieces = self.pieces(chunk)
             # The known pieces come first, so they keep their codes and the new ones follow.
             coded = pa.concat_arrays([known, pieces.flatten()]).dictionary_encode()
             distinct, codes = coded.dictionary, coded.indices.to_numpy()[len(known) :]
-            ids = pa.concat_arrays([known_ids, self.encode_whole(distinct[len(known) :])])
+            fresh = map(self.encode_whole, texts.chunks(distinct[len(known) :]))
+            ids = pa.concat_arrays([known_ids, *fresh])
             yield texts.join_lists(ids.take(codes), texts.lengths_of(pieces))
 
             uses = np.bincount(codes, minlength=len(ids))
@@ -174,6 +174,7 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     A null or empty text has no tokens. Of pairs that tie in rank, the leftmost merges first. Equal
     texts get equal ids, and no documents give no rows.
     """
+    texts.limit_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(tuple(tokenizer.encoder))
 
     @F.arrow_udf("array<int>")
@@ -189,6 +190,7 @@ def decode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     A tokenizer that names no decoder joins its tokens by spaces. A null list gives an empty text,
     null and unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD.
     """
+    texts.limit_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(tuple(tokenizer.decoder))
     decoded = texts.chunked_udf(lambda ids: Decoder(*shared.value).decode(ids), "string")
     return documents.withColumn("decoded", decoded("token_ids"))
@@ -196,6 +198,7 @@ def decode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``encode`` and then ``decode`` in one step, which needs half as many Python workers."""
+    texts.limit_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(tuple(map(tuple, tokenizer)))
     names = ["token_ids", "decoded"]
 

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from wordprint.llm.tables import store
+from wordprint.llm.texts import limit_batches
 from wordprint.sources.scratch import release
 
 WINDOW_WORDS = 10
@@ -53,6 +54,7 @@ def find_contamination(
     give the same result.
     """
     spark = documents.sparkSession
+    limit_batches(spark)
     windows = store(_windows(benchmark, text_columns, window_words))
     (n_bytes,) = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))).first()
     n_parts = ceil((n_bytes or 1) / automaton_bytes)

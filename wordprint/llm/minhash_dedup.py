@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordprint.functions.arrays import offsets_of
@@ -86,10 +86,9 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """Keep the rows that ``near_duplicate_groups`` keeps, and of repeated rows just one."""
     groups = near_duplicate_groups(documents, **options)
-    keepers = groups.where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
-    rows = documents.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(keepers.distinct(), "key").select("row.*")
+    keepers = groups.where("kept").select(_row_key(F.col("text_hash"))).distinct()
+    rows = documents.select(_row_key(F.xxhash64("text")), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["key"]).join(keepers, "key").select("row.*")
 
 
 def shingle_sets(documents: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -108,10 +107,15 @@ def shingle_sets(documents: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return sets
 
 
+def _row_key(text_hash: Column) -> Column:
+    """What repeated rows have in common; never null, so that a row without an id is found too."""
+    return F.concat_ws(":", "doc_id", text_hash).alias("key")
+
+
 def _links(documents: DataFrame, nodes: DataFrame, search: "_Search", block: int) -> DataFrame:
     """Return ``(src, dst)`` for confirmed links that connect the same nodes as all links do."""
     members = _bucket_members(nodes, search)
-    key = F.struct("doc_id", "text_hash").alias("key")
+    key = _row_key(F.col("text_hash"))
     nodes = nodes.select(key, "*")
     wanted = nodes.join(members, "node", "left_semi")
     suspects = store(
@@ -124,7 +128,9 @@ def _links(documents: DataFrame, nodes: DataFrame, search: "_Search", block: int
     def compare(buckets: DataFrame) -> DataFrame:
         candidates = tiles(store(buckets), block).join(sketches, "node")
         plausible = map_tiles(candidates, search.screen, candidates.schema)
-        return map_tiles(plausible.join(node_texts, "node"), search.confirm, "src long, dst long")
+        edges = map_tiles(plausible.join(node_texts, "node"), search.confirm, "src long, dst long")
+        # The shuffle also keeps the next step from starting a second Python worker in each task.
+        return edges.distinct()
 
     # The member whose buckets are fullest is the likeliest to be what the others were made from.
     reach = F.sum("n_rows").over(Window.partitionBy("node"))

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,14 +16,24 @@ from wordprint.functions.arrays import offsets_of, ranges
 CHUNK_SIZE = 2**21
 # What a row weighs beside its text, so that a chunk of empty texts is bounded too.
 _ROW_SIZE = 64
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 
 
-def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[pa.Array]:
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few chunks' worth at a time, unless the session sets its own size.
+
+    The default is 64 MB, which the executor and the worker would both hold.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * CHUNK_SIZE)
+
+
+def chunks(values: pa.Array) -> Iterator[pa.Array]:
     """Cut strings by their bytes, or lists by their elements. No single value is ever cut."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy() + _ROW_SIZE, dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    cuts = np.flatnonzero(np.diff(ends // CHUNK_SIZE)) + 1
     for start, stop in pairwise([0, *cuts, len(values)]):
         yield values[start:stop]
     # A worker outlives its task, and would otherwise hold on to the most that it ever needed.
@@ -56,6 +66,7 @@ def with_text_results(
 
     It sees a null text as an empty one.
     """
+    limit_batches(rows.sparkSession)
     names = StructType.fromDDL(fields).names
     function = chunked_udf(lambda texts: pa.StructArray.from_arrays(compute(texts), names), fields)
     result = function(F.coalesce(F.col(column), F.lit("")))
