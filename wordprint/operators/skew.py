@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # This many of the largest groups are split; any other holds less than that fraction of the rows.
 SPLIT_GROUPS = 5_000
+# A slice is meant to hold at least this many rows, and all groups share about this many slices,
+# which bounds the copies of their summaries.
 SLICE_ROWS = 100
 MAX_SLICES = 4_096
 
@@ -40,8 +42,10 @@ def _slice_counts(groups: DataFrame, keys: Sequence[str]) -> Column | None:
     """The number of slices of a row's group, a power of two; None if no group needs several."""
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     large = groups.where(F.col("n_rows") > SLICE_ROWS).selectExpr(key_hash, "n_rows")
+    largest = large.orderBy(F.desc("n_rows")).limit(SPLIT_GROUPS).collect()
+    slice_rows = max(SLICE_ROWS, sum(n_rows for _, n_rows in largest) // MAX_SLICES)
     by_count = defaultdict(list)
-    for value, n_rows in large.orderBy(F.desc("n_rows")).limit(SPLIT_GROUPS).collect():
-        by_count[min(2 ** (n_rows // SLICE_ROWS).bit_length(), MAX_SLICES)].append(f"{value}L")
+    for value, n_rows in largest:
+        by_count[2 ** (n_rows // slice_rows).bit_length()].append(f"{value}L")
     cases = [f"WHEN {key_hash} IN ({', '.join(values)}) THEN {n}" for n, values in by_count.items()]
     return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
