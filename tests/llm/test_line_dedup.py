@@ -21,7 +21,7 @@ def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
         (10, "menu", None, "menu", 1, 0),
     ]
     pages = documents_of(spark, [case[:3] for case in cases], "source string")
-    pages = with_clashes(pages, "host page row lines dropped slice n_rows n_lines")
+    pages = with_clashes(pages, "host row lines kept boilerplate slice n_rows n_lines")
     cleaned = drop_boilerplate_lines(pages, max_ratio=0.25, min_pages=2)
     assert cleaned.columns == [*pages.columns, "n_lines_dropped"]
     rows = cleaned.select("doc_id", "text", "n_lines", "n_lines_dropped", "host").collect()
@@ -44,6 +44,18 @@ def test_a_hot_host_with_many_copies_and_very_long_pages(spark):
     ]
 
 
+def test_long_lists_of_boilerplate_are_searched_exactly(spark):
+    shared = [f"shared {number}" for number in range(20_000)]
+    rows = [
+        (n_shared, "\n".join([*shared[:n_shared], own]), str(n_shared))
+        for n_shared in (1, 2, 3, 7, 8, 9, 20_000)
+        for own in "ab"
+    ]
+    pages = documents_of(spark, rows, "source string")
+    cleaned = drop_boilerplate_lines(pages, max_ratio=0.5, min_pages=2)
+    assert cleaned.where("text IN ('a', 'b') AND n_lines_dropped = doc_id").count() == len(rows)
+
+
 def test_no_pages(spark):
     assert drop_boilerplate_lines(documents_of(spark, [], "source string")).collect() == []
 
@@ -52,4 +64,4 @@ def test_the_whole_table_matches_sql_without_python(spark, medium_tables):
     result = boilerplate_free_texts(spark, medium_tables)
     assert_states(result, medium_tables, BOILERPLATE_FREE_TEXTS_SQL)
     assert not result.where("n_lines_dropped > 0").isEmpty()
-    assert "Python" not in plan_of(result)
+    assert "Python" not in plan_of(result) and "hashpartitioning" not in plan_of(result)

@@ -1,7 +1,8 @@
 """Removing the lines that a site repeats on many of its pages, in built-in functions only.
 
-Counting moves only hashes. The texts are shuffled at most once, to meet the numbers of the lines
-that they lose, and never by host.
+Counting moves only hashes, and ends in one sorted list per host. A list is short whatever the
+host's size: at most its mean lines per page, divided by the ratio. Spark broadcasts the lists if
+they are small enough, and the texts are then never shuffled; if not, large hosts are split.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -37,43 +38,40 @@ def drop_boilerplate_lines(
     A page that loses every line stays with an empty text. A null text stays null and, like an
     empty one, has no lines. A page with a null host is left as it is. No pages give no rows.
     """
-    page = [
-        (F.col(host) if isinstance(host, str) else host).alias("host"),
-        F.unhex(F.md5("text")).alias("page"),
-    ]
-    hashes = F.transform(_lines(F.col("text")), _line_hash).alias("lines")
-    outlines = store(pages.select(*page, hashes).where("host IS NOT NULL"))
-    boilerplate = _boilerplate(outlines, max_ratio, min_pages)
-
-    lines = outlines.select("host", "page", F.posexplode("lines").alias("number", "line"))
-    losses = store(
-        join_groups(lines.where("line IS NOT NULL"), boilerplate, ["host", "line"])
-        .groupBy("host", "page")
-        .agg(F.collect_set("number").alias("dropped"), F.count("*").alias("n_dropped"))
-        .select("host", "page", "dropped", F.expr("n_dropped DIV size(dropped) AS n_rows"))
-    )
-    release(outlines, boilerplate)
-
-    whole = pages.select(*page, F.struct("*").alias("row"))
+    host = (F.col(host) if isinstance(host, str) else host).alias("host")
+    outline = F.array_distinct(F.transform(_lines(F.col("text")), _line_hash)).alias("lines")
+    outlines = store(pages.select(host, outline).where("host IS NOT NULL"))
+    lists = _boilerplate(outlines, max_ratio, min_pages)
+    release(outlines)
+
+    n_lines, n_kept = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("lines", "kept"))
+    text = F.when(n_kept < n_lines, F.array_join("kept", "\n")).otherwise(F.col("text"))
     cleaned = (
         F.col("row")
-        .withField("text", F.when(F.isnull("dropped"), F.col("row.text")).otherwise(_kept_text()))
-        .withField("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"))
-        .withField("n_lines_dropped", F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"))
+        .withField("text", text)
+        .withField("n_lines", n_lines.cast("long"))
+        .withField("n_lines_dropped", (n_lines - n_kept).cast("long"))
     )
+    # Each line carries its hash. A column of hashes would be computed again for every line, once
+    # Spark has copied this expression into a caller's filter.
+    hashed = F.transform("lines", lambda line: F.struct(line.alias("text"), _line_hash(line)))
+    kept = F.filter(hashed, lambda line: ~_is_among(line["hash"], F.col("boilerplate")))
+    kept = F.transform(kept, lambda line: line["text"])
+    whole = pages.select(host, "text", F.struct("*").alias("row"))
     return (
-        join_groups(whole, losses, ["host", "page"], "left")
-        .withColumn("lines", _lines(F.col("row.text")))
+        join_groups(whole, lists, ["host"], "left")
+        .withColumn("lines", _lines(F.col("text")))
+        .withColumn("kept", kept)
         .select(cleaned.alias("row"))
         .select("row.*")
     )
 
 
 def _boilerplate(outlines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Store ``(host, line, n_rows)`` for the lines to drop, with their number of pages."""
+    """Store ``(host, n_rows, boilerplate)``: its pages, and the sorted hashes of lines to drop."""
     hosts = store(outlines.groupBy("host").agg(F.count("*").alias("n_rows")))
     repeated = (
-        outlines.select("host", F.explode(F.array_distinct("lines")).alias("line"))
+        outlines.select("host", F.explode("lines").alias("line"))
         .groupBy("host", "line")
         .agg(F.count("line").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
@@ -81,7 +79,8 @@ def _boilerplate(outlines: DataFrame, max_ratio: float, min_pages: int) -> DataF
     return store(
         join_groups(repeated, hosts, ["host"])
         .where(F.col("n_pages") / F.col("n_rows") > max_ratio)
-        .select("host", "line", F.col("n_pages").alias("n_rows"))
+        .groupBy("host", "n_rows")
+        .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
     )
 
 
@@ -92,9 +91,16 @@ def _lines(text: Column) -> Column:
 def _line_hash(line: Column) -> Column:
     """A hash of what a line says, or null for a blank one."""
     content = F.btrim(line, F.lit(" \t\v\f\r"))
-    return F.when(content != "", F.xxhash64(content))
+    return F.when(content != "", F.xxhash64(content)).alias("hash")
+
+
+def _is_among(value: Column, ascending: Column) -> Column:
+    """A binary search, which keeps even a huge page of boilerplate cheap. Null is among nothing."""
 
+    def advance(place: Column, power: Column) -> Column:
+        further = place + F.pow(2, power).cast("int")
+        return F.when(F.get(ascending, further) <= value, further).otherwise(place)
 
-def _kept_text() -> Column:
-    numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    return F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
+    powers = F.sequence(F.log2(F.array_size(ascending)).cast("int"), F.lit(0))
+    found = F.get(ascending, F.aggregate(powers, F.lit(0), advance))
+    return F.coalesce(found == value, F.lit(False))
