@@ -47,11 +47,11 @@ def stream_keyword_user_counts(
     folder = job_folder(spark, "live_user_counts", settings)
     counts = KeyedTable(spark, f"{folder}/counts", "word string, n_users long", ["word"])
 
-    def recount(cells: KeyedTable, batch: str) -> None:
-        words = cells.changes(batch).select("word").distinct()
-        counts.merge(batch, updates.user_count_changes(words, cells.read(words)))
+    def adjust(cells: KeyedTable, batch: str) -> None:
+        changes, replaced = cells.changes(batch), cells.replaced(batch)
+        counts.merge(batch, updates.user_count_changes(counts.read(), changes, replaced))
 
-    _follow_cohort(inputs, folder, inputs.keywords, inputs.engaged, recount)
+    _follow_cohort(inputs, folder, inputs.keywords, inputs.engaged, adjust)
     return counts.read()
 
 
