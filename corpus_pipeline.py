@@ -45,7 +45,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the smallest id.
 
-    A repeated row stays once. Documents without words are no copies of anything, and stay.
+    Near copies have a Jaccard index of 0.8 or more over their five-word shingles. A repeated row
+    stays once. Documents without words are no copies of anything, and stay.
     """
     return drop_near_duplicates(docs)
 

@@ -99,7 +99,7 @@ def test_it_matches_brute_force_on_crowds_chains_ties_and_odd_rows(spark):
     rows += [rows[0], (rows[0][0], "another text"), (None, texts[1]), (None, "nameless")]
 
     documents = with_clashes(documents_of(spark, rows), "node digest kept text_hash")
-    groups = near_duplicate_groups(documents, block_shingles=15_000).drop("text_hash")
+    groups = near_duplicate_groups(documents, 0.85, block_shingles=15_000).drop("text_hash")
     assert Counter(map(tuple, groups.collect())) == brute_force(rows)
 
 

@@ -29,6 +29,8 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
     texts |= {number: clean(number).upper().replace(" ", "!! ") for number in range(40, 60)}
     texts |= {60: texts[1], 61: f"Also {clean(2)}", 62: f"{clean(62)} {question}", 63: footer}
     texts |= {64: None, 65: "", 66: clean(66, 100_000), None: clean(67)}
+    # The first has 146 of 180 shingles in common with its original, the second 146 of 186.
+    texts |= {69: f"{clean(6)} {clean(69, 34)}", 70: f"{clean(7)} {clean(70, 40)}"}
     rows = [(name, text, None, "site", text and len(text) or 0) for name, text in texts.items()]
     labels = [(number, int(number not in range(40, 60))) for number in range(67)]
     folder = write_tables(spark, tmp_path, labels, [(1, question)])
@@ -43,7 +45,7 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
         assert docs.columns == columns
         lost.append(ids - kept.keys())
         ids = kept.keys()
-    assert lost == [{*range(40, 60)}, {63}, {60, 61}, {62}]
+    assert lost == [{*range(40, 60)}, {63}, {60, 61, 69}, {62}]
     assert kept[5] == (5, clean(5), None, "site", len(clean(5)), *["clash"] * 8)
     assert kept[68].text.endswith(footer)
 

@@ -31,7 +31,7 @@ from wordprint.operators.skew import join_groups
 from wordprint.sources.scratch import release
 
 SHINGLE_WORDS = 5
-THRESHOLD = 0.85
+THRESHOLD = 0.8
 # Bands are as long as they can be while a pair right at the threshold is missed this rarely.
 MISS_CHANCE = 1e-6
 # A pair is checked exactly unless its estimate is this many standard errors below the threshold.

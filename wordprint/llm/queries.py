@@ -169,8 +169,9 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near duplicates, and whether it is the one to keep."""
-    return near_duplicate_groups(read_corpus(spark, data_dir, "documents")).drop("text_hash")
+    """Every document's group of copies at least 85% alike, and whether it is the one to keep."""
+    documents = read_corpus(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, threshold=0.85).drop("text_hash")
 
 
 BOILERPLATE_FREE_TEXTS_SQL = rf"""
