@@ -73,15 +73,11 @@ def map_tiles(
 
 def with_component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add the smallest ``first_id`` that each ``node`` reaches by the edges as ``component_id``."""
-    linked = store(
-        connected_components(edges)
-        .toDF("node", "component")
-        .join(nodes.select("node", "first_id"), "node")
-    )
+    linked = connected_components(edges).toDF("node", "component")
     names = store(
-        linked.groupBy("component").agg(
-            F.count("*").alias("n_rows"), F.min("first_id").alias("component_id")
-        )
+        linked.join(nodes.select("node", "first_id"), "node")
+        .groupBy("component")
+        .agg(F.count("*").alias("n_rows"), F.min("first_id").alias("component_id"))
     )
     named = join_groups(linked, names, ["component"]).select("node", "component_id")
     return nodes.join(named, "node", "left").withColumn(

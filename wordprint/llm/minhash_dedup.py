@@ -125,25 +125,15 @@ def _links(documents: DataFrame, nodes: DataFrame, search: "_Search", block: int
     )
     sketches, node_texts = suspects.drop("text"), suspects.select("node", "text")
 
-    def compare(buckets: DataFrame) -> DataFrame:
-        candidates = tiles(store(buckets), block).join(sketches, "node")
-        plausible = map_tiles(candidates, search.screen, candidates.schema)
-        edges = map_tiles(plausible.join(node_texts, "node"), search.confirm, "src long, dst long")
-        # The shuffle also keeps the next step from starting a second Python worker in each task.
-        return edges.distinct()
-
-    # The member whose buckets are fullest is the likeliest to be what the others were made from.
-    reach = F.sum("n_rows").over(Window.partitionBy("node"))
-    leaders = store(
-        members.withColumn("reach", reach)
-        .groupBy("bucket", "n_rows")
-        .agg(F.max(F.struct("reach", "node"))["node"].alias("leader"))
-    )
-    members = members.drop("n_rows")
-    stars = join_groups(members, leaders, ["bucket"]).selectExpr(
-        "struct(0 AS band, leader AS key) AS bucket", "node", "weight", "node = leader AS probe"
-    )
-    labels = connected_components(compare(stars.distinct())).toDF("node", "component")
+    def compare(tiled: DataFrame) -> DataFrame:
+        candidates = tiled.join(sketches, "node")
+        plausible = map_tiles(candidates, search.screen, candidates.schema).join(node_texts, "node")
+        return store(map_tiles(plausible, search.confirm, "src long, dst long"))
+
+    leaders = store(_leaders(members, block))
+    members = members.drop("n_rows", "load")
+    stars = _star_tiles(join_groups(members, leaders, ["bucket"]))
+    labels = connected_components(compare(stars)).toDF("node", "component")
 
     led = leaders.join(labels.toDF("leader", "main"), "leader", "left")
     rest = (
@@ -151,11 +141,47 @@ def _links(documents: DataFrame, nodes: DataFrame, search: "_Search", block: int
         .where("node <> leader AND n_rows > 2")
         .selectExpr("bucket", "node", "weight", "nvl(component <> main, true) AS probe")
     )
-    return compare(rest).union(labels)
+    return compare(tiles(store(rest), block)).union(labels)
+
+
+def _leaders(members: DataFrame, block: int) -> DataFrame:
+    """Return ``(bucket, n_rows, leader, n_blocks)``, with the blocks of a leader's heaviest bucket.
+
+    The member whose buckets are fullest is the likeliest to be what the others were made from.
+    """
+    own_buckets = Window.partitionBy("node")
+    n_blocks = F.ceil(F.max("load").over(own_buckets) / block).alias("n_blocks")
+    rank = F.struct(F.sum("n_rows").over(own_buckets).alias("reach"), "node", n_blocks)
+    return (
+        members.withColumn("rank", rank)
+        .groupBy("bucket", "n_rows")
+        .agg(F.max("rank").alias("best"))
+        .selectExpr("bucket", "n_rows", "best.node AS leader", "best.n_blocks")
+    )
+
+
+def _star_tiles(led: DataFrame) -> DataFrame:
+    """Deal each leader's followers into its ``n_blocks`` tiles, with the leader on their left side.
+
+    They meet once, however many buckets they share. As near copies share many, a tile holds little
+    more than one block, and at worst one per band.
+    """
+    bucket, block = "struct(0 AS band, leader AS key)", "pmod(xxhash64(node), n_blocks)"
+    return (
+        led.where("node <> leader")
+        .selectExpr(
+            f"struct({bucket} AS bucket, {block} AS block) AS tile",
+            "stack(2, leader, true, false, node, false, true) AS (node, is_left, is_right)",
+        )
+        .distinct()
+    )
 
 
 def _bucket_members(nodes: DataFrame, search: "_Search") -> DataFrame:
-    """Store ``(bucket, node, weight, n_rows)`` for the buckets that hold several nodes."""
+    """Store ``(bucket, node, weight, n_rows, load)`` for the buckets that hold several nodes.
+
+    The last two are the number and the total weight of the bucket's members.
+    """
     # A smaller set is too unlike even its nearest superset, so only its exact copies are linked.
     linkable = nodes.where(search.reaches(F.col("n_shingles"), F.col("n_shingles") + 1))
     keys = texts.chunked_udf(search.bands, "array<long>")("registers").alias("keys")
@@ -163,10 +189,15 @@ def _bucket_members(nodes: DataFrame, search: "_Search") -> DataFrame:
     entries = banded.selectExpr(
         "posexplode(keys) AS (band, key)", "node", f"n_shingles + {NODE_SHINGLES} AS weight"
     )
-    sizes = entries.groupBy("band", "key").agg(F.count("*").alias("n_rows"))
+    sizes = entries.groupBy("band", "key").agg(
+        F.count("*").alias("n_rows"), F.sum("weight").alias("load")
+    )
     shared = store(sizes.where("n_rows > 1"))
-    members = join_groups(entries, shared, ["band", "key"])
-    members = store(members.selectExpr("struct(band, key) AS bucket", "node", "weight", "n_rows"))
+    members = store(
+        join_groups(entries, shared, ["band", "key"]).selectExpr(
+            "struct(band, key) AS bucket", "node", "weight", "n_rows", "load"
+        )
+    )
     release(banded, shared)
     return members
 
