@@ -150,10 +150,13 @@ GRAPH_ADJACENCY_SQL = with_definitions("""
 
 
 def prune_edges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Export the most similar ``keep_fraction`` of the edges, ties included, and read them back."""
+    """Export the most similar ``keep_fraction`` of the edges, ties included, and read them back.
+
+    The pairs are matched twice, for the cut and for the export, so the dropped ones are not stored.
+    """
 
     def write(path: str) -> None:
-        graph = Inputs(spark, data_dir, settings).graph.stored()
+        graph = Inputs(spark, data_dir, settings).graph
         edge_list("sim").write(graph.pruned(settings.keep_fraction).edges(), path)
 
     with job_run(spark, "pruned_graph", data_dir, settings) as run:
