@@ -11,6 +11,7 @@ from wordprint.operators.graph import UserGraph, user_graph, word_sets
 from wordprint.operators.scoring import predict_scores
 from wordprint.operators.totals import complete_rows, keyword_totals, min_count_filter, word_totals
 from wordprint.operators.walks import RandomWalk, graph_walk
+from wordprint.session import prepare_for_scale
 from wordprint.settings import Settings
 from wordprint.sources.csv_files import KEYWORD_LIST, read_keywords
 from wordprint.sources.databases import read_database
@@ -21,12 +22,15 @@ from wordprint.sources.tables import conform, read_table
 
 @dataclass(frozen=True)
 class Inputs:
-    """The sources in ``data_dir`` and in the settings. Nothing is touched until it is asked for."""
+    """The sources in ``data_dir`` and in the settings. None is read until it is asked for."""
 
     spark: SparkSession
     data_dir: str
     settings: Settings
 
+    def __post_init__(self) -> None:
+        prepare_for_scale(self.spark)
+
     def table(self, name: str) -> DataFrame:
         if options := self.settings.databases.get(name):
             return conform(read_database(self.spark, options), name)

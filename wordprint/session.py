@@ -6,9 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_CONFIG = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# What large inputs call for. All of it can be set on a session that is already running.
+SCALE_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even if the aggregate after it then needs a shuffle of its own.
@@ -18,6 +17,12 @@ SESSION_CONFIG = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SESSION_CONFIG = {
+    **SCALE_CONFIG,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Iterative jobs run the same small stages many times. These let them reuse generated code,
     # and skip recording the Python call site of every column expression.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -37,6 +42,13 @@ def build_session(
     return builder.config(map={**SESSION_CONFIG, **(config or {})}).getOrCreate()
 
 
+def prepare_for_scale(spark: SparkSession) -> None:
+    """Have any session split hot keys and keep stream state off the heap. Its own choices stay."""
+    for key, value in SCALE_CONFIG.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run a few independent Spark actions at the same time, and return their results in order."""
     with ThreadPoolExecutor() as pool:
