@@ -4,6 +4,7 @@ import re
 from operator import add
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, rows_of
@@ -14,6 +15,7 @@ from wordprint.operators.graph import with_word_users
 from wordprint.operators.skew import join_groups
 from wordprint.operators.totals import word_totals
 from wordprint.plans import examples, graph, quality, scoring
+from wordprint.session import SCALE_CONFIG
 from wordprint.sources.scratch import materialize
 
 
@@ -127,6 +129,29 @@ def test_a_hot_group_is_joined_in_slices_without_adaptive_execution(spark, confi
     assert max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 7_000
 
 
+def test_a_job_prepares_a_plain_session_but_keeps_its_choices(spark, odd_tables, configure):
+    for key in SCALE_CONFIG:
+        spark.conf.unset(key)
+    chosen = {"spark.sql.adaptive.skewJoin.enabled": "false"}
+    configure(chosen)
+    examples.training_features(spark, odd_tables)
+    assert {key: spark.conf.get(key) for key in SCALE_CONFIG} == SCALE_CONFIG | chosen
+
+
+def test_pruning_stores_no_pairs_of_users(spark, small_tables, settings, monkeypatch):
+    write, stored = DataFrameWriter.parquet, []
+
+    def write_and_note_the_columns(writer, *args, **options) -> None:
+        stored.extend(writer._df.columns)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note_the_columns)
+    assert_matches_sql(
+        graph.prune_edges(spark, small_tables, settings), small_tables, graph.PRUNED_EDGES_SQL
+    )
+    assert "user_id" in stored and "src" not in stored
+
+
 def test_a_collect_fails_rather_than_dropping_rows(spark):
     assert len(sizing.collect_bounded(spark.range(5), 5, "numbers")) == 5
     with pytest.raises(ValueError, match="at most 4 numbers"):
