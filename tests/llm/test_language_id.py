@@ -82,6 +82,35 @@ def test_the_model_keeps_only_its_share_of_entries(training):
     assert model.word_scores(pa.array(["the"]))[0] == pytest.approx(brute_force("the"))
 
 
+@pytest.mark.parametrize("max_entries", [0, 36, 200])
+def test_results_do_not_depend_on_what_is_broadcast(spark, training, model, max_entries):
+    # Made up for the test: rare, shared, unseen and garbled words, under null and repeated ids.
+    words = ["morning", "in", "спит", "gardening", "schlafen", "собаки", "qqäqq", "x", "漢字"]
+    odd = [None, "", "12 😀", "hund", "hund", "the cat cat hunde hunde " * 500, "ä" * 50_000]
+    rows = [(at % 3 or None, text) for at, text in enumerate([*words, *odd, *SAMPLES.values()])]
+    documents = with_clashes(documents_of(spark, rows), "digest verdict score key rest")
+    narrow = fit_language_model(training, max_entries)
+    assert len(narrow.keys) <= max_entries
+    for word, scores in zip(words, narrow.word_scores(pa.array(words))):
+        assert scores == pytest.approx(brute_force(word), rel=1e-5), word
+
+    actual, expected = (
+        identify_languages(documents, fitted).orderBy("text", "doc_id").toArrow()
+        for fitted in (narrow, model)
+    )
+    assert actual.column_names == expected.column_names
+    assert actual.drop("score").to_pylist() == expected.drop("score").to_pylist()
+    assert actual["score"].to_pylist() == pytest.approx(expected["score"].to_pylist(), abs=1e-7)
+    assert identify_languages(documents.limit(0), narrow).collect() == []
+
+
+def test_grams_of_different_lengths_are_kept_apart(model):
+    # Made up for the test: "caat" is not "cat", and "uni" is not the "unni" of "running".
+    words = ["qcaatq", "quniq"]
+    for word, scores in zip(words, model.word_scores(pa.array(words))):
+        assert scores == pytest.approx(brute_force(word), rel=1e-5), word
+
+
 def test_no_documents(spark, model):
     nothing = documents_of(spark, [], "lang string")
     assert identify_languages(nothing, model).collect() == []

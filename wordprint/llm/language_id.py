@@ -3,15 +3,20 @@
 A word that any language knows is scored by its log frequency in each. An unseen word gets the mean
 score of its known n-grams, of the greatest length at which it has any. A language that lacks a word
 or n-gram gives it a floor, and a text's language is the one with the highest sum over its words.
+
+The model holds every word and n-gram of its training texts. Its head, the most frequent ones, is
+broadcast. Those that do not fit there are its tail, which stays in a table and is reached by joins.
 """
 
 from collections.abc import Iterator
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordprint.functions.arrays import SparseRows, offsets_of, ranges
@@ -24,12 +29,20 @@ from wordprint.sources.tables import small_table
 UNDETERMINED = "und"
 # The lengths of n-gram to try in turn. Level 0 stands for whole words.
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
+# The most entries to broadcast. Results do not depend on it.
 MAX_ENTRIES = 2_000_000
 MAX_LANGUAGES = 10_000
 # What a language lacks counts as seen this often in the largest language.
 FLOOR_COUNT = 0.1
 
 _LEVELS = (0, *GRAM_LENGTHS)
+_ENTRY = ("key", "owner", "gain")
+_VERDICT = "lang_pred string, score double"
+_HEAD_SUMS = (
+    "n_words long, totals array<double>, rest array<struct<key: long, word: string, count: long>>"
+)
+# Multiples of this add up without rounding, so the order of shuffled rows cannot decide a tie.
+_GAIN_STEP = 2.0**-30
 
 
 class LanguageModel(NamedTuple):
@@ -37,18 +50,24 @@ class LanguageModel(NamedTuple):
 
     Attributes:
         languages: The labels, from the one with the most training words down.
-        keys: Each entry's hash.
+        keys: Each entry's hash, for the head. A hash has all its entries there, or none.
         owners: Each entry's place in ``languages``.
         gains: Each entry's log frequency, less the floor.
+        tail: All other entries as ``(key, owner, gain, level)``, or None if there are none.
     """
 
     languages: list[str]
     keys: np.ndarray
     owners: np.ndarray
     gains: np.ndarray
+    tail: DataFrame | None = None
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
-        """A row for each word and a column for each language."""
+        """A row for each word and a column for each language. A tail costs a Spark job."""
+        if self.tail is not None:
+            wanted = self.tail.sparkSession.createDataFrame(self.missing_keys(words))
+            entries = self.tail.join(wanted, "key", "left_semi").select(*_ENTRY).toArrow()
+            return self.head_with(entries).word_scores(words)
         unseen = np.arange(len(words))
         scores = np.zeros((len(words), len(self.languages)))
         for level in _LEVELS:
@@ -62,13 +81,33 @@ class LanguageModel(NamedTuple):
             unseen = unseen[n_known == 0]
         return scores
 
+    def in_head(self, keys: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.keys, keys, "right") > np.searchsorted(self.keys, keys)
+
+    def missing_keys(self, words: pa.Array) -> pa.Table:
+        """The distinct ``(place, key)`` that the word at each place may need from the tail."""
+        unseen, missing = np.arange(len(words)), []
+        for level in _LEVELS:
+            keys, owners = _features(words.take(unseen), level)
+            known = self.in_head(keys)
+            missing.append(pa.table({"place": unseen[owners[~known]], "key": keys[~known]}))
+            unseen = np.delete(unseen, owners[known])
+        return pa.concat_tables(missing).group_by(["place", "key"], use_threads=False).aggregate([])
+
+    def head_with(self, entries: pa.Table) -> "LanguageModel":
+        """The head together with some entries of the tail, which may repeat."""
+        entries = entries.group_by(_ENTRY, use_threads=False).aggregate([]).sort_by("key")
+        places = np.searchsorted(self.keys, entries["key"].to_numpy())
+        columns = zip((self.keys, self.owners, self.gains), _ENTRY)
+        merged = (np.insert(own, places, entries[name].to_numpy()) for own, name in columns)
+        return LanguageModel(self.languages, *merged)
+
 
 def fit_language_model(documents: DataFrame, max_entries: int = MAX_ENTRIES) -> LanguageModel:
     """Count the words and n-grams of all documents that have a ``lang``; repeated rows count again.
 
-    The model keeps at most ``max_entries`` of them, which bounds its broadcast: every language and
-    level has an equal share for its most frequent ones, and those that tie at the cut are left to
-    the next level. Without any labelled word, the model knows no language.
+    The model keeps them all. At most ``max_entries``, the most frequent over all languages, form
+    its head, which bounds its broadcast. Without any labelled word, the model knows no language.
     """
     words = (
         documents.select(F.col("lang").cast("string"), "text")
@@ -81,18 +120,18 @@ def fit_language_model(documents: DataFrame, max_entries: int = MAX_ENTRIES) ->
         words.mapInArrow(_count_features, "lang string, key long, count long, level int")
         .groupBy("lang", "level", "key")
         .agg(F.sum("count").alias("count"))
+        .withColumn("n_seen", F.sum("count").over(Window.partitionBy("key")))
     )
-    languages, cuts = _cuts(counts, max_entries)
-    gain = F.log(F.col("count") * F.col("scale")).cast("float").alias("gain")
-    entries = (
-        counts.join(F.broadcast(cuts), ["lang", "level"])
-        .where("count >= min_count")
-        .select("key", "owner", gain)
-        .toArrow()
-        .sort_by("key")
-    )
-    release(counts)
-    return LanguageModel(languages, *(column.to_numpy() for column in entries.columns))
+    languages, scales = _scales(counts)
+    gain = F.log(F.col("count") * F.col("scale")).cast("float")
+    head, tail = counts.join(F.broadcast(scales), ["lang", "level"]).withColumn("gain", gain), None
+    if counts.count() > max_entries:
+        frequent = F.col("n_seen") > _border(counts, max_entries)
+        head, tail = head.where(frequent), head.where(~frequent).select(*_ENTRY, "level")
+    entries = head.select(*_ENTRY).toArrow().sort_by("key")
+    if tail is None:
+        release(counts)
+    return LanguageModel(languages, *(column.to_numpy() for column in entries.columns), tail)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -101,14 +140,25 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Words are runs of letters with their marks, in lower case. A text that is null or has no letter
     gets ``und`` and 0, as does every text if the model knows no language. A tie, as on a text in
     an unknown script, goes to the language with the most training words. No documents give no
-    rows. Nothing is shuffled.
+    rows. If the model has no tail, nothing is shuffled. Otherwise each text's distinct words
+    outside the head are, and ``documents`` is read a second time to be joined with the results.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(model._replace(tail=None)))
 
     def identify(chunk: pa.Array) -> list:
         return _identify(LanguageModel(*shared.value), chunk)
 
-    return texts.with_text_results(documents, "text", identify, "lang_pred string, score double")
+    if model.tail is None:
+        return texts.with_text_results(documents, "text", identify, _VERDICT)
+    found = _identify_with_tail(documents.select("text"), shared, model.tail)
+    # With the digest in a column of its own, the join carries texts only if the caller keeps them.
+    digest = f"digest_{uuid4().hex}"
+    return (
+        documents.withColumn(digest, _digest())
+        .join(found.withColumnRenamed("digest", digest), digest, "left")
+        .withColumns({name: found["verdict"][name] for name in ("lang_pred", "score")})
+        .drop(digest, found["verdict"])
+    )
 
 
 def _identify(model: LanguageModel, chunk: pa.Array) -> list:
@@ -120,14 +170,119 @@ def _identify(model: LanguageModel, chunk: pa.Array) -> list:
     word_scores = model.word_scores(words.dictionary)
     token_scores = _sum_rows(word_scores, words.indices.to_numpy(), words_per_token)
     totals = _sum_rows(token_scores, codes, n_tokens)
+    return _verdicts(model.languages, totals, texts.sum_lists(words_per_token[codes], n_tokens))
 
+
+def _verdicts(languages: list[str], totals: np.ndarray, n_words: np.ndarray) -> list:
     # The words of a text are far from independent, so the evidence grows only with their root.
-    n_words = texts.sum_lists(words_per_token[codes], n_tokens)
     behind = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(n_words, 1))[:, None]
-    best = pa.array(model.languages).take(totals.argmax(axis=1))
+    best = pa.array(languages).take(totals.argmax(axis=1))
     return [pc.if_else(n_words > 0, best, UNDETERMINED), (n_words > 0) / np.exp(behind).sum(axis=1)]
 
 
+def _digest() -> Column:
+    """Ids may be null or repeat, so results find their rows by the text, which decides them."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+def _identify_with_tail(documents: DataFrame, head: Broadcast, tail: DataFrame) -> DataFrame:
+    """Return ``(digest, verdict)`` for each distinct text."""
+
+    def sum_head(chunk: pa.Array) -> list:
+        return _head_sums(LanguageModel(*head.value), chunk)
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages = LanguageModel(*head.value).languages
+        for rows in texts.row_chunks(batches, "totals"):
+            totals = rows["totals"].flatten().to_numpy().reshape(-1, len(languages)).copy()
+            owners, gains = (field.to_numpy() for field in rows["more"].flatten().flatten())
+            totals[texts.owners_of(texts.lengths_of(rows["more"])), owners] += gains
+            fields = _verdicts(languages, totals, rows["n_words"].to_numpy())
+            verdicts = pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
+            yield pa.record_batch({"digest": rows["digest"], "verdict": verdicts})
+
+    sums = store(
+        texts.with_text_results(documents, "text", sum_head, _HEAD_SUMS)
+        .select(_digest().alias("digest"), "n_words", "totals", "rest")
+        .withColumn("text_id", F.monotonically_increasing_id())
+    )
+    rest = sums.select("text_id", F.inline("rest"))
+    uses = store(rest.join(tail.where("level = 0").select(*_ENTRY), "key", "left"))
+    unseen_uses = uses.where("owner IS NULL")
+    unseen = store(unseen_uses.select("key", "word").distinct())
+    backed_off = store(_back_off(unseen, head, tail.where("level > 0")))
+    more = (
+        unseen_uses.join(backed_off, "key")
+        .select("text_id", "count", F.inline("gains"))
+        .union(uses.where("owner IS NOT NULL").select("text_id", "count", "owner", "gain"))
+        .groupBy("text_id", "owner")
+        .agg(F.sum(F.col("count") * F.col("gain")).alias("gain"))
+        .groupBy("text_id")
+        .agg(F.collect_list(F.struct("owner", "gain")).alias("more"))
+    )
+    whole = sums.drop("rest").join(more, "text_id", "left")
+    decided = whole.mapInArrow(decide, f"digest binary, verdict struct<{_VERDICT}>")
+    verdicts = store(decided.dropDuplicates(["digest"]))
+    release(sums, uses, unseen, backed_off)
+    return verdicts
+
+
+def _head_sums(head: LanguageModel, chunk: pa.Array) -> list:
+    """Each text's number of words, its totals over those in the head, and the others, counted."""
+    n_tokens, codes, token_words = _tokens(chunk)
+    coded = token_words.flatten().dictionary_encode()
+    words, picks = coded.dictionary, coded.indices.to_numpy()
+    words_per_token = texts.lengths_of(token_words)
+    keys, _ = _features(words, 0)
+    known = head.in_head(keys)
+    word_scores = np.zeros((len(words), len(head.languages)))
+    word_scores[known] = head.word_scores(words.filter(known))
+    totals = _sum_rows(_sum_rows(word_scores, picks, words_per_token), codes, n_tokens)
+
+    token_rest = texts.filter_lists(texts.lists_of(picks, words_per_token), ~known[picks])
+    text_rest = texts.join_lists(token_rest.take(codes), n_tokens)
+    owners = texts.owners_of(texts.lengths_of(text_rest))
+    pairs, counts = np.unique(owners << 32 | text_rest.flatten().to_numpy(), return_counts=True)
+    word = pairs & 0xFFFFFFFF
+    fields = [keys[word], words.take(word), counts]
+    rest = pa.StructArray.from_arrays(fields, ["key", "word", "count"])
+    return [
+        texts.sum_lists(words_per_token[codes], n_tokens),
+        texts.lists_of(totals.ravel(), np.full(len(chunk), len(head.languages))),
+        texts.lists_of(rest, np.bincount(pairs >> 32, minlength=len(chunk))),
+    ]
+
+
+def _back_off(unseen: DataFrame, head: Broadcast, grams: DataFrame) -> DataFrame:
+    """Return ``(key, gains)`` for each unseen ``(key, word)``, by the n-grams of head and tail."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in texts.row_chunks(batches, "word"):
+            missing = LanguageModel(*head.value).missing_keys(rows["word"])
+            word_keys = pc.take(rows["key"], missing["place"])
+            yield from pa.table({"word_key": word_keys, "key": missing["key"]}).to_batches()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in texts.row_chunks(batches, "word"):
+            entries = pa.table(rows["entries"].flatten().flatten(), _ENTRY)
+            scores = LanguageModel(*head.value).head_with(entries).word_scores(rows["word"])
+            word, owners = np.nonzero(scores)
+            gains = np.rint(scores[word, owners] / _GAIN_STEP) * _GAIN_STEP
+            pairs = pa.StructArray.from_arrays([owners.astype(np.int16), gains], ["owner", "gain"])
+            lists = texts.lists_of(pairs, np.bincount(word, minlength=rows.num_rows))
+            yield pa.record_batch({"key": rows["key"], "gains": lists})
+
+    fetched = (
+        unseen.mapInArrow(ask, "word_key long, key long")
+        .join(grams, "key")
+        .groupBy("word_key")
+        .agg(F.collect_list(F.struct(*_ENTRY)).alias("entries"))
+        .withColumnRenamed("word_key", "key")
+    )
+    supplied = unseen.join(fetched, "key", "left")
+    return supplied.mapInArrow(score, "key long, gains array<struct<owner: short, gain: double>>")
+
+
 def _sum_rows(matrix: np.ndarray, picks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return SparseRows(offsets_of(lengths), picks, np.ones(len(picks))).times(matrix)
 
@@ -156,7 +311,9 @@ def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
     margin = int(level == 1)
     n_grams = np.maximum(n_letters + 3 - level - 2 * margin, 0)
     starts = ranges(offsets_of(n_letters + 1)[:-1] + margin, n_grams)
-    return texts.hash_windows(letters, level)[starts].view(np.int64), texts.owners_of(n_grams)
+    # Windows of different lengths can hash alike, as "abc" and "abbc" do.
+    keys = texts.combine_hashes(texts.hash_windows(letters, level)[starts], np.uint64(level))
+    return keys.view(np.int64), texts.owners_of(n_grams)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,18 +342,10 @@ def _summed(keys: dict, counts: np.ndarray | pa.Array) -> pa.Table:
     return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
 
 
-def _cuts(counts: DataFrame, max_entries: int) -> tuple[list[str], DataFrame]:
-    """Return the languages, and per language and level the least count that the model keeps.
-
-    The cut is read from the histogram of counts, which is short, so no entries are sorted.
-    """
-    histogram = store(counts.groupBy("lang", "level", "count").agg(F.count("*").alias("n_keys")))
-    share = max_entries // (len(_LEVELS) * max(histogram.select("lang").distinct().count(), 1))
-    n_kept = F.sum("n_keys").over(Window.partitionBy("lang", "level").orderBy(F.desc("count")))
+def _scales(counts: DataFrame) -> tuple[list[str], DataFrame]:
+    """Return the languages, and per language and level what a count weighs against the floor."""
     levels = collect_bounded(
-        histogram.withColumn("kept_count", F.when(n_kept <= share, F.col("count")))
-        .groupBy("lang", "level")
-        .agg(F.expr("min(kept_count) AS min_count"), F.expr("sum(count * n_keys) AS total")),
+        counts.groupBy("lang", "level").agg(F.sum("count").alias("total")),
         MAX_LANGUAGES * len(_LEVELS),
         "languages and levels",
     )
@@ -206,9 +355,19 @@ def _cuts(counts: DataFrame, max_entries: int) -> tuple[list[str], DataFrame]:
     largest = {row.level: row.total for row in reversed(levels)}
     return languages, small_table(
         counts.sparkSession,
-        "lang string, level int, min_count long, owner short, scale double",
+        "lang string, level int, owner short, scale double",
         [
-            (lang, level, min_count, places[lang], largest[level] / FLOOR_COUNT / total)
-            for lang, level, min_count, total in levels
+            (lang, level, places[lang], largest[level] / FLOOR_COUNT / total)
+            for lang, level, total in levels
         ],
     )
+
+
+def _border(counts: DataFrame, max_entries: int) -> int:
+    """The highest ``n_seen`` that finds no room in the head, of more than ``max_entries`` counts.
+
+    It is read from the histogram of counts, which is short, so no entries are ranked.
+    """
+    n_entries = F.sum("count").over(Window.orderBy(F.desc("n_seen")))
+    histogram = counts.groupBy("n_seen").count().withColumn("n_entries", n_entries)
+    return histogram.where(F.col("n_entries") > max_entries).agg(F.max("n_seen")).first()[0]
