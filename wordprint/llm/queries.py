@@ -11,10 +11,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordprint.llm import bpe, line_dedup
+from wordprint.llm import bpe, byte_bpe, line_dedup
 from wordprint.llm.boosting import Forest
 from wordprint.llm.decontamination import find_contamination
 from wordprint.llm.embedding_dedup import near_duplicate_vectors
+from wordprint.llm.filter_audit import audit_filters, flag_later_copies
 from wordprint.llm.html_extraction import extract_main_text, fit_block_labeller
 from wordprint.llm.language_id import fit_language_model, identify_languages
 from wordprint.llm.minhash_dedup import near_duplicate_groups
@@ -22,9 +23,12 @@ from wordprint.llm.quality import fit_quality_model, score_quality
 from wordprint.llm.sharding import assign_shards, shard_of
 from wordprint.llm.substring_dedup import remove_repeated_passages
 from wordprint.llm.tables import read_corpus, store
+from wordprint.llm.whitening import fit_whitening, identity_error, whiten
 
 N_SHARDS = 8
+N_COMPONENTS = 8
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,6 +234,133 @@ def token_round_trip(documents: DataFrame, tokenizer_dir: str | None = None) ->
     )
 
 
+def document_byte_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's number of byte-level tokens, with digests of its ids and decoded bytes.
+
+    The ids are hashed as little-endian 32-bit integers, the form that a token file holds. The
+    tokenizer's folder defaults to ``$TOKENIZER_DIR``.
+    """
+    vocabulary = byte_bpe.load_ranks(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    encoded = byte_bpe.encode(read_corpus(spark, data_dir, "documents"), vocabulary)
+    packed_ids = [token.to_bytes(4, "little") for token in range(len(vocabulary.pieces))]
+    return byte_bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_bpe.join_pieces(F.col("token_ids"), packed_ids), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding's whitened coordinate on each of the leading components.
+
+    Entries are first put on an integer grid far from zero, where a fit that is not centred would
+    show. ``deviation`` is the squared distance from the mean, times ``n`` squared to keep it exact;
+    it is null if no long can hold it. A vector with an entry beyond the grid counts as not finite.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        scaled = entry.cast("double") * 1024
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + 100_000)
+
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    points = embeddings.select("vec_id", F.transform("embedding", on_grid).alias("point"))
+    model = fit_whitening(points, N_COMPONENTS, "point")
+    points = store(whiten(points, model, "point")).where("whitened IS NOT NULL")
+    sums = points.select(F.posexplode("point")).groupBy("pos").agg(F.try_sum("col")).collect()
+    n = F.lit(model.n).cast("long")
+    distances = F.zip_with(
+        "point",
+        F.lit([total for _, total in sorted(sums)]).cast("array<long>"),
+        lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total),
+    )
+    deviation = F.aggregate(
+        distances, n * 0, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+    shares = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    return (
+        points.withColumn("deviation", deviation)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            shares[F.col("place")].alias("explained"),
+            F.lit(identity_error(points)).alias("identity_error"),
+        )
+    )
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS content,
+           regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           if(len(words) < 200, 'A', '')
+           || if(100 * len(list_distinct(words)) < 50 * len(words), 'B', '')
+           || if(100 * len(regexp_extract_all(content, '[A-Z]')) > 2 * length(content), 'C', '')
+           || if(regexp_matches(content, '[#$%&*|]'), 'D', '')
+           || if(doc_id > min(doc_id) OVER (PARTITION BY content), 'E', '') AS failed
+    FROM texts
+), applied AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, filter_order[: step - 1], '') <> failed AS gone
+    FROM judged, orders, generate_series(1, 5) AS steps(step)
+    WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step::INT AS step, count(*) FILTER (NOT gone AND NOT fails) AS kept,
+       count(*) FILTER (fails AND NOT gone) AS removed,
+       count(*) FILTER (fails AND gone) AS redundant,
+       count(*) FILTER (failed = letter) AS unique_fails,
+       count(*) FILTER (good AND fails AND NOT gone) AS good_lost,
+       count(*) FILTER (toxic AND fails AND NOT gone) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM applied
+GROUP BY part, filter_order, step, letter
+"""
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from each source, in each of their 120 orders.
+
+    A document fails A with under 200 words, B if under half of them are distinct, C if over 2% of
+    its characters are A to Z, D if it holds any of ``#$%&*|``, and E if a smaller id has its text.
+    A null text is an empty one. A document is good or toxic if any of its labels says so.
+    """
+    text, n_words = F.col("text"), F.size("words").cast("long")
+    n_capitals = F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[A-Z]+", ""))
+    facts = store(
+        read_corpus(spark, data_dir, "documents")
+        .select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
+        .withColumn("words", F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0))
+        .select(
+            "doc_id",
+            "source",
+            F.unhex(F.sha2(text, 256)).alias("digest"),
+            (n_words < 200).alias("A"),
+            (F.size(F.array_distinct("words")) < n_words / 2).alias("B"),
+            (n_capitals.cast("long") * 50 > F.length(text)).alias("C"),
+            text.rlike("[#$%&*|]").alias("D"),
+        )
+    )
+    marks = F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic")
+    labels = read_corpus(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    judged = flag_later_copies(facts, "digest", "E").join(labels, "doc_id", "left")
+    return audit_filters(judged, "ABCDE", part="source", tracked=["good", "toxic"])
+
+
 def _single_spaced(text: Column) -> Column:
     """A text's words joined by one space. Plain replacing is faster than a class in a pattern."""
     for space in "\t\n\v\f\r":
