@@ -1,16 +1,17 @@
 import hashlib
 import os
-import re
 from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents_of, plan_of, prose, with_clashes
 from wordprint.llm import byte_bpe
+from wordprint.llm.byte_words import SPLIT_PATTERN, WordSplitter
 from wordprint.llm.queries import RANK_FILE, document_byte_tokens
 from wordprint.llm.tables import read_corpus
 from wordprint.sources.tables import small_table
@@ -29,17 +30,15 @@ def vocabulary_in(file: str) -> byte_bpe.ByteVocabulary:
     return byte_bpe.load_ranks(Path(os.environ["TOKENIZER_DIR"], file))
 
 
-def library_for(vocabulary: byte_bpe.ByteVocabulary) -> tiktoken.Encoding:
-    ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-    return tiktoken.Encoding(
-        "test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
-    )
+def library_for(pieces: list[bytes], pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+    ranks = {piece: rank for rank, piece in enumerate(pieces)}
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def assert_round_trip(spark, vocabulary, texts, **options) -> None:
     encoded = byte_bpe.encode(documents_of(spark, enumerate(texts)), vocabulary, **options)
     rows = byte_bpe.decode(encoded, vocabulary).toArrow().to_pylist()
-    library = library_for(vocabulary)
+    library = library_for(vocabulary.pieces)
     assert sorted(row["doc_id"] for row in rows) == list(range(len(texts)))
     for row in rows:
         assert row["token_ids"] == library.encode_ordinary(row["text"] or "")
@@ -66,8 +65,7 @@ def test_a_multilingual_vocabulary(spark):
 
 def test_very_long_texts_and_words_are_encoded_whole(spark, vocabulary):
     letters = "".join(Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=1000))
-    full_passages = " ".join(prose(2, 2 * byte_bpe.PASSAGE_WORDS))
-    texts = [" ".join(prose(1, 50_000)), "x" * 100_001, letters, full_passages]
+    texts = [" ".join(prose(1, 50_000)), "x" * 100_001, letters]
     assert_round_trip(spark, vocabulary, texts)
 
 
@@ -77,13 +75,21 @@ def test_the_lowest_rank_merges_first_and_ties_go_left(spark):
     assert dict(encoded.drop("text").collect()) == {1: [259, 257], 2: [258, 258, 97]}
 
 
-def test_every_character_is_of_the_same_class_as_in_the_library(spark):
-    text = "".join(chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000)
-    classes = (r"\p{L}", r"\p{N}", r"\s")
-    matches = (F.concat_ws("", byte_bpe.split_words(F.col("text"), name)) for name in classes)
-    for name, found in zip(classes, documents_of(spark, [(1, text)]).select(*matches).first()):
-        library = library_for(byte_bpe.ByteVocabulary.from_pieces(BYTES, name))
-        assert set(found) == set(library.decode(library.encode_ordinary(text)))
+def test_every_character_is_of_the_same_kind_as_in_the_library():
+    splitter, points = WordSplitter.from_unicode(), np.r_[:0xD800, 0xE000:0x110000]
+    kinds = splitter.kinds[np.searchsorted(splitter.firsts, points, side="right") - 1]
+    for kind, pattern in enumerate((r"\p{L}", r"\p{N}", r"\s"), start=1):
+        library = library_for(BYTES, pattern)
+        matched = library.decode(library.encode_ordinary("".join(map(chr, points))))
+        assert matched == "".join(map(chr, points[kinds == kind]))
+
+
+def test_words_are_the_matches_of_the_pattern():
+    random = Random(0)
+    characters = "'''   \n\t\x1c\x85 stremvldSé漢1²!\U0001f33e"
+    texts = ["".join(random.choices(characters, k=random.randrange(12))) for _ in range(20_000)]
+    words = WordSplitter.from_unicode().split(pa.array(["skipped", *texts])[1:]).to_pylist()
+    assert words == [list(map(str.encode, regex.findall(SPLIT_PATTERN, text))) for text in texts]
 
 
 def test_decoding_keeps_broken_characters_and_skips_unknown_ids(spark):
@@ -109,14 +115,12 @@ def test_repeated_rows_clashing_names_and_an_empty_table(spark):
     assert byte_bpe.encode(rows.limit(0), vocabulary).collect() == []
 
 
-def test_the_report_equals_the_librarys_without_python_or_a_shuffle(
-    spark, vocabulary, medium_tables
-):
-    library, expected = library_for(vocabulary), []
+def test_the_report_equals_the_librarys_and_shuffles_no_text(spark, vocabulary, medium_tables):
+    library, expected = library_for(vocabulary.pieces), []
     for row in read_corpus(spark, medium_tables, "documents").collect():
         ids = np.array(library.encode_ordinary(row.text or ""), "<u4")
         digests = (hashlib.sha256(data).hexdigest() for data in (ids, (row.text or "").encode()))
         expected.append((row.doc_id, len(ids), *digests))
     report = document_byte_tokens(spark, medium_tables)
     assert sorted(report.collect()) == sorted(expected)
-    assert not re.search("EvalPython|Exchange (hash|range|Round|Single)", plan_of(report))
+    assert "Exchange" not in plan_of(report)

@@ -1,19 +1,18 @@
-"""Byte-level BPE (Radford et al., 2019) in Spark's own higher-order functions, without any UDF.
+"""Byte-level BPE (Radford et al., 2019), with all merging done by Spark's higher-order functions.
 
-A word is a byte array with one fixed-width *symbol* per token, at first one per byte. A fold looks
-all its adjacent pairs up in a literal rank map, and replaces the lowest-ranked pair wherever it
-occurs, until no pair has a rank. Decoding concatenates the ids' binary pieces.
+A word starts as the array of its bytes. A fold looks adjacent pairs up in a literal rank map, and
+merges the lowest-ranked pair wherever it occurs, until no pair has a rank. Decoding concatenates
+the ids' binary pieces.
 
 Only distinct words are folded: the corpus's commonest ones once in all, and the others once per
-passage of a text. No text and no token is shuffled, only the word counts behind that choice.
+text. Arrow cuts the texts into words and copies the tokens of the common ones. No text and no token
+is shuffled, only the word counts behind that choice.
 """
 
 import base64
 import json
-import zlib
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -23,25 +22,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordprint.functions.arrays import offsets_of
+from wordprint.llm.byte_words import WordSplitter
 from wordprint.llm.tables import store
+from wordprint.llm.texts import chunked_udf, lengths_of, limit_batches, lists_of
 from wordprint.sources.scratch import release
 
-# How the 50k byte-level vocabularies cut a text into words.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Every task gets the tokens of at most this many words, of at most this many bytes. These bounds
-# change how often a word is folded, never its tokens.
-COMMON_WORDS = 2**18
+# The tokens of at most this many words, of at most this many bytes, are broadcast: under 70 MB.
+# These bounds change how often a word is folded, never its tokens.
+COMMON_WORDS = 2**19
 COMMON_WORD_BYTES = 24
-PASSAGE_WORDS = 2048
 
-# Token i is the UTF-8 form of this code point plus i. No symbol can be found in the middle of
-# others, so a plain search and replace merges pairs from the left, as BPE does.
-_FIRST_SYMBOL = 0x10000
-_SYMBOL_BYTES = 4
-_MAX_TOKENS = 0x100000
-_BUCKET_ENTRIES = 4
-# UTF-8 never holds these bytes, so they can mark where an entry and its value start.
-_ENTRY, _VALUE = b"\xfe", b"\xff"
+# In the fold, a long holds a token's id in its low bits, and above them the rank of its merge with
+# the next token. That is negative until it has been looked up, and the limit if there is none.
+_ID_BITS = 20
+_MAX_TOKENS = 2**_ID_BITS
+_PAIRS_PER_MAP = 3
+_DRAFT = "known array<array<int>>, rare array<binary>, gaps array<int>"
 
 
 @dataclass(frozen=True)
@@ -53,27 +50,26 @@ class ByteVocabulary:
 
     pieces: Sequence[bytes]
     merges: Mapping[tuple[int, int], int]
-    pattern: str
 
     @classmethod
-    def from_pieces(cls, pieces: Sequence[bytes], pattern: str = SPLIT_PATTERN) -> "ByteVocabulary":
+    def from_pieces(cls, pieces: Sequence[bytes]) -> "ByteVocabulary":
         """Recover the merges from tokens in order of rank. Fails unless BPE could make them all."""
         ids = {piece: token for token, piece in enumerate(pieces)}
-        if not len(ids) == len(pieces) <= _MAX_TOKENS:
-            raise ValueError(f"A vocabulary must hold at most {_MAX_TOKENS:,} tokens, each once")
+        if not len(ids) == len(pieces) < _MAX_TOKENS:
+            raise ValueError(f"A vocabulary must hold under {_MAX_TOKENS:,} tokens, each once")
         if any(bytes([byte]) not in ids for byte in range(256)):
             raise ValueError("A byte-level vocabulary must hold every single byte")
         merges = {_halves(piece, ids): token for piece, token in ids.items() if len(piece) > 1}
-        return cls(pieces, merges, pattern)
+        return cls(pieces, merges)
 
 
-def load_ranks(path: str | Path, pattern: str = SPLIT_PATTERN) -> ByteVocabulary:
+def load_ranks(path: str | Path) -> ByteVocabulary:
     """Read a ``.tiktoken`` file: lines of a token in base 64 and its rank, from 0 without gaps."""
     lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
     pieces = {int(rank): base64.b64decode(piece) for piece, rank in lines}
     if sorted(pieces) != list(range(len(pieces))):
         raise ValueError(f"The ranks in {path} have gaps")
-    return ByteVocabulary.from_pieces([pieces[rank] for rank in range(len(pieces))], pattern)
+    return ByteVocabulary.from_pieces([pieces[rank] for rank in range(len(pieces))])
 
 
 def encode(
@@ -85,36 +81,28 @@ def encode(
     """Add ``token_ids``, replacing a column of that name. No token is treated as special.
 
     A null or empty text has no tokens, repeated rows stay, and an empty table gives an empty one.
-    Of overlapping pairs with the same rank, the leftmost merges. Texts and words of any length are
-    encoded whole; a word takes one pass over its bytes per distinct merge in it.
+    Bytes that are no UTF-8 are read as the replacement character. Of overlapping pairs with the
+    same rank, the leftmost merges. Texts and words of any length are encoded whole; a word takes
+    one pass over its tokens per distinct merge in it.
     """
-    words = split_words(F.coalesce(F.col(text), F.lit("")), vocabulary.pattern)
-    fold = _merge_fold(vocabulary)
-    common = _common_words(documents.select(F.explode(words).alias("word")), common_words, fold)
-    look_up = _packed_map(common)
+    spark = documents.sparkSession
+    limit_batches(spark)
+    content = F.make_valid_utf8(F.coalesce(F.col(text), F.lit("")))
+    splitter, fold = WordSplitter.from_unicode(), merge_fold(vocabulary)
+    counts = _word_counts(documents.select(content), splitter)
+    common = spark.sparkContext.broadcast(_fold_commonest(counts, common_words, fold))
+    drafts = chunked_udf(lambda texts: _draft(splitter.split(texts), common.value), _DRAFT)
 
-    def fold_distinct(words: Column) -> Column:
-        distinct = F.array_distinct(words)
-        return _let(distinct, lambda keys: F.map_from_arrays(keys, F.transform(keys, fold)))
+    def complete(draft: Column) -> Column:
+        def fill_gaps(folded: Column) -> Column:
+            def with_next(run: Column, gap: Column) -> Column:
+                return F.when(gap.isNull(), run).otherwise(F.concat(run, folded[gap]))
 
-    def encode_passage(passage: Column) -> Column:
-        def fill_in(known: Column) -> Column:
-            def with_rare(folded: Column) -> Column:
-                return F.zip_with(
-                    passage, known, lambda word, own: F.when(own == "", folded[word]).otherwise(own)
-                )
+            return F.flatten(F.zip_with(draft["known"], draft["gaps"], with_next))
 
-            return _let(fold_distinct(F.filter(passage, lambda _, at: known[at] == "")), with_rare)
+        return _let(F.transform(draft["rare"], fold), fill_gaps)
 
-        return _ids(F.concat_ws("", _let(F.transform(passage, look_up), fill_in)))
-
-    def encode_words(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words), F.lit(PASSAGE_WORDS))
-        # Slicing would copy the whole list of words for every passage.
-        passages = F.transform(starts, lambda start: _elements(words, start, PASSAGE_WORDS))
-        return F.flatten(F.transform(passages, encode_passage))
-
-    return documents.withColumn("token_ids", _let(words, encode_words))
+    return documents.withColumn("token_ids", _let(drafts(content), complete))
 
 
 def decode(rows: DataFrame, vocabulary: ByteVocabulary, ids: str = "token_ids") -> DataFrame:
@@ -123,126 +111,150 @@ def decode(rows: DataFrame, vocabulary: ByteVocabulary, ids: str = "token_ids")
     They need not be valid UTF-8, since a token can end inside a character. A null list gives null,
     and a null or unknown id gives no bytes.
     """
+    limit_batches(rows.sparkSession)
     return rows.withColumn("decoded", join_pieces(F.col(ids), vocabulary.pieces))
 
 
 def join_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
     """Concatenate ``pieces[i]`` for each ``i`` in a list."""
-    table = _byte_strings(pieces)
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
+    table = pa.array([*pieces, b""], pa.binary())
 
+    def concatenate(lists: pa.Array) -> pa.Array:
+        # Without their sign, negative ids lie beyond the table too.
+        places = lists.flatten().fill_null(-1).to_numpy().view(np.uint32).clip(max=len(table) - 1)
+        joined = pc.binary_join(lists_of(table.take(places), lengths_of(lists)), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
 
-def split_words(text: Column, pattern: str) -> Column:
-    """All matches of a tokenizer's pattern, with its classes taken in their full Unicode sense.
+    return F.arrow_udf(concatenate, "binary")(ids.cast("array<int>"))
 
-    To Java, ``\\s`` is ASCII only, and a letter or digit that is newer than the JVM is unassigned.
-    """
-    classes = {r"\s": r"\p{IsWhite_Space}", r"\S": r"\P{IsWhite_Space}"}
-    for name, test in ((r"\p{L}", "utf8_is_alpha"), (r"\p{N}", "utf8_is_numeric")):
-        classes[name] = rf"[{name}[\p{{Cn}}&&[{_character_ranges(test)}]]]"
-    for name, meaning in classes.items():
-        pattern = pattern.replace(name, meaning)
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
-def _merge_fold(vocabulary: ByteVocabulary) -> Callable[[Column], Column]:
-    """Return the function that turns a word into the symbols of its tokens."""
-    rank_of = _literal_map(
-        {_symbols(*pair): _symbols(token) for pair, token in vocabulary.merges.items()}
-    )
-    singles = {piece: token for token, piece in enumerate(vocabulary.pieces) if len(piece) == 1}
 
-    def with_next_merge(symbols: Column) -> Column:
-        data = symbols.cast("binary")
+def merge_fold(vocabulary: ByteVocabulary) -> Callable[[Column], Column]:
+    """Return the column function that turns a binary word into the ids of its tokens."""
+    rank_of = _rank_map(vocabulary.merges)
+    singles = {piece[0]: token for token, piece in enumerate(vocabulary.pieces) if len(piece) == 1}
+    unranked = _literal([singles[byte] - _MAX_TOKENS for byte in range(256)], "array<long>")
 
-        def merge_at(start: Column) -> Column:
-            pair = F.substring(data, start, 2 * _SYMBOL_BYTES).cast("string")
-            return F.concat(rank_of(pair), pair)
+    def apply_merge(cells: Column, best: Column) -> Column:
+        """Turn the ``best`` cells into their merged token, and rank the pairs around them anew."""
 
-        starts = F.sequence(F.lit(1), F.octet_length(symbols), F.lit(_SYMBOL_BYTES))
-        # Symbols sort like their ids, so the least of these has the lowest rank.
-        merge = F.array_min(F.transform(starts, merge_at))
-        return F.struct(symbols.alias("symbols"), merge.alias("merge"))
+        def token(cell: Column) -> Column:
+            return F.when(cell == best, F.shiftright(best, _ID_BITS)).otherwise(_id(cell))
 
-    def step(word: Column, _: Column) -> Column:
-        token, pair = F.substring(word["merge"], 1, 1), F.substring(word["merge"], 2, 2)
-        merged = _let(F.replace(word["symbols"], pair, token), with_next_merge)
-        return F.when(word["merge"].isNull(), word).otherwise(merged)
+        def update(cell: Column, at: Column) -> Column:
+            following = F.get(cells, at + 1)
+            rank = F.coalesce(rank_of(token(cell), token(following)), F.lit(_MAX_TOKENS))
+            ranked = F.shiftleft(rank, _ID_BITS).bitwiseOR(token(cell))
+            return F.when((cell <= best) | (following == best), ranked).otherwise(cell)
+
+        return F.transform(cells, update)
+
+    def turn(word: Column, _: Column) -> Column:
+        best = word["best"]
+        merged = _let(_drop_partners(word["cells"], best), lambda cells: apply_merge(cells, best))
+        after = _let(merged, lambda cells: _word(cells, F.array_min(cells)))
+        return F.when(best < _MAX_TOKENS << _ID_BITS, after).otherwise(word)
 
     def fold(word: Column) -> Column:
-        symbols = F.translate(
-            F.decode(word.cast("binary"), "ISO-8859-1"),
-            b"".join(singles).decode("latin-1"),
-            _symbols(*singles.values()),
-        )
-        # The first turn merges nothing, and only finds the first merge.
-        start = F.struct(symbols.alias("symbols"), F.lit("").alias("merge"))
-        return F.aggregate(F.array_repeat(F.lit(0), F.octet_length(word)), start, step)["symbols"]
+        characters = F.split(F.decode(word, "ISO-8859-1"), "")
+        # The first turn merges nothing, and ranks all pairs.
+        start = _word(F.transform(characters, lambda byte: unranked[F.ascii(byte)]), F.lit(-1))
+        end = F.aggregate(F.array_repeat(F.lit(0), F.octet_length(word)), start, turn)
+        return F.transform(end["cells"], lambda cell: _id(cell).cast("int"))
 
     return fold
 
 
-def _common_words(words: DataFrame, limit: int, fold: Callable[[Column], Column]) -> dict[str, str]:
-    """Fold at most ``limit`` of the most frequent words, as chosen from a histogram of counts."""
-    if not limit:
-        return {}
-    counts = words.where(F.octet_length("word") <= COMMON_WORD_BYTES).groupBy("word").count()
+def _drop_partners(cells: Column, best: Column) -> Column:
+    """Drop the token after each ``best`` cell, unless that cell has been dropped itself.
+
+    That happens only where a token merges with its like. Then the cells are paired off from the
+    left, by a search and replace in a string with a mark for each of them.
+    """
+    flags = F.transform(cells, lambda cell: F.when(cell == best, "x").otherwise("o"))
+    paired = F.split(F.regexp_replace(F.concat_ws("", flags), "x.", "x-"), "")
+    is_double = _id(cells[F.array_position(cells, best)]) == _id(best)
+    return F.when(
+        is_double, _let(paired, lambda marks: F.filter(cells, lambda _, at: marks[at] != "-"))
+    ).otherwise(F.filter(cells, lambda _, at: ~F.get(cells, at - 1).eqNullSafe(best)))
+
+
+def _rank_map(merges: Mapping[tuple[int, int], int]) -> Callable[[Column, Column], Column]:
+    """Return a lookup in a literal. Spark scans a map for its key, so this one is cut into many."""
+    maps = [{} for _ in range(len(merges) // _PAIRS_PER_MAP | 1)]
+    for (left, right), rank in merges.items():
+        pair = left << _ID_BITS | right
+        maps[pair % len(maps)][pair] = rank
+    table = _literal(maps, "array<map<string, long>>").cast("array<map<long, long>>")
+    return lambda left, right: _let(
+        F.shiftleft(left, _ID_BITS).bitwiseOR(right), lambda pair: table[pair % len(maps)][pair]
+    )
+
+
+def _word_counts(texts: DataFrame, splitter: WordSplitter) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = splitter.split(batch.column(0)).flatten().value_counts()
+            yield pa.record_batch(counts.flatten(), names=["word", "n"])
+
+    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.expr("sum(n) n"))
+
+
+def _fold_commonest(counts: DataFrame, limit: int, fold: Callable[[Column], Column]) -> pa.Table:
+    """Return ``(word, ids)`` for at most ``limit`` words, chosen from a histogram of the counts."""
+    repeated = counts.where((F.col("n") > 1) & (F.octet_length("word") <= COMMON_WORD_BYTES))
     # A long has fewer than 512 of these levels.
-    levels = store(counts.where("count > 1").selectExpr("word", "int(8 * log2(count)) AS level"))
+    levels = store(repeated.selectExpr("word", "int(8 * log2(n)) AS level"))
     histogram = sorted(levels.groupBy("level").count().collect(), reverse=True)
     n_above = accumulate(n_words for _, n_words in histogram)
     chosen = [level for (level, _), n_words in zip(histogram, n_above) if n_words <= limit]
-    common = levels.where(F.col("level").isin(chosen))
-    common = common.repartition(words.sparkSession.sparkContext.defaultParallelism, "word")
-    folded = common.select("word", fold(F.col("word")).alias("symbols")).toArrow()
+    common = (
+        levels.where(F.col("level").isin(chosen))
+        .repartition(counts.sparkSession.sparkContext.defaultParallelism)
+        .select("word", fold(F.col("word")).alias("ids"))
+        .toArrow()
+    )
     release(levels)
-    return dict(zip(*folded.to_pydict().values()))
-
+    return common.combine_chunks()
 
-def _literal_map(entries: Mapping[str, str]) -> Callable[[Column], Column]:
-    """Return a lookup in a literal. Spark scans a map for its key, so this one is cut by a hash."""
-    buckets, bucket_of = _hash_buckets(entries)
-    table = _literal(buckets, "array<map<string, string>>")
-    return lambda key: table[bucket_of(key)][key]
 
+def _draft(words: pa.ListArray, common: pa.Table) -> pa.StructArray:
+    """Fill in the tokens of each text's common words.
 
-def _packed_map(entries: Mapping[str, str]) -> Callable[[Column], Column]:
-    """Like ``_literal_map``, with one string per bucket, which a task unpacks far sooner.
-
-    A missing key gives the empty string.
+    ``known`` holds the runs of tokens between its other words. ``rare`` lists those once each, and
+    ``gaps`` says which of them comes after each run but the last.
     """
-    buckets, bucket_of = _hash_buckets(entries)
-    table = _byte_strings(
-        b"".join(_ENTRY + key.encode() + _VALUE + value.encode() for key, value in bucket.items())
-        for bucket in buckets
-    )
-    entry, value = (F.lit(mark).cast("string") for mark in (_ENTRY, _VALUE))
+    coded = words.flatten().dictionary_encode()
+    codes = coded.indices.to_numpy()
+    found = pc.index_in(common["word"], value_set=coded.dictionary).fill_null(-1).to_numpy()
+    entries = np.full(len(coded.dictionary) + 1, -1, np.int32)
+    entries[found] = np.arange(len(found))
+    entries = entries[codes]
+    tokens = common["ids"].take(pa.array(entries, mask=entries < 0)).combine_chunks()
 
-    def look_up(key: Column) -> Column:
-        head = F.concat(entry, key, value)
-        rest = F.call_function("substring_index", table[bucket_of(key)], head, F.lit(-1))
-        return F.call_function("substring_index", rest, entry, F.lit(1))
+    rare, bounds = np.flatnonzero(entries < 0), words.offsets.to_numpy()
+    owners = np.searchsorted(bounds, rare, side="right") - 1
+    distinct, places = np.unique(owners << 32 | codes[rare], return_inverse=True)
+    n_gaps, n_distinct = (np.bincount(of, minlength=len(words)) for of in (owners, distinct >> 32))
+    cuts = tokens.offsets.to_numpy()[np.sort(np.concatenate([bounds, rare]))]
+    fields = {
+        "known": lists_of(lists_of(tokens.flatten(), np.diff(cuts)), n_gaps + 1),
+        "rare": lists_of(coded.dictionary.take(distinct & 0xFFFFFFFF), n_distinct),
+        "gaps": lists_of((places - offsets_of(n_distinct)[owners]).astype(np.int32), n_gaps),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return look_up
 
+def _word(cells: Column, best: Column) -> Column:
+    return F.struct(cells.alias("cells"), best.cast("long").alias("best"))
 
-def _hash_buckets(entries: Mapping[str, str]) -> tuple[list[dict], Callable[[Column], Column]]:
-    buckets = [{} for _ in range(2 ** (len(entries) // _BUCKET_ENTRIES).bit_length())]
-    mask = len(buckets) - 1
-    for key, value in entries.items():
-        buckets[zlib.crc32(key.encode()) & mask][key] = value
-    return buckets, lambda key: F.crc32(key).bitwiseAND(mask)
 
-
-def _byte_strings(values: Iterable[bytes]) -> Column:
-    """A literal list of any bytes as strings, which more functions take. No byte changes."""
-    encoded = [base64.b64encode(value).decode() for value in values]
-    return _literal(encoded, "array<binary>").cast("array<string>")
+def _id(cell: Column) -> Column:
+    return cell.bitwiseAND(_MAX_TOKENS - 1)
 
 
 def _literal(value: list, kind: str) -> Column:
     """A large literal, which reaches the JVM in one call and is parsed once, by the optimizer."""
-    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=",:")), kind)
+    return F.from_json(F.lit(json.dumps(value, separators=",:")), kind)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -250,21 +262,6 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda named: use(named))[0]
 
 
-def _elements(values: Column, start: Column, most: int) -> Column:
-    n_taken = F.least(F.size(values) - start, F.lit(most))
-    return F.transform(F.array_repeat(start, n_taken), lambda first, at: values[first + at])
-
-
-def _symbols(*tokens: int) -> str:
-    return "".join(chr(_FIRST_SYMBOL + token) for token in tokens)
-
-
-def _ids(symbols: Column) -> Column:
-    return F.transform(
-        F.array_remove(F.split(symbols, ""), ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL
-    )
-
-
 def _halves(piece: bytes, ids: Mapping[bytes, int]) -> tuple[int, int]:
     """The two tokens that are left of a token's bytes after all the merges that rank before it."""
     parts = [bytes([byte]) for byte in piece]
@@ -275,14 +272,3 @@ def _halves(piece: bytes, ids: Mapping[bytes, int]) -> tuple[int, int]:
             raise ValueError(f"The token {piece!r} is no merge of two tokens that rank before it")
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return ids[parts[0]], ids[parts[1]]
-
-
-@cache
-def _character_ranges(test: str) -> str:
-    """The code points that pass one of Arrow's character tests, as ranges for a Java pattern."""
-    # Unicode has letters and digits only in its first four planes, and surrogates are neither.
-    points = np.r_[:0xD800, 0xE000:0x40000]
-    passed = pc.call_function(test, [pa.array(list(map(chr, points.tolist())), pa.string())])
-    points = points[passed.to_numpy(zero_copy_only=False)]
-    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
-    return "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in runs)
