@@ -80,7 +80,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> tuple[Job, str, Settings
         default = getattr(DEFAULTS, field.name)
         parser.add_argument(
             f"--{field.name.replace('_', '-')}",
-            type=str if default is None or isinstance(default, str) else json.loads,
+            type=str if field.type in (str, str | None) else json.loads,
             metavar="VALUE",
             help=f"default: {json.dumps(default)}",
         )

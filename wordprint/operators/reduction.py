@@ -15,6 +15,7 @@ from wordprint.sizing import task_count
 
 ROWS_PER_TASK = 500_000
 FAN_IN = 32
+MERGED_BYTES = 128 * 2**20
 _SCHEMA = "part int, summary binary"
 
 Summary = TypeVar("Summary")
@@ -26,10 +27,22 @@ def tree_reduce(
     summarize: Callable[[Iterator[pa.RecordBatch]], Iterable[Summary]],
     combine: Callable[[Summary, Summary], Summary],
 ) -> Summary:
-    """Summarize a table that is not empty, batch by batch, and combine the summaries.
+    """Summarize a table that is not empty, batch by batch, and combine the summaries."""
+    n_parts = task_count(rows.sparkSession, n_rows, ROWS_PER_TASK)
+    return reduce_partitions(rows.coalesce(n_parts), n_parts, summarize, combine)
+
+
+def reduce_partitions(
+    rows: DataFrame,
+    n_parts: int,
+    summarize: Callable[[Iterator[pa.RecordBatch]], Iterable[Summary]],
+    combine: Callable[[Summary, Summary], Summary],
+    summary_bytes: int = 1,
+) -> Summary | None:
+    """Summarize each of a table's ``n_parts`` partitions, and combine the summaries, if any.
 
     They are merged in a tree and in a fixed order. No step receives more than ``FAN_IN`` of them,
-    however many tasks there are.
+    however many tasks there are, and fewer if they are large.
     """
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,13 +55,14 @@ def tree_reduce(
         summaries = map(pickle.loads, siblings.sort_by("part")["summary"].to_pylist())
         return pa.table(_summary_row(siblings["parent"][0].as_py(), reduce(combine, summaries)))
 
-    n_parts = task_count(rows.sparkSession, n_rows, ROWS_PER_TASK)
-    parts = rows.coalesce(n_parts).mapInArrow(summarize_partition, _SCHEMA)
-    while n_parts > FAN_IN:
-        n_parts = ceil(n_parts / FAN_IN)
+    fan_in = max(2, min(FAN_IN, MERGED_BYTES // summary_bytes))
+    parts = rows.mapInArrow(summarize_partition, _SCHEMA)
+    while n_parts > fan_in:
+        n_parts = ceil(n_parts / fan_in)
         parts = parts.withColumn("parent", F.col("part") % n_parts)
         parts = parts.groupBy("parent").applyInArrow(merge_siblings, _SCHEMA)
-    return reduce(combine, (pickle.loads(row.summary) for row in sorted(parts.collect())))
+    last = sorted(parts.collect())
+    return reduce(combine, (pickle.loads(row.summary) for row in last)) if last else None
 
 
 def _summary_row(part: int, summary: object) -> pa.RecordBatch:

@@ -58,8 +58,14 @@ class Settings:
     trial_fraction: float = 0.8
     # The score from which a tag counts as predicted (inclusive).
     label_threshold: float = 0.4
-    # The tasks that train side by side. Raise it with the number of examples.
-    n_shards: int = 4
+    # The tasks that train side by side. By default they follow the examples and the cluster; with a
+    # fixed number, the weights are the same on any cluster.
+    n_shards: int | None = None
+    # How often an epoch merges the shards: by default half the square root of its batches. More
+    # rounds come closer to training on one machine, and each costs a Spark job.
+    rounds_per_epoch: int | None = None
+    # Each merge is checked for overshooting on a seeded sample of at most this many examples.
+    probe_examples: int = 2048
 
     # Spectral clustering: what an edge weighs ("binary", "sim" or "dis"), the number of clusters,
     # and the number of k-means starts.
@@ -75,6 +81,8 @@ class Settings:
     min_samples: int = 10
     # Neighbours listed per user, and voters per user.
     n_neighbours: int = 10
+    # The share of the best neighbours' summed similarity that the approximate search must find.
+    neighbour_recall: float = 0.93
 
     # The new batch for the merge jobs: a Parquet delivery of word counts, or else the source
     # table's own rows from a given day on.
@@ -94,7 +102,7 @@ class Settings:
             raise ValueError("matrix_csv and tags_csv must be set together")
         if unknown := {*self.table_paths, *self.databases} - {*SOURCE_TABLES}:
             raise ValueError(f"table_paths or databases names unknown tables: {sorted(unknown)}")
-        for name in ("train_fraction", "trial_fraction", "keep_fraction"):
+        for name in ("train_fraction", "trial_fraction", "keep_fraction", "neighbour_recall"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must be above 0 and at most 1")
         for name in (
@@ -102,6 +110,8 @@ class Settings:
             "epochs",
             "batch_size",
             "n_shards",
+            "rounds_per_epoch",
+            "probe_examples",
             "n_clusters",
             "n_init",
             "min_samples",
@@ -110,7 +120,7 @@ class Settings:
             "stream_batches",
             "max_batch_files",
         ):
-            if getattr(self, name) < 1:
+            if getattr(self, name) is not None and getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 
     @classmethod
