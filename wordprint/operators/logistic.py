@@ -18,12 +18,9 @@ from wordprint.functions.arrays import SparseRows, bounded_chunks, from_lists
 from wordprint.functions.network import sigmoid
 from wordprint.operators.reduction import tree_reduce
 
-# A class is done when its objective is provably within this share of the minimum. One user with
-# huge counts can keep that proof out of reach, so a long plateau ends the search as well.
+# A class is done only when its objective is provably within this share of the minimum.
 TOLERANCE = 5e-3
-PLATEAU_PASSES = 25
-PLATEAU_GAIN = 5e-4
-MAX_PASSES = 300
+MAX_PASSES = 2000
 MEMORY = 15
 
 
@@ -44,18 +41,16 @@ def fit_logistic(
     shares = np.array(n_positive)[classes] / n_examples
     point = np.vstack([np.zeros((n_features, len(classes))), np.log(shares / (1 - shares))])
     loss, gradient, curvature = _evaluate(examples, n_examples, classes, point, penalty)
-    history, losses = deque(maxlen=MEMORY), deque([np.inf], maxlen=PLATEAU_PASSES)
-    length = np.ones(len(classes))
+    history, length = deque(maxlen=MEMORY), np.ones(len(classes))
+    floor = _floor(loss, gradient, curvature, penalty)
     for _ in range(MAX_PASSES):
-        # The penalty guarantees a least curvature, so a small gradient means a small gap.
-        gap = (gradient**2 / np.minimum(curvature, 2 * penalty)).sum(axis=0) / 2
-        is_open = (gap > TOLERANCE * loss) & (losses[0] - loss > PLATEAU_GAIN * loss)
-        losses.append(loss)
+        is_open = loss - floor > TOLERANCE * floor
         if not is_open.any():
             break
         move = -_newton_step(gradient, curvature, history) * length * is_open
         trial = _evaluate(examples, n_examples, classes, point + move, penalty)
         history.append((move, trial[1] - gradient))
+        floor = np.maximum(floor, _floor(*trial, penalty))
         accepted = trial[0] <= loss + 1e-4 * (gradient * move).sum(axis=0)
         point = point + move * accepted
         loss, gradient, curvature = (
@@ -67,6 +62,11 @@ def fit_logistic(
     return dict(zip(classes, point.T))
 
 
+def _floor(loss: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, penalty: float):
+    """How low the objective can get at best. The penalty guarantees it a least curvature."""
+    return loss - (gradient**2 / np.minimum(curvature, 2 * penalty)).sum(axis=0) / 2
+
+
 def _evaluate(
     examples: DataFrame, n_examples: int, classes: Sequence[int], point: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
