@@ -18,7 +18,6 @@ from wordprint.functions.assignment import best_assignment
 from wordprint.operators import tiles
 from wordprint.operators.agreement import compare_clusterings
 from wordprint.operators.communities import louvain
-from wordprint.operators.graph import user_graph
 from wordprint.operators.kmeans import kmeans
 from wordprint.operators.spectral import leading_eigenvectors
 from wordprint.operators.walks import graph_walk, keyword_walk
@@ -60,7 +59,7 @@ def known_clusters(odd_tables, monkeypatch):
     return {cluster: [user for user in users if user % 3 == cluster] for cluster in range(3)}
 
 
-@pytest.mark.parametrize("affinity", ["binary", "dis", "weight"])
+@pytest.mark.parametrize("affinity", ["binary", "sim", "dis", "weight"])
 def test_a_step_over_many_tiles_equals_the_dense_one(spark, odd_tables, monkeypatch, affinity):
     monkeypatch.setattr(tiles, "MAX_BLOCK_IDS", 16)
     monkeypatch.setattr(tiles, "FAN_IN", 3)
@@ -68,7 +67,7 @@ def test_a_step_over_many_tiles_equals_the_dense_one(spark, odd_tables, monkeypa
     if affinity == "weight":
         walk = keyword_walk(sets)
     else:
-        walk = graph_walk(user_graph(sets, common_users=6), affinity)
+        walk = graph_walk(sets, affinity)
     users, matrix = dense_graph(odd_tables, affinity)
     values = np.random.default_rng(0).normal(size=(len(users), 2))
     values[:20] = 0
@@ -117,7 +116,7 @@ def test_the_embedding_holds_orthonormal_eigenvectors(spark, small_tables):
     ids=["one clique", "more components than vectors"],
 )
 def test_repeated_eigenvalues_are_all_found(spark, sets, expected):
-    walk = graph_walk(user_graph(stored_sets(spark, sets)), "binary")
+    walk = graph_walk(stored_sets(spark, sets), "binary")
     spectrum = leading_eigenvectors(walk, 4, seed=0)
     assert spectrum.eigenvalues == pytest.approx(expected, abs=1e-4)
 

@@ -5,7 +5,10 @@ import pytest
 
 from tests import brute_force
 from tests.support import rows_of, run_sql, stored_sets
-from wordprint.operators.estimates import estimate_cuts, estimate_degrees, estimate_neighbours
+from wordprint import DEFAULTS
+from wordprint.operators import neighbour_search
+from wordprint.operators.estimates import estimate_cuts, estimate_degrees
+from wordprint.operators.neighbour_search import search_neighbours
 from wordprint.plans import graph, totals
 
 
@@ -53,7 +56,7 @@ def test_wordy_users_find_good_neighbours_too(spark, fewest, most, n_words):
     sets = {user: set(map(str, np.flatnonzero(row))) for user, row in enumerate(uses)}
     shared = uses.astype(float) @ uses.T
     best = np.sort(shared / (sizes + sizes[:, None] - shared))[:, -11:-1].sum()
-    found = rows_of(estimate_neighbours(stored_sets(spark, sets), 10))
+    found = rows_of(search_neighbours(stored_sets(spark, sets), 10, DEFAULTS.neighbour_recall, 0))
     assert sum(row[3] for row in found) > 0.93 * best
 
 

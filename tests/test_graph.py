@@ -92,7 +92,7 @@ def test_a_graph_across_some_users_lists_no_other_pair(spark, user_tags):
     assert rows_of(across.edges()) == [edge for edge in EDGES if len(TAGS.keys() & edge[:2]) == 1]
 
 
-def test_tag_propagation(graph, user_tags):
+def test_tag_propagation(spark, user_tags):
     users, matrix = brute_force.adjacency(EDGES, "sim")
     values = given = np.array([[tag in TAGS.get(user, ()) for tag in range(4)] for user in users])
     for _ in range(2):
@@ -103,7 +103,8 @@ def test_tag_propagation(graph, user_tags):
         for row, tag in np.argwhere(values)
         if not given[row].any()
     ]
-    assert_same_rows(rows_of(neighbours.propagate_tags(graph, user_tags, 2)), expected)
+    spread = neighbours.propagate_tags(stored_sets(spark, SETS), user_tags, 2)
+    assert_same_rows(rows_of(spread), expected)
 
 
 def test_tag_cohesion(graph, user_tags):

@@ -4,28 +4,20 @@ Each function takes the stored ``(user_id, word, n_words)`` of ``graph.word_sets
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordprint.functions.expressions import seeded_hash
 from wordprint.operators.graph import word_usage
-from wordprint.operators.neighbours import best_neighbours
-from wordprint.operators.pairs import both_directions, tiled_join
-from wordprint.operators.ranking import top_k
-from wordprint.operators.similar_sets import measure_pairs, word_lists, words_by_rarity
-from wordprint.sizing import broadcast_if_small, lookup_table, task_count
-from wordprint.sources.scratch import materialize, materialize_and_count, release
+from wordprint.operators.pairs import tiled_join
+from wordprint.operators.similar_sets import measure_pairs, word_lists
+from wordprint.sizing import broadcast_if_small, lookup_table
+from wordprint.sources.scratch import materialize
 
 # Sketches of 2^11 registers have a standard error of 2.3%, and thousands fit in one broadcast.
 SKETCH_BITS = 11
-# Users are also matched on every two and three of this many of their most used words.
-COMBINED_WORDS = 5
-USERS_PER_TASK = 50_000
-# The search for neighbours ends when a pass raises their summed similarity by less than this share.
-MIN_GAIN = 0.005
 # Word matches drawn to estimate similarity ranks; the standard error is about 0.1 points.
 SAMPLED_MATCHES = 300_000
 
@@ -43,52 +35,6 @@ def estimate_degrees(sets: DataFrame) -> DataFrame:
     )
 
 
-def estimate_neighbours(sets: DataFrame, k: int) -> DataFrame:
-    """Find nearly the best ``k`` neighbours of each user, each with its exact similarity.
-
-    Among users who share the same words with someone, those with the fewest words are the most
-    similar. So each word, and each small combination of words, proposes its ``k + 1`` tersest
-    users to all its users. That start suits wordy users badly, so everyone then tries their
-    neighbours' neighbours (Dong et al., 2011) until the summed similarity stops rising.
-    ``neighbours.nearest_neighbours`` is the exact counterpart.
-    """
-    users, n_users = materialize_and_count(words_by_rarity(sets))
-    n_tasks = task_count(sets.sparkSession, n_users, USERS_PER_TASK)
-    buckets = users.repartition(n_tasks, "user_id").select(
-        "user_id", F.size("words").alias("n_words"), F.explode(_word_combinations()).alias("bucket")
-    )
-    # The planner underrates exploded rows, so these are stored to learn their true size.
-    proposals = materialize(top_k(buckets, ["bucket"], ["n_words", "user_id"], k + 1))
-    candidates = buckets.selectExpr("bucket", "user_id AS src").join(
-        broadcast_if_small(proposals.selectExpr("bucket", "user_id AS dst")), "bucket"
-    )
-
-    nearest, total = proposals, 0.0
-    while True:
-        pairs = candidates.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-        pairs = pairs.where("src < dst").repartition(n_tasks, "src", "dst").distinct()
-        edges = measure_pairs(pairs, broadcast_if_small(users)).where("weight > 0")
-        offers = both_directions(edges).selectExpr("src AS user_id", "dst AS neighbour_id", "sim")
-        previous, nearest = nearest, materialize(best_neighbours(offers, k))
-        release(previous)
-        previous_total, (total,) = total, nearest.selectExpr("nvl(sum(sim), 0)").first()
-        if total <= previous_total * (1 + MIN_GAIN):
-            return nearest.select("user_id", "position", "neighbour_id", "sim")
-        candidates = _introductions(nearest)
-
-
-def _introductions(nearest: DataFrame) -> DataFrame:
-    """Pair each user with their neighbours and theirs, and a user's neighbours with each other."""
-    circles = nearest.groupBy("user_id").agg(F.collect_list("neighbour_id").alias("circle"))
-    onward = nearest.join(lookup_table(circles.toDF("neighbour_id", "circle")), "neighbour_id")
-    among = circles.selectExpr("explode(circle) AS src", "circle")
-    return (
-        onward.selectExpr("user_id AS src", "array_append(circle, neighbour_id) AS circle")
-        .union(among)
-        .selectExpr("src", "explode(circle) AS dst")
-    )
-
-
 def estimate_cuts(
     sets: DataFrame, keep_percents: Sequence[int], seed: int, n_matches: int = SAMPLED_MATCHES
 ) -> DataFrame:
@@ -117,15 +63,3 @@ def estimate_cuts(
         .groupBy("keep_pct")
         .agg(F.max("sim").alias("cut"))
     )
-
-
-def _word_combinations() -> Column:
-    """Hashes of each of the ``words``, and of each two and three of the last few."""
-
-    def hash_if_present(places: Sequence[int]) -> str:
-        words = ", ".join(f"element_at(words, {-1 - place})" for place in places)
-        return f"if(size(words) > {places[-1]}, xxhash64({words}), NULL)"
-
-    places = [*combinations(range(COMBINED_WORDS), 2), *combinations(range(COMBINED_WORDS), 3)]
-    combined = F.expr(f"array_compact(array({', '.join(map(hash_if_present, places))}))")
-    return F.concat(F.transform("words", lambda word: F.xxhash64(word)), combined)

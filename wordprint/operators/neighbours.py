@@ -70,14 +70,14 @@ def vote_tags(graph: UserGraph, user_tags: DataFrame, n_voters: int) -> DataFram
     )
 
 
-def propagate_tags(graph: UserGraph, user_tags: DataFrame, n_steps: int) -> DataFrame:
+def propagate_tags(sets: DataFrame, user_tags: DataFrame, n_steps: int) -> DataFrame:
     """Return the untagged users' positive ``(user_id, tag_id, score)`` after ``n_steps``.
 
     Tagged users hold 1 for their tags throughout. At each step all others, who start at 0, take
     the similarity-weighted mean of their neighbours (Zhu and Ghahramani, 2002).
     """
     tagged = users_of(user_tags)
-    walk = graph_walk(graph, "sim", fixed=tagged)
+    walk = graph_walk(sets, "sim", fixed=tagged)
     user_tags = restrict(user_tags, walk.users)
     tags = fit_tags(user_tags)
     if not tags:

@@ -9,7 +9,7 @@ the block and adds up the results. A hub's entries spread over a whole row of ti
 import io
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +21,16 @@ from wordprint.operators.unions import stack, union_all
 from wordprint.sizing import broadcast_if_small
 from wordprint.sources.scratch import materialize
 
-# Ids per block: at most the first number, and fewer in a small graph so that it fills some tasks.
-MAX_BLOCK_IDS = 4096
-MIN_BLOCK_IDS = 512
-MIN_BLOCKS = 3
+# A block is copied to every tile of its row. So its ids grow as this multiple of the square root
+# of all ids, up to the limit, and the copies grow far more slowly than the pairs of ids.
+BLOCK_GROWTH = 20
+MAX_BLOCK_IDS = 16_384
 # The most partial results that are added up in one group.
-FAN_IN = 64
+FAN_IN = 16
 CHUNK_ENTRIES = 1_000_000
 
 # ``cells`` holds two packed arrays: sorted ids, and a matrix with a row for each of them.
-_BLOCK_SCHEMA = "block int, part int, cells binary"
+BLOCK_SCHEMA = "block int, part int, cells binary"
 # ``tile`` first holds a bundle of raw entries, and in the end a packed sparse matrix with its ids.
 _TILE_SCHEMA = "row_block int, block int, tile binary"
 _TILE_COLUMNS = ["row_block", "block", "tile"]
@@ -53,10 +53,10 @@ class Vectors:
         def pack(key: tuple, users: pa.Table) -> pa.Table:
             users = users.sort_by("user_id")
             values = from_columns(users, columns).astype(np.float64)
-            return pa.table(_block_row(key[0].as_py(), 0, users["user_id"].to_numpy(), values))
+            return pa.table(block_row(key[0].as_py(), 0, users["user_id"].to_numpy(), values))
 
-        by_block = rows.withColumn("block", _block_of("user_id", n_ids)).groupBy("block")
-        return cls(by_block.applyInArrow(pack, _BLOCK_SCHEMA), n_ids, len(columns))
+        by_block = rows.withColumn("block", block_of("user_id", n_ids)).groupBy("block")
+        return cls(by_block.applyInArrow(pack, BLOCK_SCHEMA), n_ids, len(columns))
 
     def to_rows(self) -> DataFrame:
         """Unpack into ``(user_id, x0, x1, ...)``."""
@@ -74,9 +74,9 @@ class Vectors:
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, (ids, values) in unpacked(batches, "block", "cells"):
-                yield _block_row(block, 0, ids, change(block, values))
+                yield block_row(block, 0, ids, change(block, values))
 
-        return Vectors(self.blocks.mapInArrow(apply, _BLOCK_SCHEMA), self.n_ids, width)
+        return Vectors(self.blocks.mapInArrow(apply, BLOCK_SCHEMA), self.n_ids, width)
 
     def stored(self) -> "Vectors":
         return replace(self, blocks=materialize(self.blocks))
@@ -92,7 +92,7 @@ class TiledMatrix:
     @classmethod
     def from_entries(cls, entries: DataFrame, n_rows: int, n_columns: int) -> "TiledMatrix":
         """Pack ``(src, dst, value)``, where ``src`` is the id of the row."""
-        n_blocks = _n_blocks(n_columns)
+        n_blocks = block_count(n_columns)
 
         # Entries are bundled before the shuffle, which spares Spark from sorting them one by one.
         def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +103,7 @@ class TiledMatrix:
                 keys = np.int32(np.divmod(tiles, n_blocks))
                 yield pa.record_batch([*keys, [part.tobytes() for part in bundles]], _TILE_COLUMNS)
 
-        tile = _block_of("src", n_rows).cast("long") * n_blocks + _block_of("dst", n_columns)
+        tile = block_of("src", n_rows).cast("long") * n_blocks + block_of("dst", n_columns)
         tiles = (
             entries.select(tile.alias("tile"), "src", "dst", "value")
             .mapInArrow(bundle, _TILE_SCHEMA)
@@ -118,22 +118,22 @@ class TiledMatrix:
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = unpacked(batches, *_TILE_COLUMNS, "cells")
             for row_block, block, (row_ids, column_ids, *tile), cells in pairs:
-                product = SparseRows(*tile).times(_values_at(column_ids, *cells))
-                yield _block_row(row_block, block, row_ids, product)
+                product = SparseRows(*tile).times(values_at(column_ids, *cells))
+                yield block_row(row_block, block, row_ids, product)
 
         blocks = broadcast_if_small(vectors.blocks, 8 * vectors.n_ids * (1 + vectors.width))
-        products = self.tiles.join(blocks, "block").mapInArrow(multiply, _BLOCK_SCHEMA)
+        products = self.tiles.join(blocks, "block").mapInArrow(multiply, BLOCK_SCHEMA)
         return Vectors(products, self.n_rows, vectors.width)
 
 
 def add_up(terms: Sequence[Vectors], n_source_ids: int) -> Vectors:
     """Add vectors and the terms of products whose inputs had at most ``n_source_ids`` ids."""
     blocks = union_all(term.blocks for term in terms)
-    n_parts = _n_blocks(n_source_ids)
+    n_parts = block_count(n_source_ids)
     while True:
         n_parts = ceil(n_parts / FAN_IN)
         siblings = blocks.withColumn("parent", F.col("part") % n_parts).groupBy("block", "parent")
-        blocks = siblings.applyInArrow(_add_siblings, _BLOCK_SCHEMA)
+        blocks = siblings.applyInArrow(_add_siblings, BLOCK_SCHEMA)
         if n_parts == 1:
             return replace(terms[0], blocks=blocks)
 
@@ -143,10 +143,10 @@ def concatenate(parts: Sequence[Vectors]) -> Vectors:
 
     def join_up(key: tuple, siblings: pa.Table) -> pa.Table:
         ids, values = zip(*map(_load_arrays, siblings.sort_by("place")["cells"].to_pylist()))
-        return pa.table(_block_row(key[0].as_py(), 0, ids[0], np.hstack(values)))
+        return pa.table(block_row(key[0].as_py(), 0, ids[0], np.hstack(values)))
 
     numbered = stack("place", {place: part.blocks for place, part in enumerate(parts)})
-    blocks = numbered.groupBy("block").applyInArrow(join_up, _BLOCK_SCHEMA)
+    blocks = numbered.groupBy("block").applyInArrow(join_up, BLOCK_SCHEMA)
     return Vectors(blocks, parts[0].n_ids, sum(part.width for part in parts))
 
 
@@ -173,16 +173,16 @@ def _load_arrays(packed: bytes) -> list[np.ndarray]:
     return arrays
 
 
-def _n_blocks(n_ids: int) -> int:
-    return max(1, ceil(n_ids / MAX_BLOCK_IDS), min(MIN_BLOCKS, n_ids // MIN_BLOCK_IDS))
+def block_count(n_ids: int) -> int:
+    return max(1, ceil(n_ids / MAX_BLOCK_IDS), ceil(sqrt(n_ids) / BLOCK_GROWTH))
 
 
-def _block_of(column: str, n_ids: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(_n_blocks(n_ids))).cast("int")
+def block_of(column: str, n_ids: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(block_count(n_ids))).cast("int")
 
 
-def _block_row(block: int, part: int, ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    cells = _save_arrays(ids, values)
+def block_row(block: int, part: int, *arrays: np.ndarray) -> pa.RecordBatch:
+    cells = _save_arrays(*arrays)
     return pa.record_batch({"block": np.int32([block]), "part": np.int32([part]), "cells": [cells]})
 
 
@@ -202,9 +202,9 @@ def _add_siblings(key: tuple, siblings: pa.Table) -> pa.Table:
     ids, values = zip(*map(_load_arrays, sorted(siblings["cells"].to_pylist())))
     ids, owners = np.unique(np.concatenate(ids), return_inverse=True)
     block, parent = (scalar.as_py() for scalar in key)
-    return pa.table(_block_row(block, parent, ids, sum_by(owners, np.vstack(values), len(ids))))
+    return pa.table(block_row(block, parent, ids, sum_by(owners, np.vstack(values), len(ids))))
 
 
-def _values_at(wanted: np.ndarray, ids: np.ndarray, values: np.ndarray) -> np.ndarray:
+def values_at(wanted: np.ndarray, ids: np.ndarray, values: np.ndarray) -> np.ndarray:
     places = np.searchsorted(ids, wanted).clip(max=len(ids) - 1)
     return values[places] * (ids[places] == wanted)[:, None]

@@ -7,38 +7,33 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordprint.operators.cohorts import exclude
-from wordprint.operators.graph import UserGraph
-from wordprint.operators.pairs import both_directions
+from wordprint.operators.cohorts import users_of
+from wordprint.operators.set_matrix import SetMatrix, hashed_lists
 from wordprint.operators.tiles import TiledMatrix, Vectors, add_up
 from wordprint.operators.totals import users_per_word
 from wordprint.session import side_by_side
-from wordprint.sources.scratch import materialize_and_count
+from wordprint.sources.scratch import materialize_and_count, release
 
-# What an edge weighs, in terms of its count (1 or 0) and its similarity. Both enter linearly, so
-# the same formula turns a user's degree and summed similarity into their strength.
-AFFINITIES = {"binary": "double({count})", "sim": "{sim}", "dis": "({count} - {sim})"}
-
-# The smallest strength that is more than a rounding error.
-_TINY = 1e-9
+AFFINITIES = ("binary", "sim", "dis")
 
 
 @dataclass(frozen=True)
 class RandomWalk:
-    """The matrix ``D^-1 A`` of a graph, as a sparse matrix plus a product of sparse factors.
+    """The matrix ``D^-1 A`` of a graph, as one matrix plus a product of sparse factors.
+
+    Neither holds the edges, so what a walk stores grows only with the users' words.
 
     Attributes:
         users: ``(user_id, strength)`` and any other totals, for each user with an edge.
         n_users: Their number.
-        direct: The listed edges, and a diagonal that cancels the factors' own.
-        factors: Applied first to last, they lead from users through groups or words back to
-            users. They stand for the edges that are never listed.
+        direct: The whole matrix, or a diagonal that cancels the factors' own.
+        factors: Applied first to last, they lead from users through words back to users.
     """
 
     users: DataFrame
     n_users: int
-    direct: TiledMatrix
-    factors: Sequence[TiledMatrix]
+    direct: SetMatrix | TiledMatrix
+    factors: Sequence[TiledMatrix] = ()
 
     def step(self, vectors: Vectors, plus: Sequence[Vectors] = ()) -> Vectors:
         """Give each user their neighbours' weighted mean, add ``plus``, and store the result."""
@@ -50,35 +45,36 @@ class RandomWalk:
         return add_up(terms, max(self.n_users, through.n_ids)).stored()
 
 
-def graph_walk(graph: UserGraph, affinity: str, fixed: DataFrame | None = None) -> RandomWalk:
-    """The walk on a graph whose edges weigh 1 ('binary'), their 'sim' or their 'dis'.
+def linked_users(sets: DataFrame, affinity: str) -> tuple[DataFrame, int]:
+    """Store and count ``(user_id, words, degree, strength)`` of the users with a weighty edge."""
+    if affinity not in AFFINITIES:
+        raise ValueError(f"The affinity must be one of {', '.join(AFFINITIES)}")
+    lists, n_lists = materialize_and_count(hashed_lists(sets))
+    totals = add_up([SetMatrix.from_lists(lists, n_lists, affinity).total_terms()], n_lists)
+    totals = totals.to_rows().selectExpr("user_id", "bigint(x0) AS degree", "x1 AS strength")
+    users = materialize_and_count(lists.join(totals.where("degree > 0"), "user_id"))
+    release(lists)
+    return users
+
+
+def graph_walk(sets: DataFrame, affinity: str, fixed: DataFrame | None = None) -> RandomWalk:
+    """The walk on the graph of ``sets`` whose edges weigh 1 ('binary'), their 'sim' or their 'dis'.
 
     The users in ``fixed`` pass their values on, but a step leaves them with zeros.
     """
-    if affinity not in AFFINITIES:
-        raise ValueError(f"The affinity must be one of {', '.join(AFFINITIES)}")
-    formula = AFFINITIES[affinity]
-    value = formula.format(count="1", sim="sim")
-    overridden = formula.format(count="int(group_weight > 0)", sim="group_sim")
-
-    graph = graph.stored()
-    strength = F.expr(formula.format(count="degree", sim="sim_sum"))
-    users = graph.neighbour_totals().withColumn("strength", strength)
-    users, n_users = materialize_and_count(users.where(F.col("strength") > _TINY))
-    by_strength = partial(_divide_rows, users if fixed is None else exclude(users, fixed))
-
-    listed = both_directions(graph.links).selectExpr("src", "dst", f"{value} - {overridden} value")
-    diagonal = graph.false_loops().selectExpr("user_id AS src", "user_id AS dst", f"-{value}")
-    matrices = [(by_strength(listed.union(diagonal).where("value <> 0")), n_users, n_users)]
-    if graph.n_groups:
-        into_groups = graph.members.selectExpr("group AS src", "user_id AS dst", "1D AS value")
-        between = both_directions(graph.group_links).selectExpr("src", "dst", f"{value} AS value")
-        matrices += [
-            (into_groups, graph.n_groups, n_users),
-            (between, graph.n_groups, graph.n_groups),
-            (by_strength(into_groups.toDF("dst", "src", "value")), n_users, graph.n_groups),
-        ]
-    return _walk(users, n_users, matrices)
+    users, n_users = linked_users(sets, affinity)
+    scaled = users.withColumn("scale", 1 / F.col("strength"))
+    if fixed is not None:
+        scaled = scaled.join(users_of(fixed).withColumn("zero", F.lit(0.0)), "user_id", "left")
+        scaled = scaled.withColumn("scale", F.coalesce("zero", "scale"))
+    return RandomWalk(users, n_users, SetMatrix.from_lists(scaled, n_users, affinity).stored())
+
+
+def normalized_adjacency(sets: DataFrame) -> DataFrame:
+    """List ``(src, dst, sim, normalized)``; the last is 1 over the root of both users' degrees."""
+    users, n_users = linked_users(sets, "binary")
+    matrix = SetMatrix.from_lists(users.withColumn("scale", F.pow("degree", -0.5)), n_users, "sim")
+    return matrix.entries().toDF("src", "dst", "sim", "normalized")
 
 
 def keyword_walk(sets: DataFrame) -> RandomWalk:
@@ -102,15 +98,11 @@ def keyword_walk(sets: DataFrame) -> RandomWalk:
         (into_words, n_words, n_users),
         (_divide_rows(users, into_words.toDF("dst", "src", "value")), n_users, n_words),
     ]
-    return _walk(users, n_users, matrices)
+    packing = (partial(TiledMatrix.from_entries, *matrix) for matrix in matrices)
+    direct, *factors = side_by_side(users.sparkSession, packing)
+    return RandomWalk(users, n_users, direct, factors)
 
 
 def _divide_rows(users: DataFrame, entries: DataFrame) -> DataFrame:
     strengths = users.select(F.col("user_id").alias("src"), "strength")
     return entries.join(strengths, "src").selectExpr("src", "dst", "value / strength AS value")
-
-
-def _walk(users: DataFrame, n_users: int, matrices: list[tuple[DataFrame, int, int]]) -> RandomWalk:
-    packing = (partial(TiledMatrix.from_entries, *matrix) for matrix in matrices)
-    direct, *factors = side_by_side(users.sparkSession, packing)
-    return RandomWalk(users, n_users, direct, factors)

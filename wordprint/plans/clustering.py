@@ -14,7 +14,7 @@ from wordprint.operators.cohorts import restrict
 from wordprint.operators.communities import contracted_graphs, louvain, louvain_levels
 from wordprint.operators.components import connected_components
 from wordprint.operators.density import dbscan
-from wordprint.operators.graph import user_graph, word_sets
+from wordprint.operators.graph import word_sets
 from wordprint.operators.keywords import cluster_sizes, nearest_clusters, typical_words
 from wordprint.operators.labels import per_class
 from wordprint.operators.ranking import number_groups
@@ -74,8 +74,8 @@ def track_clusters_job(
         is_old = F.col("counted_at") < F.lit(settings.batch_start).cast("timestamp_ntz")
         rows = inputs.word_counts.where(is_old | F.isnull("counted_at"))
         totals = keyword_totals(rows, inputs.keywords, inputs.engaged)
-        graph = user_graph(word_sets(min_count_filter(totals, settings.min_count)))
-        return _clusters(graph_walk(graph, settings.affinity), settings)
+        sets = word_sets(min_count_filter(totals, settings.min_count))
+        return _clusters(graph_walk(sets, settings.affinity), settings)
 
     def new_clusters() -> DataFrame:
         fresh = materialize(_clusters(inputs.walk, settings))
@@ -96,7 +96,7 @@ def similarity_weighted_clusters(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Form spectral clusters in which an edge binds as strongly as its users are similar."""
-    walk = graph_walk(Inputs(spark, data_dir, settings).graph, "sim")
+    walk = graph_walk(Inputs(spark, data_dir, settings).engaged_sets, "sim")
     return walk.users.select("user_id", "strength").join(_clusters(walk, settings), "user_id")
 
 
@@ -161,8 +161,8 @@ def assign_users_to_clusters(
     """Cluster the engaged users, then give a cluster to everyone who shares a keyword with them."""
     inputs = Inputs(spark, data_dir, settings)
     cells = materialize(inputs.cells(inputs.keywords))
-    graph = user_graph(word_sets(restrict(cells, inputs.engaged)))
-    clusters = materialize(_clusters(graph_walk(graph, settings.affinity), settings))
+    sets = word_sets(restrict(cells, inputs.engaged))
+    clusters = materialize(_clusters(graph_walk(sets, settings.affinity), settings))
     origins = {"clustered": clusters, "assigned": nearest_clusters(cells, clusters)}
     return stack("origin", origins).select("user_id", "origin", "cluster")
 

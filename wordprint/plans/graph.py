@@ -14,14 +14,14 @@ from wordprint.operators.graph import (
     word_sets,
     word_usage,
 )
-from wordprint.operators.pairs import both_directions
+from wordprint.operators.neighbour_search import search_neighbours
 from wordprint.operators.similar_sets import look_alikes
 from wordprint.operators.totals import keyword_filter, users_per_word
+from wordprint.operators.walks import normalized_adjacency
 from wordprint.plans.definitions import edges_sql, with_definitions
 from wordprint.plans.inputs import Inputs
 from wordprint.session import side_by_side
 from wordprint.settings import DEFAULTS, Settings
-from wordprint.sizing import lookup_table
 from wordprint.sources.csv_files import edge_list
 from wordprint.sources.outputs import Run, job_run
 from wordprint.sources.scratch import materialize
@@ -131,14 +131,7 @@ GRAPH_VERTICES_SQL = with_definitions("""
 
 def graph_adjacency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the graph as a symmetric sparse matrix, also normalized by both users' degrees."""
-    graph = Inputs(spark, data_dir, settings).graph.stored()
-    degrees = lookup_table(graph.neighbour_totals().selectExpr("user_id", "double(degree)"))
-    return both_directions(
-        graph.edges()
-        .join(degrees.toDF("src", "src_degree"), "src")
-        .join(degrees.toDF("dst", "dst_degree"), "dst")
-        .selectExpr("src", "dst", "sim", "1 / sqrt(src_degree * dst_degree) AS normalized")
-    )
+    return normalized_adjacency(Inputs(spark, data_dir, settings).engaged_sets)
 
 
 GRAPH_ADJACENCY_SQL = with_definitions("""
@@ -220,7 +213,7 @@ NEIGHBOUR_TAG_VOTE_SQL = with_definitions("""
 def tag_propagation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Spread hand-given tags along the graph, so that they also reach users several links away."""
     inputs = Inputs(spark, data_dir, settings)
-    return neighbours.propagate_tags(inputs.graph, inputs.real_tags, PROPAGATION_STEPS)
+    return neighbours.propagate_tags(inputs.engaged_sets, inputs.real_tags, PROPAGATION_STEPS)
 
 
 TAG_PROPAGATION_SQL = with_definitions("""
@@ -266,9 +259,9 @@ def approx_similar_pairs(
 def approx_nearest_users(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List nearly the most similar users of each engaged user, in time linear in the users."""
+    """List nearly the most similar users of each engaged user, to a recall that is measured."""
     sets = Inputs(spark, data_dir, settings).engaged_sets
-    return estimates.estimate_neighbours(sets, settings.n_neighbours)
+    return search_neighbours(sets, settings.n_neighbours, settings.neighbour_recall, settings.seed)
 
 
 def approx_prune_cut(

@@ -148,4 +148,4 @@ class Inputs:
 
     @cached_property
     def walk(self) -> RandomWalk:
-        return graph_walk(self.graph, self.settings.affinity)
+        return graph_walk(self.engaged_sets, self.settings.affinity)
