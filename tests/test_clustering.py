@@ -5,7 +5,7 @@ from collections import Counter
 from datetime import datetime
 from fractions import Fraction
 from functools import partial
-from itertools import combinations, pairwise, permutations
+from itertools import combinations, pairwise, permutations, takewhile
 from random import Random
 
 import numpy as np
@@ -15,7 +15,7 @@ from tests import brute_force, made_up
 from tests.support import assert_same_rows, csv_lines, rows_of, run_sql, stored_sets
 from wordprint import Settings
 from wordprint.functions.assignment import best_assignment
-from wordprint.operators import tiles
+from wordprint.operators import communities, tiles
 from wordprint.operators.agreement import compare_clusterings
 from wordprint.operators.communities import louvain
 from wordprint.operators.kmeans import kmeans
@@ -253,7 +253,29 @@ def test_communities_are_found_where_no_single_word_leads_to_them(spark):
     side_by_side(spark, (partial(check, graph) for graph in graphs))
 
 
-def test_every_level_of_the_hierarchy_is_settled_and_saved(spark, small_tables, settings):
+def test_sweeps_over_many_blocks_visit_ever_fewer_nodes(spark, medium_tables, monkeypatch, caplog):
+    monkeypatch.setattr(communities, "BLOCK_NODES", 80)
+    sets = {user: words | {"all"} for user, words in brute_force.read_sets(medium_tables).items()}
+    with caplog.at_level("INFO", communities.log.name):
+        rows = rows_of(louvain(stored_sets(spark, sets), seed=0, n_starts=1))
+    assert_good_communities(rows, sets)
+    first_level = takewhile(lambda note: note.msg.startswith("Sweep"), caplog.records)
+    visits = [note.args[1] for note in first_level]
+    assert visits[0] == len(rows) and visits[-1] < visits[0] / 2
+
+
+def test_partners_in_different_blocks_do_not_keep_swapping_places(spark, monkeypatch):
+    monkeypatch.setattr(communities, "BLOCK_NODES", 40)
+    sets = {user: {f"pair{user // 2}"} for user in range(160)}
+    assert_good_communities(rows_of(louvain(stored_sets(spark, sets), seed=0, n_starts=1)), sets)
+
+
+@pytest.mark.parametrize(("block_nodes", "shortlist"), [(4096, 16), (40, 1)])
+def test_every_level_of_the_hierarchy_is_settled_and_saved(
+    spark, small_tables, settings, monkeypatch, block_nodes, shortlist
+):
+    monkeypatch.setattr(communities, "BLOCK_NODES", block_nodes)
+    monkeypatch.setattr(communities, "SHORTLIST", shortlist)
     rows = rows_of(clustering.louvain_hierarchy(spark, small_tables, settings))
     tops = [(user, strength, own[-1], values[-1]) for user, strength, own, values in rows]
     assert_good_communities(tops, brute_force.read_sets(small_tables))

@@ -60,6 +60,22 @@ def test_wordy_users_find_good_neighbours_too(spark, fewest, most, n_words):
     assert sum(row[3] for row in found) > 0.93 * best
 
 
+def test_the_search_widens_until_the_recall_holds_among_users_without_any_structure(spark, caplog):
+    random, n_users = np.random.default_rng(0), 10_000
+    sizes = random.integers(20, 40, n_users, endpoint=True)
+    uses = (random.random((n_users, 400)).argsort() < sizes[:, None]).astype(np.float32)
+    best = 0.0
+    for some in np.array_split(np.arange(n_users), 100):
+        shared = uses[some] @ uses.T
+        best += np.sort(shared / (sizes + sizes[some, None] - shared))[:, -11:-1].sum()
+    sets = {user: set(map(str, np.flatnonzero(row))) for user, row in enumerate(uses)}
+    with caplog.at_level("INFO", neighbour_search.log.name):
+        found = search_neighbours(stored_sets(spark, sets), 10, 0.9, seed=0)
+    recalls, n_compared = zip(*(note.args for note in caplog.records))
+    assert recalls[0] < 0.9 <= recalls[-1] <= found.groupBy().sum("sim").first()[0] / best
+    assert n_compared[-1] < n_users / 4
+
+
 def test_cuts_are_exact_while_no_sampling_is_needed(spark, odd_tables):
     edges = brute_force.edges(brute_force.read_sets(odd_tables))
     assert_cuts_keep_their_share(rows_of(graph.approx_prune_cut(spark, odd_tables)), edges, 1e-6)

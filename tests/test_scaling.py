@@ -2,7 +2,9 @@
 
 import re
 from operator import add
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -11,12 +13,16 @@ from tests.support import assert_matches_sql, rows_of
 from wordprint import sizing
 from wordprint.operators import ranking, reduction
 from wordprint.operators.cohorts import prefilter
-from wordprint.operators.graph import with_word_users
+from wordprint.operators.graph import with_word_users, word_sets
 from wordprint.operators.skew import join_groups
+from wordprint.operators.tiles import Vectors, add_up
 from wordprint.operators.totals import word_totals
+from wordprint.operators.walks import graph_walk
 from wordprint.plans import examples, graph, quality, scoring
 from wordprint.session import SCALE_CONFIG
+from wordprint.sources.keyed_table import KeyedTable
 from wordprint.sources.scratch import materialize
+from wordprint.sources.tables import small_table
 
 
 @pytest.fixture
@@ -45,6 +51,10 @@ def plan_of(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
+def stored_bytes(rows) -> int:
+    return sum(Path(file.removeprefix("file:")).stat().st_size for file in rows.inputFiles())
+
+
 def test_only_needed_columns_and_rows_are_read(spark, odd_tables, capsys):
     plan = plan_of(examples.training_features(spark, odd_tables), capsys)
     assert "ReadSchema: struct<user_id:bigint,word:string,message_count:bigint>" in plan
@@ -103,21 +113,55 @@ def test_a_cohort_too_large_to_broadcast_still_thins_the_rows_before_the_sum(
     assert re.search(r"HashAggregate.*\n.*BroadcastHashJoin LeftSemi", plan_of(totals, capsys))
 
 
-@pytest.mark.parametrize("job", [graph.graph_vertices, graph.nearest_users])
-def test_pairs_of_users_are_reduced_before_any_shuffle(spark, large_tables, job):
-    def rows_shuffled(plan) -> list[int]:
+def metrics_of(rows, name: str, node: str = "") -> list[int]:
+    """Compute rows, and return one metric of each step of their plan that has it."""
+
+    def gather(plan) -> list[int]:
         if plan.nodeName().endswith("QueryStage"):
-            return rows_shuffled(plan.plan())
-        written = plan.metrics().get("shuffleRecordsWritten")
+            return gather(plan.plan())
+        metric = plan.metrics().get(name)
         children = (plan.children().apply(at) for at in range(plan.children().size()))
-        own = [written.get().value()] if written.nonEmpty() else []
-        return sum(map(rows_shuffled, children), own)
+        own = [metric.get().value()] if metric.nonEmpty() and node in plan.nodeName() else []
+        return sum(map(gather, children), own)
 
-    result = job(spark, large_tables)
-    result.collect()
-    plan = result._jdf.queryExecution().executedPlan().executedPlan()
+    rows.collect()
+    return gather(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+@pytest.mark.parametrize("job", [graph.graph_vertices, graph.nearest_users])
+def test_pairs_of_users_are_reduced_before_any_shuffle(spark, large_tables, job):
     n_edges = graph.shared_word_counts(spark, large_tables).count()
-    assert 0 < max(rows_shuffled(plan)) < n_edges
+    assert 0 < max(metrics_of(job(spark, large_tables), "shuffleRecordsWritten")) < n_edges
+
+
+def test_a_walk_stores_and_shuffles_bytes_that_grow_more_slowly_than_the_edges(spark):
+    def measure(n_users: int) -> np.ndarray:
+        cells = spark.range(4 * n_users).selectExpr("id DIV 4 user_id", "hash(id) % 150 AS word")
+        walk = graph_walk(word_sets(cells.distinct()), "sim")
+        vectors = Vectors.from_rows(walk.users.select("user_id", "strength"), walk.n_users).stored()
+        product = add_up([walk.direct.terms(vectors)], walk.n_users)
+        (n_ends,) = walk.users.agg(F.sum("degree")).first()
+        shuffled = sum(metrics_of(product.blocks, "shuffleBytesWritten"))
+        return np.array([n_ends, stored_bytes(walk.direct.blocks), shuffled])
+
+    edges, stored, shuffled = measure(8000) / measure(2000)
+    assert edges > 15 and stored < 5 and shuffled < 8
+
+
+def test_a_small_batch_reads_a_small_share_of_a_stored_table(spark, tmp_path):
+    def bytes_read() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(entry.getBytesRead() for entry in statistics)
+
+    schema = "user_id long, word string, message_count long"
+    table = KeyedTable(spark, str(tmp_path), schema, ["user_id", "word"])
+    rows = spark.range(2_000_000)
+    table.merge("first", rows.selectExpr("id % 50000 user_id", "hex(id) word", "id message_count"))
+    users = small_table(spark, "user_id long", zip(range(0, 50_000, 4000)))
+    found, before = table.read(users), bytes_read()
+    assert sum(metrics_of(found, "numOutputRows", "Scan parquet")) < 0.15 * 2_000_000
+    assert bytes_read() - before < 0.25 * stored_bytes(table.read())
+    assert found.count() == 13 * 40
 
 
 def test_a_hot_group_is_joined_in_slices_without_adaptive_execution(spark, configure):

@@ -1,9 +1,11 @@
 """Training, checked by held-out accuracy and against single-machine arithmetic."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
@@ -19,8 +21,9 @@ from tests.support import (
     run_sql,
 )
 from wordprint import DEFAULTS
-from wordprint.functions.arrays import fixed_chunks
-from wordprint.functions.network import Network, sigmoid
+from wordprint.functions.arrays import SparseRows, fixed_chunks, from_lists
+from wordprint.functions.merging import at_rest, merge_runs
+from wordprint.functions.network import Network, TrainingState, sigmoid
 from wordprint.operators import logistic
 from wordprint.operators import training as training_operators
 from wordprint.operators.sampling import with_folds, with_split
@@ -73,6 +76,50 @@ def test_a_separable_rule_is_learned_on_one_shard_or_several(spark, n_shards):
     assert ((np.stack(unseen.scores) > 0.5) == np.stack(unseen.labels)).mean() > 0.99
 
 
+@pytest.fixture(scope="module")
+def many_examples(large_tables):
+    sql = "SELECT user_id, indices, counts, labels FROM training_vectors NATURAL JOIN label_vectors"
+    (rows,) = run_sql(large_tables, with_definitions(sql)).sort_by("user_id").to_batches()
+    return rows, Network.untrained((SparseRows.of(rows).indices.max() + 1, 16, 12, 13), 0)
+
+
+def loss_on(rows, network: Network) -> float:
+    return cross_entropy(from_lists(rows["labels"]), sigmoid(network.logits(SparseRows.of(rows))))
+
+
+def run_adam(state: TrainingState, rows) -> TrainingState:
+    state = TrainingState.unpack(state.network.sizes, 0, state.packed())
+    for batch in fixed_chunks([rows], 64):
+        state = state.step(SparseRows.of(batch), from_lists(batch["labels"]), 0.001)
+    return state
+
+
+@pytest.mark.parametrize("n_shards", [4, 32, 64])
+def test_few_shards_and_many_come_close_to_sequential_adam(spark, many_examples, n_shards):
+    (rows, start), random = many_examples, np.random.default_rng(0)
+    sequential = TrainingState.start(start)
+    for _ in range(5):
+        sequential = run_adam(sequential, rows.take(random.permutation(len(rows))))
+    table = spark.createDataFrame(pa.table(rows))
+    sharded = train_classifier(table, start, replace(DEFAULTS, n_shards=n_shards))
+    assert loss_on(rows, sharded) == pytest.approx(loss_on(rows, sequential.network), rel=0.1)
+
+
+def test_a_merge_keeps_a_single_run_and_beats_the_mean_of_long_ones(many_examples):
+    (rows, network), random = many_examples, np.random.default_rng(0)
+    start, loss = run_adam(TrainingState.start(network), rows), partial(loss_on, rows)
+    ends = [run_adam(start, rows.take(random.choice(len(rows), 6400))) for _ in range(8)]
+    alone = merge_runs(start, at_rest(ends[0], 0.001), 1, 0.001, 64, loss)
+    assert np.allclose(alone.packed(), ends[0].packed(), rtol=0, atol=1e-14)
+
+    mean_end = np.mean([at_rest(end, 0.001) for end in ends], axis=0)
+    change = np.mean([end.network.parameters for end in ends], axis=0) - start.network.parameters
+    merged = merge_runs(start, mean_end, 8, 0.001, 64, loss)
+    for factor in (1, 8):
+        plain = network._replace(parameters=start.network.parameters + factor * change)
+        assert loss(merged.network) < loss(plain)
+
+
 def test_weights_do_not_depend_on_the_order_or_partitioning_of_examples(spark):
     settings, start = replace(DEFAULTS, epochs=2, n_shards=3), Network.untrained((9, 4, 3), 0)
     first = train_classifier(bit_examples(spark, range(512)).coalesce(1), start, settings)

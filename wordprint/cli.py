@@ -20,7 +20,9 @@ from wordprint.plans import (
     publishing,
     quality,
     refresh,
+    rollout,
     scoring,
+    taggers,
     totals,
     training,
 )
@@ -44,7 +46,9 @@ JOB_MODULES = (
     quality,
     graph,
     clustering,
+    taggers,
     publishing,
+    rollout,
     merges,
     streams,
 )

@@ -42,6 +42,32 @@ def aligned_vectors(word_counts: DataFrame, words: Sequence[str], min_count: int
     return _gather(min_count_filter(totals, min_count))
 
 
+def vectors_for(users: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Return a vector for each of the distinct ``users``, all zeros for one who has none."""
+    return users.join(vectors, "user_id", "left").selectExpr(
+        "user_id", "nvl(indices, array()) AS indices", "nvl(counts, array()) AS counts"
+    )
+
+
+def realign_vectors(vectors: DataFrame, words: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+    """Recode vectors over ``words``, in any order, for the vocabulary ``wanted``, with no shuffle.
+
+    ``n_used`` and ``n_dropped`` count each user's cells inside and outside that vocabulary.
+    """
+    place = {word: index for index, word in enumerate(wanted)}
+    # As text, thousands of places reach the JVM in one call.
+    places = F.from_json(F.lit(str([place.get(word, -1) for word in words])), "array<int>")
+    cells = F.arrays_zip(F.transform("indices", lambda at: places[at]).alias("index"), "counts")
+    known = F.sort_array(F.filter(cells, lambda cell: cell["index"] >= 0))
+    return vectors.withColumn("known", known).selectExpr(
+        "user_id",
+        "known.index AS indices",
+        "known.counts AS counts",
+        "size(known) AS n_used",
+        "size(counts) - size(known) AS n_dropped",
+    )
+
+
 def dense_vectors(vectors: DataFrame, n_features: int) -> DataFrame:
     """Return ``(user_id, counts)`` with one entry per vocabulary word, 0 where there is no cell."""
     ends = F.array_append("indices", F.lit(n_features))

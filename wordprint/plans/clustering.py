@@ -23,7 +23,7 @@ from wordprint.operators.totals import keyword_totals, min_count_filter
 from wordprint.operators.unions import stack
 from wordprint.operators.walks import RandomWalk, graph_walk, keyword_walk
 from wordprint.plans.definitions import with_definitions
-from wordprint.plans.inputs import Inputs
+from wordprint.plans.inputs import Inputs, pinned_run
 from wordprint.session import side_by_side
 from wordprint.settings import DEFAULTS, Settings
 from wordprint.sizing import lookup_table
@@ -57,8 +57,8 @@ def cluster_engaged_job(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Link the engaged users who share a keyword, and save the spectral clusters of that graph."""
-    with job_run(spark, "clustering", data_dir, settings) as run:
-        return save_clusters(run, Inputs(spark, data_dir, settings).with_keyword_file(run))
+    with pinned_run(spark, "clustering", data_dir, settings) as (run, inputs):
+        return save_clusters(run, inputs.with_keyword_file(run))
 
 
 def track_clusters_job(
@@ -68,7 +68,6 @@ def track_clusters_job(
 
     The new clusters take over the old numbers such that as many users as possible keep theirs.
     """
-    inputs = Inputs(spark, data_dir, settings)
 
     def old_clusters() -> DataFrame:
         is_old = F.col("counted_at") < F.lit(settings.batch_start).cast("timestamp_ntz")
@@ -81,7 +80,7 @@ def track_clusters_job(
         fresh = materialize(_clusters(inputs.walk, settings))
         return carry_numbers(old, fresh, settings.n_clusters)
 
-    with job_run(spark, "tracked_clusters", data_dir, settings) as run:
+    with pinned_run(spark, "tracked_clusters", data_dir, settings) as (run, inputs):
         old = run.table("old_clusters", old_clusters)
         new = run.table("new_clusters", new_clusters)
     presence = "if(old_cluster IS NULL, 'new', if(new_cluster IS NULL, 'old', 'both')) AS presence"

@@ -13,7 +13,7 @@ from wordprint.operators.labels import fit_tags, index_tags, label_vectors, tag_
 from wordprint.operators.sampling import TEST, TRAIN, with_split
 from wordprint.operators.totals import users_per_word
 from wordprint.plans.definitions import with_definitions
-from wordprint.plans.inputs import Inputs
+from wordprint.plans.inputs import Inputs, pinned_run
 from wordprint.settings import DEFAULTS, Settings
 from wordprint.sources.csv_files import TAG_MAP, TAG_ROWS, VOCABULARY
 from wordprint.sources.models import write_tag_map, write_vocabulary
@@ -114,8 +114,8 @@ def training_extract_job(
 
     Returns the matrix's non-zero cells as read back.
     """
-    with job_run(spark, "extract", data_dir, settings) as run:
-        matrix, _ = save_extract(run, Inputs(spark, data_dir, settings))
+    with pinned_run(spark, "extract", data_dir, settings) as (run, inputs):
+        matrix, _ = save_extract(run, inputs)
     return features.vector_cells(*read_feature_matrix(spark, matrix))
 
 

@@ -1,9 +1,12 @@
 """The tables that most jobs start from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordprint.operators import cohorts
 from wordprint.operators.features import aligned_vectors
@@ -12,32 +15,81 @@ from wordprint.operators.scoring import predict_scores
 from wordprint.operators.totals import complete_rows, keyword_totals, min_count_filter, word_totals
 from wordprint.operators.walks import RandomWalk, graph_walk
 from wordprint.session import prepare_for_scale
-from wordprint.settings import Settings
+from wordprint.settings import SOURCE_TABLES, Settings
 from wordprint.sources.csv_files import KEYWORD_LIST, read_keywords
-from wordprint.sources.databases import read_database
+from wordprint.sources.databases import read_database, read_word_totals
 from wordprint.sources.models import SavedModel
-from wordprint.sources.outputs import Run, current_path
-from wordprint.sources.tables import conform, read_table
+from wordprint.sources.outputs import Run, current_path, job_run
+from wordprint.sources.snapshots import Snapshot, list_sources
+from wordprint.sources.tables import SCHEMAS, conform, content_digest, read_table, table_path
+
+_MODEL_TABLES = [name for name in SCHEMAS if name not in SOURCE_TABLES]
+_KEYWORD_FILE = "keywords_csv"
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The sources in ``data_dir`` and in the settings. None is read until it is asked for."""
+    """The sources in ``data_dir`` and in the settings. None is read until it is asked for.
+
+    Attributes:
+        sources: The pinned files to read, instead of those that are there now.
+        run: A run that keeps a copy of each database table, so that all its stages see the same.
+        own_keywords: A keyword file that the job has written itself, and reads instead.
+        own_model: The same for a model.
+    """
 
     spark: SparkSession
     data_dir: str
     settings: Settings
+    sources: Snapshot | None = None
+    run: Run | None = None
+    own_keywords: str | None = None
+    own_model: str | None = None
 
     def __post_init__(self) -> None:
         prepare_for_scale(self.spark)
 
+    def locations(self) -> dict[str, str]:
+        """Where each source lies now, other than those in databases."""
+        spark, settings = self.spark, self.settings
+        model = current_path(spark, settings.model_dir) if settings.model_dir else self.data_dir
+        paths = {name: table_path(self.data_dir, name) for name in SOURCE_TABLES}
+        paths |= {name: current_path(spark, path) for name, path in settings.table_paths.items()}
+        paths |= {name: table_path(model, name) for name in _MODEL_TABLES}
+        paths[_KEYWORD_FILE] = settings.keywords_csv
+        return {name: at for name, at in paths.items() if at and name not in settings.databases}
+
+    def pinned(self) -> "Inputs":
+        """Go on reading the files that are there now, whatever is added to them."""
+        sources = Snapshot(self.spark, list_sources(self.spark, self.locations()))
+        return replace(self, sources=sources)
+
+    def source_digest(self, name: str) -> str:
+        """A name that changes with a table: that of its pinned files, or else of its rows."""
+        if self.sources and name in self.sources.listings:
+            return self.sources.listings[name].digest()
+        return content_digest(self.table(name).drop("counted_at"))
+
     def table(self, name: str) -> DataFrame:
-        if options := self.settings.databases.get(name):
-            return conform(read_database(self.spark, options), name)
-        if path := self.settings.table_paths.get(name):
+        if name in self.settings.databases:
+            return self._database_table(name)
+        path = self.settings.table_paths.get(name)
+        if self.sources:
+            return conform(self.sources.read(name, None if path else SCHEMAS[name]), name)
+        if path:
             return conform(self.spark.read.parquet(current_path(self.spark, path)), name)
         return read_table(self.spark, self.data_dir, name)
 
+    def _database_table(self, name: str) -> DataFrame:
+        is_summed = name == "user_word_raw" and self.settings.sum_in_database
+        read = read_word_totals if is_summed else read_database
+        read = partial(read, self.spark, self.settings.databases[name])
+        rows = self.run.table(f"sources/{name}", read) if self.run else read()
+        if is_summed:
+            error = F.raise_error("This job needs the counts' times; turn off sum_in_database")
+            rows = rows.withColumn("counted_at", error)
+        return conform(rows, name)
+
     @cached_property
     def word_counts(self) -> DataFrame:
         return self.table("user_word_raw")
@@ -45,8 +97,11 @@ class Inputs:
     @cached_property
     def keywords(self) -> DataFrame:
         """The curated words, from the CSV file in the settings or else from their table."""
-        if self.settings.keywords_csv:
-            return read_keywords(self.spark, self.settings.keywords_csv)
+        if self.own_keywords:
+            return read_keywords(self.spark, self.own_keywords)
+        if path := self.settings.keywords_csv:
+            path = self.sources.root(_KEYWORD_FILE) if self.sources else path
+            return read_keywords(self.spark, path)
         return self.table("curated_keywords")
 
     def with_keyword_file(self, run: Run) -> "Inputs":
@@ -56,14 +111,16 @@ class Inputs:
         a restarted run from mixing two lists.
         """
         path = run.stage("keywords", lambda path: KEYWORD_LIST.write(self.keywords.dropna(), path))
-        return replace(self, settings=replace(self.settings, keywords_csv=path))
+        return replace(self, own_keywords=path)
 
     def with_model(self, model_dir: str) -> "Inputs":
-        return replace(self, settings=replace(self.settings, model_dir=model_dir))
+        return replace(self, own_model=model_dir)
 
     @cached_property
     def model(self) -> SavedModel:
-        folder = self.settings.model_dir
+        folder = self.own_model or self.settings.model_dir
+        if self.sources and not self.own_model:
+            (folder,) = {self.sources.root(name).rpartition("/")[0] for name in _MODEL_TABLES}
         return SavedModel(self.spark, current_path(self.spark, folder) if folder else self.data_dir)
 
     @cached_property
@@ -149,3 +206,17 @@ class Inputs:
     @cached_property
     def walk(self) -> RandomWalk:
         return graph_walk(self.engaged_sets, self.settings.affinity)
+
+
+@contextmanager
+def pinned_run(
+    spark: SparkSession, job: str, data_dir: str, settings: Settings
+) -> Iterator[tuple[Run, Inputs]]:
+    """Start or continue a run, with inputs that stay as they were when it began.
+
+    Without an ``output_dir`` no run can be continued, so nothing is pinned.
+    """
+    inputs = Inputs(spark, data_dir, settings)
+    pin = inputs.locations() if settings.output_dir else None
+    with job_run(spark, job, data_dir, settings, pin) as run:
+        yield run, replace(inputs, sources=run.sources, run=run) if pin else inputs

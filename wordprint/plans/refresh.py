@@ -10,12 +10,12 @@ from wordprint.plans.clustering import save_clusters
 from wordprint.plans.definitions import with_definitions
 from wordprint.plans.examples import Examples
 from wordprint.plans.graph import save_edges
-from wordprint.plans.inputs import Inputs
+from wordprint.plans.inputs import Inputs, pinned_run
 from wordprint.plans.scoring import save_scores
 from wordprint.plans.training import train_and_save
 from wordprint.session import side_by_side
 from wordprint.settings import DEFAULTS, Settings
-from wordprint.sources.outputs import Run, job_run
+from wordprint.sources.outputs import Run
 from wordprint.sources.tables import read_table
 
 
@@ -23,10 +23,10 @@ def refresh_all_job(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Refresh the model, the scores, the graph and its clusters; return the rows in each output.
 
     The classifier and the graph do not depend on each other and are refreshed side by side. After
-    a failure, running the job again redoes only the outputs that were not finished.
+    a failure, running the job again redoes only the outputs that were not finished, from the
+    source files that the run began with.
     """
-    inputs = Inputs(spark, data_dir, settings)
-    with job_run(spark, "refresh", data_dir, settings) as run:
+    with pinned_run(spark, "refresh", data_dir, settings) as (run, inputs):
         parts = (partial(part, run, inputs) for part in (_refresh_classifier, _refresh_graph))
         classifier, graph = side_by_side(spark, parts)
     n_rows = F.count("*").alias("n_rows")

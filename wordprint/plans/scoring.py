@@ -12,7 +12,7 @@ from wordprint.operators.ranking import top_k
 from wordprint.operators.scoring import predict_scores, strongest_words
 from wordprint.plans.definitions import with_definitions
 from wordprint.plans.examples import Examples
-from wordprint.plans.inputs import Inputs
+from wordprint.plans.inputs import Inputs, pinned_run
 from wordprint.plans.training import train_and_save
 from wordprint.settings import DEFAULTS, Settings
 from wordprint.sources.csv_files import read_scores, write_scores
@@ -106,12 +106,9 @@ def score_unlabeled_job(
     Once the matrix is saved, a restart no longer needs the source tables. Returns the score file
     as read back, with a row per user and class index.
     """
-    inputs = Inputs(spark, data_dir, settings)
-    network = inputs.model.network
-    with job_run(spark, "scoring", data_dir, settings) as run:
-        vectors, words = read_feature_matrix(spark, _save_matrix(run, inputs))
-        if words != inputs.model.words:
-            raise ValueError("The saved matrix was made for another vocabulary; turn off resume")
+    with pinned_run(spark, "scoring", data_dir, settings) as (run, inputs):
+        network = inputs.model.network
+        vectors, _ = read_feature_matrix(spark, _save_matrix(run, inputs))
         scores = predict_scores(vectors, network)
         path = run.stage("scores", lambda path: write_scores(scores, network.n_classes, path))
     saved = read_scores(spark, network.n_classes, path)
@@ -127,12 +124,11 @@ def train_then_score_job(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train and save a new model, then score the unlabeled users from its files alone."""
-    inputs = Inputs(spark, data_dir, settings)
 
     def train(path: str) -> None:
         train_and_save(Examples.from_sources(inputs).stored(), settings, path)
 
-    with job_run(spark, "train_then_score", data_dir, settings) as run:
+    with pinned_run(spark, "train_then_score", data_dir, settings) as (run, inputs):
         trained = inputs.with_model(run.stage("model", train))
         scores = save_scores(run, trained)
     return per_class(scores, trained.model.tags, score="scores").drop("tag_index")

@@ -10,6 +10,18 @@ SOURCE_TABLES = (
     "user_memberships",
     "curated_keywords",
 )
+# The settings that the weights of a trained model depend on.
+TRAINING_SETTINGS = (
+    "min_count",
+    "hidden_layers",
+    "epochs",
+    "batch_size",
+    "learning_rate",
+    "n_shards",
+    "rounds_per_epoch",
+    "probe_examples",
+    "seed",
+)
 
 
 @dataclass(frozen=True)
@@ -25,11 +37,16 @@ class Settings:
     # An existing extract to train from: the wide matrix and the tag rows. Set both or neither.
     matrix_csv: str | None = None
     tags_csv: str | None = None
+    # A wide matrix to score, with any words in any order.
+    input_matrix: str | None = None
     # Source tables that batch jobs take from elsewhere, by name: from a Parquet path, or from a
     # database, given as Spark's JDBC options. Those may hold logins, so they never print.
     table_paths: Mapping[str, str] = field(default_factory=dict)
     databases: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
-    # Where results are published for outside readers; by default in the output folder.
+    # Whether the database of the word counts sums them per user and word, so that fewer rows leave
+    # it. It must compare words code point by code point. Jobs that need a count's time then fail.
+    sum_in_database: bool = False
+    # Where results are published for outside readers, one folder per job; by default in output_dir.
     publish_dir: str | None = None
     # A codec for the wide matrix, such as "gzip", which shrinks its zeros to next to nothing.
     matrix_compression: str = "none"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordprint.session import side_by_side
+from wordprint.sources.key_ranges import equal_ranges
 from wordprint.sources.scratch import is_local
 
 # More connections than this tend to slow a database down rather than speed the read up.
@@ -25,28 +26,83 @@ MIN_SHARD_ROWS = 20_000
 _PRIME = 1009
 # Derby reports a database that it has dropped as an exception with this SQL state.
 _DERBY_DROPPED = "08006"
+# The longest text that Derby can group by, in UTF-16 units.
+_DERBY_VARCHAR = 32_672
 
 
-def read_database(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-    """Read a table over several connections, which between them return every row exactly once.
+def read_database(
+    spark: SparkSession, options: Mapping[str, str], where: str = "1 = 1"
+) -> DataFrame:
+    """Read the rows that meet ``where`` over several connections, each row exactly once.
 
-    The database deals its rows by arithmetic on their values, so neither clustered ids nor one huge
-    account weigh on a connection. That makes each connection scan the table. If an indexed column
-    spreads the rows evenly, name it as ``partitionColumn``, and each takes one range of it instead.
+    Each connection takes a range of users with as many rows as the others, or a share of one huge
+    account; see ``key_ranges``. Index ``user_id``, and none of them scans the table. To cut another
+    column into ranges of equal width instead, name it as ``partitionColumn``.
     """
-    n_connections = min(MAX_CONNECTIONS, spark.sparkContext.defaultParallelism)
-    options = {"numPartitions": n_connections, "fetchsize": FETCH_ROWS, **options}
+    options = _with_defaults(spark, options)
     if "partitionColumn" in options:
+        options["dbtable"] = f"(SELECT * FROM {options['dbtable']} WHERE {where}) chosen"
         return _read_ranges(spark, options)
-    n_connections = int(options["numPartitions"])
-    share = f"{{fn MOD({_lot(_load(spark, options))}, {n_connections})}}"
-    predicates = [f"{share} = {number}" for number in range(n_connections)]
+    predicates = [f"{share} AND {where}" for share in connection_shares(spark, options)]
     properties = {name: str(value) for name, value in options.items()}
     url, table = properties.pop("url"), properties.pop("dbtable")
     rows = spark.read.jdbc(url, table, predicates=predicates, properties=properties)
     return rows.toDF(*map(str.lower, rows.columns))
 
 
+def read_word_totals(
+    spark: SparkSession, options: Mapping[str, str], where: str = "1 = 1"
+) -> DataFrame:
+    """Have the database sum the complete word counts that meet ``where``, by user and word.
+
+    A huge account is shared out by the length of its words, so each total leaves the database once.
+    Words that differ in trailing spaces stay apart in any database. If its collation ignores case or
+    accents, name a binary one in the option ``collation``.
+    """
+    options = _with_defaults(spark, options)
+    options.pop("partitionColumn", None)
+    word = " COLLATE ".join(filter(None, ("word", options.pop("collation", None))))
+    length = "{fn LENGTH({fn CONCAT(word, '.')})}"
+    complete = "user_id IS NOT NULL AND word IS NOT NULL AND message_count IS NOT NULL"
+
+    def totals(share: str) -> DataFrame:
+        rows = (
+            f"SELECT user_id, {word} AS word, {length} AS width, "
+            "CAST(message_count AS DECIMAL(31, 0)) AS amount "
+            f"FROM {options['dbtable']} WHERE {share} AND {complete} AND {where}"
+        )
+        sums = f"SELECT user_id, word, SUM(amount) AS amount FROM ({rows}) counts"
+        table = f"({sums} GROUP BY user_id, word, width) totals"
+        return _load(spark, options | {"dbtable": table}).selectExpr(
+            "bigint(user_id)", "string(word)", "bigint(amount) AS message_count"
+        )
+
+    shares = connection_shares(spark, options, f"{{fn MOD(COALESCE({length}, 0), {_PRIME})}}")
+    return reduce(lambda upper, lower: upper.union(lower), map(totals, shares))
+
+
+def connection_shares(
+    spark: SparkSession, options: Mapping[str, object], lot: str | None = None
+) -> list[str]:
+    """The condition of each connection. A table without users is a list, and needs only one."""
+    options = _with_defaults(spark, options)
+    table, n_connections = _load(spark, options), int(options["numPartitions"])
+    if "user_id" not in table.columns or n_connections == 1:
+        return ["1 = 1"]
+
+    def query(statement: str) -> list[tuple]:
+        rows = _load(spark, options | {"dbtable": f"({statement}) histogram"}).collect()
+        return [tuple(None if value is None else int(value) for value in row) for row in rows]
+
+    lot = lot or _lot(table.drop("user_id"))
+    return equal_ranges(query, options["dbtable"], "user_id", lot, n_connections)
+
+
+def _with_defaults(spark: SparkSession, options: Mapping[str, object]) -> dict[str, object]:
+    n_connections = min(MAX_CONNECTIONS, spark.sparkContext.defaultParallelism)
+    return {"numPartitions": n_connections, "fetchsize": FETCH_ROWS, **options}
+
+
 def _lot(rows: DataFrame) -> str:
     """A number that a database can compute for each row, in JDBC's portable function syntax."""
     has_time = any(kind.startswith("timestamp") for _, kind in rows.dtypes)
@@ -98,12 +154,13 @@ def embedded_copy(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def embedded_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame]
+    spark: SparkSession, tables: Mapping[str, DataFrame], groupable: bool = False
 ) -> Iterator[dict[str, dict[str, str]]]:
     """Copy tables into one embedded database, indexed by user, and yield the options of each."""
     with embedded_database(spark) as url:
         options = {
-            name: copy_to_database(rows.coalesce(1), url, name) for name, rows in tables.items()
+            name: copy_to_database(rows.coalesce(1), url, name, groupable)
+            for name, rows in tables.items()
         }
         with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
             for name in tables:
@@ -118,6 +175,8 @@ def embedded_database(spark: SparkSession) -> Iterator[str]:
         raise ValueError("On a cluster, name a real database for each table in the settings")
     jvm = spark._jvm
     jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    # Otherwise Derby sizes a sort by the declared width of its text, and merges thousands of runs.
+    jvm.System.setProperty("derby.storage.sortBufferMax", str(10 * FETCH_ROWS))
     url = f"jdbc:derby:memory:wordprint-{uuid4().hex}"
     jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
@@ -130,12 +189,26 @@ def embedded_database(spark: SparkSession) -> Iterator[str]:
                 raise
 
 
-def copy_to_database(rows: DataFrame, url: str, table: str) -> dict[str, str]:
-    """Create a database table from ``rows``, and return the options that read it."""
+def copy_to_database(
+    rows: DataFrame, url: str, table: str, groupable: bool = False
+) -> dict[str, str]:
+    """Create a database table from ``rows``, and return the options that read it.
+
+    If the database is to group by ``word``, one of more than 32,672 characters fails the copy.
+    """
     options = {"url": url, "dbtable": table}
-    # Spark quotes the names it creates; in upper case they still match unquoted SQL.
-    upper = rows.toDF(*map(str.upper, rows.columns))
-    upper.write.format("jdbc").options(**options, batchsize=FETCH_ROWS).save()
+
+    def write(part: DataFrame, mode: str = "error", **more: str) -> None:
+        # Spark quotes the names it creates; in upper case they still match unquoted SQL.
+        writer = part.toDF(*map(str.upper, part.columns)).write.format("jdbc").mode(mode)
+        writer.options(**options, **more, batchsize=FETCH_ROWS).save()
+
+    if groupable and "word" in rows.columns:
+        write(rows.dropna(subset="word"), createTableColumnTypes=f"WORD VARCHAR({_DERBY_VARCHAR})")
+        # Spark sends a null text as a large object, which Derby refuses for such a column.
+        write(rows.where("word IS NULL").drop("word"), "append")
+    else:
+        write(rows)
     return options
 
 

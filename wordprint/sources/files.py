@@ -1,7 +1,14 @@
 """Small file operations on whatever file system Spark itself reads and writes."""
 
+from pathlib import Path
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
+# Stores that show a new object only once it is complete, and that rename by copying.
+_OBJECT_STORES = {"cos", "gs", "oss", "s3", "s3a", "s3n"}
+_SMALL_FILE_BYTES = 2**20
+
 
 def resolve(spark: SparkSession, path: str):
     """Return the Hadoop file system that holds ``path``, and the path in Hadoop's form."""
@@ -28,21 +35,35 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path, False).close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Give a small file the given content."""
-    file_system, hadoop_path = resolve(spark, path)
-    stream = file_system.create(hadoop_path)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file new content in one step: readers find the old or the new, and nothing else.
 
+    The text is written under another name first. If the process stops before the swap, that draft
+    stays behind, hidden and harmless.
+    """
+    file_system, target = resolve(spark, path)
+    uri = file_system.makeQualified(target).toUri()
+    draft_name = f"_{target.getName()}.{uuid4().hex}"
+    if uri.getScheme() == "file":
+        _replace_local(Path(uri.getPath()), draft_name, text)
+    elif uri.getScheme() in _OBJECT_STORES:
+        _write(file_system, target, text)
+    else:
+        _, draft = resolve(spark, f"{target.getParent().toString()}/{draft_name}")
+        _write(file_system, draft, text)
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(uri, file_system.getConf())
+        context.rename(draft, target, overwrite)
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that is not taken yet."""
-    (file_system, source), (_, target) = resolve(spark, path), resolve(spark, new_path)
-    if file_system.exists(target) or not file_system.rename(source, target):
-        raise OSError(f"Cannot rename {path} to {new_path}")
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Return a small file's content, or None if there is no such file."""
+    file_system, hadoop_path = resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    return read_start(spark, path, _SMALL_FILE_BYTES).decode()
 
 
 def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
@@ -57,3 +78,21 @@ def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
         return bytes(stream.readNBytes(n_bytes))
     finally:
         stream.close()
+
+
+def _write(file_system, hadoop_path, text: str) -> None:
+    stream = file_system.create(hadoop_path)
+    # The stream stays open if this fails, since closing it would put a partial object in place.
+    stream.write(text.encode())
+    stream.close()
+
+
+def _replace_local(target: Path, draft_name: str, text: str) -> None:
+    """Hadoop would remove the old file first, and swap a checksum file beside it in another step."""
+    draft, checksum = target.with_name(draft_name), target.with_name(f".{target.name}.crc")
+    target.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_bytes(text.encode())
+    if checksum.exists():
+        # Hadoop ignores an empty checksum file.
+        checksum.write_bytes(b"")
+    draft.replace(target)

@@ -1,5 +1,6 @@
 """A saved classifier: its vocabulary, its tag map and its weights, as three Parquet tables."""
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -62,6 +63,12 @@ class SavedModel:
             ]
         )
 
+    @cached_property
+    def digest(self) -> str:
+        """A name for the model's words, tags and weights, wherever they are saved."""
+        parts = repr((self.words, self.tags, self.network.sizes)).encode(), self.network.parameters
+        return hashlib.sha256(b"".join(parts)).hexdigest()[:32]
+
     def _rows(self, table: str, limit: int) -> list[Row]:
         return collect_bounded(read_table(self.spark, self.folder, table), limit, f"{table} rows")
 

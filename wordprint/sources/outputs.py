@@ -8,15 +8,20 @@ An output is a folder of numbered versions. A version counts only once its marke
     scores/CURRENT                  the line "v000001", for readers without this library
 
 Readers get the newest marked version, so a rerun replaces the files in one step and a crash leaves
-the earlier ones whole. No version is overwritten or deleted. An output has one writer at a time.
+the earlier ones whole. The pointer is swapped in one step too, after the marker; if a crash falls
+between the two, the restart moves it on. No version is overwritten or deleted. An output has one
+writer at a time.
 """
 
 import hashlib
 import logging
+import os
 import re
-from collections.abc import Callable, Iterator
+import tempfile
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from threading import Lock
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -24,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordprint.settings import Settings
 from wordprint.sources import files
-from wordprint.sources.scratch import scratch_path
+from wordprint.sources.scratch import is_local, scratch_path
+from wordprint.sources.snapshots import Snapshot, SourcesChanged, list_sources
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +66,23 @@ class Output:
     def publish(self, label: str, write: Callable[[str], object] | None = None) -> str:
         """Have ``write`` fill a new version, make that the current one, and return its path."""
         number = max((int(entry["number"]) for entry in self._entries()), default=0) + 1
-        name = f"v{number:06d}"
-        path = f"{self.folder}/{name}"
+        path = f"{self.folder}/v{number:06d}"
         if write:
             write(path)
         files.create_marker(self.spark, f"{path}.done-{quote(label, safe='')}")
         if write:
-            files.write_text(self.spark, f"{self.folder}/{POINTER}", f"{name}\n")
+            point_to(self.spark, self.folder, path)
+        return path
+
+    def ensure(self, label: str, write: Callable[[str], object]) -> str:
+        """Like ``publish``, but keep the current version if it has that label already."""
+        current = self.current()
+        if current and current.label == label:
+            log.info("Keeping finished output %s", current.path)
+            point_to(self.spark, self.folder, current.path)
+            return current.path
+        path = self.publish(label, write)
+        log.info("Wrote %s", path)
         return path
 
     def _entries(self) -> list[re.Match]:
@@ -80,6 +96,35 @@ def current_path(spark: SparkSession, folder: str) -> str:
     return version.path if version else folder
 
 
+def pointed_path(spark: SparkSession, folder: str) -> str | None:
+    """Follow a folder's pointer, as a reader without this library would."""
+    name = files.read_text(spark, f"{folder}/{POINTER}")
+    return f"{folder}/{name.strip()}" if name else None
+
+
+def point_to(spark: SparkSession, folder: str, path: str) -> None:
+    """Have a folder's pointer name a finished version below it, unless it does so already."""
+    if pointed_path(spark, folder) != path:
+        files.replace_text(spark, f"{folder}/{POINTER}", path.removeprefix(f"{folder}/") + "\n")
+
+
+def results_folder(spark: SparkSession, job: str, data_dir: str, settings: Settings) -> str:
+    """Return where a job publishes for outside readers, which is the same place in every run.
+
+    Unless the settings name one, each set of sources has its own: in Spark's warehouse, or for a
+    local session in the machine's temporary folder.
+    """
+    if settings.publish_dir or settings.output_dir:
+        return settings.publish_dir or job_folder(spark, job, settings)
+    if is_local(spark):
+        root = f"file:{tempfile.gettempdir()}/wordprint-results-{os.getuid()}"
+    else:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/wordprint-results"
+    folder = f"{root}/{_fingerprint(data_dir, _database_names(settings))}/{job}"
+    log.info("Publishing in %s", folder)
+    return folder
+
+
 def job_folder(spark: SparkSession, job: str, settings: Settings) -> str:
     """Return the folder that holds a job's outputs."""
     return f"{settings.output_dir}/{job}" if settings.output_dir else scratch_path(spark, job)
@@ -92,17 +137,23 @@ class Run:
     spark: SparkSession
     folder: str
     run_id: str
+    sources: Snapshot | None = None
+    _locks: dict[str, Lock] = field(default_factory=dict)
 
-    def stage(self, name: str, write: Callable[[str], object]) -> str:
-        """Replace the output ``name``, unless this run has done so already; return its path."""
-        output = Output(self.spark, f"{self.folder}/{name}")
-        current = output.current()
-        if current and current.label == self.run_id:
-            log.info("Keeping finished output %s", current.path)
-            return current.path
-        path = output.publish(self.run_id, write)
-        log.info("Wrote %s", path)
-        return path
+    def stage(self, name: str, write: Callable[[str], object], folder: str | None = None) -> str:
+        """Replace the output ``name``, unless this run has done so already; return its path.
+
+        It lies in the run's folder, unless ``folder`` says where.
+        """
+
+        def write_and_verify(path: str) -> None:
+            write(path)
+            if self.sources:
+                self.sources.verify()
+
+        with self._locks.setdefault(name, Lock()):
+            output = Output(self.spark, folder or f"{self.folder}/{name}")
+            return output.ensure(self.run_id, write_and_verify)
 
     def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Run a stage whose output is one Parquet table, and return that table as read back."""
@@ -110,21 +161,42 @@ class Run:
 
 
 @contextmanager
-def job_run(spark: SparkSession, job: str, data_dir: str, settings: Settings) -> Iterator[Run]:
-    """Continue the job's interrupted run if it had the same sources and settings, or start one."""
+def job_run(
+    spark: SparkSession,
+    job: str,
+    data_dir: str,
+    settings: Settings,
+    pin: Mapping[str, str] | None = None,
+) -> Iterator[Run]:
+    """Continue the job's interrupted run if it had the same sources and settings, or start one.
+
+    The files in ``pin``, which gives each source's path by name, are listed when the run starts.
+    If one of them changes before the run is done with it, the next attempt starts a new run.
+    """
     folder = job_folder(spark, job, settings)
     history = Output(spark, f"{folder}/_runs")
-    databases = sorted(
-        (table, _LOGIN.sub("", options["url"]), options["dbtable"])
-        for table, options in settings.databases.items()
-    )
-    identity = repr((data_dir, databases, replace(settings, resume=True)))
-    fingerprint = hashlib.sha256(identity.encode()).hexdigest()[:12]
+    fingerprint = _fingerprint(data_dir, _database_names(settings), replace(settings, resume=True))
     last = history.current()
     if settings.resume and last and last.label.startswith(fingerprint):
-        run_id = last.label
+        run_id, sources = last.label, pin and Snapshot.load(spark, last.path)
     else:
         run_id = f"{fingerprint}-{uuid4().hex[:12]}"
-        history.publish(run_id)
-    yield Run(spark, folder, run_id)
+        sources = pin and Snapshot(spark, list_sources(spark, pin))
+        history.publish(run_id, sources and sources.save)
+    try:
+        yield Run(spark, folder, run_id, sources)
+    except SourcesChanged:
+        history.publish("abandoned")
+        raise
     history.publish("finished")
+
+
+def _database_names(settings: Settings) -> list[tuple[str, str, str]]:
+    return sorted(
+        (table, _LOGIN.sub("", options["url"]), options["dbtable"])
+        for table, options in settings.databases.items()
+    )
+
+
+def _fingerprint(*identity: object) -> str:
+    return hashlib.sha256(repr(identity).encode()).hexdigest()[:12]

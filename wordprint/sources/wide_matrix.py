@@ -8,6 +8,7 @@ one sparse row ``(user_id, indices, counts)``, skipping whole runs of zeros at a
 import csv
 import io
 import re
+from collections import Counter
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -22,6 +23,10 @@ KEY_HEADER = "UserID"
 FILE_BYTES = 512 * 2**20
 # Any number of zero cells and the cell after them. Taking zeros in strides is much faster.
 _RUN = f"((?:{'0,' * 32})*+(?:0,)*+[^,]*),"
+# The CSV writer passes a finished line on as one cell, since it holds no tab. A header would be
+# quoted, so it goes in as the text for an empty cell, which a blank becomes once it is trimmed.
+_WHOLE_LINES = {"sep": "\t", "lineSep": "\n", "ignoreTrailingWhiteSpace": False}
+_BLANK = " "
 
 
 def write_feature_matrix(
@@ -33,26 +38,28 @@ def write_feature_matrix(
     spark = vectors.sparkSession
     vectors = materialize(vectors.select("user_id", "indices", "counts"))
     n_users = vectors.count()
-    header = F.lit(_header_line([KEY_HEADER, *words]))
-    lines = spark.range(1, numPartitions=1).select(header)
+    lines = spark.range(1, numPartitions=1).select(F.lit(_BLANK))
     if n_users:
         # Lines are about a hundred times the size of their rows, so files are sized by the lines.
         n_files = task_count(spark, n_users * 2 * len(words), FILE_BYTES)
-        row_in_file = F.monotonically_increasing_id() % 2**33
+        opens_file = F.monotonically_increasing_id() % 2**33 == 0
         lines = (
             vectors.repartitionByRange(n_files, "user_id")
             .sortWithinPartitions("user_id")
-            .select(F.concat_ws("\n", F.when(row_in_file == 0, header), _dense_line(len(words))))
+            .select(F.when(opens_file, _BLANK).alias("head"), _dense_line(len(words)).alias("line"))
+            .select(F.explode(F.array("head", "line")).alias("line"))
+            .dropna()
         )
-    lines.write.option("maxRecordsPerFile", 0).text(path, compression=compression)
+    header = _header_line([KEY_HEADER, *words])
+    unused = next(chr(point) for point in range(0xE000, 0xF900) if chr(point) not in header)
+    writer = lines.write.options(**_WHOLE_LINES, quote=unused, escape=unused, maxRecordsPerFile=0)
+    writer.csv(path, emptyValue=header, compression=compression)
     release(vectors)
-    # The text writer has no option for the names of its files.
-    for name in files.list_names(spark, path):
-        if ".txt" in name:
-            files.rename(spark, f"{path}/{name}", f"{path}/{name.replace('.txt', '.csv')}")
 
 
-def read_feature_matrix(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+def read_feature_matrix(
+    spark: SparkSession, path: str, any_order: bool = False
+) -> tuple[DataFrame, list[str]]:
     """Return a matrix's sparse vectors, and the words that its header lists.
 
     The key may be any column. Cells with decimals are truncated to integers. A cell that is blank
@@ -65,8 +72,10 @@ def read_feature_matrix(spark: SparkSession, path: str) -> tuple[DataFrame, list
         raise ValueError(f"The matrix needs exactly one column named {KEY_HEADER!r}")
     key = names.index(KEY_HEADER)
     words = names[:key] + names[key + 1 :]
-    if words != sorted(set(words)):
-        raise ValueError("The matrix's words must be distinct and in code-point order")
+    if repeated := [word for word, n_columns in Counter(words).items() if n_columns > 1]:
+        raise ValueError(f"The matrix repeats the header {repeated[0]!r}")
+    if not any_order and words != sorted(words):
+        raise ValueError("The matrix's words must be in code-point order")
 
     line = F.col("value")
     user_id = F.substring_index(F.substring_index(line, ",", key + 1), ",", -1)

@@ -1,7 +1,8 @@
 """Jobs that keep a stored table current as word counts arrive.
 
 Each run works off what is waiting and returns the table. With ``output_dir`` set, the next run goes
-on from there. The keyword list, the cohorts and the model are taken as fixed for a stream's life.
+on from there. A stream keeps totals only for its own words and cohort, so it refuses to go on if
+those, its model or its minimum have changed. The merge jobs backfill instead.
 """
 
 from collections.abc import Callable
@@ -18,8 +19,8 @@ from wordprint.plans.inputs import Inputs
 from wordprint.settings import DEFAULTS, Settings
 from wordprint.sizing import is_small
 from wordprint.sources.keyed_table import KeyedTable
+from wordprint.sources.lineage import Basis, Lineage
 from wordprint.sources.outputs import job_folder
-from wordprint.sources.scratch import materialize
 from wordprint.streaming.feeds import run_stream, stream_table
 from wordprint.streaming.totals import daily_volume, running_cells
 
@@ -34,8 +35,9 @@ def stream_keyword_totals(
     inputs = Inputs(spark, data_dir, settings)
     folder = job_folder(spark, "live_keywords", settings)
     cells = KeyedTable(spark, f"{folder}/cells", _CELL, _CELL_KEYS)
+    words = _fixed_basis(inputs, folder, words=inputs.keywords).words
     word_counts = _feed(inputs, folder, "user_word_raw")
-    run_stream(running_cells(word_counts, inputs.keywords, settings.min_count), cells)
+    run_stream(running_cells(word_counts, words, settings.min_count), cells)
     return cells.read()
 
 
@@ -51,7 +53,8 @@ def stream_keyword_user_counts(
         changes, replaced = cells.changes(batch), cells.replaced(batch)
         counts.merge(batch, updates.user_count_changes(counts.read(), changes, replaced))
 
-    _follow_cohort(inputs, folder, inputs.keywords, inputs.engaged, adjust)
+    basis = _fixed_basis(inputs, folder, words=inputs.keywords, cohort=inputs.engaged)
+    _follow_cohort(inputs, folder, basis, adjust)
     return counts.read()
 
 
@@ -74,7 +77,9 @@ def stream_user_scores(
         users = users_of(cells.changes(batch))
         scores.merge(batch, updates.score_changes(users, cells.read(users), words, network))
 
-    _follow_cohort(inputs, folder, inputs.model_keywords, inputs.unlabeled, rescore)
+    selection = {"words": inputs.model_keywords, "cohort": inputs.unlabeled}
+    basis = _fixed_basis(inputs, folder, model=inputs.model.digest, **selection)
+    _follow_cohort(inputs, folder, basis, rescore)
     return per_class(scores.read(), tags, score="scores").drop("tag_index")
 
 
@@ -100,8 +105,9 @@ def stream_training_cells(
         cells = changes.unionByName(retagged).where(~is_tag).distinct()
         matrix.merge(batch, cells.join(tags, "user_id"))
 
+    basis = _fixed_basis(inputs, folder, words=inputs.keywords, mark=settings.unlabeled_tag)
     word_counts = _feed(inputs, folder, "user_word_raw")
-    cells = running_cells(word_counts, inputs.keywords, settings.min_count)
+    cells = running_cells(word_counts, basis.words, settings.min_count)
     given = labeled_rows(_feed(inputs, folder, "user_tags"), settings.unlabeled_tag)
     # A key cannot be null, so each kind fills in the one that it has no use for.
     kinds = {
@@ -129,7 +135,8 @@ def stream_daily_keyword_volume(
     folder = job_folder(spark, "live_daily_volume", settings)
     schema = "day date, word string, message_count long, n_users long"
     days = KeyedTable(spark, f"{folder}/days", schema, ["day", "word"])
-    run_stream(daily_volume(_feed(inputs, folder, "user_word_raw"), inputs.keywords), days)
+    words = Lineage(spark, folder).require(words=inputs.keywords).words
+    run_stream(daily_volume(_feed(inputs, folder, "user_word_raw"), words), days)
     return days.read()
 
 
@@ -145,20 +152,20 @@ def _feed(inputs: Inputs, folder: str, name: str) -> DataFrame:
     return stream_table(inputs.spark, inputs.data_dir, name, folder, inputs.settings)
 
 
+def _fixed_basis(inputs: Inputs, folder: str, **facts: object) -> Basis:
+    return Lineage(inputs.spark, folder).require(min_count=inputs.settings.min_count, **facts)
+
+
 def _follow_cohort(
-    inputs: Inputs,
-    folder: str,
-    keywords: DataFrame,
-    members: DataFrame,
-    after_batch: Callable[[KeyedTable, str], None],
+    inputs: Inputs, folder: str, basis: Basis, after_batch: Callable[[KeyedTable, str], None]
 ) -> None:
     """Keep a table of a cohort's cells, and call ``after_batch`` with it and each batch's name."""
-    rows, cohort = _feed(inputs, folder, "user_word_raw"), materialize(users_of(members))
+    rows, cohort = _feed(inputs, folder, "user_word_raw"), basis.cohort
     # A stream cannot split a skewed join, so a large cohort is matched exactly only after the sum.
     if is_small(cohort):
         rows, cohort = restrict(rows, cohort), None
     else:
         rows = prefilter(rows, cohort)
     cells = KeyedTable(inputs.spark, f"{folder}/cells", _CELL, _CELL_KEYS)
-    stream = running_cells(rows, keywords, inputs.settings.min_count)
+    stream = running_cells(rows, basis.words, inputs.settings.min_count)
     run_stream(stream, cells, lambda batch: after_batch(cells, batch), cohort)
