@@ -255,7 +255,7 @@ def test_communities_are_found_where_no_single_word_leads_to_them(spark):
 
 def test_sweeps_over_many_blocks_visit_ever_fewer_nodes(spark, medium_tables, monkeypatch, caplog):
     monkeypatch.setattr(communities, "BLOCK_NODES", 80)
-    sets = {user: words | {"all"} for user, words in brute_force.read_sets(medium_tables).items()}
+    sets = brute_force.read_sets(medium_tables)
     with caplog.at_level("INFO", communities.log.name):
         rows = rows_of(louvain(stored_sets(spark, sets), seed=0, n_starts=1))
     assert_good_communities(rows, sets)
@@ -264,6 +264,12 @@ def test_sweeps_over_many_blocks_visit_ever_fewer_nodes(spark, medium_tables, mo
     assert visits[0] == len(rows) and visits[-1] < visits[0] / 2
 
 
+def test_many_blocks_see_past_a_word_that_everybody_uses(spark, medium_tables, monkeypatch):
+    monkeypatch.setattr(communities, "BLOCK_NODES", 80)
+    sets = {user: words | {"all"} for user, words in brute_force.read_sets(medium_tables).items()}
+    assert_good_communities(rows_of(louvain(stored_sets(spark, sets), seed=0, n_starts=1)), sets)
+
+
 def test_partners_in_different_blocks_do_not_keep_swapping_places(spark, monkeypatch):
     monkeypatch.setattr(communities, "BLOCK_NODES", 40)
     sets = {user: {f"pair{user // 2}"} for user in range(160)}

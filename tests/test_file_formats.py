@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.support import csv_lines, rows_of
+from tests.support import csv_lines, interrupt, rows_of
 from wordprint.functions.network import Network
 from wordprint.plans.totals import database_extract_job, unlabeled_word_totals
 from wordprint.sources import csv_files, wide_matrix
@@ -66,6 +66,14 @@ def test_the_matrix_is_ordinary_csv_by_ascending_user(spark, tmp_path, monkeypat
     assert (rows_of(vectors), words) == (rows, WORDS)
 
 
+def test_tasks_name_the_matrix_files_themselves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(wide_matrix.files, "rename", interrupt)
+    words, path = [*(word for word in WORDS if "\r" not in word), "\ue000\n#x "], tmp_path / "matrix"
+    write_feature_matrix(small_table(spark, VECTORS, [(7, [0], [5])]), words, str(path))
+    assert csv_lines(path) == (["UserID", *words], [["7", "5", *"0" * (len(words) - 1)]])
+    assert {part.suffix for part in path.glob("part-*")} == {".csv"}
+
+
 def test_a_very_wide_matrix_survives_compression(spark, tmp_path):
     words = [f"word\n{number:05}" for number in range(30_000)]
     rows = [(1, [29_999], [5]), (2, list(range(0, 30_000, 10)), [7] * 3000)]

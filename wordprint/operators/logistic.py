@@ -7,6 +7,7 @@ Arrays have one column per class, and one row per feature followed by one for th
 
 from collections import deque
 from collections.abc import Iterator, Sequence
+from functools import partial
 from operator import add
 
 import numpy as np
@@ -22,6 +23,8 @@ from wordprint.operators.reduction import tree_reduce
 TOLERANCE = 5e-3
 MAX_PASSES = 2000
 MEMORY = 15
+# The proof takes special care of this many examples, those with the largest counts.
+HEAVY_EXAMPLES = 16
 
 
 def fit_logistic(
@@ -42,7 +45,9 @@ def fit_logistic(
     point = np.vstack([np.zeros((n_features, len(classes))), np.log(shares / (1 - shares))])
     loss, gradient, curvature = _evaluate(examples, n_examples, classes, point, penalty)
     history, length = deque(maxlen=MEMORY), np.ones(len(classes))
-    floor = _floor(loss, gradient, curvature, penalty)
+    heavy = examples.orderBy(F.array_max("counts").desc(), "user_id").limit(HEAVY_EXAMPLES)
+    lowest = partial(_floor, heavy.select("indices", "counts").collect(), n_examples, penalty)
+    floor = lowest(point, loss, gradient, curvature)
     for _ in range(MAX_PASSES):
         is_open = loss - floor > TOLERANCE * floor
         if not is_open.any():
@@ -50,7 +55,7 @@ def fit_logistic(
         move = -_newton_step(gradient, curvature, history) * length * is_open
         trial = _evaluate(examples, n_examples, classes, point + move, penalty)
         history.append((move, trial[1] - gradient))
-        floor = np.maximum(floor, _floor(*trial, penalty))
+        floor = np.maximum(floor, lowest(point + move, *trial))
         accepted = trial[0] <= loss + 1e-4 * (gradient * move).sum(axis=0)
         point = point + move * accepted
         loss, gradient, curvature = (
@@ -62,9 +67,37 @@ def fit_logistic(
     return dict(zip(classes, point.T))
 
 
-def _floor(loss: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, penalty: float):
-    """How low the objective can get at best. The penalty guarantees it a least curvature."""
-    return loss - (gradient**2 / np.minimum(curvature, 2 * penalty)).sum(axis=0) / 2
+def _floor(
+    heavy: Sequence[tuple[list[int], list[int]]],
+    n_examples: int,
+    penalty: float,
+    point: np.ndarray,
+    loss: np.ndarray,
+    gradient: np.ndarray,
+    curvature: np.ndarray,
+) -> np.ndarray:
+    """How low the objective can get at best: the least of its tangent plus the penalty's curvature.
+
+    A user with huge counts makes the tangent steep even next to the minimum. But their own loss lies
+    above every one of its tangents, so the one that levels the sum best is taken instead.
+    """
+    least = np.minimum(curvature, 2 * penalty)
+
+    def bottom(level: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        return level - (slope**2 / least).sum(axis=0) / 2
+
+    for indices, counts in heavy:
+        inputs = np.zeros((len(point), 1))
+        inputs[[*indices, -1], 0] = [*counts, 1]
+        logits = (inputs * point).sum(axis=0)
+        levelling = (gradient * inputs / least).sum(axis=0) / (inputs**2 / least).sum(axis=0)
+        score = (sigmoid(logits) - n_examples * levelling).clip(1e-15, 1 - 1e-15)
+        sunk = np.logaddexp(0, logits) - score * logits
+        sunk += score * np.log(score) + (1 - score) * np.log1p(-score)
+        other = loss - sunk / n_examples, gradient + inputs * (score - sigmoid(logits)) / n_examples
+        is_higher = bottom(*other) > bottom(loss, gradient)
+        loss, gradient = (np.where(is_higher, *pair) for pair in zip(other, (loss, gradient)))
+    return bottom(loss, gradient)
 
 
 def _evaluate(

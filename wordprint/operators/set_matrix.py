@@ -99,19 +99,18 @@ class SetMatrix:
         return Vectors(self._map_tiles(count, BLOCK_SCHEMA), self.n_users, 2)
 
     def entries(self) -> DataFrame:
-        """List ``(src, dst, value, scaled)`` in both directions, scaled by both users' factors."""
-        affinity, names = self.affinity, ["src", "dst", "value", "scaled"]
+        """List ``(src, dst, value, scale)`` in both directions, with both users' scale in one."""
+        affinity, names = self.affinity, ["src", "dst", "value", "scale"]
 
         def spell_out(rows: _Side, columns: _Side) -> Iterator[pa.RecordBatch]:
             for stripe, weights in affinities(rows.users, columns.users, affinity):
                 own, other = np.nonzero(weights)
                 ends = [rows.users.ids[stripe][own], columns.users.ids[other]]
-                values = weights[own, other]
-                scaled = values * (rows.scale[stripe][own] * columns.scale[other])
+                values, scale = weights[own, other], rows.scale[stripe][own] * columns.scale[other]
                 for pair in [ends] if rows is columns else [ends, ends[::-1]]:
-                    yield pa.record_batch([*pair, values, scaled], names)
+                    yield pa.record_batch([*pair, values, scale], names)
 
-        return self._map_tiles(spell_out, "src long, dst long, value double, scaled double")
+        return self._map_tiles(spell_out, "src long, dst long, value double, scale double")
 
     def best_offers(self, k: int) -> DataFrame:
         """List ``(user_id, neighbour_id, sim)`` for each user's ``k`` most similar of each block."""

@@ -23,10 +23,6 @@ KEY_HEADER = "UserID"
 FILE_BYTES = 512 * 2**20
 # Any number of zero cells and the cell after them. Taking zeros in strides is much faster.
 _RUN = f"((?:{'0,' * 32})*+(?:0,)*+[^,]*),"
-# The CSV writer passes a finished line on as one cell, since it holds no tab. A header would be
-# quoted, so it goes in as the text for an empty cell, which a blank becomes once it is trimmed.
-_WHOLE_LINES = {"sep": "\t", "lineSep": "\n", "ignoreTrailingWhiteSpace": False}
-_BLANK = " "
 
 
 def write_feature_matrix(
@@ -38,7 +34,9 @@ def write_feature_matrix(
     spark = vectors.sparkSession
     vectors = materialize(vectors.select("user_id", "indices", "counts"))
     n_users = vectors.count()
-    lines = spark.range(1, numPartitions=1).select(F.lit(_BLANK))
+    header = _header_line([KEY_HEADER, *words])
+    head = F.split(F.lit(header), "\n")
+    lines = spark.range(1, numPartitions=1).select(F.explode(head))
     if n_users:
         # Lines are about a hundred times the size of their rows, so files are sized by the lines.
         n_files = task_count(spark, n_users * 2 * len(words), FILE_BYTES)
@@ -46,14 +44,10 @@ def write_feature_matrix(
         lines = (
             vectors.repartitionByRange(n_files, "user_id")
             .sortWithinPartitions("user_id")
-            .select(F.when(opens_file, _BLANK).alias("head"), _dense_line(len(words)).alias("line"))
-            .select(F.explode(F.array("head", "line")).alias("line"))
-            .dropna()
+            .select(opens_file.alias("opens"), F.array(_dense_line(len(words))).alias("own"))
+            .select(F.explode(F.coalesce(F.when(F.col("opens"), F.concat(head, "own")), "own")))
         )
-    header = _header_line([KEY_HEADER, *words])
-    unused = next(chr(point) for point in range(0xE000, 0xF900) if chr(point) not in header)
-    writer = lines.write.options(**_WHOLE_LINES, quote=unused, escape=unused, maxRecordsPerFile=0)
-    writer.csv(path, emptyValue=header, compression=compression)
+    _write_lines(lines, header, path, compression)
     release(vectors)
 
 
@@ -96,6 +90,24 @@ def read_feature_matrix(
     return vectors, words
 
 
+def _write_lines(lines: DataFrame, header: str, path: str, compression: str) -> None:
+    """Write finished lines unchanged, in files that are named as CSV."""
+    writer = lines.write.options(maxRecordsPerFile=0, compression=compression, lineSep="\n")
+    if "\r" not in header and "\n\n" not in header:
+        # With special characters that occur nowhere, the CSV writer leaves a line as it is.
+        separator, quote, comment, *_ = sorted({*map(chr, range(0xE000, 0xF900))} - {*header})
+        spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        writer.csv(path, sep=separator, quote=quote, escape=quote, comment=comment, **spaces)
+        return
+    # It would still quote a carriage return and skip an empty line. The text writer does neither,
+    # but has no option for the names of its files.
+    writer.text(path)
+    for name in files.list_names(lines.sparkSession, path):
+        if ".txt" in name:
+            new_name = name.replace(".txt", ".csv")
+            files.rename(lines.sparkSession, f"{path}/{name}", f"{path}/{new_name}")
+
+
 def _dense_line(width: int) -> Column:
     indices = F.col("indices")
 
