@@ -29,6 +29,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(hadoop_path).isFile()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path exists, or anything that a pattern matches."""
+    file_system, path = resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it can never be seen half written."""
     file_system, hadoop_path = resolve(spark, path)

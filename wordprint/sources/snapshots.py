@@ -14,6 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordprint.operators.unions import stack
 from wordprint.sources import files
 from wordprint.sources.tables import small_table
 
@@ -25,7 +26,7 @@ class SourcesChanged(RuntimeError):
 
 
 class Listing(NamedTuple):
-    """A file or folder, and the ``(path, length, modified)`` of each data file in it."""
+    """A file, folder or pattern, and the ``(path, length, modified)`` of each data file in it."""
 
     root: str
     files: frozenset[tuple[str, int, int]]
@@ -36,27 +37,17 @@ class Listing(NamedTuple):
 
 def list_sources(spark: SparkSession, roots: Mapping[str, str]) -> dict[str, Listing]:
     """List the sources that exist, in one Spark job that reads no file's content."""
-    places = {name: files.resolve(spark, root) for name, root in roots.items()}
-    found = {
-        name: file_system.makeQualified(path).toString()
-        for name, (file_system, path) in places.items()
-        if file_system.exists(path)
-    }
-    if not found:
-        return {}
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    entries = reader.load(sorted({*found.values()})).select(
-        F.col("_metadata.file_path"), "length", F.unix_micros("modificationTime")
-    )
-    entries = [(unquote(path), *rest) for path, *rest in entries.collect()]
-
-    def is_below(path: str, root: str) -> bool:
-        return f"{path.replace(':///', ':/', 1)}/".startswith(f"{root}/")
-
-    return {
-        name: Listing(roots[name], frozenset(e for e in entries if is_below(e[0], root)))
-        for name, root in found.items()
+    columns = "_metadata.file_path AS path", "length", "unix_micros(modificationTime) AS modified"
+    tables = {
+        name: reader.load(root).selectExpr(*columns)
+        for name, root in roots.items()
+        if files.matches_any(spark, root)
     }
+    entries = {name: set() for name in tables}
+    for name, path, *rest in stack("source", tables).collect() if tables else ():
+        entries[name].add((unquote(path), *rest))
+    return {name: Listing(roots[name], frozenset(own)) for name, own in entries.items()}
 
 
 @dataclass(frozen=True)
@@ -96,7 +87,7 @@ class Snapshot:
         """Read just the pinned files of a Parquet table."""
         root, paths = self.root(name), sorted(path for path, *_ in self.listings[name].files)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        if not files.is_file(self.spark, root):
+        if files.is_folder(self.spark, root):
             reader = reader.option("basePath", root)
         return reader.parquet(*paths)
 

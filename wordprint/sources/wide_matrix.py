@@ -95,9 +95,9 @@ def _write_lines(lines: DataFrame, header: str, path: str, compression: str) ->
     writer = lines.write.options(maxRecordsPerFile=0, compression=compression, lineSep="\n")
     if "\r" not in header and "\n\n" not in header:
         # With special characters that occur nowhere, the CSV writer leaves a line as it is.
-        separator, quote, comment, *_ = sorted({*map(chr, range(0xE000, 0xF900))} - {*header})
+        sep, quote, comment, *_ = sorted({*map(chr, range(0xE000, 0xF900))} - {*header})
         spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        writer.csv(path, sep=separator, quote=quote, escape=quote, comment=comment, **spaces)
+        writer.options(sep=sep, quote=quote, escape=quote, comment=comment, **spaces).csv(path)
         return
     # It would still quote a carriage return and skip an empty line. The text writer does neither,
     # but has no option for the names of its files.
