@@ -51,9 +51,11 @@ def reduce_partitions(
         if first is not None:
             yield _summary_row(TaskContext.get().partitionId(), reduce(combine, summaries, first))
 
+    def merge(parts: pa.Table) -> Summary:
+        return reduce(combine, map(pickle.loads, parts.sort_by("part")["summary"].to_pylist()))
+
     def merge_siblings(siblings: pa.Table) -> pa.Table:
-        summaries = map(pickle.loads, siblings.sort_by("part")["summary"].to_pylist())
-        return pa.table(_summary_row(siblings["parent"][0].as_py(), reduce(combine, summaries)))
+        return pa.table(_summary_row(siblings["parent"][0].as_py(), merge(siblings)))
 
     fan_in = max(2, min(FAN_IN, MERGED_BYTES // summary_bytes))
     parts = rows.mapInArrow(summarize_partition, _SCHEMA)
@@ -61,8 +63,8 @@ def reduce_partitions(
         n_parts = ceil(n_parts / fan_in)
         parts = parts.withColumn("parent", F.col("part") % n_parts)
         parts = parts.groupBy("parent").applyInArrow(merge_siblings, _SCHEMA)
-    last = sorted(parts.collect())
-    return reduce(combine, (pickle.loads(row.summary) for row in last)) if last else None
+    last = parts.toArrow()
+    return merge(last) if len(last) else None
 
 
 def _summary_row(part: int, summary: object) -> pa.RecordBatch:

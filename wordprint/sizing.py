@@ -16,10 +16,14 @@ MAX_WORDS = 200_000
 MAX_CLASSES = 1_000
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The planner's size for ``rows``: that of a table's files, and huge if it is unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size for ``rows`` allows a broadcast. An unknown size is too large."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) * COMPRESSION <= BROADCAST_BYTES
+    """Whether the planner's size for ``rows`` allows a broadcast."""
+    return planned_bytes(rows) * COMPRESSION <= BROADCAST_BYTES
 
 
 def broadcast_rows(row_bytes: int) -> int:
