@@ -104,6 +104,30 @@ def test_unseen_layouts_give_their_article(spark, labeller):
         assert (found & wanted).total() > 0.96 * (found | wanted).total(), template.__name__
 
 
+def test_sections_stay_whatever_their_names_and_furniture_still_goes(spark, labeller):
+    sentences = [" ".join(prose(seed, 8 + seed % 15)).capitalize() + "." for seed in range(500)]
+    topics = """results discussion side-effects legal-status binary-search in-popular-culture
+        social-impact long-form market-share cookie-recipes related-work ad-hoc-networks
+        comments-on-the-method menu-planning header-files author-contributions advertising"""
+    comment = "<div><a href='/u'>{}</a><p>{}</p><a href='/r'>Reply</a></div>"
+
+    def page(site: Site, opening: str, closing: str, leads: bool) -> str:
+        return f"""<nav>{site.links()}</nav><article>{site.headline()}
+        {site.paragraphs() if leads else ""}{opening}{site.paragraphs()}{closing}
+        <div class="share-this-story">{site.links()}</div></article>
+        <div id="discussion">{site.several(comment)}</div>
+        <div class="comments">{site.several(comment)}</div>
+        <div class="my-sidebar">{site.links(6)}<p>{site.prose(1, 2)}</p></div>"""
+
+    parts = [(f'<section id="{topic}">', "</section>", True) for topic in topics.split()]
+    parts += [(f'<div class="{topic}">', "</div>", True) for topic in topics.split()]
+    parts += [('<div class="entry-content share-enabled">', "</div>", False)] * 3
+    sites = [Site(sentences, seed) for seed in range(len(parts))]
+    texts = main_texts(spark, labeller, [page(site, *part) for site, part in zip(sites, parts)])
+    wanted = (" ".join(site.main) for site in sites)
+    assert [part for part, text, own in zip(parts, texts, wanted) if text != own] == []
+
+
 def test_odd_pages(spark, labeller):
     paragraphs = [" ".join(prose(seed, 1 + seed % 30)) for seed in range(5000)]
     menu = "<nav><a href='/'>Home</a></nav>"

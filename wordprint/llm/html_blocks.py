@@ -31,6 +31,17 @@ ROLE_WORDS = {
 }
 ROLES = {name: 1 << place for place, name in enumerate(ROLE_WORDS)}
 FURNITURE = sum(ROLES.values()) - ROLES["content"]
+# Role words that are just as often the topic of an article's section, when they stand alone.
+_TOPIC_WORDS = _set(
+    "advertising author brand consent cookies copyright discussion foot form label legal meta "
+    "popular promotion rail recommended respond responses search sharing side social trending"
+)
+# Words for a page's parts, beside which a role word keeps its sense.
+_PART_WORDS = _set(
+    "area articles bar block body bottom box buttons col column container global icons inline "
+    "inner item items left link links list media page panel posts primary right section site slot "
+    "text top unit user wrap wrapper"
+)
 
 # Elements by how the HTML standard has browsers treat them.
 _BLOCKS = _set(
@@ -79,7 +90,8 @@ class Element:
     """A block-level element. Its counts cover everything inside it.
 
     Attributes:
-        roles: The bits of ``ROLES`` that its tag and names suggest.
+        roles: The bits of ``ROLES`` that its tag and names state.
+        hints: Those that a name may mean, or may not, such as "side-effects" or "discussion".
         is_landmark: Whether the markup declares it to be the article or the main content.
         has_headline: Whether it is or holds a first-level heading or the ``main`` element.
         n_prose: The characters outside links in its own blocks and those of its children.
@@ -91,6 +103,7 @@ class Element:
     depth: int = 0
     is_landmark: bool = False
     has_headline: bool = False
+    hints: int = 0
     has_content: bool = False
     n_chars: int = 0
     n_link_chars: int = 0
@@ -180,8 +193,8 @@ class _PageReader:
         return self.page
 
     def _start(self, tag: str, attributes: list[tuple[str, str]]) -> None:
-        roles, is_landmark, is_hidden = _read_tag(tag, attributes)
-        is_block = tag in _BLOCKS or bool(roles & (-1 if "-" in tag else ROLES["advert"]))
+        roles, hints, is_landmark, is_hidden = _read_tag(tag, attributes)
+        is_block = tag in _BLOCKS or bool(roles | hints if "-" in tag else roles & ROLES["advert"])
         if tag in _BLOCKS and tag not in ("button", "label"):
             self._end_implied(tag)
         if tag in _VOID or tag in _WHOLE_PAGE:
@@ -196,7 +209,8 @@ class _PageReader:
         if is_block:
             self._end_block()
             parent, is_headline = self.element, tag in ("h1", "main") and not self.is_unseen
-            self.element = Element(tag, parent, roles, parent.depth + 1, is_landmark, is_headline)
+            depth = parent.depth + 1
+            self.element = Element(tag, parent, roles, depth, is_landmark, is_headline, hints)
             self.page.elements.append(self.element)
 
     def _end(self, tag: str) -> None:
@@ -245,16 +259,26 @@ class _PageReader:
         self.pieces, self.n_link_chars = [], 0
 
 
-def _read_tag(tag: str, attributes: list[tuple[str, str]]) -> tuple[int, bool, bool]:
-    """Return a tag's roles, whether it declares the main content, and whether it is hidden."""
+def _read_tag(tag: str, attributes: list[tuple[str, str]]) -> tuple[int, int, bool, bool]:
+    """Return a tag's roles and hints, whether it declares the main content, and if it is hidden."""
     roles, is_landmark, is_hidden = _ROLE_OF_WORD.get(tag, 0), tag in ("article", "main"), False
+    hints = 0
     for name, value in [("class", tag), *attributes] if "-" in tag else attributes:
         if name in _NAMING_ATTRIBUTES:
             is_landmark |= (name, value) in (("role", "main"), ("itemprop", "articleBody"))
             # The id of a heading is mostly made from its text, and so names a topic.
             if not (name == "id" and tag in _HEADINGS):
-                for word in _NAME_WORD.findall(_ASIDE_NAME.sub("", value)):
-                    roles |= _ROLE_OF_WORD.get(word.lower(), 0)
+                for named, is_plain in map(_read_name, _ASIDE_NAME.sub("", value).split()):
+                    roles |= named if is_plain or name == "role" else named & ROLES["content"]
+                    hints |= named
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
             is_hidden = True
-    return roles | ROLES["content"] * is_landmark, is_landmark, is_hidden
+    return roles | ROLES["content"] * is_landmark, hints & ~roles, is_landmark, is_hidden
+
+
+def _read_name(name: str) -> tuple[int, bool]:
+    """Return the roles that an id or class mentions, and whether it can mean nothing else."""
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    is_topic = len(words) == 1 and words <= _TOPIC_WORDS
+    is_plain = not is_topic and words - _PART_WORDS <= _ROLE_OF_WORD.keys()
+    return sum({_ROLE_OF_WORD.get(word, 0) for word in words}), is_plain

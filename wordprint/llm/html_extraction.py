@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wordprint.functions.arrays import offsets_of, ranges
 from wordprint.llm.html_blocks import FURNITURE, ROLES, Page, parse_page
-from wordprint.llm.html_features import IN_LANDMARK, N_FEATURES, block_vectors, tag_paths
+from wordprint.llm.html_features import IN_LANDMARK, IS_HINTED, N_FEATURES, block_vectors, tag_paths
 from wordprint.llm.html_layouts import made_up_page
 from wordprint.llm.lstm import BiLstm, SequenceBatch, train_lstm
 from wordprint.llm.tables import bounded_sample
@@ -26,7 +26,7 @@ MAX_SAMPLE_PAGE_BYTES = 2**18
 N_LAYOUTS = 2_000
 N_EMBEDDED = 48
 N_HIDDEN = 24
-N_STEPS = 600
+N_STEPS = 900
 LEARNING_RATE = 0.015
 # A training step reads this many pages, and of each a stretch of at most this many blocks.
 BATCH_PAGES = 24
@@ -91,10 +91,15 @@ def _extract(chunk: pa.Array, labeller: BiLstm) -> list:
 
 
 def _declared_labels(page: Page) -> list[bool]:
-    """Which blocks the markup itself puts in the article, and in none of its furniture."""
+    """Which blocks the markup itself puts in the article, and in none of its furniture.
+
+    A page gets no labels if a name leaves that in doubt for any block.
+    """
     # An article's own header is furniture, except for the headline in it.
     excused = (ROLES["header"] * (block.element.tag == "h1") for block in page.blocks)
-    return [
+    paths = tag_paths(page)
+    labels = [
         bool(path & IN_LANDMARK) and not path & FURNITURE & ~roles
-        for path, roles in zip(tag_paths(page), excused)
+        for path, roles in zip(paths, excused)
     ]
+    return [] if any(path & IS_HINTED for path in compress(paths, labels)) else labels

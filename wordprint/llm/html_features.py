@@ -32,8 +32,11 @@ _ANCESTOR_SHIFT = len(ROLES)
 _OWN_SHIFT = _ANCESTOR_SHIFT + len(_TAG_KINDS)
 IN_LANDMARK = 1 << (_OWN_SHIFT + len(_TAG_KINDS))
 _IN_FURNITURE = IN_LANDMARK << 1
+# Last come the roles that are only hinted at, and a bit for any of them.
+_HINT_SHIFT = _IN_FURNITURE.bit_length()
+IS_HINTED = 1 << (_HINT_SHIFT + len(ROLES))
 
-N_PATH_BITS = _IN_FURNITURE.bit_length()
+N_PATH_BITS = IS_HINTED.bit_length()
 N_MEASURES = 22
 N_WORD_SLOTS = 64
 N_FEATURES = N_PATH_BITS + N_MEASURES + N_WORD_SLOTS
@@ -49,6 +52,8 @@ def tag_paths(page: Page) -> list[int]:
             | _TAG_BITS.get(element.tag, 0) << _ANCESTOR_SHIFT
             | IN_LANDMARK * element.is_landmark
             | _IN_FURNITURE * bool(element.roles & FURNITURE)
+            | element.hints << _HINT_SHIFT
+            | IS_HINTED * bool(element.hints)
         )
     elements = (block.element for block in page.blocks)
     return [paths[element] | _TAG_BITS.get(element.tag, 0) << _OWN_SHIFT for element in elements]

@@ -1,7 +1,7 @@
 """Training pages whose main text is known, made by setting a corpus's words in random layouts.
 
 A sample of real pages can be labelled only where the markup names the article. These pages teach
-the rest: plain ``div`` and table layouts, missing or meaningless names, and rare furniture.
+the rest: plain ``div`` and table layouts, missing or misleading names, and rare furniture.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,6 +20,7 @@ _OWN_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
+_PROSE_ROLES = ("advert", "footer", "notice", "sidebar")
 # Invented examples of what furniture says.
 _STOCK_PHRASES = {
     "menu": ("Home", "About us", "Contact", "News", "Log in", "Next page"),
@@ -48,7 +49,9 @@ class _Layout:
         self.words, self.random = words, random
         self.own_tags = random.choice((0, 0, 0.7, 1))
         self.telling_names = random.choice((0, 0.7, 1, 1))
-        self.paragraph_tag = random.choice(("p",) * 7 + ("div", "br"))
+        self.vague_names = random.choice((0, 0, 0.5))
+        self.misleading_names = random.choice((0, 0.3, 0.6))
+        self.paragraph_tag = random.choice(("p",) * 6 + ("div", "div", "br"))
 
     def page(self) -> str:
         if self.chance(0.15):
@@ -85,29 +88,37 @@ class _Layout:
             head = self.region("header", head)
         body = self.article_body()
         if self.chance(0.3):
-            body = _tag("div", body, self.name("content"))
+            body = _tag("div", body, f"{self.name('content')} {self.topic()}")
         inner = (self.related, self.comments, self.footer, self.form)
         tail = self.some(0.08, *(lambda part=part: part(True) for part in inner))
+        if self.chance(0.1 * self.telling_names):
+            return f'<div role="main">{head}{body}{tail}</div>'
         if head == headline and self.chance(0.1):
             return head + self.region("content", body + tail)
         return self.region("content", head + body + tail)
 
     def article_body(self) -> str:
         extras = (*[self.subheading] * 2, self.listing, self.quote, self.table, self.inset)
+        extras += (self.section,) * bool(self.misleading_names)
         variety = self.random.choice((0, 0.05, 0.15))
 
         def passage() -> str:
             return self.paragraph() + self.some(variety, *extras)
 
-        if self.chance(0.15):
+        if self.chance(0.25):
             tag = self.random.choice(("section", "div"))
 
             def part() -> str:
-                opening = self.some(0.7, self.subheading)
-                return _tag(tag, opening + self.repeat(1, 4, passage)) + self.some(0.2, self.inset)
+                inner = self.some(0.7, self.subheading) + self.repeat(1, 4, passage)
+                return _tag(tag, inner, self.topic()) + self.some(0.2, self.inset)
+
+            return self.repeat(1, 5, part)
+        ending = self.some(self.misleading_names / 2, self.section)
+        return self.repeat(1, self.random.choice((2, 6, 12, 30)), passage) + ending
 
-            return self.repeat(2, 5, part)
-        return self.repeat(1, self.random.choice((2, 6, 12, 30)), passage)
+    def section(self) -> str:
+        inner = self.some(0.6, self.subheading) + self.repeat(1, 4, self.paragraph)
+        return _tag(self.random.choice(("section", "div")), inner, self.topic(True))
 
     def paragraph(self) -> str:
         text = _MARK + self.text(1, self.random.choice((8, 60, 60, 150, 300)))
@@ -196,7 +207,10 @@ class _Layout:
             return self.card(parts) if boxed else parts
 
         thread = self.heading("comments") + self.repeat(1, 9, comment)
-        return self.region("comments", thread, named or not boxed)
+        if not boxed or named and not signed:
+            # Nothing but a plain name tells these from a section of the article.
+            return _tag("div", thread, "comments")
+        return self.region("comments", thread, named)
 
     def region(self, role: str, inner: str, named: bool = False) -> str:
         """Wrap a part of the page as the site would; a ``named`` one always says what it is."""
@@ -206,8 +220,17 @@ class _Layout:
         return _tag(tag, inner, self.name(role, named))
 
     def name(self, role: str, named: bool = False) -> str:
-        is_telling = named or self.chance(self.telling_names)
-        return self.random.choice(sorted(ROLE_WORDS[role])) if is_telling else ""
+        if not (named or self.chance(self.telling_names)):
+            return ""
+        # Inside an article, only its make-up can tell a vaguely named part from a section.
+        is_vague = self.chance(self.vague_names) and not (named and role in _PROSE_ROLES)
+        return f"{self.random.choice(sorted(ROLE_WORDS[role]))}-{'xyz' if is_vague else 'box'}"
+
+    def topic(self, misleads: bool = False) -> str:
+        """A name for a part of the article, which may sound like furniture."""
+        # Comments are the hardest to tell from prose, so they get more turns.
+        role = self.random.choice(sorted(ROLE_WORDS.keys() - {"content"}) + ["comments"] * 2)
+        return f"{min(ROLE_WORDS[role])}-xyz" * (misleads or self.chance(self.misleading_names))
 
     def card(self, inner: str) -> str:
         is_article = self.chance(self.own_tags * self.telling_names / 3)
