@@ -128,6 +128,11 @@ def test_sections_stay_whatever_their_names_and_furniture_still_goes(spark, labe
     assert [part for part, text, own in zip(parts, texts, wanted) if text != own] == []
 
 
+def test_a_block_with_even_odds_stays(spark, labeller):
+    undecided = BiLstm(*map(np.zeros_like, labeller))
+    assert main_texts(spark, undecided, ["<nav>a</nav><p>b"]) == ["a b"]
+
+
 def test_odd_pages(spark, labeller):
     paragraphs = [" ".join(prose(seed, 1 + seed % 30)) for seed in range(5000)]
     menu = "<nav><a href='/'>Home</a></nav>"

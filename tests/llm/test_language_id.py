@@ -1,6 +1,8 @@
+import re
 from collections import Counter
 from math import log
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -8,6 +10,7 @@ from tests.llm.corpus import corpus_sql, documents_of, plan_of, with_clashes
 from tests.support import rows_of
 from wordprint.llm.language_id import FLOOR_COUNT, fit_language_model, identify_languages
 from wordprint.llm.queries import document_languages
+from wordprint.llm.tables import read_corpus
 
 SAMPLES = {
     "en": "the cat is sleeping and the dog is running through the garden in the morning",
@@ -57,6 +60,16 @@ def test_words_back_off_to_ever_shorter_grams(model):
         assert scores == pytest.approx(brute_force(word), rel=1e-5), word
 
 
+def test_a_text_gets_the_language_with_the_highest_sum_over_its_words(spark, model):
+    texts = ["the hund in gardening", "Der cat, schlafen собаки!", "спит спит the", "qqäqq in x"]
+    rows = sorted(identify_languages(documents_of(spark, enumerate(texts)), model).collect())
+    for row in rows:
+        words = re.findall(r"\w+", row.text.lower())
+        evidence = np.exp(np.sum([brute_force(word) for word in words], axis=0) / len(words) ** 0.5)
+        assert row.lang_pred == list(SAMPLES)[evidence.argmax()]
+        assert row.score == pytest.approx(evidence.max() / evidence.sum(), rel=1e-5)
+
+
 def test_odd_texts(spark, model):
     cases = [
         (None, "und"),
@@ -124,3 +137,11 @@ def test_held_out_documents_are_identified_well(spark, medium_tables):
     languages = dict(rows_of(corpus_sql(medium_tables, "SELECT doc_id, lang FROM documents")))
     right = [row.lang_pred == languages[row.doc_id] for row in result.collect() if row.held_out]
     assert sum(right) > 0.96 * len(right) > 200
+
+
+def test_held_out_languages_are_never_learned(spark, small_tables, tmp_path):
+    renamed = "if(crc32(string(doc_id)) % 4 = 2, 'other', lang) AS lang"
+    documents = read_corpus(spark, small_tables, "documents").selectExpr("doc_id", "text", renamed)
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    before, after = (rows_of(document_languages(spark, str(at))) for at in (small_tables, tmp_path))
+    assert before == after

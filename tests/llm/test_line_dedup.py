@@ -1,3 +1,6 @@
+from collections import Counter
+from random import Random
+
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_states, documents_of, plan_of, with_clashes
@@ -56,6 +59,29 @@ def test_long_lists_of_boilerplate_are_searched_exactly(spark):
     assert cleaned.where("text IN ('a', 'b') AND n_lines_dropped = doc_id").count() == len(rows)
 
 
+def test_the_report_equals_counting_every_line_by_hand(spark, tmp_path):
+    random, lines = Random(0), ["", " ", *(f"line {number}" for number in range(400))]
+    odds = [1 / rank for rank in range(1, len(lines) + 1)]
+    pages = [
+        (random.choice("aaaaaabbc"), [" " * (at % 2) + line for at, line in enumerate(own)])
+        for own in (random.choices(lines, odds, k=6) for _ in range(900))
+    ]
+    n_pages = Counter(host for host, _ in pages)
+    holders = Counter((host, line) for host, own in pages for line in {*map(str.strip, own)})
+
+    def stays(host: str, line: str) -> bool:
+        n_holders = holders[host, line.strip()]
+        return not line.strip() or n_holders < 5 or 50 * n_holders <= n_pages[host]
+
+    rows = [(number, "\n".join(own), host) for number, (host, own) in enumerate(pages)]
+    documents_of(spark, rows, "source string").write.parquet(f"{tmp_path}/documents.parquet")
+    kept = [[line for line in own if stays(host, line)] for host, own in pages]
+    assert sorted(boilerplate_free_texts(spark, str(tmp_path)).collect()) == [
+        (number, host, "\n".join(own), 6, 6 - len(own))
+        for (number, _, host), own in zip(rows, kept)
+    ]
+
+
 def test_no_pages(spark):
     assert drop_boilerplate_lines(documents_of(spark, [], "source string")).collect() == []
 

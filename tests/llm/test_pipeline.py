@@ -56,6 +56,19 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
         assert row.token_ids == library.encode(kept[row.doc_id].text or "").ids
 
 
+def test_a_whole_run_links_from_exactly_four_fifths(spark, tmp_path):
+    # The second text has 80 of 100 shingles in common with the first, the fourth 80 of 101.
+    texts = [prose(1, 104)[:84], prose(1, 104), prose(2, 105)[:84], prose(2, 105), prose(3, 30)]
+    rows = [(number, " ".join(words), None, None, 0) for number, words in enumerate(texts)]
+    documents_of(spark, rows, COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    folder = write_tables(spark, tmp_path, [], [(1, rows[4][1])])
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == [0, 2, 3]
+
+    twice = documents_of(spark, rows[:1] * 2, COLUMNS)
+    for _, stage in corpus_pipeline.STAGES[3:]:
+        assert stage(spark, twice, folder).count() == 2
+
+
 def test_empty_tables_run_through(spark, tmp_path):
     documents_of(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))

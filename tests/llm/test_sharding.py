@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents_of, plan_of, with_clashes
@@ -65,6 +66,16 @@ def test_the_manifest_counts_bytes_and_uses_no_python(spark, tmp_path):
     assert "Python" not in plan_of(manifest)
 
 
+def test_the_manifest_equals_placing_every_document_by_hand(spark, medium_tables):
+    manifest, sizes = sorted(shard_manifest(spark, medium_tables).collect()), Counter()
+    for row in manifest:
+        key = xxhash.xxh64_intdigest(str(row.doc_id).encode(), seed=42)
+        shard, grown_shard = published_jump_hash(key, 8), published_jump_hash(key, 9)
+        assert (row.shard, row.slot, row.grown_shard) == (shard, sizes[shard], grown_shard)
+        sizes[shard] += 1
+    assert len(sizes) == 8
+
+
 def test_shards_are_written_as_folders(spark, tmp_path):
     documents = documents_of(spark, [(number, "text") for number in range(50)])
     write_shards(documents, f"{tmp_path}/shards", 3)

@@ -197,7 +197,10 @@ def decode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``encode`` and then ``decode`` in one step, which needs half as many Python workers."""
+    """``encode`` and then ``decode`` in one step, which needs half as many Python workers.
+
+    Input columns named ``token_ids`` or ``decoded`` are replaced.
+    """
     texts.limit_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(tuple(map(tuple, tokenizer)))
     names = ["token_ids", "decoded"]

@@ -52,6 +52,9 @@ def find_contamination(
     with a null id hits words but is not listed. An empty benchmark hits nothing. One whose windows
     exceed ``automaton_bytes`` is dealt into parts of that size, which scan the corpus in turn and
     give the same result.
+
+    A text of any length is scanned whole, repeated rows each get their result, and no documents
+    give no rows. Input columns with the four names are replaced.
     """
     spark = documents.sparkSession
     limit_batches(spark)

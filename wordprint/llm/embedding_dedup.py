@@ -58,7 +58,7 @@ def near_duplicate_vectors(
     A row is linked with nothing if its label is null, or its vector is null, empty or zero, or has
     a null or non-finite component. Vectors of different lengths are never linked. Exact copies and
     repeated rows are linked with each other. A null id names a component only if that has no other.
-    No embeddings give no rows.
+    No embeddings give no rows, and other columns are ignored, whatever their names.
     """
     tables = _Tables.of(min_cosine, n_projections, recall, seed)
     is_usable = F.expr(

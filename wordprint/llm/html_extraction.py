@@ -72,7 +72,8 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     The text is the article with its headline, without menus, headers, footers, sidebars, notices,
     adverts, forms, comments, or anything that a browser would not show. Its blocks are joined in
     page order by one space; a block whose odds are even stays. A page that is null, empty or has
-    no article gives an empty text, and no pages give no rows. Nothing is shuffled.
+    no article gives an empty text, and no pages give no rows. Input columns with the three names
+    are replaced. Nothing is shuffled.
     """
     fields = "text string, n_blocks long, n_main_blocks long"
     return with_text_results(pages, "html", lambda chunk: _extract(chunk, labeller), fields)

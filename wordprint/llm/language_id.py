@@ -142,6 +142,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     an unknown script, goes to the language with the most training words. No documents give no
     rows. If the model has no tail, nothing is shuffled. Otherwise each text's distinct words
     outside the head are, and ``documents`` is read a second time to be joined with the results.
+
+    A text of any length is read whole. Input columns with the two names are replaced, so rename
+    another operator's ``score`` first.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model._replace(tail=None)))
 

@@ -37,6 +37,7 @@ def drop_boilerplate_lines(
     however often it holds it. Blank lines stay, and so do the order and spelling of the others.
     A page that loses every line stays with an empty text. A null text stays null and, like an
     empty one, has no lines. A page with a null host is left as it is. No pages give no rows.
+    A text of any length is read whole, and input columns with the two new names are replaced.
     """
     host = (F.col(host) if isinstance(host, str) else host).alias("host")
     outline = F.array_distinct(F.transform(_lines(F.col("text")), _line_hash)).alias("lines")

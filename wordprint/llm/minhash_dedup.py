@@ -56,7 +56,8 @@ def near_duplicate_groups(
 
     A text that is null or has no words is linked with nothing. Rows that share an id are separate
     documents, which ``text_hash``, the ``xxhash64`` of the text, tells apart. A null id names a
-    component only if that has no other. No documents give no rows.
+    component only if that has no other. No documents give no rows. A text of any length is read
+    whole, and other columns are ignored, whatever their names.
     """
     search = _Search.of(threshold, shingle_words)
     documents = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")

@@ -44,7 +44,8 @@ def score_quality(documents: DataFrame, model: Forest, min_score: float = MIN_SC
     """Add ``score``, the probability of good quality, and ``predicted``: 1 from ``min_score`` on.
 
     A null text is scored like an empty one, whose statistics are all 0. Equal texts get equal
-    scores, and no documents give no rows. Nothing is shuffled.
+    scores, a text of any length is read whole, and no documents give no rows. Input columns with
+    the two names are replaced, so rename another operator's ``score`` first. Nothing is shuffled.
     """
 
     def scores(chunk: pa.Array) -> list[np.ndarray]:

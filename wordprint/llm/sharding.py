@@ -53,7 +53,8 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
 
     Rows with equal keys, null keys included, share a shard and take consecutive slots. A table
     without rows gives none. Shards are numbered in sorted ranges, so no task holds a whole shard
-    or all rows of one key.
+    or all rows of one key. Only the key is read, so texts of any length pass through unchanged.
+    Input columns with the two names are replaced.
     """
     # The last field lets a range end within the rows of one key.
     order = ["shard", F.col("row")[key], "origin"]

@@ -63,6 +63,7 @@ def remove_repeated_passages(
     take nothing from each other. A null id is neither smaller nor greater than any, so such a row
     comes back whole and is compared with none. No documents give no rows. Passages are compared by
     64 bits within buckets of bounded size: at any scale, one in 10^13 is mistaken for another.
+    A text of any length is read whole, and other columns are ignored, whatever their names.
     """
     rows = store(
         documents.select(
