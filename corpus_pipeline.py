@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 tables. Its result is written as Parquet to the shared folder and read back, so a lost executor
 never repeats an earlier stage. All stages but the last return the columns that they were given,
-whatever their names, and each returns no rows if it is given none.
+whatever their names, and each returns no rows if it is given none. Every stage reads texts of any
+length whole.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop the documents that the quality classifier rejects.
 
     A null text is judged like an empty one, and copies share one verdict. Without labels, all stay.
+    A score right on the minimum is accepted.
     """
     scored = score_quality(_packed(docs, "text"), quality_model(docs, sf_dir))
     return scored.where("predicted = 1").select("document.*")
@@ -31,7 +33,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Take each source's boilerplate lines out of the texts, and count ``n_chars`` anew.
 
     A document that had nothing but boilerplate goes. One that loses no line stays exactly as it is,
-    even if its text is null or empty.
+    even if its text is null or empty. A line right on the ratio stays, and each repeat of a row
+    counts as a page.
     """
     cleaned = drop_boilerplate_lines(_packed(docs, "source", "text"))
     untouched = F.col("n_lines_dropped") == 0
@@ -52,7 +55,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a window of a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold a window of a benchmark item.
+
+    Null and empty texts stay, and repeated rows share one verdict.
+    """
     scanned = find_contamination(_packed(docs, "text"), read_corpus(spark, sf_dir, "benchmark"))
     return scanned.where("n_hit = 0").select("document.*")
 
@@ -60,7 +66,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its token ids, their number, and digests of them and of their decoded text.
 
-    A null or empty text has no tokens.
+    A null or empty text has no tokens, and a repeated row is encoded each time.
     """
     return token_round_trip(docs)
 
