@@ -38,6 +38,7 @@ COMMON_WORD_BYTES = 24
 _ID_BITS = 20
 _MAX_TOKENS = 2**_ID_BITS
 _PAIRS_PER_MAP = 3
+_FIRST_TURNS_POWER = 5
 _DRAFT = "known array<array<int>>, rare array<binary>, gaps array<int>"
 
 
@@ -148,17 +149,27 @@ def merge_fold(vocabulary: ByteVocabulary) -> Callable[[Column], Column]:
 
         return F.transform(cells, update)
 
+    def is_open(word: Column) -> Column:
+        return word["best"] < _MAX_TOKENS << _ID_BITS
+
     def turn(word: Column, _: Column) -> Column:
         best = word["best"]
         merged = _let(_drop_partners(word["cells"], best), lambda cells: apply_merge(cells, best))
         after = _let(merged, lambda cells: _word(cells, F.array_min(cells)))
-        return F.when(best < _MAX_TOKENS << _ID_BITS, after).otherwise(word)
+        return F.when(is_open(word), after).otherwise(word)
+
+    def turns(word: Column, power: Column) -> Column:
+        """A fold cannot end early, and copies its state at every turn. So turns come in batches."""
+        n_turns = F.least(F.size(word["cells"]), F.pow(2, power).cast("int"))
+        after = F.aggregate(F.array_repeat(F.lit(0), n_turns), word, turn)
+        return F.when(is_open(word), after).otherwise(word)
 
     def fold(word: Column) -> Column:
         characters = F.split(F.decode(word, "ISO-8859-1"), "")
         # The first turn merges nothing, and ranks all pairs.
         start = _word(F.transform(characters, lambda byte: unranked[F.ascii(byte)]), F.lit(-1))
-        end = F.aggregate(F.array_repeat(F.lit(0), F.octet_length(word)), start, turn)
+        last = F.greatest(F.ceil(F.log2(F.octet_length(word))), F.lit(_FIRST_TURNS_POWER))
+        end = F.aggregate(F.sequence(F.lit(_FIRST_TURNS_POWER), last), start, turns)
         return F.transform(end["cells"], lambda cell: _id(cell).cast("int"))
 
     return fold
