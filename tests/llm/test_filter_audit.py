@@ -104,8 +104,8 @@ def test_any_filters_with_null_flags(spark, letters):
     random = Random(6)
     names = [*letters, "good", "toxic"]
     rows = [(n % 2, *random.choices([True, False, None], k=len(names))) for n in range(300)]
-    table = small_table(spark, ", ".join(["site int", *(f"{name} boolean" for name in names)]), rows)
-    table = with_clashes(table, "part mask removed rank step")
+    schema = ", ".join(["site int", *(f"{name} boolean" for name in names)])
+    table = with_clashes(small_table(spark, schema, rows), "part mask removed rank step")
     judged = [
         (str(site), "".join(name for name, fail in zip(letters, fails) if fail), *map(bool, (a, b)))
         for site, *fails, a, b in rows

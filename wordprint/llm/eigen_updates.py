@@ -79,7 +79,8 @@ def _solve_secular(poles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray,
         constant = lower_weight * upper_pole + upper_weight * lower_pole
         root = np.sqrt(np.abs(linear**2 - 4 * rest * constant))
         with np.errstate(divide="ignore", invalid="ignore"):
-            fitted = np.where(linear > 0, 2 * constant / (linear + root), (linear - root) / rest / 2)
+            forms = 2 * constant / (linear + root), (linear - root) / rest / 2
+        fitted = np.where(linear > 0, *forms)
         fitted = np.where((low < fitted) & (fitted < high), fitted, (low + high) / 2)
         offsets = np.where(is_open, fitted, offsets)
     raise ArithmeticError("The secular equation did not converge")

@@ -2,8 +2,8 @@
 
 No covariance matrix is formed. Each partition keeps the eigenpairs of its rows' scatter, and takes
 rows in as centred rank-one updates. Two spectra combine in the same way, with one update per
-eigenpair, in a tree. A last pass over all rows projects them on the leading eigenvectors, and solves
-that small problem afresh (Rayleigh-Ritz), which removes what rounding has added up.
+eigenpair, in a tree. A last pass over all rows projects them on the leading eigenvectors, and
+solves that small problem afresh (Rayleigh-Ritz), which removes what rounding has added up.
 
 No vector is shuffled, and only square matrices of the vectors' length leave a task.
 """
