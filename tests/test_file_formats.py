@@ -68,7 +68,8 @@ def test_the_matrix_is_ordinary_csv_by_ascending_user(spark, tmp_path, monkeypat
 
 def test_tasks_name_the_matrix_files_themselves(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(wide_matrix.files, "rename", interrupt)
-    words, path = [*(word for word in WORDS if "\r" not in word), "\ue000\n#x "], tmp_path / "matrix"
+    words = [*(word for word in WORDS if "\r" not in word), "\ue000\n#x "]
+    path = tmp_path / "matrix"
     write_feature_matrix(small_table(spark, VECTORS, [(7, [0], [5])]), words, str(path))
     assert csv_lines(path) == (["UserID", *words], [["7", "5", *"0" * (len(words) - 1)]])
     assert {part.suffix for part in path.glob("part-*")} == {".csv"}

@@ -28,12 +28,14 @@ class UserBlock(NamedTuple):
         return np.diff(self.offsets)
 
 
-def affinities(rows: UserBlock, columns: UserBlock, kind: str) -> Iterator[tuple[slice, np.ndarray]]:
+def affinities(
+    rows: UserBlock, columns: UserBlock, kind: str
+) -> Iterator[tuple[slice, np.ndarray]]:
     """Yield stripes of the matrix of edge weights: 1 ('binary'), the Jaccard 'sim', or 'dis'.
 
-    It is 0 for users who share no word, and for a user with themselves. Each word gets a row of bits
-    that marks its users among the columns. A user's neighbours are the union of their words' rows,
-    and the numbers of shared words are the sum.
+    It is 0 for users who share no word, and for a user with themselves. Each word gets a row of
+    bits that marks its users among the columns. A user's neighbours are the union of their words'
+    rows, and the numbers of shared words are the sum.
     """
     n_columns = len(columns.ids)
     vocabulary, places = np.unique(np.concatenate([rows.words, columns.words]), return_inverse=True)

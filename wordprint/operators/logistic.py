@@ -78,8 +78,8 @@ def _floor(
 ) -> np.ndarray:
     """How low the objective can get at best: the least of its tangent plus the penalty's curvature.
 
-    A user with huge counts makes the tangent steep even next to the minimum. But their own loss lies
-    above every one of its tangents, so the one that levels the sum best is taken instead.
+    A user with huge counts makes the tangent steep even next to the minimum. But their own loss
+    lies above every one of its tangents, so the one that levels the sum best is taken instead.
     """
     least = np.minimum(curvature, 2 * penalty)
 

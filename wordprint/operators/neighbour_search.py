@@ -5,8 +5,8 @@ similar users close together (Broder, 1997). It is cut into windows of fixed siz
 one window are compared, inside a task. Each ordering therefore costs the same per user, however
 many users share a word.
 
-How many orderings are needed depends on the data. So a seeded sample of users is first compared with
-everyone, and orderings are added until the sample shows that enough has been found.
+How many orderings are needed depends on the data. So a seeded sample of users is first compared
+with everyone, and orderings are added until the sample shows that enough has been found.
 """
 
 import logging
@@ -68,7 +68,9 @@ def search_neighbours(sets: DataFrame, k: int, min_recall: float, seed: int) ->
             return nearest.select("user_id", "position", "neighbour_id", "sim")
 
 
-def _window_offers(users: DataFrame, n_users: int, orderings: range, k: int, seed: int) -> DataFrame:
+def _window_offers(
+    users: DataFrame, n_users: int, orderings: range, k: int, seed: int
+) -> DataFrame:
     """Each user's best ``k`` in their window of each ordering."""
 
     def offer(window: pa.Table) -> pa.Table:

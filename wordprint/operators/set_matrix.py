@@ -113,7 +113,7 @@ class SetMatrix:
         return self._map_tiles(spell_out, "src long, dst long, value double, scale double")
 
     def best_offers(self, k: int) -> DataFrame:
-        """List ``(user_id, neighbour_id, sim)`` for each user's ``k`` most similar of each block."""
+        """List ``(user_id, neighbour_id, sim)`` for each user's best ``k`` of each block."""
 
         def offer(rows: _Side, columns: _Side) -> Iterator[pa.RecordBatch]:
             yield from closest(rows.users, columns.users, k)

@@ -56,8 +56,8 @@ def read_word_totals(
     """Have the database sum the complete word counts that meet ``where``, by user and word.
 
     A huge account is shared out by the length of its words, so each total leaves the database once.
-    Words that differ in trailing spaces stay apart in any database. If its collation ignores case or
-    accents, name a binary one in the option ``collation``.
+    Words that differ in trailing spaces stay apart in any database. If its collation ignores case
+    or accents, name a binary one in the option ``collation``.
     """
     options = _with_defaults(spark, options)
     options.pop("partitionColumn", None)

@@ -106,7 +106,7 @@ def _write(file_system, hadoop_path, text: str) -> None:
 
 
 def _replace_local(target: Path, draft_name: str, text: str) -> None:
-    """Hadoop would remove the old file first, and swap a checksum file beside it in another step."""
+    """Hadoop would remove the old file first, and swap its checksum file in another step."""
     draft, checksum = target.with_name(draft_name), target.with_name(f".{target.name}.crc")
     target.parent.mkdir(parents=True, exist_ok=True)
     draft.write_bytes(text.encode())

@@ -28,7 +28,7 @@ class _Bin(NamedTuple):
 
 
 def equal_ranges(query: Query, table: str, key: str, lot: str, n_parts: int) -> list[str]:
-    """Return about ``n_parts`` conditions of which every row, even a later one, meets exactly one."""
+    """Return about ``n_parts`` conditions. Every row, even a later one, meets exactly one."""
     counts = f"COUNT(*) AS n_rows, COUNT({key}) AS n_keyed, MIN({key}) AS low, MAX({key}) AS high"
     ((n_rows, n_keyed, low, high),) = query(f"SELECT {counts} FROM {table}")
     if not n_rows:

@@ -1,8 +1,8 @@
 """Pinning the source files that a run began with.
 
-A run of several stages can be spread over hours and attempts, while deliveries keep arriving. With a
-snapshot, every stage reads the same files: those added since are left for the next run, and if one
-has been rewritten or removed, the run is given up instead of mixing old rows with new ones.
+A run of several stages can be spread over hours and attempts, while deliveries keep arriving. With
+a snapshot, every stage reads the same files: those added since are left for the next run, and if
+one has been rewritten or removed, the run is given up instead of mixing old rows with new ones.
 """
 
 import hashlib
@@ -12,7 +12,6 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordprint.operators.unions import stack
 from wordprint.sources import files
