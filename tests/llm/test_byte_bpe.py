@@ -72,7 +72,7 @@ def test_very_long_texts_and_words_are_encoded_whole(spark, vocabulary):
 def test_the_lowest_rank_merges_first_and_ties_go_left(spark):
     vocabulary = byte_bpe.ByteVocabulary.from_pieces([*BYTES, b"bc", b"ab", b"aa", b"abc"])
     encoded = byte_bpe.encode(documents_of(spark, [(1, "abcab"), (2, "aaaaa")]), vocabulary)
-    assert dict(encoded.drop("text").collect()) == {1: [259, 257], 2: [258, 258, 97]}
+    assert dict(encoded["doc_id", "token_ids"].collect()) == {1: [259, 257], 2: [258, 258, 97]}
 
 
 def test_every_character_is_of_the_same_kind_as_in_the_library():
@@ -108,7 +108,7 @@ def test_ranks_that_no_training_gives_are_refused(pieces):
 def test_repeated_rows_clashing_names_and_an_empty_table(spark):
     vocabulary = byte_bpe.ByteVocabulary.from_pieces([*BYTES, b"ab"])
     rows = documents_of(spark, [(1, "ab"), (1, "ab"), (None, "ab")])
-    rows = with_clashes(rows, "word count level symbols token_ids decoded")
+    rows = with_clashes(rows, "word count level packed_ids token_ids decoded")
     result = byte_bpe.decode(byte_bpe.encode(rows, vocabulary), vocabulary)
     assert result.columns == rows.columns
     assert result.select("word", "token_ids", "decoded").collect() == [("clash", [256], b"ab")] * 3

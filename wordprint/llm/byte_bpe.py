@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from wordprint.functions.arrays import offsets_of
 from wordprint.llm.byte_words import WordSplitter
 from wordprint.llm.tables import store
-from wordprint.llm.texts import chunked_udf, lengths_of, limit_batches, lists_of
+from wordprint.llm.texts import chunked_udf, flat_bytes, lengths_of, limit_batches, lists_of
 from wordprint.sources.scratch import release
 
 # The tokens of at most this many words, of at most this many bytes, are broadcast: under 70 MB.
@@ -39,7 +39,7 @@ _ID_BITS = 20
 _MAX_TOKENS = 2**_ID_BITS
 _PAIRS_PER_MAP = 3
 _FIRST_TURNS_POWER = 5
-_DRAFT = "known array<array<int>>, rare array<binary>, gaps array<int>"
+_DRAFT = "known array<binary>, rare array<binary>, gaps array<int>"
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,10 @@ def encode(
     text: str = "text",
     common_words: int = COMMON_WORDS,
 ) -> DataFrame:
-    """Add ``token_ids``, replacing a column of that name. No token is treated as special.
+    """Add ``token_ids``, and as ``packed_ids`` the same in little-endian 32-bit integers.
+
+    They replace columns of those names. The packed form is what a token file holds, and is much
+    cheaper to carry, so drop the other if it is not needed. No token is treated as special.
 
     A null or empty text has no tokens, repeated rows stay, and an empty table gives an empty one.
     Bytes that are no UTF-8 are read as the replacement character. Of overlapping pairs with the
@@ -97,36 +100,37 @@ def encode(
     def complete(draft: Column) -> Column:
         def fill_gaps(folded: Column) -> Column:
             def with_next(run: Column, gap: Column) -> Column:
-                return F.when(gap.isNull(), run).otherwise(F.concat(run, folded[gap]))
+                # Only strings can be joined in one step. Casting to them and back changes no byte.
+                return F.concat_ws("", run.cast("string"), folded[gap].cast("string"))
 
-            return F.flatten(F.zip_with(draft["known"], draft["gaps"], with_next))
+            return F.concat_ws("", F.zip_with(draft["known"], draft["gaps"], with_next))
 
-        return _let(F.transform(draft["rare"], fold), fill_gaps)
+        return _let(F.transform(draft["rare"], lambda word: _pack(fold(word))), fill_gaps)
 
-    return documents.withColumn("token_ids", _let(drafts(content), complete))
+    packed = documents.withColumn("packed_ids", _let(drafts(content), complete).cast("binary"))
+    # Spark cannot run a Python function on the fold's expression. This keeps it in a column.
+    packed = packed.withColumn("packed_ids", F.explode(F.array("packed_ids")))
+    return packed.withColumn("token_ids", chunked_udf(_unpack, "array<int>")("packed_ids"))
 
 
 def decode(rows: DataFrame, vocabulary: ByteVocabulary, ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the bytes of a column of ids, replacing a column of that name.
+    """Add ``decoded``, the bytes of a column of listed or packed ids, replacing one of that name.
 
     They need not be valid UTF-8, since a token can end inside a character. A null list gives null,
     and a null or unknown id gives no bytes.
     """
     limit_batches(rows.sparkSession)
-    return rows.withColumn("decoded", join_pieces(F.col(ids), vocabulary.pieces))
-
+    table = pa.array([*vocabulary.pieces, b""], pa.binary())
 
-def join_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """Concatenate ``pieces[i]`` for each ``i`` in a list."""
-    table = pa.array([*pieces, b""], pa.binary())
-
-    def concatenate(lists: pa.Array) -> pa.Array:
+    def concatenate(given: pa.Array) -> pa.Array:
+        lists = given if pa.types.is_list(given.type) else _unpack(given)
+        places = lists.flatten().fill_null(-1).to_numpy()
         # Without their sign, negative ids lie beyond the table too.
-        places = lists.flatten().fill_null(-1).to_numpy().view(np.uint32).clip(max=len(table) - 1)
+        places = places.view(f"u{places.itemsize}").clip(max=len(table) - 1)
         joined = pc.binary_join(lists_of(table.take(places), lengths_of(lists)), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
+        return pc.if_else(given.is_valid(), joined, None)
 
-    return F.arrow_udf(concatenate, "binary")(ids.cast("array<int>"))
+    return rows.withColumn("decoded", chunked_udf(concatenate, "binary")(ids))
 
 
 def merge_fold(vocabulary: ByteVocabulary) -> Callable[[Column], Column]:
@@ -246,15 +250,29 @@ def _draft(words: pa.ListArray, common: pa.Table) -> pa.StructArray:
     owners = np.searchsorted(bounds, rare, side="right") - 1
     distinct, places = np.unique(owners << 32 | codes[rare], return_inverse=True)
     n_gaps, n_distinct = (np.bincount(of, minlength=len(words)) for of in (owners, distinct >> 32))
-    cuts = tokens.offsets.to_numpy()[np.sort(np.concatenate([bounds, rare]))]
+    cuts = 4 * tokens.offsets.to_numpy()[np.sort(np.concatenate([bounds, rare]))]
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(tokens.flatten().to_numpy().astype("<u4"))]
     fields = {
-        "known": lists_of(lists_of(tokens.flatten(), np.diff(cuts)), n_gaps + 1),
+        "known": lists_of(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers), n_gaps + 1),
         "rare": lists_of(coded.dictionary.take(distinct & 0xFFFFFFFF), n_distinct),
         "gaps": lists_of((places - offsets_of(n_distinct)[owners]).astype(np.int32), n_gaps),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _pack(ids: Column) -> Column:
+    def digits(token: Column) -> Column:
+        low, middle, high = (F.shiftright(token, shift).bitwiseAND(255) for shift in (0, 8, 16))
+        return F.lpad(F.hex(((low.cast("long") * 256 + middle) * 256 + high) * 256), 8, "0")
+
+    return F.unhex(F.concat_ws("", F.transform(ids, digits)))
+
+
+def _unpack(packed: pa.Array) -> pa.ListArray:
+    data, lengths = flat_bytes(packed)
+    return lists_of(data.view("<i4"), lengths // 4)
+
+
 def _word(cells: Column, best: Column) -> Column:
     return F.struct(cells.alias("cells"), best.cast("long").alias("best"))
 

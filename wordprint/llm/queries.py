@@ -244,11 +244,10 @@ def document_byte_tokens(
     """
     vocabulary = byte_bpe.load_ranks(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     encoded = byte_bpe.encode(read_corpus(spark, data_dir, "documents"), vocabulary)
-    packed_ids = [token.to_bytes(4, "little") for token in range(len(vocabulary.pieces))]
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.decode(encoded, vocabulary, "packed_ids").select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.join_pieces(F.col("token_ids"), packed_ids), 256).alias("ids_sha256"),
+        F.expr("octet_length(packed_ids) DIV 4 AS n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
