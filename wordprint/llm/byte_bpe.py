@@ -28,9 +28,9 @@ from wordprint.llm.tables import store
 from wordprint.llm.texts import chunked_udf, flat_bytes, lengths_of, limit_batches, lists_of
 from wordprint.sources.scratch import release
 
-# The tokens of at most this many words, of at most this many bytes, are broadcast: under 70 MB.
+# The tokens of at most this many words, of at most this many bytes, are broadcast: under 140 MB.
 # These bounds change how often a word is folded, never its tokens.
-COMMON_WORDS = 2**19
+COMMON_WORDS = 2**20
 COMMON_WORD_BYTES = 24
 
 # In the fold, a long holds a token's id in its low bits, and above them the rank of its merge with
