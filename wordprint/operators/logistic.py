@@ -19,7 +19,7 @@ from wordprint.functions.arrays import SparseRows, bounded_chunks, from_lists
 from wordprint.functions.network import sigmoid
 from wordprint.operators.reduction import tree_reduce
 
-# A class is done only when its objective is provably within this share of the minimum.
+# A class is done only when its objective is within this share of a bound on the minimum.
 TOLERANCE = 5e-3
 MAX_PASSES = 2000
 MEMORY = 15
@@ -47,15 +47,14 @@ def fit_logistic(
     history, length = deque(maxlen=MEMORY), np.ones(len(classes))
     heavy = examples.orderBy(F.array_max("counts").desc(), "user_id").limit(HEAVY_EXAMPLES)
     lowest = partial(_floor, heavy.select("indices", "counts").collect(), n_examples, penalty)
-    floor = lowest(point, loss, gradient, curvature)
     for _ in range(MAX_PASSES):
+        floor = lowest(point, loss, gradient, curvature)
         is_open = loss - floor > TOLERANCE * floor
         if not is_open.any():
             break
         move = -_newton_step(gradient, curvature, history) * length * is_open
         trial = _evaluate(examples, n_examples, classes, point + move, penalty)
         history.append((move, trial[1] - gradient))
-        floor = np.maximum(floor, lowest(point + move, *trial))
         accepted = trial[0] <= loss + 1e-4 * (gradient * move).sum(axis=0)
         point = point + move * accepted
         loss, gradient, curvature = (
@@ -80,6 +79,8 @@ def _floor(
 
     A user with huge counts makes the tangent steep even next to the minimum. But their own loss
     lies above every one of its tangents, so the one that levels the sum best is taken instead.
+
+    The intercept has no penalty, so its curvature is an estimate that holds only near the minimum.
     """
     least = np.minimum(curvature, 2 * penalty)
 
