@@ -218,21 +218,27 @@ class UserGraph:
         )
 
     def pruned(self, keep_fraction: float) -> "UserGraph":
-        """Keep the most similar ``keep_fraction`` of the edges, and all that tie with the cut.
+        """Keep the most similar ``keep_fraction`` of the edges, and all that tie with the cut."""
+        cut = self.cut(keep_fraction)
+        return self if cut is None else self.at_least(cut)
+
+    def cut(self, keep_fraction: float, n_edges: int | None = None) -> float | None:
+        """The exact similarity at position ``floor(keep_fraction * n_edges)``, descending from 0.
 
-        The cut is the exact similarity at position ``floor(keep_fraction * n)``, from 0, of the
-        ``n`` edges in descending order. It is read from the histogram; no edges are sorted.
+        ``n_edges`` defaults to this graph's own. The result is None if it has no edge at that
+        position. It is read from the histogram; no edges are sorted.
         """
         descending = Window.orderBy(F.desc("sim"))
         everything = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        position = F.floor(F.sum("n_edges").over(everything) * F.lit(Decimal(str(keep_fraction))))
+        total = F.sum("n_edges").over(everything) if n_edges is None else F.lit(n_edges)
+        position = F.floor(total * F.lit(Decimal(str(keep_fraction))))
         (cut,) = (
             self.similarity_counts()
             .select("sim", (F.sum("n_edges").over(descending) > position).alias("reached"))
             .agg(F.max(F.when(F.col("reached"), F.col("sim"))))
             .first()
         )
-        return self if cut is None else self.at_least(cut)
+        return cut
 
 
 def user_graph(
@@ -240,14 +246,15 @@ def user_graph(
     common_users: int = COMMON_USERS,
     common_share: float = COMMON_SHARE,
     across: DataFrame | None = None,
+    usage: WordUsage | None = None,
 ) -> UserGraph:
     """Build the graph of ``word_sets``. The two limits change its cost, never its edges.
 
     With ``across``, only pairs of one of those users and one other user are listed as links, which
-    is enough for finding either's neighbours among the others.
+    is enough for finding either's neighbours among the others. Pass ``usage`` if it is known.
     """
     spark = sets.sparkSession
-    usage = word_usage(sets)
+    usage = usage or word_usage(sets)
     limit = max(common_users, common_share * usage.n_users)
     if usage.most_users <= limit:
         return UserGraph(

@@ -17,6 +17,7 @@ from wordprint.operators.density import dbscan
 from wordprint.operators.graph import word_sets
 from wordprint.operators.keywords import cluster_sizes, nearest_clusters, typical_words
 from wordprint.operators.labels import per_class
+from wordprint.operators.pruning import pruned_graph
 from wordprint.operators.ranking import number_groups
 from wordprint.operators.spectral import leading_eigenvectors, spectral_clusters
 from wordprint.operators.totals import keyword_totals, min_count_filter
@@ -255,7 +256,8 @@ def pruned_graph_components(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find the groups of users that hold together when only the most similar edges are kept."""
-    graph = Inputs(spark, data_dir, settings).graph.stored().pruned(settings.keep_fraction)
+    sets = Inputs(spark, data_dir, settings).engaged_sets
+    graph = pruned_graph(sets, settings.keep_fraction, settings.seed)
     users = connected_components(graph.skeleton())
     sizes = lookup_table(users.groupBy("component").agg(F.count("*").alias("component_size")))
     return users.join(sizes, "component").select("user_id", "component", "component_size")

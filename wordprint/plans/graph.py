@@ -15,6 +15,7 @@ from wordprint.operators.graph import (
     word_usage,
 )
 from wordprint.operators.neighbour_search import search_neighbours
+from wordprint.operators.pruning import pruned_graph
 from wordprint.operators.similar_sets import look_alikes
 from wordprint.operators.totals import keyword_filter, users_per_word
 from wordprint.operators.walks import normalized_adjacency
@@ -145,12 +146,13 @@ GRAPH_ADJACENCY_SQL = with_definitions("""
 def prune_edges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Export the most similar ``keep_fraction`` of the edges, ties included, and read them back.
 
-    The pairs are matched twice, for the cut and for the export, so the dropped ones are not stored.
+    The pairs are matched once, and of a large graph little more is stored than is kept.
     """
 
     def write(path: str) -> None:
-        graph = Inputs(spark, data_dir, settings).graph
-        edge_list("sim").write(graph.pruned(settings.keep_fraction).edges(), path)
+        sets = Inputs(spark, data_dir, settings).engaged_sets
+        graph = pruned_graph(sets, settings.keep_fraction, settings.seed)
+        edge_list("sim").write(graph.edges(), path)
 
     with job_run(spark, "pruned_graph", data_dir, settings) as run:
         return edge_list("sim").read(spark, run.stage("edges", write))
