@@ -91,3 +91,11 @@ def test_the_whole_table_matches_sql_without_python(spark, medium_tables):
     assert_states(result, medium_tables, BOILERPLATE_FREE_TEXTS_SQL)
     assert not result.where("n_lines_dropped > 0").isEmpty()
     assert "Python" not in plan_of(result) and "hashpartitioning" not in plan_of(result)
+
+
+def test_copies_of_a_page_can_count_as_one(spark):
+    texts = [*(f"own {number}" for number in range(95)), *["copied\nwhole"] * 5]
+    rows = [(number, f"{text}\nfooter", "site") for number, text in enumerate(texts)]
+    pages = documents_of(spark, [*rows, (100, None, "site"), (101, "", "site")], "source string")
+    cleaned = drop_boilerplate_lines(pages, count_copies=False)
+    assert [row.text for row in sorted(cleaned.collect())] == [*texts, None, ""]

@@ -26,6 +26,7 @@ def drop_boilerplate_lines(
     host: Column | str = "source",
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Take each host's boilerplate out of ``text``; add ``n_lines`` and ``n_lines_dropped``.
 
@@ -38,10 +39,14 @@ def drop_boilerplate_lines(
     A page that loses every line stays with an empty text. A null text stays null and, like an
     empty one, has no lines. A page with a null host is left as it is. No pages give no rows.
     A text of any length is read whole, and input columns with the two new names are replaced.
+
+    Without ``count_copies``, pages of a host with the same lines count as one page, in both parts
+    of the ratio. A text that is merely copied often then stays whole.
     """
     host = (F.col(host) if isinstance(host, str) else host).alias("host")
     outline = F.array_distinct(F.transform(_lines(F.col("text")), _line_hash)).alias("lines")
-    outlines = store(pages.select(host, outline).where("host IS NOT NULL"))
+    outlines = pages.select(host, outline).where("host IS NOT NULL")
+    outlines = store(outlines if count_copies else outlines.distinct())
     lists = _boilerplate(outlines, max_ratio, min_pages)
     release(outlines)
 
