@@ -33,10 +33,10 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Take each source's boilerplate lines out of the texts, and count ``n_chars`` anew.
 
     A document that had nothing but boilerplate goes. One that loses no line stays exactly as it is,
-    even if its text is null or empty. A line right on the ratio stays, and each repeat of a row
-    counts as a page.
+    even if its text is null or empty. A line right on the ratio stays. Copies of a page and
+    repeated rows count as one page and all stay, so that the next stage can keep one of them.
     """
-    cleaned = drop_boilerplate_lines(_packed(docs, "source", "text"))
+    cleaned = drop_boilerplate_lines(_packed(docs, "source", "text"), count_copies=False)
     untouched = F.col("n_lines_dropped") == 0
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
