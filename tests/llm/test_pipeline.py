@@ -73,3 +73,12 @@ def test_empty_tables_run_through(spark, tmp_path):
     documents_of(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))
     assert result.collect() == [] and "token_ids" in result.columns
+
+
+def test_one_of_a_hosts_many_copies_survives(spark):
+    texts = [" ".join(prose(max(number, 5), 30)) for number in range(20)]
+    rows = [(number, text, None, "site", len(text)) for number, text in enumerate(texts)]
+    docs = documents_of(spark, rows, COLUMNS)
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = store(stage(spark, docs, ""))
+    assert sorted(docs.collect()) == [rows[0], *rows[6:]]
