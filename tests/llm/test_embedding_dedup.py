@@ -4,7 +4,7 @@ from math import inf, nan
 import numpy as np
 
 from tests.llm.corpus import smallest_reachable, with_clashes
-from wordprint.llm.embedding_dedup import near_duplicate_vectors
+from wordprint.llm.embedding_dedup import HashTables, near_duplicate_vectors, projection_count
 from wordprint.llm.queries import similar_embeddings
 from wordprint.sources.tables import small_table
 
@@ -43,9 +43,22 @@ def test_pairs_just_above_the_threshold_reach_the_recall_and_none_below_link(spa
         second = cosine * first + np.sqrt(1 - cosine**2) * across
         rows += [(2 * pair, first.tolist(), 0), (2 * pair + 1, (5 * second).tolist(), 0)]
     embeddings = small_table(spark, EMBEDDINGS, rows)
-    found = near_duplicate_vectors(embeddings, n_projections=6, recall=0.99)
+    found = near_duplicate_vectors(embeddings)
     dropped = [row.vec_id for row in found.where("NOT kept").collect()]
-    assert len(dropped) >= 980 and max(dropped) < 2000
+    assert len(dropped) >= 990 and max(dropped) < 2000
+
+
+def test_comparisons_grow_far_more_slowly_than_the_pairs():
+    def n_meetings(n_vectors: int) -> int:
+        vectors = np.random.default_rng(2).normal(size=(n_vectors, 64))
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        n_projections = projection_count(n_vectors - 1, units[1:] @ units[0], 0.93, 0.999)
+        tables = HashTables.of(0.93, n_projections, 0.999, seed=0)
+        cells = (tables.cells(vectors, table[None]) for table in tables.projections(64))
+        sizes = np.concatenate([np.unique(table, return_counts=True)[1] for table in cells])
+        return (sizes * (sizes - 1) // 2).sum()
+
+    assert n_meetings(25_000) < 7.5**2 * n_meetings(1_000)
 
 
 def test_odd_rows(spark):
@@ -73,4 +86,4 @@ def test_odd_rows(spark):
 
 
 def test_no_embeddings(spark):
-    assert near_duplicate_vectors(small_table(spark, EMBEDDINGS), n_projections=4).collect() == []
+    assert near_duplicate_vectors(small_table(spark, EMBEDDINGS)).collect() == []

@@ -4,10 +4,15 @@ Between unit vectors, a high cosine is a short Euclidean distance. Each table pr
 several Gaussian directions and quantises the results, so that close vectors often share a cell and
 others hardly ever do. A pair is counted only in the first table where it meets, which makes the
 numbers of links exact sums without any pair leaving its task.
+
+More projections make chance meetings rarer, and call for more tables. Their number is chosen for
+the least work, so it grows with the logarithm of the labels' sizes, and the work by a power of
+about 1.25 instead of 2. The recall is the same for every choice.
 """
 
 from collections.abc import Iterator
-from math import ceil, erf, exp, log, pi, sqrt
+from itertools import compress
+from math import ceil, erf, log, pi, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -19,15 +24,18 @@ from pyspark.sql import functions as F
 from wordprint.functions.arrays import from_lists
 from wordprint.llm import texts
 from wordprint.llm.buckets import map_tiles, tiles, with_component_ids
-from wordprint.llm.tables import store
+from wordprint.llm.tables import bounded_sample, store
 from wordprint.operators.components import local_roots
 from wordprint.operators.skew import join_groups
 from wordprint.operators.unions import union_all
 from wordprint.sources.scratch import release
 
 MIN_COSINE = 0.93
-# Each further projection cuts chance meetings by 60%, and calls for a quarter more tables.
-N_PROJECTIONS = 10
+MAX_PROJECTIONS = 48
+# The distances among at most this many vectors stand for all, in choosing the projections.
+SAMPLE_VECTORS = 512
+# Bringing a vector to a meeting costs about this many times as much as entering it in a table.
+MEETING_COST = 4
 # The chance of finding a pair right at the threshold. Closer pairs are found far more surely.
 RECALL = 0.999
 # A cell is this many times as wide as the distance at the threshold.
@@ -38,12 +46,13 @@ BLOCK_VECTORS = 256
 # Vectors and directions are rounded to this grid for hashing. Their products are then exact, so
 # every task puts a vector in the same cells, whatever order it adds in.
 _GRID = 2.0**20
+_SMALL_TILE = 8
 
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
-    n_projections: int = N_PROJECTIONS,
+    n_projections: int | None = None,
     recall: float = RECALL,
     block_vectors: int = BLOCK_VECTORS,
     seed: int = 0,
@@ -53,14 +62,15 @@ def near_duplicate_vectors(
     Two rows are linked if their labels are equal, they share a cell in some table, and their cosine
     in double precision reaches ``min_cosine``; a tie links. There are as many tables as ``recall``
     takes. ``n_links`` counts a row's direct links, ``component_id`` is the smallest id that links
-    lead to, and the row of that id is ``kept``.
+    lead to, and the row of that id is ``kept``. By default, ``n_projections`` follows the data.
 
     A row is linked with nothing if its label is null, or its vector is null, empty or zero, or has
     a null or non-finite component. Vectors of different lengths are never linked. Exact copies and
     repeated rows are linked with each other. A null id names a component only if that has no other.
     No embeddings give no rows, and other columns are ignored, whatever their names.
     """
-    tables = _Tables.of(min_cosine, n_projections, recall, seed)
+    if not (0 < min_cosine < 1 and 0 < recall < 1):
+        raise ValueError("min_cosine and recall must lie between 0 and 1")
     is_usable = F.expr(
         "label IS NOT NULL AND exists(embedding, x -> x <> 0) "
         "AND forall(embedding, x -> abs(x) < double('infinity'))"
@@ -79,6 +89,8 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
 
+    n_projections = n_projections or projection_count(*_crowding(nodes, seed), min_cosine, recall)
+    tables = HashTables.of(min_cosine, n_projections, recall, seed)
     numbers = range(tables.n_tables)
     found = union_all(
         _search(nodes, tables, numbers[first : first + TABLES_PER_PASS], block_vectors)
@@ -99,7 +111,42 @@ def near_duplicate_vectors(
     )
 
 
-def _search(nodes: DataFrame, tables: "_Tables", numbers: range, block_vectors: int) -> DataFrame:
+def projection_count(n_peers: float, cosines: np.ndarray, min_cosine: float, recall: float) -> int:
+    """The projections that cost least, if a vector has ``n_peers`` others at such ``cosines``."""
+    if not len(cosines):
+        cosines = np.zeros(1)
+    chances = _same_cell_chance(cosines, min_cosine)
+
+    def work(n_projections: int) -> float:
+        n_tables = HashTables.of(min_cosine, n_projections, recall, seed=0).n_tables
+        return n_tables * (1 + MEETING_COST * n_peers * np.mean(chances**n_projections))
+
+    return min(range(1, MAX_PROJECTIONS + 1), key=work)
+
+
+def _crowding(nodes: DataFrame, seed: int) -> tuple[float, np.ndarray]:
+    """The mean number of others under a vector's label, and the cosines of some such pairs."""
+    peers = nodes.select(F.xxhash64("label", F.size("embedding")).alias("kind"), "embedding")
+    sizes = peers.groupBy("kind").count()
+    (n_peers,) = sizes.selectExpr("sum(count * (count - 1D)) / sum(count)").first()
+    sample = bounded_sample(peers, SAMPLE_VECTORS, seed).toArrow()
+    kinds, cosines = sample["kind"].to_numpy(), [np.empty(0)]
+    for kind in np.unique(kinds):
+        units = _units(sample["embedding"].combine_chunks().filter(kinds == kind))
+        cosines.append((units @ units.T)[np.triu_indices(len(units), 1)])
+    return n_peers or 0.0, np.concatenate(cosines)
+
+
+def _same_cell_chance(cosines: np.ndarray | float, min_cosine: float) -> np.ndarray:
+    """The chance that one projection puts a pair of unit vectors into the same cell."""
+    ratio = CELL_WIDTH * np.sqrt((1 - min_cosine) / np.maximum(1 - cosines, 1e-18))
+    missed = sqrt(2 / pi) / ratio * -np.expm1(-(ratio**2) / 2)
+    return np.vectorize(erf)(ratio / sqrt(2)) - missed
+
+
+def _search(
+    nodes: DataFrame, tables: "HashTables", numbers: range, block_vectors: int
+) -> DataFrame:
     """Store ``(src, dst, n_links)``: a node, one it is connected with, and its links in a tile."""
     cells_of = texts.chunked_udf(lambda vectors: tables.cell_lists(vectors, numbers), "array<long>")
     length, cells = F.size("embedding").alias("length"), cells_of("embedding").alias("cells")
@@ -116,7 +163,7 @@ def _search(nodes: DataFrame, tables: "_Tables", numbers: range, block_vectors:
     return found
 
 
-class _Tables(NamedTuple):
+class HashTables(NamedTuple):
     """The hash tables of a search, with the steps that run inside tasks."""
 
     min_cosine: float
@@ -126,12 +173,8 @@ class _Tables(NamedTuple):
     seed: int
 
     @classmethod
-    def of(cls, min_cosine: float, n_projections: int, recall: float, seed: int) -> "_Tables":
-        if not (0 < min_cosine < 1 and 0 < recall < 1):
-            raise ValueError("min_cosine and recall must lie between 0 and 1")
-        # The chance that one projection puts a pair at the threshold into the same cell.
-        together = erf(CELL_WIDTH / sqrt(2))
-        together -= sqrt(2 / pi) / CELL_WIDTH * (1 - exp(-(CELL_WIDTH**2) / 2))
+    def of(cls, min_cosine: float, n_projections: int, recall: float, seed: int) -> "HashTables":
+        together = _same_cell_chance(min_cosine, min_cosine)
         n_tables = ceil(log(1 - recall) / log(1 - together**n_projections))
         return cls(min_cosine, n_projections, n_tables, CELL_WIDTH * sqrt(2 - 2 * min_cosine), seed)
 
@@ -168,7 +211,7 @@ class _Tables(NamedTuple):
         embeddings = members["embedding"]
         projections = {size: self.projections(size) for size in set(texts.lengths_of(embeddings))}
         roots, n_links = nodes.copy(), np.zeros(len(nodes), np.int64)
-        for tile in slices:
+        for tile in self._promising(embeddings, slices):
             vectors = _scaled(embeddings[tile])
             ends = self._close_pairs(vectors, is_left[tile], is_right[tile])
             if not len(ends):
@@ -180,6 +223,20 @@ class _Tables(NamedTuple):
             roots[tile] = nodes[tile][local_roots(ends, len(vectors))]
         yield pa.record_batch({"src": nodes, "dst": roots, "n_links": n_links}).filter(n_links > 0)
 
+    def _promising(self, embeddings: pa.Array, slices: list[slice]) -> Iterator[slice]:
+        """Leave out the small tiles in which no two vectors are close, testing all at once."""
+        sizes = np.array([tile.stop - tile.start for tile in slices], np.int64)
+        owners, lengths = texts.owners_of(sizes), texts.lengths_of(embeddings)
+        is_promising, is_small = sizes > _SMALL_TILE, sizes[owners] <= _SMALL_TILE
+        for length in np.unique(lengths[is_small]):
+            chosen = is_small & (lengths == length)
+            units, own = _units(embeddings.filter(chosen)), owners[chosen]
+            for gap in range(1, _SMALL_TILE):
+                # The slack leaves any pair that rounding could decide to the exact check.
+                is_close = np.einsum("ij,ij->i", units[gap:], units[:-gap]) > self.min_cosine - 1e-9
+                is_promising[own[gap:][is_close & (own[gap:] == own[:-gap])]] = True
+        return compress(slices, is_promising)
+
     def _close_pairs(self, vectors: np.ndarray, is_left: np.ndarray, is_right: np.ndarray):
         """The row numbers of each pair across a tile whose cosine reaches the threshold."""
         left, right, norms = np.flatnonzero(is_left), np.flatnonzero(is_right), _norms(vectors)
@@ -195,5 +252,10 @@ def _scaled(embeddings: pa.Array) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _units(embeddings: pa.Array) -> np.ndarray:
+    vectors = _scaled(embeddings)
+    return vectors / _norms(vectors)[:, None]
+
+
 def _norms(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt((vectors * vectors).sum(axis=1))
