@@ -1,9 +1,13 @@
 from collections import Counter
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import assert_states, documents_of, prose, with_clashes, words_of
+from wordprint.llm import substring_dedup
+from wordprint.llm.print_exchange import QUESTIONS, Outbox, Route
 from wordprint.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
 from wordprint.llm.substring_dedup import remove_repeated_passages
 
@@ -29,8 +33,8 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize(("length", "alphabet"), [(13, "ab"), (3, "abcdefgh")])
-def test_it_matches_brute_force_over_many_blocks(spark, length, alphabet):
+@pytest.mark.parametrize(("length", "alphabet", "fan_out"), [(13, "ab", 2), (3, "abcdefgh", 256)])
+def test_it_matches_brute_force_over_many_blocks(spark, length, alphabet, fan_out):
     random = Random(length)
 
     def text() -> str:
@@ -40,11 +44,46 @@ def test_it_matches_brute_force_over_many_blocks(spark, length, alphabet):
     rows = [(random.randint(-20, 40), text()) for _ in range(60)]
     rows += [(None, rows[0][1]), rows[1], (2**62, rows[2][1]), (3, None), (4, ""), (5, "a\xa0b")]
     documents = with_clashes(documents_of(spark, rows), "row runs block removed")
-    cleaned = remove_repeated_passages(documents, length, block_bytes=500).collect()
+    cleaned = remove_repeated_passages(documents, length, None, 500, fan_out).collect()
     found = [(row[0], tuple(words_of(row.text)), *row[2:4], row.longest_repeat) for row in cleaned]
     assert Counter(found) == Counter(brute_force(rows, length))
 
 
+@pytest.mark.parametrize("n_blocks", [20, 200, 2000])
+def test_packets_grow_with_the_blocks_and_not_with_their_square(n_blocks):
+    route = Route.to(n_blocks, max_fan_out=8, n_tasks=1, print_type=np.uint64)
+    prints = np.random.default_rng(0).integers(2**63, size=500, dtype=np.uint64)
+    packets = pa.concat_tables(
+        Outbox(block, prints, route).questions(prints, None) for block in range(n_blocks)
+    )
+    assert route.n_buckets >= n_blocks and len(packets) <= 8 * n_blocks
+    assert np.bincount(packets["bucket"]).max() <= 8
+
+
+def test_a_chance_twin_on_the_way_hides_no_repeat(spark):
+    # Blocks 0 and 2 share a relay and a short print, but only block 1 has the window of block 2.
+    route = Route.to(4, max_fan_out=2, n_tasks=2, print_type=np.uint32)
+    boxes = [Outbox(block, np.array([lot]), route) for block, lot in enumerate([0, 2, 2])]
+    packets = pa.concat_tables(box.questions(np.array([7]), None) for box in boxes)
+    answers = route.answers(spark.createDataFrame(packets, QUESTIONS)).agg({"elsewhere": "max"})
+    assert [flags != b"\0" for _, flags in sorted(answers.collect())] == [False, True, True]
+
+
+def test_a_level_has_no_shuffle_but_those_of_its_route(spark, monkeypatch):
+    plans, store = [], substring_dedup.store
+
+    def note_the_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(substring_dedup, "store", note_the_plan)
+    monkeypatch.setattr(substring_dedup, "TASK_BYTES", 20_000)
+    rows = [(number, " ".join(prose(number % 2, 20))) for number in range(6)]
+    cleaned = remove_repeated_passages(documents_of(spark, rows), 4, 4, block_bytes=500)
+    assert [row.n_removed for row in sorted(cleaned.collect())] == [0, 0, 20, 20, 20, 20]
+    assert "FlatMapCoGroupsInArrow" in plans[-1] and "ENSURE_REQUIREMENTS" not in plans[-1]
+
+
 def test_only_the_first_keeps_a_passage_that_a_crowd_shares(spark):
     passage, shorter = " ".join(prose(1, 13)), " ".join(prose(2, 12))
     rows = [(number, f" a{number}\n{passage}\n\nb{number} {shorter}") for number in range(1, 400)]

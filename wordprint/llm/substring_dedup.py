@@ -5,10 +5,9 @@ length, and hands on just the *runs*: the stretches of a document that repeated
 without a gap. The next level tests windows twice as long, within those runs alone, until no run is
 left. The level at the length of a passage decides what is removed.
 
-At a level, documents are dealt into blocks. A block sends each of its distinct windows once, as a
-fingerprint packed with the others for the same bucket, and gets flags back in the same order. A
-window that a third of the corpus shares therefore costs one entry per block, and positions and
-texts never travel to the buckets.
+At a level, documents are dealt into blocks. A block asks about each of its distinct windows once,
+by its fingerprint, through ``print_exchange``. A window that a third of the corpus shares therefore
+costs one entry per block, and positions and texts never travel to the buckets.
 """
 
 import re
@@ -25,9 +24,10 @@ from pyspark.sql import functions as F
 
 from wordprint.functions.arrays import offsets_of, ranges
 from wordprint.llm import texts
+from wordprint.llm.print_exchange import QUESTIONS, Outbox, Route, minima
 from wordprint.llm.tables import store
 from wordprint.operators.unions import union_all
-from wordprint.sizing import task_count
+from wordprint.sizing import MAX_TASKS, task_count
 from wordprint.sources.scratch import release
 
 PASSAGE_WORDS = 13
@@ -36,11 +36,12 @@ FIRST_WORDS = 4
 # The bytes of text behind the windows that a task holds at once.
 BLOCK_BYTES = 3 * 2**20
 BUCKET_BYTES = 8 * 2**20
+# The bytes of text that a task works off in all, and the most packets that a block or bucket sends.
+TASK_BYTES = 24 * 2**20
+FAN_OUT = 256
 
 _SPANS = "array<struct<first_word: int, n_words: int>>"
 _SURVIVORS = f"row long, doc_id long, starts array<int>, runs array<string>, removed {_SPANS}"
-_QUESTIONS = "block long, bucket long, prints binary, first_ids binary"
-_ANSWERS = "block long, bucket long, elsewhere binary, earlier binary"
 _WORD_AND_SPACE = re.compile(r"[^ \t-\r]+[ \t-\r]*")
 
 
@@ -49,6 +50,7 @@ def remove_repeated_passages(
     passage_words: int = PASSAGE_WORDS,
     max_words: int | None = None,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Return ``(doc_id, text, n_words, n_removed, removed, longest_repeat)`` for each document.
 
@@ -62,8 +64,9 @@ def remove_repeated_passages(
     Null and empty texts come back empty. Repeats within a document stay, and rows with the same id
     take nothing from each other. A null id is neither smaller nor greater than any, so such a row
     comes back whole and is compared with none. No documents give no rows. Passages are compared by
-    64 bits within buckets of bounded size: at any scale, one in 10^13 is mistaken for another.
-    A text of any length is read whole, and other columns are ignored, whatever their names.
+    64 bits within buckets of bounded size: at any scale, under one in 10^12 is mistaken for
+    another. A text of any length is read whole, and other columns are ignored, whatever their
+    names. ``block_bytes`` and ``fan_out`` shape the work, never the result.
     """
     rows = store(
         documents.select(
@@ -77,23 +80,37 @@ def remove_repeated_passages(
     )
     findings = [survivors.selectExpr("row", "0 AS length", "removed").limit(0)]
     level = _Level(min(FIRST_WORDS, passage_words), passage_words)
+    most_tasks = 1
     while max_words is None or level.length <= max(max_words, passage_words):
         candidates = survivors.where("size(runs) > 0").drop("removed")
         (n_bytes,) = candidates.selectExpr("sum(octet_length(concat_ws(' ', runs)))").first()
         if not n_bytes:
             break
-        previous, survivors = survivors, store(_test_level(candidates, level, n_bytes, block_bytes))
+        n_blocks, n_buckets, n_tasks = (
+            max(task_count(rows.sparkSession, n_bytes, size), ceil(n_bytes / size))
+            for size in (block_bytes, block_bytes * BUCKET_BYTES // BLOCK_BYTES, TASK_BYTES)
+        )
+        # Short fingerprints do below a passage's length, where a mistake only adds a candidate.
+        print_type = np.uint32 if level.length < passage_words else np.uint64
+        route = Route.to(n_buckets, fan_out, min(n_tasks, MAX_TASKS), print_type)
+        most_tasks = max(most_tasks, route.n_tasks)
+        previous, survivors = survivors, store(_test_level(candidates, level, n_blocks, route))
         if level.length <= passage_words:
             release(previous)
         if level.length >= passage_words:
             findings.append(survivors.selectExpr("row", f"{level.length} AS length", "removed"))
         level = level._replace(length=level.next_length)
 
-    repeats = union_all(findings).groupBy("row").agg(
-        F.any_value("removed", True).alias("removed"), F.max("length").alias("longest")
+    n_tasks = max(most_tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    repeats = (
+        union_all(findings)
+        .repartition(n_tasks, "row")
+        .groupBy("row")
+        .agg(F.any_value("removed", True).alias("removed"), F.max("length").alias("longest"))
     )
     return (
-        rows.join(repeats, "row", "left")
+        rows.repartition(n_tasks, "row")
+        .join(repeats, "row", "left")
         .selectExpr("doc_id", "text", "nvl(removed, array()) removed", "nvl(longest, 0) longest")
         .mapInArrow(
             _remove_spans,
@@ -106,7 +123,6 @@ def remove_repeated_passages(
 class _Level(NamedTuple):
     length: int
     passage_words: int
-    n_buckets: int = 1
 
     @property
     def next_length(self) -> int:
@@ -118,36 +134,21 @@ class _Level(NamedTuple):
     def removes(self) -> bool:
         return self.length == self.passage_words
 
-    @property
-    def print_type(self) -> type:
-        """Short fingerprints do below a passage's length, where a mistake only adds a candidate."""
-        return np.uint32 if self.length < self.passage_words else np.uint64
-
 
-def _test_level(candidates: DataFrame, level: _Level, n_bytes: int, block_bytes: int) -> DataFrame:
+def _test_level(candidates: DataFrame, level: _Level, n_blocks: int, route: Route) -> DataFrame:
     """Return the documents that have a repeated window, with the runs that the next level tests."""
-
-    def n_parts(part_bytes: int) -> int:
-        spread = task_count(candidates.sparkSession, n_bytes, part_bytes)
-        return max(spread, ceil(n_bytes / part_bytes))
-
-    level = level._replace(n_buckets=n_parts(block_bytes * BUCKET_BYTES // BLOCK_BYTES))
-    block = F.pmod(F.xxhash64("row"), F.lit(n_parts(block_bytes)))
-    blocks = candidates.withColumn("block", block).groupBy("block")
-    answers = (
-        blocks.applyInArrow(lambda rows: _Block(rows, level).questions(), _QUESTIONS)
-        .groupBy("bucket")
-        .applyInArrow(lambda questions: _answer(questions, level), _ANSWERS)
-    )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda rows, flags: _Block(rows, level).survivors(flags), _SURVIVORS
+    block = F.pmod(F.xxhash64("row"), F.lit(n_blocks)).cast("int")
+    blocks = route.groups(candidates.withColumn("block", block), "block")
+    questions = blocks.applyInArrow(lambda rows: _Block(rows, level, route).questions(), QUESTIONS)
+    return blocks.cogroup(route.answers(questions)).applyInArrow(
+        lambda rows, flags: _Block(rows, level, route).survivors(flags), _SURVIVORS
     )
 
 
 class _Block:
     """The candidate windows of some documents. Their order does not depend on that of the rows."""
 
-    def __init__(self, rows: pa.Table, level: _Level) -> None:
+    def __init__(self, rows: pa.Table, level: _Level, route: Route) -> None:
         self.rows, self.level = rows.sort_by("row"), level
         runs = self.rows["runs"].combine_chunks()
         words = texts.split_words(runs.flatten())
@@ -168,29 +169,16 @@ class _Block:
         if level.removes:
             # An independent hash picks the bucket, so that all bits of a print tell windows apart.
             lots[self.entries] = texts.hash_windows(hashes.byteswap(), level.length)[self.places]
-        buckets = (lots % level.n_buckets).astype(np.min_scalar_type(level.n_buckets))
-        self.sending_order = np.argsort(buckets, kind="stable")
-        sizes = np.bincount(buckets)
-        self.buckets, self.packet_sizes = np.flatnonzero(sizes), sizes[sizes > 0]
+        self.outbox = Outbox(rows["block"][0].as_py(), lots, route)
 
     def questions(self) -> pa.Table:
         """Pack the prints by bucket, with the smallest id that has each one if that will matter."""
-        buckets, sizes = self.buckets, self.packet_sizes
-        first_ids = self._first_ids() if self.level.removes else np.empty((len(self.prints), 0))
-        prints = self.prints.astype(self.level.print_type)
-        return pa.table(
-            {
-                "block": pa.repeat(self.rows["block"][0], len(buckets)),
-                "bucket": buckets,
-                "prints": _pack(prints[self.sending_order], sizes),
-                "first_ids": _pack(first_ids[self.sending_order], sizes),
-            }
-        )
+        return self.outbox.questions(self.prints, self._first_ids() if self.level.removes else None)
 
     def survivors(self, answers: pa.Table) -> pa.Table:
         """Cut the documents down to their runs of repeated windows."""
         owners = self.run_owners[self.runs]
-        repeated = self._flags(answers, "elsewhere")
+        repeated = self.outbox.flags(answers, "elsewhere")
         one_owner = np.empty(len(self.prints), owners.dtype)
         one_owner[self.entries] = owners
         repeated[self.entries[owners != one_owner[self.entries]]] = True
@@ -212,7 +200,7 @@ class _Block:
         copied = np.zeros(len(self.entries), bool)
         if self.level.removes:
             copied = self._first_ids()[self.entries] < self._window_ids()
-            copied |= self._flags(answers, "earlier")[self.entries]
+            copied |= self.outbox.flags(answers, "earlier")[self.entries]
         n_spans, _, starts, n_words = self._stretches(copied, self.level.length, 0)
         spans = pa.StructArray.from_arrays([starts, n_words], ["first_word", "n_words"])
         spans = texts.lists_of(spans, n_spans)
@@ -238,45 +226,7 @@ class _Block:
         return self.rows["doc_id"].to_numpy()[self.run_owners][self.runs]
 
     def _first_ids(self) -> np.ndarray:
-        return _minima(self.entries, self._window_ids(), len(self.prints))
-
-    def _flags(self, answers: pa.Table, name: str) -> np.ndarray:
-        """Unpack one kind of answer into a flag per distinct window."""
-        packed, n_bytes = texts.flat_bytes(answers.sort_by("bucket")[name].combine_chunks())
-        flags = np.empty(len(self.prints), bool)
-        used_bits = ranges(8 * offsets_of(n_bytes)[:-1], self.packet_sizes)
-        flags[self.sending_order] = np.unpackbits(packed)[used_bits]
-        return flags
-
-
-def _answer(questions: pa.Table, level: _Level) -> pa.Table:
-    """Flag the prints of a bucket that another block has, and that it has under a smaller id."""
-    packed, n_bytes = texts.flat_bytes(questions["prints"].combine_chunks())
-    prints = packed.view(level.print_type)
-    entries, _ = pd.factorize(prints, size_hint=len(prints))
-    counts = np.bincount(entries)
-    earlier = np.zeros(len(prints), bool)
-    if level.removes:
-        first_ids = texts.flat_bytes(questions["first_ids"].combine_chunks())[0].view(np.int64)
-        earlier = _minima(entries, first_ids, len(counts))[entries] < first_ids
-
-    answers = questions.select(["block", "bucket"])
-    cuts = np.cumsum(n_bytes // prints.itemsize)[:-1]
-    for name, flags in {"elsewhere": counts[entries] > 1, "earlier": earlier}.items():
-        packets = [np.packbits(part).tobytes() for part in np.split(flags, cuts)]
-        answers = answers.append_column(name, pa.array(packets, pa.binary()))
-    return answers
-
-
-def _pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    parts = np.split(values, np.cumsum(sizes))[:-1]
-    return pa.array([part.tobytes() for part in parts], pa.binary())
-
-
-def _minima(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
-    minima = np.full(n_groups, np.iinfo(np.int64).max)
-    np.minimum.at(minima, groups, values)
-    return minima
+        return minima(self.entries, self._window_ids(), len(self.prints))
 
 
 def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
