@@ -59,6 +59,13 @@ def test_ids_equal_the_librarys_however_many_words_are_folded_ahead(
     assert_round_trip(spark, vocabulary, [*ODD_TEXTS, *noise], common_words=common_words)
 
 
+def test_words_whose_hashes_collide_keep_their_own_tokens(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "hash_strings", lambda words: np.zeros(len(words), np.uint64))
+    folded = byte_bpe._FoldedWords.of(pa.array([b"ab"]), pa.array([[7, 258]]))
+    found = folded.look_up(pa.array([b"cd", b"ab"])).to_pylist()
+    assert found == [None, np.array([7, 258], "<u4").tobytes()]
+
+
 def test_a_multilingual_vocabulary(spark):
     assert_round_trip(spark, vocabulary_in("byte_bpe_multi_50k.tiktoken"), ODD_TEXTS)
 

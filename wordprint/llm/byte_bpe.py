@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,14 @@ from pyspark.sql import functions as F
 from wordprint.functions.arrays import offsets_of
 from wordprint.llm.byte_words import WordSplitter
 from wordprint.llm.tables import store
-from wordprint.llm.texts import chunked_udf, flat_bytes, lengths_of, limit_batches, lists_of
+from wordprint.llm.texts import (
+    chunked_udf,
+    flat_bytes,
+    hash_strings,
+    lengths_of,
+    limit_batches,
+    lists_of,
+)
 from wordprint.sources.scratch import release
 
 # The tokens of at most this many words, of at most this many bytes, are broadcast: under 140 MB.
@@ -34,7 +42,7 @@ COMMON_WORDS = 2**20
 COMMON_WORD_BYTES = 24
 
 # In the fold, a long holds a token's id in its low bits, and above them the rank of its merge with
-# the next token. That is negative until it has been looked up, and the limit if there is none.
+# the next token, or the limit if there is none.
 _ID_BITS = 20
 _MAX_TOKENS = 2**_ID_BITS
 _PAIRS_PER_MAP = 3
@@ -64,6 +72,29 @@ class ByteVocabulary:
         return cls(pieces, merges)
 
 
+class _FoldedWords(NamedTuple):
+    """Words and their packed ids, in order of the words' hashes."""
+
+    hashes: np.ndarray
+    words: pa.Array
+    packed: pa.Array
+
+    @classmethod
+    def of(cls, words: pa.Array, ids: pa.ListArray) -> "_FoldedWords":
+        hashes = hash_strings(words)
+        order = np.argsort(hashes)
+        packed = _cut(ids.flatten().to_numpy().astype("<u4"), 4 * offsets_of(lengths_of(ids)))
+        return cls(hashes[order], words.take(order), packed.take(order))
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """Each word's packed ids, or null. A hash only finds the place; the bytes must match."""
+        hashes = hash_strings(words)
+        order, places = np.argsort(hashes), np.empty(len(words), np.int64)
+        places[order] = np.searchsorted(self.hashes, hashes[order])
+        places = pa.array(places, mask=places == len(self.hashes))
+        return self.packed.take(pc.if_else(pc.equal(self.words.take(places), words), places, None))
+
+
 def load_ranks(path: str | Path) -> ByteVocabulary:
     """Read a ``.tiktoken`` file: lines of a token in base 64 and its rank, from 0 without gaps."""
     lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
@@ -135,50 +166,69 @@ def decode(rows: DataFrame, vocabulary: ByteVocabulary, ids: str = "token_ids")
 
 def merge_fold(vocabulary: ByteVocabulary) -> Callable[[Column], Column]:
     """Return the column function that turns a binary word into the ids of its tokens."""
-    rank_of = _rank_map(vocabulary.merges)
-    singles = {piece[0]: token for token, piece in enumerate(vocabulary.pieces) if len(piece) == 1}
-    unranked = _literal([singles[byte] - _MAX_TOKENS for byte in range(256)], "array<long>")
+    rank_of, cells_of = _rank_map(vocabulary.merges), _byte_cells(vocabulary)
 
     def apply_merge(cells: Column, best: Column) -> Column:
         """Turn the ``best`` cells into their merged token, and rank the pairs around them anew."""
 
         def token(cell: Column) -> Column:
-            return F.when(cell == best, F.shiftright(best, _ID_BITS)).otherwise(_id(cell))
+            return _if(cell == best, F.shiftright(best, _ID_BITS), _id(cell))
 
-        def update(cell: Column, at: Column) -> Column:
-            following = F.get(cells, at + 1)
+        def update(cell: Column, following: Column) -> Column:
             rank = F.coalesce(rank_of(token(cell), token(following)), F.lit(_MAX_TOKENS))
             ranked = F.shiftleft(rank, _ID_BITS).bitwiseOR(token(cell))
-            return F.when((cell <= best) | (following == best), ranked).otherwise(cell)
+            return _if((cell == best) | (following == best), ranked, cell)
+
+        return _with_following(cells, update)
 
-        return F.transform(cells, update)
+    def is_merge(best: Column) -> Column:
+        return best < _MAX_TOKENS << _ID_BITS
 
-    def is_open(word: Column) -> Column:
-        return word["best"] < _MAX_TOKENS << _ID_BITS
+    def turn(cells: Column, _: Column) -> Column:
+        def merge(best: Column) -> Column:
+            return _if(is_merge(best), apply_merge(_drop_partners(cells, best), best), cells)
 
-    def turn(word: Column, _: Column) -> Column:
-        best = word["best"]
-        merged = _let(_drop_partners(word["cells"], best), lambda cells: apply_merge(cells, best))
-        after = _let(merged, lambda cells: _word(cells, F.array_min(cells)))
-        return F.when(is_open(word), after).otherwise(word)
+        return _let(F.array_min(cells), merge)
 
-    def turns(word: Column, power: Column) -> Column:
+    def turns(cells: Column, power: Column) -> Column:
         """A fold cannot end early, and copies its state at every turn. So turns come in batches."""
-        n_turns = F.least(F.size(word["cells"]), F.pow(2, power).cast("int"))
-        after = F.aggregate(F.array_repeat(F.lit(0), n_turns), word, turn)
-        return F.when(is_open(word), after).otherwise(word)
+        n_turns = F.least(F.size(cells) - 1, F.pow(2, power).cast("int"))
+        after = F.aggregate(F.array_repeat(F.lit(0), n_turns), cells, turn)
+        return _if(is_merge(F.array_min(cells)), after, cells)
 
     def fold(word: Column) -> Column:
-        characters = F.split(F.decode(word, "ISO-8859-1"), "")
-        # The first turn merges nothing, and ranks all pairs.
-        start = _word(F.transform(characters, lambda byte: unranked[F.ascii(byte)]), F.lit(-1))
         last = F.greatest(F.ceil(F.log2(F.octet_length(word))), F.lit(_FIRST_TURNS_POWER))
-        end = F.aggregate(F.sequence(F.lit(_FIRST_TURNS_POWER), last), start, turns)
-        return F.transform(end["cells"], lambda cell: _id(cell).cast("int"))
+        end = F.aggregate(F.sequence(F.lit(_FIRST_TURNS_POWER), last), cells_of(word), turns)
+        return F.transform(end, lambda cell: _id(cell).cast("int"))
 
     return fold
 
 
+def _byte_cells(vocabulary: ByteVocabulary) -> Callable[[Column], Column]:
+    """Return the function that gives a word's first cells, one for each byte.
+
+    Pairs of single bytes make up nearly half of all lookups, so they have a literal of their own.
+    It holds a row for each byte, with its cell before every byte up to the last it merges with.
+    """
+    singles = {piece[0]: token for token, piece in enumerate(vocabulary.pieces) if len(piece) == 1}
+    alone = [_MAX_TOKENS << _ID_BITS | singles[byte] for byte in range(256)]
+    rows = [[] for _ in alone]
+    for rank, piece in enumerate(vocabulary.pieces):
+        if len(piece) == 2:
+            left, right = piece
+            rows[left] += [alone[left]] * (right + 1 - len(rows[left]))
+            rows[left][right] = rank << _ID_BITS | singles[left]
+    table, unpaired = _literal(rows, "array<array<long>>"), _literal(alone, "array<long>")
+
+    def cells_of(word: Column) -> Column:
+        codes = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: F.ascii(byte))
+        return _with_following(
+            codes, lambda byte, following: F.coalesce(F.get(table[byte], following), unpaired[byte])
+        )
+
+    return cells_of
+
+
 def _drop_partners(cells: Column, best: Column) -> Column:
     """Drop the token after each ``best`` cell, unless that cell has been dropped itself.
 
@@ -188,9 +238,11 @@ def _drop_partners(cells: Column, best: Column) -> Column:
     flags = F.transform(cells, lambda cell: F.when(cell == best, "x").otherwise("o"))
     paired = F.split(F.regexp_replace(F.concat_ws("", flags), "x.", "x-"), "")
     is_double = _id(cells[F.array_position(cells, best)]) == _id(best)
-    return F.when(
-        is_double, _let(paired, lambda marks: F.filter(cells, lambda _, at: marks[at] != "-"))
-    ).otherwise(F.filter(cells, lambda _, at: ~F.get(cells, at - 1).eqNullSafe(best)))
+    return _if(
+        is_double,
+        _let(paired, lambda marks: F.filter(cells, lambda _, at: marks[at] != "-")),
+        F.filter(cells, lambda _, at: ~F.get(cells, at - 1).eqNullSafe(best)),
+    )
 
 
 def _rank_map(merges: Mapping[tuple[int, int], int]) -> Callable[[Column, Column], Column]:
@@ -214,8 +266,10 @@ def _word_counts(texts: DataFrame, splitter: WordSplitter) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.expr("sum(n) n"))
 
 
-def _fold_commonest(counts: DataFrame, limit: int, fold: Callable[[Column], Column]) -> pa.Table:
-    """Return ``(word, ids)`` for at most ``limit`` words, chosen from a histogram of the counts."""
+def _fold_commonest(
+    counts: DataFrame, limit: int, fold: Callable[[Column], Column]
+) -> _FoldedWords:
+    """Fold at most ``limit`` words, chosen from a histogram of the counts."""
     repeated = counts.where((F.col("n") > 1) & (F.octet_length("word") <= COMMON_WORD_BYTES))
     # A long has fewer than 512 of these levels.
     levels = store(repeated.selectExpr("word", "int(8 * log2(n)) AS level"))
@@ -229,10 +283,10 @@ def _fold_commonest(counts: DataFrame, limit: int, fold: Callable[[Column], Colu
         .toArrow()
     )
     release(levels)
-    return common.combine_chunks()
+    return _FoldedWords.of(*(column.combine_chunks() for column in common.columns))
 
 
-def _draft(words: pa.ListArray, common: pa.Table) -> pa.StructArray:
+def _draft(words: pa.ListArray, common: _FoldedWords) -> pa.StructArray:
     """Fill in the tokens of each text's common words.
 
     ``known`` holds the runs of tokens between its other words. ``rare`` lists those once each, and
@@ -240,26 +294,29 @@ def _draft(words: pa.ListArray, common: pa.Table) -> pa.StructArray:
     """
     coded = words.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
-    found = pc.index_in(common["word"], value_set=coded.dictionary).fill_null(-1).to_numpy()
-    entries = np.full(len(coded.dictionary) + 1, -1, np.int32)
-    entries[found] = np.arange(len(found))
-    entries = entries[codes]
-    tokens = common["ids"].take(pa.array(entries, mask=entries < 0)).combine_chunks()
+    tokens = common.look_up(coded.dictionary).take(coded.indices)
+    data, lengths = flat_bytes(tokens)
 
-    rare, bounds = np.flatnonzero(entries < 0), words.offsets.to_numpy()
+    # Every word has a token, so only those that were not found have no bytes.
+    rare, bounds = np.flatnonzero(lengths == 0), words.offsets.to_numpy()
     owners = np.searchsorted(bounds, rare, side="right") - 1
     distinct, places = np.unique(owners << 32 | codes[rare], return_inverse=True)
     n_gaps, n_distinct = (np.bincount(of, minlength=len(words)) for of in (owners, distinct >> 32))
-    cuts = 4 * tokens.offsets.to_numpy()[np.sort(np.concatenate([bounds, rare]))]
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(tokens.flatten().to_numpy().astype("<u4"))]
+    cuts = offsets_of(lengths)[np.sort(np.concatenate([bounds, rare]))]
     fields = {
-        "known": lists_of(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers), n_gaps + 1),
+        "known": lists_of(_cut(data, cuts), n_gaps + 1),
         "rare": lists_of(coded.dictionary.take(distinct & 0xFFFFFFFF), n_distinct),
         "gaps": lists_of((places - offsets_of(n_distinct)[owners]).astype(np.int32), n_gaps),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _cut(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes between each cut and the next, as binary values."""
+    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+
+
 def _pack(ids: Column) -> Column:
     def digits(token: Column) -> Column:
         low, middle, high = (F.shiftright(token, shift).bitwiseAND(255) for shift in (0, 8, 16))
@@ -273,8 +330,14 @@ def _unpack(packed: pa.Array) -> pa.ListArray:
     return lists_of(data.view("<i4"), lengths // 4)
 
 
-def _word(cells: Column, best: Column) -> Column:
-    return F.struct(cells.alias("cells"), best.cast("long").alias("best"))
+def _with_following(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each element with the next one, and the last with null."""
+    return _let(values, lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), combine))
+
+
+def _if(condition: Column, then: Column, otherwise: Column) -> Column:
+    """Like ``when`` with one branch, but cheaper inside a lambda, which Spark interprets."""
+    return F.call_function("if", condition, then, otherwise)
 
 
 def _id(cell: Column) -> Column:
