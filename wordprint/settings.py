@@ -111,6 +111,9 @@ class Settings:
     # put more than the second number of files into one.
     stream_batches: int = 3
     max_batch_files: int = 1000
+    # Whether a stream whose word list, cohort, model or minimum has changed reads its whole feed
+    # again into new tables. Otherwise it stops with an error.
+    replay_streams: bool = False
 
     seed: int = 0
 

@@ -1,11 +1,13 @@
 """Jobs that keep a stored table current as word counts arrive.
 
 Each run works off what is waiting and returns the table. With ``output_dir`` set, the next run goes
-on from there. A stream keeps totals only for its own words and cohort, so it refuses to go on if
-those, its model or its minimum have changed. The merge jobs backfill instead.
+on from there. A stream keeps totals only for its own words and cohort. If those, its model or its
+minimum have changed, it replays its feeds with ``replay_streams``, and refuses to go on without.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,11 @@ from wordprint.plans.inputs import Inputs
 from wordprint.settings import DEFAULTS, Settings
 from wordprint.sizing import is_small
 from wordprint.sources.keyed_table import KeyedTable
-from wordprint.sources.lineage import Basis, Lineage
+from wordprint.sources.lineage import Basis
 from wordprint.sources.outputs import job_folder
+from wordprint.sources.tables import table_path
 from wordprint.streaming.feeds import run_stream, stream_table
+from wordprint.streaming.generations import open_generation
 from wordprint.streaming.totals import daily_volume, running_cells
 
 _CELL = "user_id long, word string, message_count long"
@@ -33,11 +37,10 @@ def stream_keyword_totals(
 ) -> DataFrame:
     """Keep every user's keywords and their totals; a total that falls too low loses its row."""
     inputs = Inputs(spark, data_dir, settings)
-    folder = job_folder(spark, "live_keywords", settings)
-    cells = KeyedTable(spark, f"{folder}/cells", _CELL, _CELL_KEYS)
-    words = _fixed_basis(inputs, folder, words=inputs.keywords).words
-    word_counts = _feed(inputs, folder, "user_word_raw")
-    run_stream(running_cells(word_counts, words, settings.min_count), cells)
+    facts = {"words": inputs.keywords, "min_count": settings.min_count}
+    with _live(inputs, "live_keywords", **facts) as (folder, basis, (word_counts,)):
+        cells = KeyedTable(spark, f"{folder}/cells", _CELL, _CELL_KEYS)
+        run_stream(running_cells(word_counts, basis.words, settings.min_count), cells)
     return cells.read()
 
 
@@ -46,15 +49,15 @@ def stream_keyword_user_counts(
 ) -> DataFrame:
     """Keep the number of engaged users who have each keyword."""
     inputs = Inputs(spark, data_dir, settings)
-    folder = job_folder(spark, "live_user_counts", settings)
-    counts = KeyedTable(spark, f"{folder}/counts", "word string, n_users long", ["word"])
+    facts = {"words": inputs.keywords, "cohort": inputs.engaged, "min_count": settings.min_count}
+    with _live(inputs, "live_user_counts", **facts) as live:
+        counts = KeyedTable(spark, f"{live.folder}/counts", "word string, n_users long", ["word"])
 
-    def adjust(cells: KeyedTable, batch: str) -> None:
-        changes, replaced = cells.changes(batch), cells.replaced(batch)
-        counts.merge(batch, updates.user_count_changes(counts.read(), changes, replaced))
+        def adjust(cells: KeyedTable, batch: str) -> None:
+            changes, replaced = cells.changes(batch), cells.replaced(batch)
+            counts.merge(batch, updates.user_count_changes(counts.read(), changes, replaced))
 
-    basis = _fixed_basis(inputs, folder, words=inputs.keywords, cohort=inputs.engaged)
-    _follow_cohort(inputs, folder, basis, adjust)
+        _follow_cohort(live, settings.min_count, adjust)
     return counts.read()
 
 
@@ -69,17 +72,21 @@ def stream_user_scores(
     """Keep the unlabeled users' scores, running the model only for those with new counts."""
     inputs = Inputs(spark, data_dir, settings)
     words, tags, network = inputs.model.words, inputs.model.tags, inputs.model.network
-    folder = job_folder(spark, "live_scores", settings)
-    schema = "user_id long, scores array<double>"
-    scores = KeyedTable(spark, f"{folder}/scores", schema, ["user_id"])
+    facts = {
+        "model": inputs.model.digest,
+        "words": inputs.model_keywords,
+        "cohort": inputs.unlabeled,
+        "min_count": settings.min_count,
+    }
+    with _live(inputs, "live_scores", **facts) as live:
+        schema = "user_id long, scores array<double>"
+        scores = KeyedTable(spark, f"{live.folder}/scores", schema, ["user_id"])
 
-    def rescore(cells: KeyedTable, batch: str) -> None:
-        users = users_of(cells.changes(batch))
-        scores.merge(batch, updates.score_changes(users, cells.read(users), words, network))
+        def rescore(cells: KeyedTable, batch: str) -> None:
+            users = users_of(cells.changes(batch))
+            scores.merge(batch, updates.score_changes(users, cells.read(users), words, network))
 
-    selection = {"words": inputs.model_keywords, "cohort": inputs.unlabeled}
-    basis = _fixed_basis(inputs, folder, model=inputs.model.digest, **selection)
-    _follow_cohort(inputs, folder, basis, rescore)
+        _follow_cohort(live, settings.min_count, rescore)
     return per_class(scores.read(), tags, score="scores").drop("tag_index")
 
 
@@ -92,31 +99,32 @@ def stream_training_cells(
     everyone's keywords, so a user's first tag brings in all that they have used before.
     """
     inputs = Inputs(spark, data_dir, settings)
-    folder = job_folder(spark, "live_training_cells", settings)
-    schema = f"{_CELL}, kind string, tag_id long"
-    facts = KeyedTable(spark, f"{folder}/facts", schema, [*_CELL_KEYS, "kind", "tag_id"])
-    matrix = KeyedTable(spark, f"{folder}/matrix", f"{_CELL}, tag_ids array<long>", _CELL_KEYS)
-    is_tag = F.col("kind") == "tag"
-
-    def update_matrix(batch: str) -> None:
-        changes = facts.changes(batch)
-        tags = tag_lists(facts.read(users_of(changes)).where(is_tag))
-        retagged = facts.read(users_of(changes.where(is_tag))).withColumn("deleted", F.lit(False))
-        cells = changes.unionByName(retagged).where(~is_tag).distinct()
-        matrix.merge(batch, cells.join(tags, "user_id"))
-
-    basis = _fixed_basis(inputs, folder, words=inputs.keywords, mark=settings.unlabeled_tag)
-    word_counts = _feed(inputs, folder, "user_word_raw")
-    cells = running_cells(word_counts, basis.words, settings.min_count)
-    given = labeled_rows(_feed(inputs, folder, "user_tags"), settings.unlabeled_tag)
-    # A key cannot be null, so each kind fills in the one that it has no use for.
-    kinds = {
-        "cell": cells.selectExpr("*", "0L AS tag_id"),
-        "tag": given.dropna().distinct().selectExpr(
-            "*", "'' AS word", "0L AS message_count", "false AS deleted"
-        ),
-    }
-    run_stream(stack("kind", kinds), facts, update_matrix)
+    mark = settings.unlabeled_tag
+    selection = {"words": inputs.keywords, "mark": mark, "min_count": settings.min_count}
+    with _live(inputs, "live_training_cells", ("user_word_raw", "user_tags"), **selection) as live:
+        folder, basis, (word_counts, user_tags) = live
+        schema = f"{_CELL}, kind string, tag_id long"
+        facts = KeyedTable(spark, f"{folder}/facts", schema, [*_CELL_KEYS, "kind", "tag_id"])
+        matrix = KeyedTable(spark, f"{folder}/matrix", f"{_CELL}, tag_ids array<long>", _CELL_KEYS)
+        is_tag = F.col("kind") == "tag"
+
+        def update_matrix(batch: str) -> None:
+            changes = facts.changes(batch)
+            tags = tag_lists(facts.read(users_of(changes)).where(is_tag))
+            retagged = facts.read(users_of(changes.where(is_tag)))
+            cells = changes.unionByName(retagged.withColumn("deleted", F.lit(False)))
+            matrix.merge(batch, cells.where(~is_tag).distinct().join(tags, "user_id"))
+
+        # A key cannot be null, so each kind fills in the one that it has no use for.
+        kinds = {
+            "cell": running_cells(word_counts, basis.words, settings.min_count).selectExpr(
+                "*", "0L AS tag_id"
+            ),
+            "tag": labeled_rows(user_tags, mark).dropna().distinct().selectExpr(
+                "*", "'' AS word", "0L AS message_count", "false AS deleted"
+            ),
+        }
+        run_stream(stack("kind", kinds), facts, update_matrix)
     return matrix.read()
 
 
@@ -132,11 +140,10 @@ def stream_daily_keyword_volume(
 ) -> DataFrame:
     """Keep each listed word's messages and users per day; a late row goes to its own day."""
     inputs = Inputs(spark, data_dir, settings)
-    folder = job_folder(spark, "live_daily_volume", settings)
     schema = "day date, word string, message_count long, n_users long"
-    days = KeyedTable(spark, f"{folder}/days", schema, ["day", "word"])
-    words = Lineage(spark, folder).require(words=inputs.keywords).words
-    run_stream(daily_volume(_feed(inputs, folder, "user_word_raw"), words), days)
+    with _live(inputs, "live_daily_volume", words=inputs.keywords) as (folder, basis, (rows,)):
+        days = KeyedTable(spark, f"{folder}/days", schema, ["day", "word"])
+        run_stream(daily_volume(rows, basis.words), days)
     return days.read()
 
 
@@ -148,24 +155,38 @@ DAILY_KEYWORD_VOLUME_SQL = with_definitions("""
 """)
 
 
-def _feed(inputs: Inputs, folder: str, name: str) -> DataFrame:
-    return stream_table(inputs.spark, inputs.data_dir, name, folder, inputs.settings)
+class _Live(NamedTuple):
+    """Where a job's tables lie, what they are made with, and the streams that feed them."""
+
+    folder: str
+    basis: Basis
+    feeds: list[DataFrame]
 
 
-def _fixed_basis(inputs: Inputs, folder: str, **facts: object) -> Basis:
-    return Lineage(inputs.spark, folder).require(min_count=inputs.settings.min_count, **facts)
+@contextmanager
+def _live(
+    inputs: Inputs, job: str, sources: Sequence[str] = ("user_word_raw",), **facts: object
+) -> Iterator[_Live]:
+    spark, data_dir, settings = inputs.spark, inputs.data_dir, inputs.settings
+    folder = job_folder(spark, job, settings)
+    feeds = [stream_table(spark, data_dir, name, folder, settings) for name in sources]
+    # Without an output folder no later run can replay this one, so its files need no ledger.
+    paths = {name: table_path(data_dir, name) for name in sources} if settings.output_dir else {}
+    with open_generation(spark, folder, paths, settings.replay_streams, **facts) as generation:
+        yield _Live(*generation, feeds)
 
 
 def _follow_cohort(
-    inputs: Inputs, folder: str, basis: Basis, after_batch: Callable[[KeyedTable, str], None]
+    live: _Live, min_count: int, after_batch: Callable[[KeyedTable, str], None]
 ) -> None:
     """Keep a table of a cohort's cells, and call ``after_batch`` with it and each batch's name."""
-    rows, cohort = _feed(inputs, folder, "user_word_raw"), basis.cohort
+    folder, basis, (rows,) = live
+    cohort = basis.cohort
     # A stream cannot split a skewed join, so a large cohort is matched exactly only after the sum.
     if is_small(cohort):
         rows, cohort = restrict(rows, cohort), None
     else:
         rows = prefilter(rows, cohort)
-    cells = KeyedTable(inputs.spark, f"{folder}/cells", _CELL, _CELL_KEYS)
-    stream = running_cells(rows, basis.words, inputs.settings.min_count)
+    cells = KeyedTable(basis.spark, f"{folder}/cells", _CELL, _CELL_KEYS)
+    stream = running_cells(rows, basis.words, min_count)
     run_stream(stream, cells, lambda batch: after_batch(cells, batch), cohort)
