@@ -13,8 +13,8 @@ from wordprint.operators.pairs import both_directions
 from wordprint.operators.ranking import top_k
 from wordprint.operators.tiles import Vectors
 from wordprint.operators.walks import graph_walk
-from wordprint.sizing import lookup_table
-from wordprint.sources.scratch import release
+from wordprint.sizing import broadcast_if_small, lookup_table
+from wordprint.sources.scratch import materialize, release
 from wordprint.sources.tables import small_table
 
 
@@ -41,9 +41,13 @@ def nearest_neighbours(graph: UserGraph, k: int, candidates: DataFrame | None =
 
     if graph.n_groups:
         # One more than k, because a user may find themselves among them.
-        put_forward = top_k(eligible, ["dst"], ["neighbour_id"], k + 1)
-        offers = both_directions(graph.group_links).join(lookup_table(put_forward), "dst")
-        offers = best_neighbours(offers.withColumnRenamed("src", "group"), k + 1, of="group")
+        put_forward = materialize(top_k(eligible, ["dst"], ["neighbour_id"], k + 1))
+        linked = both_directions(graph.group_links).selectExpr("src group", "dst", "weight", "sim")
+        # The best members all belong to the groups whose first members are the best.
+        firsts = linked.join(broadcast_if_small(put_forward.where("position = 1")), "dst")
+        closest = best_neighbours(firsts, k + 1, of="group").drop("neighbour_id", "position")
+        offers = closest.join(broadcast_if_small(put_forward), "dst")
+        offers = best_neighbours(offers, k + 1, of="group")
         grouped = graph.members.join(lookup_table(offers), "group")
         nearest = best_neighbours(
             nearest.unionByName(grouped.where("user_id <> neighbour_id").drop("group", "dst"))
