@@ -37,3 +37,11 @@ def test_nearest_users_need_no_table_of_all_linked_groups(varied_sets, monkeypat
     shuffled = metrics_of(nearest_neighbours(graph, 3), "shuffleRecordsWritten")
     assert "user_id" in stored and "src" not in stored
     assert max(shuffled) < graph.group_links.count() / 2
+
+
+def test_edges_behind_common_words_are_listed_without_a_shuffle(varied_sets):
+    edges = user_graph(varied_sets, common_users=10).edges()
+    summary = "count(*)", "bit_xor(xxhash64(*))"
+    expected = user_graph(varied_sets, common_users=1500).edges().selectExpr(*summary).first()
+    assert edges.selectExpr(*summary).first() == expected
+    assert max(metrics_of(edges.selectExpr(*summary), "shuffleRecordsWritten")) < expected[0] / 4
