@@ -1,4 +1,4 @@
-"""The most similar share of the user graph's edges, from a single match of the pairs.
+"""The most similar share of the user graph's edges, from a single match of its links.
 
 The exact cut is known only once all pairs have been matched, and most of them then turn out not to
 be needed. So a sample first gives a *floor* that lies safely below the cut (after Floyd and Rivest,
@@ -27,12 +27,17 @@ MARGIN = 0.05
 def pruned_graph(
     sets: DataFrame, keep_fraction: float, seed: int, sample_users: int = SAMPLE_USERS
 ) -> UserGraph:
-    """Return ``user_graph(sets).pruned(keep_fraction)``, with its links stored."""
-    usage, floor = word_usage(sets), None
-    if (n_samples := usage.n_users // sample_users) > 1:
-        sample = sets.where(F.pmod(seeded_hash(seed, "user_id"), n_samples) == 0)
-        floor = user_graph(sample).cut(keep_fraction + MARGIN)
-    return prune_from_floor(user_graph(sets, usage=usage), keep_fraction, floor or 0.0)
+    """Return ``user_graph(sets).pruned(keep_fraction)``, with the links of a large graph stored.
+
+    A graph that is too small to sample is matched again whenever it is read, and stores no links.
+    """
+    usage = word_usage(sets)
+    graph, n_samples = user_graph(sets, usage=usage), usage.n_users // sample_users
+    if n_samples <= 1:
+        return graph.pruned(keep_fraction)
+    sample = sets.where(F.pmod(seeded_hash(seed, "user_id"), n_samples) == 0)
+    floor = user_graph(sample).cut(keep_fraction + MARGIN)
+    return prune_from_floor(graph, keep_fraction, floor or 0.0)
 
 
 def prune_from_floor(graph: UserGraph, keep_fraction: float, floor: float) -> UserGraph:

@@ -146,7 +146,7 @@ GRAPH_ADJACENCY_SQL = with_definitions("""
 def prune_edges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Export the most similar ``keep_fraction`` of the edges, ties included, and read them back.
 
-    The pairs are matched once, and of a large graph little more is stored than is kept.
+    Of a large graph little more is stored than is kept, and of a small one no pair at all.
     """
 
     def write(path: str) -> None:
