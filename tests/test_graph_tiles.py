@@ -45,3 +45,11 @@ def test_edges_behind_common_words_are_listed_without_a_shuffle(varied_sets):
     expected = user_graph(varied_sets, common_users=1500).edges().selectExpr(*summary).first()
     assert edges.selectExpr(*summary).first() == expected
     assert max(metrics_of(edges.selectExpr(*summary), "shuffleRecordsWritten")) < expected[0] / 4
+
+
+@pytest.mark.parametrize("common_users", [10, 1500])
+def test_a_pair_across_two_sides_meets_in_one_tile(varied_sets, common_users):
+    side, summary = varied_sets.where("user_id % 3 = 0"), ("count(*)", "bit_xor(xxhash64(*))")
+    expected = user_graph(varied_sets).edges().where("(src % 3 = 0) <> (dst % 3 = 0)")
+    found = user_graph(varied_sets, common_users, across=side).edges()
+    assert found.selectExpr(*summary).first() == expected.selectExpr(*summary).first()
