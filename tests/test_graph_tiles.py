@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.test_scaling import metrics_of
 from wordprint.operators.graph import user_graph, word_sets
 from wordprint.operators.neighbours import nearest_neighbours
+from wordprint.operators.pairs import matches_in_tiles
 
 
 @pytest.fixture(scope="module")
@@ -17,6 +18,31 @@ def varied_sets(spark):
     return word_sets(cells.distinct())
 
 
+@pytest.fixture
+def tile_entries(monkeypatch):
+    """The tables that are dealt into tiles, in the order in which they are planned."""
+    tables = []
+
+    def note_and_match(entries, n_tiles):
+        tables.append(entries)
+        return matches_in_tiles(entries, n_tiles)
+
+    monkeypatch.setattr("wordprint.operators.graph.matches_in_tiles", note_and_match)
+    return tables
+
+
+def most_rows_in_a_task(rows) -> int:
+    return max(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_tasks_that_fill_the_tiles_do_not_grow_with_the_square_of_the_users(spark, tile_entries):
+    for n_users in (40_000, 120_000):
+        sets = word_sets(spark.range(n_users).selectExpr("id AS user_id", "'all' AS word"))
+        user_graph(sets.coalesce(2), common_users=n_users)
+    fewer, more = map(most_rows_in_a_task, tile_entries)
+    assert more < 2 * fewer
+
+
 def test_no_task_holds_much_over_a_million_pairs(spark):
     sets = word_sets(spark.range(5000).selectExpr("id AS user_id", "'all' AS word"))
     links = user_graph(sets, common_users=5000).links
