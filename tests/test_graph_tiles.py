@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.support import assert_same_rows, rows_of
 from tests.test_scaling import metrics_of
 from wordprint.operators.graph import user_graph, word_sets
 from wordprint.operators.neighbours import nearest_neighbours
@@ -79,3 +80,15 @@ def test_a_pair_across_two_sides_meets_in_one_tile(varied_sets, common_users):
     expected = user_graph(varied_sets).edges().where("(src % 3 = 0) <> (dst % 3 = 0)")
     found = user_graph(varied_sets, common_users, across=side).edges()
     assert found.selectExpr(*summary).first() == expected.selectExpr(*summary).first()
+
+
+def test_neighbour_totals_stay_the_same_when_more_tasks_fill_the_tiles(
+    varied_sets, tile_entries, monkeypatch
+):
+    expected = rows_of(user_graph(varied_sets).neighbour_totals())
+    tile_entries.clear()
+    monkeypatch.setattr("wordprint.operators.graph.MATCHES_PER_TILE", 40_000)
+    graph = user_graph(varied_sets, common_users=10)
+    _, groups, _ = tile_entries
+    assert most_rows_in_a_task(groups) < 0.75 * groups.count()
+    assert_same_rows(rows_of(graph.neighbour_totals()), expected)
