@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from tests.test_scaling import metrics_of
-from wordprint.operators.graph import user_graph, word_sets
+from wordprint.operators.graph import set_sizes, similarity_edges, user_graph, word_sets
 from wordprint.operators.neighbours import nearest_neighbours
 from wordprint.operators.pairs import matches_in_tiles
 
@@ -92,3 +92,22 @@ def test_neighbour_totals_stay_the_same_when_more_tasks_fill_the_tiles(
     _, groups, _ = tile_entries
     assert most_rows_in_a_task(groups) < 0.75 * groups.count()
     assert_same_rows(rows_of(graph.neighbour_totals()), expected)
+
+
+@pytest.mark.parametrize("n_popular", [0, 600])
+def test_edges_get_both_set_sizes_without_being_joined(spark, varied_sets, n_popular):
+    popular = spark.range(n_popular).selectExpr("id AS user_id", "'popular' AS word")
+    sets = word_sets(varied_sets.drop("n_words").union(popular))
+    sizes, summary = set_sizes(sets), ("count(*)", "bit_xor(xxhash64(*))")
+    expected = (
+        user_graph(sets, common_users=1500)
+        .edges()
+        .join(sizes.toDF("src", "n_src"), "src")
+        .join(sizes.toDF("dst", "n_dst"), "dst")
+        .selectExpr("src", "dst", "weight", "n_src", "n_dst", "sim", "1 - sim AS dis")
+        .selectExpr(*summary)
+        .first()
+    )
+    found = similarity_edges(sets).selectExpr(*summary)
+    assert max(metrics_of(found, "numOutputRows", "Join"), default=0) < expected[0] / 4
+    assert found.collect() == [expected]
