@@ -111,3 +111,11 @@ def test_edges_get_both_set_sizes_without_being_joined(spark, varied_sets, n_pop
     found = similarity_edges(sets).selectExpr(*summary)
     assert max(metrics_of(found, "numOutputRows", "Join"), default=0) < expected[0] / 4
     assert found.collect() == [expected]
+
+
+def test_tasks_that_fill_the_tiles_of_a_common_word_stay_bounded_too(spark, tile_entries):
+    largest = []
+    for n_users in (40_000, 120_000):
+        user_graph(word_sets(spark.range(n_users).selectExpr("id AS user_id", "'all' AS word")))
+        largest.append(most_rows_in_a_task(tile_entries[-1]))
+    assert largest[1] < 2 * largest[0]
