@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordprint.operators.cohorts import exclude, restrict
+from wordprint.operators.cohorts import exclude, restrict, restrict_by_shuffle
 from wordprint.operators.evaluation import compare_models
 from wordprint.operators.features import feature_vectors, vectors_for
 from wordprint.operators.graph import user_graph
@@ -36,12 +36,14 @@ def compare_taggers_job(
     """
     with pinned_run(spark, "tagger_comparison", data_dir, settings) as (run, inputs):
         cells = run.table("training_cells", lambda: inputs.training_cells)
-        tags, sets = materialize(restrict(inputs.real_tags, cells)), inputs.engaged_sets
+        tags, sets = materialize(restrict_by_shuffle(inputs.real_tags, cells)), inputs.engaged_sets
         users = with_split(tag_lists(restrict(tags, sets)), settings.trial_fraction, settings.seed)
         users = materialize(users.withColumn("hidden", F.col("split") == TEST))
         hidden = users.where("hidden").select("user_id")
         # Only these tags reach the methods.
         known = materialize(exclude(tags, hidden))
+        # Vote and propagation look the tags up many times, and only those of users in the graph.
+        in_graph = materialize(restrict(known, sets))
 
         def train(path: str) -> None:
             examples = Examples.from_cells(exclude(cells, hidden), known)
@@ -53,7 +55,7 @@ def compare_taggers_job(
             return per_class(predict_scores(vectors, model.network), model.tags, score="scores")
 
         def vote() -> DataFrame:
-            votes = vote_tags(user_graph(sets, across=known), known, settings.n_neighbours)
+            votes = vote_tags(user_graph(sets, across=in_graph), in_graph, settings.n_neighbours)
             return votes.withColumnRenamed("vote_share", "score")
 
         def compare() -> DataFrame:
@@ -61,7 +63,7 @@ def compare_taggers_job(
             rows = per_class(users, fit_tags(tags)).select("user_id", "tag_id", label, "hidden")
             if hidden.isEmpty():
                 return rows.selectExpr("*", *(f"double(NULL) AS {name}_score" for name in METHODS))
-            spread = partial(propagate_tags, sets, known, PROPAGATION_STEPS)
+            spread = partial(propagate_tags, sets, in_graph, PROPAGATION_STEPS)
             for name, scores in zip(METHODS, side_by_side(spark, (network, vote, spread))):
                 rows = (
                     rows.join(scores["user_id", "tag_id", "score"], ["user_id", "tag_id"], "left")
